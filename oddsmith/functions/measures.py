@@ -38,7 +38,7 @@ def percent(part: Column | str, whole: Column | str, decimals: int) -> Column:
 
 def decimal_mean(value_total: Column | str, count: Column | str) -> Column:
     """A decimal total over a count, to fifteen places, so that later rounding sees true ties."""
-    return F.try_divide(_column(value_total).cast("decimal(32,9)"), _column(count).cast("decimal(20,0)"))
+    return F.try_divide(_column(value_total).try_cast("decimal(32,9)"), _column(count).cast("decimal(20,0)"))
 
 
 def sorted_names(values: Column | str) -> Column:

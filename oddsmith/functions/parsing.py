@@ -36,7 +36,8 @@ def _matches(text: str, pattern: str) -> str:
 
 def _parse(column: str, pattern: str, conversion: str) -> Column:
     raw = sql_name(column)
-    attempts = [f"WHEN {_matches(text, pattern)} THEN {conversion.format(text)}" for text in (raw, _trim(raw))]
+    texts = (raw, f"btrim({raw}, {sql_literal(WHITE_SPACE)})")
+    attempts = [f"WHEN {_matches(text, pattern)} THEN {conversion.format(text)}" for text in texts]
     return F.expr(f"CASE {' '.join(attempts)} END")
 
 

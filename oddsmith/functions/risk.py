@@ -48,22 +48,18 @@ def backtest_z(probability: Column, loans: Column, bads: Column) -> Column:
     return F.try_divide(F.sum(bads) - F.sum(expected), F.sqrt(F.sum(expected * (1 - probability))))
 
 
-def _array_total(values: Column) -> Column:
-    return F.aggregate(F.array_compact(values), F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def _floored_shares(counts: Column) -> Column:
-    population = _array_total(counts)
-    return F.transform(counts, lambda count: F.greatest(F.try_divide(count, population), F.lit(SHARE_FLOOR)))
-
-
-def stability_index(expected_counts: Column, actual_counts: Column) -> Column:
-    """The sum of ``(a - e) * ln(a / e)`` over two arrays of counts that are aligned by bin.
+def stability_index(expected_counts: str, actual_counts: str) -> Column:
+    """The sum of ``(a - e) * ln(a / e)`` over two SQL arrays of counts that are aligned by bin.
 
     A null count is an empty bin. The terms are added in ascending order, so the result does not
     depend, even in its last digit, on the order in which the bins were gathered.
     """
-    terms = F.zip_with(
-        _floored_shares(expected_counts), _floored_shares(actual_counts), lambda e, a: (a - e) * F.log(a / e)
-    )
-    return _array_total(F.sort_array(terms))
+
+    def added(values: str) -> str:
+        return f"aggregate({values}, 0D, (so_far, value) -> so_far + coalesce(value, 0))"
+
+    def shares(counts: str) -> str:
+        return f"transform({counts}, count -> greatest(try_divide(count, {added(counts)}), {SHARE_FLOOR}D))"
+
+    terms = f"zip_with({shares(expected_counts)}, {shares(actual_counts)}, (e, a) -> (a - e) * ln(a / e))"
+    return F.expr(added(f"sort_array({terms})"))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from itertools import pairwise
 from typing import Any, ClassVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.literals import Scalar, sql_list, sql_literal, sql_name
@@ -37,20 +37,34 @@ class Bins(ABC):
         conditions, fallback = self._rules()
         return sorted({*conditions, fallback})
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The rows, ready for this definition's expressions."""
+        return rows
+
+    def position(self) -> Column:
+        """The place of each row's bin in :attr:`labels`."""
+        return F.expr(self._position_sql())
+
     def lookup(self, values: Mapping[str, Scalar], default: Scalar) -> Column:
-        """The entry of ``values`` for each row's bin, or ``default`` if the bin has none."""
-        conditions, fallback = self._rules()
-        branches = " ".join(
-            f"WHEN {condition} THEN {sql_literal(values.get(label, default))}"
-            for label, condition in conditions.items()
-        )
-        otherwise = sql_literal(values.get(fallback, default))
-        return F.expr(f"CASE {branches} ELSE {otherwise} END" if branches else otherwise)
+        """The entry of ``values`` for each row's bin, or ``default`` if the bin has none.
+
+        Several lookups of one feature in a projection share a single search for the bin.
+        """
+        return F.expr(self.lookup_sql(values, default))
+
+    def lookup_sql(self, values: Mapping[str, Scalar], default: Scalar) -> str:
+        """:meth:`lookup` as SQL text."""
+        return f"array({sql_list(values.get(label, default) for label in self.labels)})[{self._position_sql()}]"
 
     def label(self) -> Column:
         """The label of each row's bin."""
         return self.lookup({label: label for label in self.labels}, UNSEEN)
 
+    def _position_sql(self) -> str:
+        (conditions, fallback), labels = self._rules(), self.labels
+        branches = " ".join(f"WHEN {condition} THEN {labels.index(label)}" for label, condition in conditions.items())
+        return f"CASE {branches} ELSE {labels.index(fallback)} END" if branches else "0"
+
 
 def format_edge(edge: float) -> str:
     """An edge to six significant digits, without exponent or trailing decimal zeros."""
@@ -72,28 +86,50 @@ class NumericBins(Bins):
 
     def _rules(self) -> tuple[dict[str, str], str]:
         *closed, open_ended = self.interval_labels
-        value = f"try_cast({sql_name(self.feature)} AS DOUBLE)"
-        conditions = {MISSING: f"{value} IS NULL OR isnan({value})"}
+        # With null turned into NaN, the comparisons compile to far less code.
+        value = f"coalesce(try_cast({sql_name(self.feature)} AS DOUBLE), DOUBLE('NaN'))"
+        conditions = {MISSING: f"isnan({value})"}
         for label, edge in zip(closed, self.edges, strict=True):
             conditions[label] = f"{value} <= {sql_literal(float(edge))}"
         return conditions, open_ended
 
 
+def level_sql(feature: str) -> str:
+    """A categorical feature's level as a SQL expression that is never null."""
+    return f"coalesce(STRING({sql_name(feature)}), '{MISSING}')"
+
+
 @dataclass(frozen=True)
 class CategoricalBins(Bins):
     """The bin of each known level, null being the level ``MISSING``.
 
-    An unlisted level joins ``OTHER`` if there is such a bin, and is marked as unseen if not.
+    An unlisted level joins ``OTHER`` if there is such a bin, and is marked as unseen if not. Rare levels
+    that are too many to list are the column ``rare_level`` of the table ``folded`` instead, each with
+    the ``listed_level`` whose bin it shares.
     """
 
     levels: Mapping[str, str]
+    folded: DataFrame | None = None
     kind: ClassVar[str] = "categorical"
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The rows with folded levels replaced by listed ones. Only rows of unlisted levels are joined."""
+        if self.folded is None:
+            return rows
+        level = F.expr(level_sql(self.feature))
+        listed = level.isin(list(self.levels))
+        replaced = (
+            rows.where(~listed)
+            .join(self.folded, level == F.col("rare_level"), "left")
+            .withColumn(self.feature, F.coalesce("listed_level", level))
+        )
+        return rows.where(listed).withColumn(self.feature, level).unionByName(replaced.drop(*self.folded.columns))
+
     def _rules(self) -> tuple[dict[str, str], str]:
         members = defaultdict(list)
         for level, label in self.levels.items():
             members[label].append(level)
-        value = f"coalesce(CAST({sql_name(self.feature)} AS STRING), '{MISSING}')"
+        value = level_sql(self.feature)
         conditions = {label: f"{value} IN ({sql_list(levels)})" for label, levels in members.items()}
         return conditions, OTHER if OTHER in members else UNSEEN
 
@@ -110,17 +146,28 @@ class AssignedBins(Bins):
         return {label: f"{column} = {sql_literal(label)}" for label in self.known_labels}, UNSEEN
 
 
+def prepared(rows: DataFrame, bins: Iterable[Bins]) -> DataFrame:
+    """The rows, ready for the expressions of all these definitions."""
+    for definition in bins:
+        rows = definition.prepare(rows)
+    return rows
+
+
 def bins_to_document(bins: NumericBins | CategoricalBins) -> dict[str, Any]:
     """A definition as JSON values. JSON has no infinity, so the last upper edge is null."""
     if isinstance(bins, NumericBins):
         return {"kind": bins.kind, "edges": [*bins.edges, None]}
-    return {"kind": bins.kind, "levels": dict(bins.levels)}
+    return {"kind": bins.kind, "levels": dict(bins.levels), "has_folded_levels": bins.folded is not None}
 
 
-def bins_from_document(feature: str, document: Mapping[str, Any]) -> NumericBins | CategoricalBins:
-    """The inverse of :func:`bins_to_document`."""
+def bins_from_document(
+    feature: str, document: Mapping[str, Any], folded: DataFrame | None = None
+) -> NumericBins | CategoricalBins:
+    """The inverse of :func:`bins_to_document`, given the table of folded levels if there was one."""
+    if document.get("has_folded_levels") and folded is None:
+        raise ValueError(f"Feature {feature!r} needs the table of its folded levels.")
     if document["kind"] == NumericBins.kind:
         return NumericBins(feature, tuple(edge for edge in document["edges"] if edge is not None))
     if document["kind"] == CategoricalBins.kind:
-        return CategoricalBins(feature, dict(document["levels"]))
+        return CategoricalBins(feature, dict(document["levels"]), folded)
     raise ValueError(f"Feature {feature!r} has the unknown kind {document['kind']!r}.")

@@ -5,12 +5,15 @@ Spark reduces the loans to one point per score, a few hundred at most; this solv
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_STEPS = 200
-STEP_TOLERANCE = 1e-10
+MAX_STEPS = 2000
+TOLERANCE = 1e-14
+MAX_LOG_ODDS = 300
 
 
 class Curve(NamedTuple):
@@ -22,30 +25,51 @@ class Curve(NamedTuple):
     b_std_err: float
 
 
+def _root(equation: Callable[[float], tuple[float, float]], guess: float) -> float:
+    """The zero of an increasing function that gives its value and slope.
+
+    Tangent steps are limited in length and kept within the bracket found so far, so they cannot run off.
+    """
+    low, high = -math.inf, math.inf
+    for _ in range(MAX_STEPS):
+        value, slope = equation(guess)
+        low, high = (guess, high) if value < 0 else (low, guess)
+        reach = 1 + abs(guess)
+        if abs(value) <= slope * reach * TOLERANCE or high - low <= reach * TOLERANCE:
+            return guess
+        guess -= value / max(slope, abs(value) / reach)
+        if not low < guess < high:
+            guess = (low + high) / 2
+    raise ArithmeticError(f"The calibration curve did not converge in {MAX_STEPS} steps.")
+
+
 def fit_curve(x: np.ndarray, loans: np.ndarray, bads: np.ndarray) -> Curve | None:
     """The maximum-likelihood curve, or None if no unique finite one exists.
 
-    One exists exactly when no threshold on ``x`` separates the bads from the goods.
+    One exists exactly when no threshold on ``x`` separates the bads from the goods. For any slope,
+    one level makes the predicted bads equal the actual ones; the best slope is the one at which the
+    errors that remain are uncorrelated with ``x``. Both are zeros of increasing functions.
     """
-    bad_x, good_x = x[bads > 0], x[bads < loans]
+    goods = loans - bads
+    bad_x, good_x = x[bads > 0], x[goods > 0]
     if not (bad_x.size and good_x.size and bad_x.min() < good_x.max() and good_x.min() < bad_x.max()):
         return None
-    design = np.stack([np.ones_like(x), x])
 
-    def deviance(parameters: np.ndarray) -> float:
-        logits = parameters @ design
-        return bads @ np.logaddexp(0, -logits) + (loans - bads) @ np.logaddexp(0, logits)
+    def errors_and_weights(a: float, b: float) -> tuple[np.ndarray, np.ndarray]:
+        odds = np.exp(np.clip(a + b * x, -MAX_LOG_ODDS, MAX_LOG_ODDS))
+        risk, safety = odds / (1 + odds), 1 / (1 + odds)
+        return goods * risk - bads * safety, loans * risk * safety
 
-    estimate = np.zeros(2)
-    for _ in range(MAX_STEPS):
-        risk = np.exp(-np.logaddexp(0, -estimate @ design))
-        covariance = np.linalg.inv(design * (loans * risk * (1 - risk)) @ design.T)
-        step = covariance @ (design @ (bads - loans * risk))
-        # A full Newton step can overshoot on steep curves; halve it until the fit is no worse.
-        ceiling = deviance(estimate) * (1 + 1e-12)
-        while deviance(estimate + step) > ceiling:
-            step /= 2
-        estimate += step
-        if np.all(np.abs(step) <= STEP_TOLERANCE * (1 + np.abs(estimate))):
-            return Curve(*estimate.tolist(), *np.sqrt(covariance.diagonal()).tolist())
-    raise ArithmeticError(f"The calibration curve did not converge in {MAX_STEPS} steps.")
+    def level_for(b: float) -> float:
+        return _root(lambda a: np.sum(errors_and_weights(a, b), axis=1), -b * np.average(x, weights=loans))
+
+    def tilt(b: float) -> tuple[float, float]:
+        errors, weights = errors_and_weights(level_for(b), b)
+        centred = x - np.average(x, weights=weights)
+        return errors @ centred, weights @ centred**2
+
+    b = _root(tilt, 0.0)
+    a, b_variance = level_for(b), 1 / tilt(b)[1]
+    _, weights = errors_and_weights(a, b)
+    a_variance = 1 / weights.sum() + np.average(x, weights=weights) ** 2 * b_variance
+    return Curve(float(a), float(b), math.sqrt(a_variance), math.sqrt(b_variance))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.risk import log_odds
@@ -120,14 +120,15 @@ class Scorecard:
         }
 
     @classmethod
-    def from_document(cls, document: Mapping[str, Any]) -> Scorecard:
-        """The inverse of :meth:`to_document`."""
-        entries = [(feature, document["characteristics"][feature]) for feature in document["features"]]
+    def from_document(cls, document: Mapping[str, Any], folded: Mapping[str, DataFrame] | None = None) -> Scorecard:
+        """The inverse of :meth:`to_document`. ``folded`` holds the level tables of features that have one."""
+        characteristics = []
+        for feature in document["features"]:
+            entry = document["characteristics"][feature]
+            bins = bins_from_document(feature, entry, (folded or {}).get(feature))
+            characteristics.append(Characteristic(bins, entry["coefficient"], entry["points"], entry["woe"]))
         return cls(
-            characteristics=tuple(
-                Characteristic(bins_from_document(feature, entry), entry["coefficient"], entry["points"], entry["woe"])
-                for feature, entry in entries
-            ),
+            characteristics=tuple(characteristics),
             intercept=document["intercept"],
             neutral_points=document["neutral_points"],
             scaling=Scaling(**document["scaling"]),

@@ -77,7 +77,7 @@ class ScoreBands:
 
     def with_psi(self, groups: DataFrame) -> DataFrame:
         """Replace ``band_loans`` by the population stability index ``psi`` and its ``status``."""
-        psi = stability_index(F.expr(f"array({sql_list(self.train_loans)})"), F.col("band_loans"))
+        psi = stability_index(f"array({sql_list(self.train_loans)})", "band_loans")
         return groups.withColumn("psi", psi).withColumn("status", drift_status(F.col("psi"))).drop("band_loans")
 
 

@@ -15,17 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_TRAINING, TrainingSettings
+from oddsmith.functions import sketches
 from oddsmith.functions.literals import sql_list, sql_name
 from oddsmith.functions.measures import total
-from oddsmith.model.bins import MISSING, OTHER, CategoricalBins, NumericBins
+from oddsmith.model.bins import MISSING, OTHER, CategoricalBins, NumericBins, level_sql
 from oddsmith.operators.evidence import count_bins
-from oddsmith.operators.profiling import PERCENTILE_ACCURACY
 from oddsmith.operators.ranks import with_positions
-from oddsmith.runtime import collect_bounded, concurrently, local_frame, materialize
+from oddsmith.runtime import TooManyRowsError, collect_bounded, concurrently, local_frame, materialize
 
 INCREASING = "increasing"
 DECREASING = "decreasing"
-MAX_LISTED_LEVELS = 200_000
+MAX_LISTED_LEVELS = 10_000
 
 
 def _numeric_value(feature: str) -> Column:
@@ -72,13 +72,15 @@ def fine_bins(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING)
     ascending = feature.orderBy("quantiles_below")
     # The bin's quantile lies this many K-ths of the way from its last value to the next bin's first.
     overhang = F.expr(f"greatest((group_rows - 1) * (quantiles_below + 1) - {parts} * last_position, 0)")
-    gap = F.lead("lowest").over(ascending) - F.col("highest")
+    last, following = F.col("highest"), F.lead("lowest").over(ascending)
+    edge = last + (following - last) * overhang / parts
     bads, rows = F.sum("bads").over(feature), F.col("group_rows")
     spread = F.sqrt(F.sum("rank_squares").over(feature) * bads * ((rows - bads) / rows))
     return bins.select(
         "feature",
         (F.row_number().over(ascending) - 1).cast("bigint").alias("bin_no"),
-        (F.col("highest") + gap * overhang / parts).alias("upper_edge"),
+        # Between adjacent doubles, rounding could carry the edge onto the next bin's first value.
+        F.when(edge >= following, last).otherwise(edge).alias("upper_edge"),
         "n",
         "bads",
         F.try_divide(F.sum("rank_products").over(feature).cast("double"), spread).alias("spearman"),
@@ -180,7 +182,7 @@ def categorical_bins(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRA
     Rare levels share the bin ``OTHER``. If even that pool is rare, they join the most frequent level.
     ``MISSING`` is never pooled.
     """
-    levels = {name: F.expr(f"coalesce(STRING({sql_name(name)}), '{MISSING}')") for name in settings.categorical}
+    levels = {name: F.expr(level_sql(name)) for name in settings.categorical}
     counts = materialize(_count_values(sample, levels, settings.target).withColumnRenamed("value", "level"))
     sample_rows = counts.agg(F.sum("n") / len(levels)).scalar()
     level, n = F.col("level"), F.col("n")
@@ -200,11 +202,19 @@ def _categorical_definitions(sample: DataFrame, settings: TrainingSettings) -> l
         return []
     # Unlisted levels fall into OTHER anyway, so one entry stands for all levels of that bin.
     level = F.when(F.col("bin") == OTHER, OTHER).otherwise(F.col("level"))
-    listed = categorical_bins(sample, settings).select("feature", level.alias("level"), "bin").distinct()
-    rows = sorted(collect_bounded(listed, MAX_LISTED_LEVELS, "levels in a model; is a candidate free text?"))
+    entries = categorical_bins(sample, settings).select("feature", level.alias("level"), "bin").distinct()
+    folded: dict[str, DataFrame] = {}
+    try:
+        rows = collect_bounded(entries, MAX_LISTED_LEVELS, "levels")
+    except TooManyRowsError:
+        # Levels with a bin of their own are few, since each holds a fixed share. The rest stay in Spark.
+        entries = materialize(entries)
+        rows, rare = entries.where("level = bin").collect(), entries.where("level != bin")
+        for (feature,) in rare.select("feature").distinct().collect():
+            folded[feature] = rare.where(F.col("feature") == feature).drop("feature").toDF("rare_level", "listed_level")
     return [
-        CategoricalBins(feature, {row.level: row.bin for row in rows if row.feature == feature})
-        for feature in settings.categorical
+        CategoricalBins(name, {row.level: row.bin for row in sorted(rows) if row.feature == name}, folded.get(name))
+        for name in settings.categorical
     ]
 
 
@@ -232,8 +242,13 @@ def fit_bins(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -
 def approximate_cuts(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
     """Approximate fine-bin cuts with exact counts at them, in two passes that shuffle no values."""
     shares = [i / settings.fine_bins for i in range(1, settings.fine_bins)]
-    sketches = [F.percentile_approx(_numeric_value(name), shares, PERCENTILE_ACCURACY) for name in settings.numeric]
-    cuts = {name: found or [] for name, found in zip(settings.numeric, sample.agg(*sketches).first(), strict=True)}
+    merged = (
+        sample.select(*settings.numeric, sketches.task_group())
+        .groupBy("task_group")
+        .agg(*[sketches.percentile_sketch(_numeric_value(name)).alias(name) for name in settings.numeric])
+        .agg(*[sketches.merged_percentiles(F.col(name), shares).alias(name) for name in settings.numeric])
+    )
+    cuts = {name: found or [] for name, found in merged.first().asDict().items()}
     bins = [NumericBins(name, tuple(sorted(set(found)))) for name, found in cuts.items()]
     wanted = local_frame(
         sample.sparkSession,

@@ -159,7 +159,7 @@ def dash_state(scores: DataFrame, card: Scorecard) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each table, 0 for an empty one."""
-    counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
+    counts = [rows.agg(F.lit(name), F.count("*")).toDF("table_name", "row_count") for name, rows in tables.items()]
     return reduce(DataFrame.unionByName, counts)
 
 

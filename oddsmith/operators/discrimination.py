@@ -69,8 +69,8 @@ def validation_metrics(histogram: DataFrame, bureau_histogram: DataFrame) -> Dat
 
 
 def compare_scores(loans: DataFrame, scores: Mapping[str, Column], benchmark: str) -> DataFrame:
-    """The discrimination of several scores in each role, on the labelled loans that have all of them."""
-    rated = loans.select("sample_role", TARGET, *[score.alias(name) for name, score in scores.items()]).dropna()
+    """The discrimination of several scores in each role. Every loan must have all of them."""
+    rated = loans.select("sample_role", TARGET, *[score.alias(name) for name, score in scores.items()])
     keys = ["sample_role", "model"]
     histogram = score_histogram(rated.unpivot(["sample_role", TARGET], list(scores), "model", "score"), keys)
     gini = F.col("gini")

@@ -28,10 +28,11 @@ def characteristic_index(counts: DataFrame, expected: Column, actual: Column) ->
         .groupBy("feature")
         .agg(F.collect_list(F.struct("expected", "by_year")).alias("bins"))
     )
-    years = F.array_distinct(F.flatten(F.transform("bins.by_year", lambda by_year: F.map_keys(by_year))))
-    in_year = F.transform("bins.by_year", lambda by_year: F.try_element_at(by_year, year))
-    return grids.withColumn("orig_year", F.explode(years)).select(
-        "feature", year, stability_index(F.col("bins.expected"), in_year).alias("csi")
+    years = F.expr("explode(array_distinct(flatten(transform(bins, bin -> map_keys(bin.by_year)))))")
+    return (
+        grids.withColumn("orig_year", years)
+        .withColumn("in_year", F.expr("transform(bins, bin -> try_element_at(bin.by_year, orig_year))"))
+        .select("feature", year, stability_index("bins.expected", "in_year").alias("csi"))
     )
 
 

@@ -16,7 +16,7 @@ from oddsmith.config import DEFAULT_TRAINING, TARGET
 from oddsmith.functions.literals import sql_list
 from oddsmith.functions.measures import outcome_counts, total
 from oddsmith.functions.risk import iv_strength
-from oddsmith.model.bins import Bins
+from oddsmith.model.bins import Bins, prepared
 from oddsmith.operators.drift import characteristic_index
 from oddsmith.runtime import collect_bounded, local_frame
 
@@ -32,18 +32,18 @@ def count_bins(
     Each pair of feature and bin is counted under a number, which hashes about twice as fast as two
     strings, and gets its names back after the aggregation.
     """
-    cells = [(definition.feature, label) for definition in bins for label in definition.labels]
-    numbers = {cell: number for number, cell in enumerate(cells)}
-    row_cells = [
-        definition.lookup({label: numbers[definition.feature, label] for label in definition.labels}, -1)
-        for definition in bins
-    ]
+    cells, numbers = [], {}
+    for definition in bins:
+        numbers[f"cell_{definition.feature}"] = definition.position() + len(cells)
+        cells += [(definition.feature, label) for label in definition.labels]
 
     def name(part: int) -> Column:
         return F.expr(f"CAST(array({sql_list(cell[part] for cell in cells)}) AS ARRAY<STRING>)[cell]")
 
     return (
-        loans.select(*by, target, F.explode(F.array(*row_cells).cast("array<bigint>")).alias("cell"))
+        prepared(loans, bins)
+        .withColumns(numbers)
+        .select(*by, target, F.explode(F.array(*numbers or [F.lit(None).cast("int")])).alias("cell"))
         .groupBy("cell", *by)
         .agg(*outcome_counts(target))
         .select(name(0).alias("feature"), name(1).alias("bin"), *by, "loans", "labeled", "bads")

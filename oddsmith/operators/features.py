@@ -55,7 +55,8 @@ def _with_spread(loans: DataFrame, peer_totals: DataFrame) -> DataFrame:
     # Ids allow 100 years and 10 quarter digits; with three term buckets, that is 3,000 rows at most.
     peers = F.broadcast(peer_totals.select(*PEER_KEYS, decimal_mean("rate_total", "rates").alias("peer_rate")))
     spread = F.round(F.col("orig_interest_rate") - F.col("peer_rate").cast("decimal(25,15)"), 4)
-    return loans.join(peers, PEER_KEYS, "left").select(*loans.columns, spread.try_cast("decimal(18,9)").alias("rate_spread"))
+    priced = loans.join(peers, PEER_KEYS, "left")
+    return priced.select(*loans.columns, spread.try_cast("decimal(18,9)").alias("rate_spread"))
 
 
 def _rate_totals(features: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from oddsmith.functions.measures import percent
+from oddsmith.functions import sketches
+from oddsmith.functions.measures import decimal_mean, percent
 
 LOAN_NUMERIC_FIELDS = (
     "credit_score",
@@ -33,17 +35,12 @@ LOAN_CATEGORY_FIELDS = (
     "property_valuation_method",
 )
 PANEL_NUMERIC_FIELDS = ("current_upb", "current_interest_rate", "estimated_ltv", "loan_age", "dq_months", "actual_loss")
+PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
-# A percentile is off by at most one position in this many.
-PERCENTILE_ACCURACY = 2000
-# Distinct counts are exact up to 2**14 loans, and have a standard error of 0.8% beyond.
-SKETCH_SIZE_LOG2 = 14
 
-
-def _mean(field: str, decimals: int | None = None) -> Column:
-    """The mean in the field's own arithmetic, falling back on doubles if a decimal sum overflows."""
-    means = [F.try_avg(field), F.avg(F.col(field).cast("double"))]
-    return F.coalesce(*[(mean if decimals is None else F.round(mean, decimals)).cast("double") for mean in means])
+def _as_double(mean: Column, decimals: int | None) -> Column:
+    """A mean rounded in its own arithmetic, where a tie is still a tie."""
+    return (mean if decimals is None else F.round(mean, decimals)).cast("double")
 
 
 def vintage_sanity(loans: DataFrame) -> DataFrame:
@@ -51,10 +48,10 @@ def vintage_sanity(loans: DataFrame) -> DataFrame:
     rows = F.count("*")
     return loans.groupBy("orig_year").agg(
         rows.alias("loans"),
-        _mean("credit_score", 0).alias("avg_fico"),
+        _as_double(F.avg("credit_score"), 0).alias("avg_fico"),
         percent(rows - F.count("credit_score"), rows, 2).alias("pct_fico_missing"),
         percent(rows - F.count("orig_dti"), rows, 2).alias("pct_dti_missing"),
-        _mean("orig_interest_rate", 2).alias("avg_rate"),
+        _as_double(F.avg("orig_interest_rate"), 2).alias("avg_rate"),
     )
 
 
@@ -92,29 +89,46 @@ def numeric_profile(rows: DataFrame, by: str, fields: Sequence[str], mean_decima
     The fields are aggregated side by side and turned into rows afterwards, so the input is not
     multiplied by their number.
     """
-    statistics = [
-        F.struct(
+
+    def partial_profile(field: str) -> Column:
+        number = F.col(field).cast("double")
+        is_decimal = isinstance(rows.schema[field].dataType, DecimalType)
+        return F.struct(
             F.lit(field).alias("field"),
             F.count(field).alias("present"),
-            F.min(field).cast("double").alias("min_value"),
-            F.percentile_approx(F.col(field).cast("double"), [0.01, 0.5, 0.99], PERCENTILE_ACCURACY).alias("cuts"),
-            F.max(field).cast("double").alias("max_value"),
-            _mean(field, mean_decimals).alias("mean_value"),
+            F.min(number).alias("low"),
+            F.max(number).alias("high"),
+            F.sum(number).alias("total"),
+            (F.try_sum(field) if is_decimal else F.lit(None)).cast("decimal(38,9)").alias("decimal_total"),
+            sketches.percentile_sketch(number).alias("sketch"),
         )
-        for field in fields
-    ]
-    wide = rows.groupBy(by).agg(F.count("*").alias("n"), F.array(*statistics).alias("fields"))
-    missing, cuts = F.col("n") - F.col("present"), F.col("cuts")
-    return wide.select(by, "n", F.inline("fields")).select(
+
+    partials = (
+        rows.select(by, *fields, sketches.task_group())
+        .groupBy(by, "task_group")
+        .agg(F.count("*").alias("n"), F.array(*map(partial_profile, fields)).alias("fields"))
+        .select(by, "n", F.inline("fields"))
+    )
+    # Decimals are averaged exactly, unless values are so absurdly large that their sum overflows.
+    summed_exactly = F.count("decimal_total") == F.count("total")
+    exact_mean = F.when(summed_exactly, decimal_mean(F.try_sum("decimal_total"), F.sum("present")))
+    means = [exact_mean, F.try_divide(F.sum("total"), F.sum("present"))]
+    profile = partials.groupBy(by, "field").agg(
+        F.sum("n").alias("n"),
+        (F.sum("n") - F.sum("present")).alias("n_missing"),
+        F.min("low").alias("min_value"),
+        sketches.merged_percentiles(F.col("sketch"), list(PERCENTILES.values())).alias("percentiles"),
+        F.max("high").alias("max_value"),
+        F.coalesce(*[_as_double(mean, mean_decimals) for mean in means]).alias("mean_value"),
+    )
+    return profile.select(
         by,
         "field",
         "n",
-        missing.alias("n_missing"),
-        percent(missing, "n", 2).alias("pct_missing"),
+        "n_missing",
+        percent("n_missing", "n", 2).alias("pct_missing"),
         "min_value",
-        cuts[0].alias("p01"),
-        cuts[1].alias("p50"),
-        cuts[2].alias("p99"),
+        *[F.col("percentiles")[place].alias(name) for place, name in enumerate(PERCENTILES)],
         "max_value",
         "mean_value",
     )
@@ -151,29 +165,27 @@ def missingness_attribution(loans: DataFrame, years: tuple[int, int] = (2008, 20
 def panel_coverage(performance: DataFrame) -> DataFrame:
     """Rows and estimated distinct loans: overall, by month and by servicer.
 
-    Only sketches are shuffled. A theta sketch keeps the smallest hashes it has seen, so its estimate
-    depends neither on repeats nor on order. The overall sketch is the union of the monthly ones.
+    Only sketches are shuffled. The overall sketch is the union of the monthly ones.
     """
-    # Sketches skip empty text, which is a possible id, so ids go in as hashes.
-    loan = F.when(F.col("loan_id").isNotNull(), F.xxhash64("loan_id"))
-    month, servicer = F.col("period_month"), F.col("servicer_name")
-    sketches = (
-        performance.select(month, servicer, loan.alias("loan"))
-        .groupingSets([[month], [servicer]], month, servicer)
+    month, servicer, task_group = F.col("period_month"), F.col("servicer_name"), F.col("task_group")
+    partials = (
+        performance.select(month, servicer, "loan_id", sketches.task_group())
+        .groupingSets([[month, task_group], [servicer, task_group]], month, servicer, task_group)
         .agg(
             (F.grouping(month) == 0).alias("monthly"),
             F.count("*").alias("perf_rows"),
-            F.theta_sketch_agg("loan", SKETCH_SIZE_LOG2).alias("sketch"),
+            sketches.distinct_sketch(F.col("loan_id")).alias("sketch"),
         )
     )
+    merged = [F.sum("perf_rows").alias("perf_rows"), sketches.merged_distinct(F.col("sketch")).alias("sketch")]
     segments = F.when(
         F.col("monthly"), F.create_map(F.lit("month"), F.date_format(month, "yyyy-MM"), F.lit("all"), F.lit("all"))
     ).otherwise(F.create_map(F.lit("servicer"), servicer))
     return (
-        sketches.select(F.explode(segments).alias("level", "segment"), "perf_rows", "sketch")
+        partials.groupBy("monthly", month, servicer)
+        .agg(*merged)
+        .select(F.explode(segments).alias("level", "segment"), "perf_rows", "sketch")
         .groupBy("level", "segment")
-        .agg(
-            F.sum("perf_rows").alias("perf_rows"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_SIZE_LOG2)).alias("approx_loans"),
-        )
+        .agg(*merged)
+        .select("level", "segment", "perf_rows", F.theta_sketch_estimate("sketch").alias("approx_loans"))
     )

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.model.bins import prepared
 from oddsmith.operators.evidence import WoeEncoder
+from oddsmith.runtime import materialize
 
 INTERCEPT = "const"
 MAX_ITERATIONS = 25
@@ -60,7 +61,8 @@ class Correlations:
 
 def encode(loans: DataFrame, encoders: Sequence[WoeEncoder], keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep``, and each feature's weight of evidence as ``woe_<feature>``."""
-    return loans.select(*keep, *[encoder.column().alias(f"woe_{encoder.feature}") for encoder in encoders])
+    weights = [encoder.column().alias(f"woe_{encoder.feature}") for encoder in encoders]
+    return prepared(loans, [encoder.bins for encoder in encoders]).select(*keep, *weights)
 
 
 def correlations(encoded: DataFrame, encoders: Sequence[WoeEncoder], weight: Column | None = None) -> Correlations:
@@ -126,9 +128,11 @@ class Design:
     binomial fit on it has the same likelihood as a fit on the loans themselves.
     """
 
-    def __init__(self, patterns: DataFrame, encoders: Sequence[WoeEncoder]):
-        self.patterns = patterns
-        self.correlations = correlations(patterns, encoders, F.col("n"))
+    def __init__(self, sample: DataFrame, encoders: Sequence[WoeEncoder], target: str):
+        encoded = encode(sample, encoders, keep=[target])
+        counted = encoded.groupBy(encoded.columns[1:]).agg(F.count("*").alias("n"), F.sum(target).alias("bads"))
+        self.patterns = materialize(counted)
+        self.correlations = correlations(self.patterns, encoders, F.col("n"))
 
     def fit(self, features: Sequence[str]) -> LogisticFit | None:
         """The unpenalised maximum-likelihood fit, or None if no unique finite one exists."""
@@ -139,30 +143,25 @@ class Design:
             vector.alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
             (F.col("bads") / F.col("n")).alias("label"),
             "n",
-        )
+        ).persist()
         regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="n", maxIter=MAX_ITERATIONS, tol=TOLERANCE, aggregationDepth=3
+            family="binomial", weightCol="n", maxIter=MAX_ITERATIONS, tol=TOLERANCE
         )
-        model = regression.fit(data)
-        summary = model.summary
-        if summary.numIterations >= MAX_ITERATIONS:
-            # Coefficients that keep growing mean that the features separate the classes.
-            return None
         try:
-            *errors, intercept_error = summary.coefficientStandardErrors
-        except UnsupportedOperationException:
-            # MLlib has no errors to give when the information matrix is singular.
-            return None
-        slopes = tuple(map(Term, features, model.coefficients.toArray().tolist(), errors))
-        return LogisticFit(Term(INTERCEPT, model.intercept, intercept_error), slopes)
+            return _finite_fit(regression.fit(data), features)
+        finally:
+            data.unpersist()
 
 
-@contextmanager
-def open_design(sample: DataFrame, encoders: Sequence[WoeEncoder], target: str) -> Iterator[Design]:
-    """A :class:`Design` that stays cached for repeated fits. Lost blocks are rebuilt from lineage."""
-    encoded = encode(sample, encoders, keep=[target])
-    patterns = encoded.groupBy(encoded.columns[1:]).agg(F.count("*").alias("n"), F.sum(target).alias("bads")).persist()
+def _finite_fit(model: GeneralizedLinearRegressionModel, features: Sequence[str]) -> LogisticFit | None:
+    summary = model.summary
+    if summary.numIterations >= MAX_ITERATIONS:
+        # Coefficients that keep growing mean that the features separate the classes.
+        return None
     try:
-        yield Design(patterns, encoders)
-    finally:
-        patterns.unpersist()
+        *errors, intercept_error = summary.coefficientStandardErrors
+    except UnsupportedOperationException:
+        # MLlib has no errors to give when the information matrix is singular.
+        return None
+    slopes = tuple(map(Term, features, model.coefficients.toArray().tolist(), errors))
+    return LogisticFit(Term(INTERCEPT, model.intercept, intercept_error), slopes)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.config import TARGET
-from oddsmith.functions.literals import sql_name
 from oddsmith.functions.measures import outcome_counts, total
+from oddsmith.model.bins import prepared
 from oddsmith.model.scorecard import Scorecard
 
 SCORES_COLUMNS = (
@@ -26,9 +26,13 @@ SCORES_COLUMNS = (
 )
 
 
+def _added(terms: Iterable[str]) -> Column:
+    return F.expr(" + ".join(["0L", *terms]))
+
+
 def total_points(card: Scorecard) -> Column:
     """The score: the sum of the points of a row's bins. Higher is safer."""
-    return sum((item.bins.lookup(item.points, card.neutral_points) for item in card.characteristics), F.expr("0L"))
+    return _added(item.bins.lookup_sql(item.points, card.neutral_points) for item in card.characteristics)
 
 
 def rounded_pd(card: Scorecard) -> Column:
@@ -38,13 +42,24 @@ def rounded_pd(card: Scorecard) -> Column:
 
 def neutral_features(card: Scorecard) -> Column:
     """How many of a row's features fall into a bin for which the card has no points."""
-    return sum((item.bins.lookup(dict.fromkeys(item.points, 0), 1) for item in card.characteristics), F.expr("0L"))
+    return _added(item.bins.lookup_sql(dict.fromkeys(item.points, 0), 1) for item in card.characteristics)
+
+
+def _scorable(loans: DataFrame, card: Scorecard) -> DataFrame:
+    return prepared(loans, card.bins) if card.features else loans.where(F.lit(False))
 
 
 def apply_card(loans: DataFrame, card: Scorecard) -> DataFrame:
-    """Add ``score``, ``pd`` and the calibrated ``pd_pit``. A card without features scores no loan."""
-    scored = loans.withColumn("score", total_points(card)).withColumn("pd", rounded_pd(card))
-    return scored.withColumn("pd_pit", card.point_in_time(F.col("pd"))).where(F.lit(bool(card.features)))
+    """Add ``score``, ``neutral_features``, ``pd`` and the calibrated ``pd_pit``.
+
+    A card without features scores no loan.
+    """
+    return (
+        _scorable(loans, card)
+        .withColumns({"score": total_points(card), "neutral_features": neutral_features(card)})
+        .withColumn("pd", rounded_pd(card))
+        .withColumn("pd_pit", card.point_in_time(F.col("pd")))
+    )
 
 
 def scores_table(loans: DataFrame, card: Scorecard) -> DataFrame:
@@ -53,9 +68,8 @@ def scores_table(loans: DataFrame, card: Scorecard) -> DataFrame:
     for item in card.characteristics:
         details[f"pts_{item.feature}"] = item.bins.lookup(item.points, card.neutral_points)
         details[f"bin_{item.feature}"] = item.bins.label()
-    score = F.expr(" + ".join(["0L", *[sql_name(f"pts_{feature}") for feature in card.features]]))
-    scored = loans.withColumns(details).withColumn("score", score).withColumn("pd", rounded_pd(card))
-    return scored.select(*SCORES_COLUMNS, *details).where(F.lit(bool(card.features)))
+    scored = _scorable(loans, card).withColumns({"score": total_points(card), **details})
+    return scored.withColumn("pd", rounded_pd(card)).select(*SCORES_COLUMNS, *details)
 
 
 def score_histogram(scores: DataFrame, by: Sequence[str], score: str = "score", target: str = TARGET) -> DataFrame:

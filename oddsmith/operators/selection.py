@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from oddsmith.config import DEFAULT_TRAINING, TrainingSettings
 from oddsmith.model.bins import Bins
 from oddsmith.operators import evidence, regression
 from oddsmith.operators.regression import Correlations, Design, LogisticFit
-from oddsmith.runtime import concurrently, materialize
+from oddsmith.runtime import collect_bounded, concurrently, materialize
 
 KEPT = "kept"
 IN_MODEL = "in_model"
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A feature's strength and stability on the training sample."""
+
+    feature: str
+    type: str
+    n_bins: int
+    iv: float
+    strength: str
+    iv_rank: int
+    years: int
+    exact_median: float | None
+    median_yearly_csi: float | None
+
+
 @dataclass(frozen=True)
 class Verdict:
     """Why a candidate is in or out."""
@@ -35,16 +49,15 @@ class Selection:
 
     verdicts: dict[str, Verdict]
     fit: LogisticFit | None
-    correlations: Correlations
 
 
-def is_eligible(candidate: Row, settings: TrainingSettings) -> bool:
+def is_eligible(candidate: Candidate, settings: TrainingSettings) -> bool:
     """Whether a feature is strong and stable enough, going by its rounded figures."""
     stable = candidate.median_yearly_csi is not None and candidate.median_yearly_csi <= settings.max_yearly_csi
     return stable and candidate.iv >= settings.min_iv
 
 
-def screen(ranked: Sequence[Row], correlations: Correlations, settings: TrainingSettings) -> dict[str, Verdict]:
+def screen(ranked: Sequence[Candidate], correlations: Correlations, settings: TrainingSettings) -> dict[str, Verdict]:
     """Go through the candidates, strongest first, keeping those that no kept feature duplicates."""
     verdicts: dict[str, Verdict] = {}
     for candidate in ranked:
@@ -100,11 +113,15 @@ class Candidates:
         self.sample, self.settings = sample, settings
         counts = materialize(evidence.count_bins(sample, bins, target=settings.target))
         woe = evidence.woe_table(counts, settings.min_woe_rows)
-        statistics = evidence.information_values(woe, bins).join(evidence.yearly_stability(counts, bins), "feature")
-        self.encoders, per_feature = concurrently(
-            sample.sparkSession, lambda: evidence.woe_encoders(woe, bins), statistics.collect
+        self.encoders, strengths, stabilities = concurrently(
+            sample.sparkSession,
+            lambda: evidence.woe_encoders(woe, bins),
+            lambda: collect_bounded(evidence.information_values(woe, bins), len(bins), "features"),
+            lambda: collect_bounded(evidence.yearly_stability(counts, bins), len(bins), "features"),
         )
-        self.ranked: list[Row] = sorted(per_feature, key=lambda row: row.iv_rank)
+        stability = {row.feature: row.asDict() for row in stabilities}
+        measured = [Candidate(**row.asDict() | stability[row.feature]) for row in strengths]
+        self.ranked = sorted(measured, key=lambda candidate: candidate.iv_rank)
 
     @property
     def eligible(self) -> list[evidence.WoeEncoder]:
@@ -113,18 +130,21 @@ class Candidates:
 
     def screen(self) -> dict[str, Verdict]:
         """The verdicts of the screens alone, which takes one more pass and no design."""
-        eligible = self.eligible
-        return screen(self.ranked, regression.correlations(regression.encode(self.sample, eligible), eligible), self.settings)
+        encoded = regression.encode(self.sample, self.eligible)
+        return screen(self.ranked, regression.correlations(encoded, self.eligible), self.settings)
+
+    @cached_property
+    def design(self) -> Design:
+        """The eligible features, ready to be correlated and fitted without another pass over the loans."""
+        return Design(self.sample, self.eligible, self.settings.target)
 
-    @contextmanager
-    def screened(self) -> Iterator[tuple[dict[str, Verdict], Design]]:
-        """The verdicts of the screens, and the design on which the shortlist can be fitted."""
-        with regression.open_design(self.sample, self.eligible, self.settings.target) as design:
-            yield screen(self.ranked, design.correlations, self.settings), design
+    def shortlist_fit(self) -> LogisticFit | None:
+        """The fit on all features that pass the screens."""
+        return self.design.fit(shortlist(screen(self.ranked, self.design.correlations, self.settings)))
 
     @cached_property
     def selection(self) -> Selection:
         """The result of the screens followed by backward elimination."""
-        with self.screened() as (verdicts, design):
-            final, fit = eliminate(shortlist(verdicts), design.fit, self.settings.max_p_value)
-            return Selection(verdicts | final, fit, design.correlations)
+        verdicts = screen(self.ranked, self.design.correlations, self.settings)
+        final, fit = eliminate(shortlist(verdicts), self.design.fit, self.settings.max_p_value)
+        return Selection(verdicts | final, fit)

@@ -40,11 +40,11 @@ def scale_to_points(
 
 def coefficient_table(candidates: Candidates) -> DataFrame:
     """The final model's terms with their tests, information value and variance inflation."""
-    selection = candidates.selection
-    terms = selection.fit.terms if selection.fit else ()
+    fit = candidates.selection.fit
+    terms = fit.terms if fit else ()
     features = [term.name for term in terms if term.name != INTERCEPT]
     iv = {row.feature: row.iv for row in candidates.ranked}
-    vif = {name: selection.correlations.variance_inflation(name, features) for name in features}
+    vif = {name: candidates.design.correlations.variance_inflation(name, features) for name in features}
     return local_frame(
         candidates.sample.sparkSession,
         [(t.name, t.coef, t.std_err, t.z, t.p_value, iv.get(t.name), vif.get(t.name)) for t in terms],
@@ -83,13 +83,14 @@ class Training:
 
     def card_table(self) -> DataFrame:
         """The card bin by bin, with the training statistics behind its points."""
+        rows = []
+        for item in self.card.characteristics:
+            for row in self.candidates.encoders[item.feature].rows:
+                evidence = (row.n, row.bads, row.pct_pop, row.bad_rate, row.woe, row.iv)
+                rows.append((item.feature, row.bin, *evidence, item.points[row.bin]))
         return local_frame(
             self.candidates.sample.sparkSession,
-            [
-                (row.feature, row.bin, row.n, row.bads, row.pct_pop, row.bad_rate, row.woe, row.iv, item.points[row.bin])
-                for item in self.card.characteristics
-                for row in self.candidates.encoders[item.feature].rows
-            ],
+            rows,
             """feature string, bin string, n bigint, bads bigint, pct_pop double, bad_rate double,
             woe double, iv double, points bigint""",
         )

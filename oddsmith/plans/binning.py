@@ -60,7 +60,8 @@ def categorical_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every loan into the stored bin of each candidate, missing values and unseen levels too."""
     book = ModelBook(spark, data_dir)
-    return book.loans.select("loan_id", "sample_role", *[bins.label().alias(f"bin_{bins.feature}") for bins in book.bins])
+    labels = [bins.label().alias(f"bin_{bins.feature}") for bins in book.bins]
+    return book.loans.select("loan_id", "sample_role", *labels)
 
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -17,7 +16,7 @@ from oddsmith.operators.cleaning import clean_loans, clean_performance
 from oddsmith.operators.selection import Candidates
 from oddsmith.operators.skew import HotKeys
 from oddsmith.operators.training import training_sample
-from oddsmith.runtime import concurrently, local_frame, materialize
+from oddsmith.runtime import computed_once, local_frame, materialize
 from oddsmith.sources.cards import CHAMPION, CardCatalogue, load_bins, load_card, load_catalogue
 from oddsmith.sources.inputs import read_input
 from oddsmith.sources.warehouse import Warehouse
@@ -60,47 +59,31 @@ class ScoredBook:
     def __init__(self, scores: DataFrame, card: Scorecard, bins: Sequence[Bins]):
         self.scores, self.card, self.bins = scores, card, bins
 
-    @classmethod
-    def from_store(cls, store: Warehouse) -> ScoredBook:
-        """The table ``scores`` and the saved model that made it."""
-        card = load_card(store)
-        return cls(store.read("scores"), card, [AssignedBins(bins.feature, tuple(bins.labels)) for bins in card.bins])
-
-    def with_card(self, recalibrated: Scorecard) -> ScoredBook:
-        """The same book under a card that differs only in its calibration. The aggregates carry over."""
-        book = copy.copy(self)
-        book.card = recalibrated
-        return book
-
     def histogram_by(self, *keys: str) -> DataFrame:
         """A score histogram for a single use, without a checkpoint."""
         return scoring.risk_histogram(self.scores, self.card, keys)
 
-    @cached_property
+    @computed_once
     def histogram(self) -> DataFrame:
         """Counts by role, vintage and score."""
         return materialize(self.histogram_by(*discrimination.SEGMENT_LEVELS))
 
-    @cached_property
+    @computed_once
     def bureau_histogram(self) -> DataFrame:
         """Counts by role, vintage and bureau score."""
         return materialize(scoring.score_histogram(self.scores, discrimination.SEGMENT_LEVELS, "credit_score"))
 
-    @cached_property
+    @computed_once
     def bin_counts(self) -> DataFrame:
         """Counts by feature, bin and vintage, apart for the training role."""
         marked = self.scores.withColumn("is_train", F.col("sample_role") == TRAIN)
         return materialize(evidence.count_bins(marked, self.bins, by=("orig_year", "is_train")))
 
-    @cached_property
+    @computed_once
     def bands(self) -> bands.ScoreBands:
         """The deciles of the training scores."""
         return bands.ScoreBands.fit(self.histogram)
 
-    def aggregate_all(self) -> None:
-        """Compute the three aggregates side by side, for a job that is going to need them all."""
-        concurrently(self.scores.sparkSession, lambda: self.bands, lambda: self.bureau_histogram, lambda: self.bin_counts)
-
     def validation_metrics(self) -> DataFrame:
         """Discrimination by role and by vintage."""
         return discrimination.validation_metrics(self.histogram, self.bureau_histogram)
@@ -150,6 +133,13 @@ class ScoredBook:
         return local_frame(self.scores.sparkSession, terms, "term string, coef double")
 
 
+def stored_book(store: Warehouse) -> ScoredBook:
+    """The table ``scores`` with the saved model that made it."""
+    card = load_card(store)
+    assigned = [AssignedBins(bins.feature, tuple(bins.labels)) for bins in card.bins]
+    return ScoredBook(store.read("scores"), card, assigned)
+
+
 class ModelBook:
     """The labelled modelling book, with the bins and cards that analysts keep for it."""
 

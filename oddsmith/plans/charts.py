@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.operators import charts, dashboards
 from oddsmith.plans import reporting
 from oddsmith.plans.books import ModelBook
+from oddsmith.plans.reporting import Dashboards
 from oddsmith.sources.warehouse import Warehouse
 
 
@@ -24,7 +25,7 @@ def export_charts(
 def build_chart_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one tidy CSV dataset per chart from the exported dashboards, and return the plotted points."""
     book, store = ModelBook(spark, data_dir), Warehouse(spark, output)
-    exported = reporting.export_dashboards(store, reporting.store_champion_dashboards(store, book))
+    exported = Dashboards.of_champion(book).export(store)
     return charts.plotted_points(export_charts(store, exported, book.catalogue.display_names))
 
 
@@ -56,19 +57,19 @@ def viz_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def viz_csi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the drift of every feature in every vintage."""
     book = ModelBook(spark, data_dir)
-    return charts.csi(reporting.csi_report(book.scored()), book.catalogue.display_names)
+    return charts.csi(book.scored().csi_by_vintage(), book.catalogue.display_names)
 
 
 def viz_points_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the points at stake in each feature of the champion."""
     book = ModelBook(spark, data_dir)
-    return charts.points_range(reporting.scorecard_report(book.scored()), book.catalogue.display_names)
+    return charts.points_range(Dashboards.of_champion(book).scorecard(), book.catalogue.display_names)
 
 
 def viz_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the champion with readable feature names, ordered by information value."""
     book = ModelBook(spark, data_dir)
-    return charts.scorecard(reporting.scorecard_report(book.scored()), book.catalogue.display_names)
+    return charts.scorecard(Dashboards.of_champion(book).scorecard(), book.catalogue.display_names)
 
 
 def viz_state(spark: SparkSession, data_dir: str) -> DataFrame:

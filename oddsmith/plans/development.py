@@ -15,7 +15,7 @@ from oddsmith.functions.measures import weighted_mean
 from oddsmith.model.scorecard import Scorecard
 from oddsmith.operators import calibration, scoring, training
 from oddsmith.operators.discrimination import discrimination
-from oddsmith.plans.books import ModelBook, ScoredBook
+from oddsmith.plans.books import ModelBook, stored_book
 from oddsmith.plans.calibration import store_calibration
 from oddsmith.plans.validation import store_validation
 from oddsmith.runtime import concurrently
@@ -62,7 +62,7 @@ def develop_scorecard(
     """Train, validate and calibrate, each on the stored results so far, and report the card's quality."""
     store = Warehouse(spark, output)
     store_training(store, ModelBook(spark, data_dir).loans, settings)
-    book = ScoredBook.from_store(store)
+    book = stored_book(store)
     metrics = store_validation(store, book)
     store_calibration(store, book)
     card = load_card(store)
@@ -116,7 +116,9 @@ def _develop_under(loans: DataFrame, definition: str, settings: TrainingSettings
     )
 
 
-def unadjusted_target_refit(spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
+def unadjusted_target_refit(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_TRAINING
+) -> DataFrame:
     """Develop a card under each default definition and judge both by the adjusted one.
 
     This shows what counting payment pauses as defaults would do to the model and its calibration.
@@ -156,4 +158,5 @@ def walk_forward_refit(
 ) -> DataFrame:
     """Backtest periodic redevelopment: train at past cut-offs and test on the vintages that followed."""
     labelled = ModelBook(spark, data_dir).loans.where(F.col(settings.target).isNotNull())
-    return _side_by_side(spark, [partial(_train_and_test, labelled, cutoff, test_years, settings) for cutoff in cutoffs])
+    studies = [partial(_train_and_test, labelled, cutoff, test_years, settings) for cutoff in cutoffs]
+    return _side_by_side(spark, studies)

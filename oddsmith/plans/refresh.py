@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +12,18 @@ from oddsmith.config import DEFAULT_POLICY, DEFAULT_TRAINING, LabelPolicy, Train
 from oddsmith.operators import features, labels
 from oddsmith.operators.cleaning import Cleaned, clean_loans, clean_performance
 from oddsmith.operators.skew import HotKeys
-from oddsmith.plans import reporting
-from oddsmith.plans.books import ScoredBook
+from oddsmith.plans.books import ScoredBook, stored_book
 from oddsmith.plans.calibration import store_calibration
+from oddsmith.plans.charts import export_charts
 from oddsmith.plans.development import store_training
 from oddsmith.plans.ingest import store_typed
 from oddsmith.plans.outcomes import store_model_base, store_outcomes
 from oddsmith.plans.quality import store_quality
+from oddsmith.plans.reporting import Dashboards
 from oddsmith.plans.validation import store_validation
 from oddsmith.sources.cards import load_card
 from oddsmith.sources.inputs import input_fingerprint, read_input
-from oddsmith.sources.progress import run_stages
+from oddsmith.sources.progress import Stage, run_stages
 from oddsmith.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,25 +31,45 @@ log = logging.getLogger(__name__)
 REPORT_DOCUMENT = "refresh_report.json"
 
 
+@dataclass
 class Refresh:
-    """The stages of a full refresh. Each reads only what earlier stages stored."""
+    """The stages of a full refresh. After the first, each reads only what earlier ones stored."""
 
-    def __init__(self, store: Warehouse, data_dir: str, policy: LabelPolicy, settings: TrainingSettings, strict: bool):
-        self.store, self.data_dir, self.policy, self.settings, self.strict = store, data_dir, policy, settings, strict
+    store: Warehouse
+    data_dir: str
+    policy: LabelPolicy
+    settings: TrainingSettings
+    strict: bool
 
-    def stages(self) -> dict[str, Callable[[], object]]:
-        """The stages by name, in order."""
+    def stages(self) -> list[Stage]:
+        """The stages in order, each with the inputs whose change makes it and all later ones run again."""
         store = self.store
-        return {
-            "typing": lambda: store_typed(store, self._cleaned, self.strict),
-            "quality": lambda: store_quality(store, self._loans, self._performance),
-            "labels": self._label,
-            "model_base": self._build_model_base,
-            "training": lambda: store_training(store, features.recode_channel(store.read("model_base")), self.settings),
-            "validation": lambda: store_validation(store, self._book),
-            "calibration": lambda: store_calibration(store, self._book),
-            "dashboards": self._build_dashboards,
-        }
+        raw_files = input_fingerprint(store.spark, self.data_dir, "orig_raw", "perf_raw")
+        return [
+            Stage("typing", lambda: store_typed(store, self._cleaned, self.strict), f"{raw_files}, {self.strict=}"),
+            Stage("quality", lambda: store_quality(store, self._loans, self._performance)),
+            Stage("labels", self._label, repr(self.policy)),
+            Stage("model_base", self._build_model_base),
+            Stage("training", self._train, repr(self.settings)),
+            Stage("validation", lambda: store_validation(store, self._book)),
+            Stage("calibration", lambda: store_calibration(store, self._book)),
+            Stage("reports", self._report),
+        ]
+
+    def _label(self) -> None:
+        store_outcomes(self.store, labels.loan_outcomes(self._loans, self._performance, self.policy, self._hot_ids))
+
+    def _build_model_base(self) -> None:
+        store_model_base(self.store, features.model_base(self._loans, self.store.read("loan_outcomes"), self._hot_ids))
+
+    def _train(self) -> None:
+        store_training(self.store, features.recode_channel(self.store.read("model_base")), self.settings)
+
+    def _report(self) -> None:
+        # Calibration changed the saved model but no score, so the book keeps its aggregates.
+        self._book.card = load_card(self.store)
+        dashboards = Dashboards(self.store.read("loan_outcomes"), self._book, developed_in=self.store)
+        export_charts(self.store, dashboards.export(self.store), display_names={})
 
     @cached_property
     def _cleaned(self) -> dict[str, Cleaned]:
@@ -71,19 +92,7 @@ class Refresh:
 
     @cached_property
     def _book(self) -> ScoredBook:
-        return ScoredBook.from_store(self.store)
-
-    def _label(self) -> None:
-        store_outcomes(self.store, labels.loan_outcomes(self._loans, self._performance, self.policy, self._hot_ids))
-
-    def _build_model_base(self) -> None:
-        store_model_base(self.store, features.model_base(self._loans, self.store.read("loan_outcomes"), self._hot_ids))
-
-    def _build_dashboards(self) -> None:
-        book = self._book.with_card(load_card(self.store))
-        results = reporting.ModelResults.stored_in(self.store)
-        tables = reporting.store_dashboards(self.store, self.store.read("loan_outcomes"), book, results)
-        reporting.export_dashboards(self.store, tables)
+        return stored_book(self.store)
 
 
 def full_refresh(
@@ -96,11 +105,11 @@ def full_refresh(
 ) -> DataFrame:
     """Run everything from raw records to exported dashboards with a new card; return ``dash_vintage``.
 
-    Started again on the same input, settings and ``output``, it goes on after the last finished stage.
+    Started again with the same ``output``, it goes on after the last finished stage. New training
+    settings redo the training and what follows, but not the work on the monthly panel.
     """
     store = Warehouse(spark, output)
-    inputs = f"{input_fingerprint(spark, data_dir, 'orig_raw', 'perf_raw')}; {policy}; {settings}; strict={strict}"
-    run_stages(store, "full_refresh", inputs, Refresh(store, data_dir, policy, settings, strict).stages())
+    run_stages(store, "full_refresh", Refresh(store, data_dir, policy, settings, strict).stages())
     card = load_card(store)
     store.write_document(
         REPORT_DOCUMENT,

@@ -2,126 +2,122 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.operators import dashboards
-from oddsmith.plans.books import ModelBook, ScoredBook, champion_book
+from oddsmith.plans.books import ModelBook, ScoredBook
+from oddsmith.runtime import concurrently
 from oddsmith.sources.warehouse import Warehouse
 
 
-class ModelResults(NamedTuple):
-    """The results of training, validation and calibration that the dashboards draw on."""
+class Dashboards:
+    """The dashboard tables of one scored book.
 
-    scorecard: DataFrame
-    feature_iv: DataFrame
-    model_coefficients: DataFrame
-    validation_metrics: DataFrame
-    score_bands: DataFrame
-    psi_by_vintage: DataFrame
-    csi_by_vintage: DataFrame
-    calibration_bands: DataFrame
+    They draw on the results of training, validation and calibration. For a card that was developed
+    into the folder ``developed_in`` these are read from there; for any other they are computed.
+    """
 
-    @classmethod
-    def stored_in(cls, store: Warehouse) -> ModelResults:
-        """The tables of these names that earlier jobs left."""
-        return cls(*[store.read(name) for name in cls._fields])
+    def __init__(self, outcomes: DataFrame, book: ScoredBook, developed_in: Warehouse | None = None):
+        self.outcomes, self.book, self.developed_in = outcomes, book, developed_in
 
     @classmethod
-    def computed_from(cls, book: ScoredBook) -> ModelResults:
-        """The same tables for a card that was not developed here."""
-        book.aggregate_all()
-        return cls(
-            book.scorecard(),
-            book.feature_iv(),
-            book.model_coefficients(),
-            book.validation_metrics(),
-            book.score_bands(),
-            book.psi_by_vintage(),
-            book.csi_by_vintage(),
-            book.calibration_bands(),
+    def of_champion(cls, book: ModelBook) -> Dashboards:
+        """The dashboards of the champion card on the modelling book."""
+        return cls(book.loans, book.scored())
+
+    def vintage(self) -> DataFrame:
+        """The rows of ``dash_vintage``."""
+        book = self.book
+        metrics, psi, histogram, bureau_histogram = concurrently(
+            self.outcomes.sparkSession,
+            lambda: self._result("validation_metrics", book.validation_metrics),
+            lambda: self._result("psi_by_vintage", book.psi_by_vintage),
+            lambda: book.histogram,
+            lambda: book.bureau_histogram,
         )
+        return dashboards.dash_vintage(self.outcomes, metrics, psi, histogram, bureau_histogram, book.card)
 
+    def score_bands(self) -> DataFrame:
+        """The rows of ``dash_score_bands``."""
+        return dashboards.dash_score_bands(
+            self._result("score_bands", self.book.score_bands),
+            self._result("calibration_bands", self.book.calibration_bands),
+        )
 
-def store_dashboards(store: Warehouse, outcomes: DataFrame, book: ScoredBook, results: ModelResults) -> dict[str, DataFrame]:
-    """Replace the six ``dash_`` tables, all describing one scored book, and return them as stored."""
-    tables = {
-        "dash_vintage": dashboards.dash_vintage(
-            outcomes, results.validation_metrics, results.psi_by_vintage, book.histogram, book.bureau_histogram, book.card
-        ),
-        "dash_score_bands": dashboards.dash_score_bands(results.score_bands, results.calibration_bands),
-        "dash_score_distribution": dashboards.dash_score_distribution(book.histogram),
-        "dash_csi": dashboards.dash_csi(results.csi_by_vintage, results.feature_iv),
-        "dash_scorecard": dashboards.dash_scorecard(results.scorecard, results.feature_iv, results.model_coefficients),
-        "dash_state": dashboards.dash_state(book.scores, book.card),
-    }
-    return store.replace_all(tables)
+    def csi(self) -> DataFrame:
+        """The rows of ``dash_csi``."""
+        return dashboards.dash_csi(
+            self._result("csi_by_vintage", self.book.csi_by_vintage),
+            self._result("feature_iv", self.book.information_values),
+        )
 
+    def scorecard(self) -> DataFrame:
+        """The rows of ``dash_scorecard``."""
+        return dashboards.dash_scorecard(
+            self._result("scorecard", self.book.scorecard),
+            self._result("feature_iv", self.book.feature_iv),
+            self._result("model_coefficients", self.book.model_coefficients),
+        )
 
-def store_champion_dashboards(store: Warehouse, book: ModelBook) -> dict[str, DataFrame]:
-    """Store the dashboards of the champion card on the modelling book."""
-    scored = book.scored()
-    return store_dashboards(store, book.loans, scored, ModelResults.computed_from(scored))
+    def save(self, store: Warehouse) -> dict[str, DataFrame]:
+        """Replace all six tables, and return them as stored."""
+        tables = {
+            "dash_vintage": self.vintage,
+            "dash_score_bands": self.score_bands,
+            "dash_score_distribution": lambda: dashboards.dash_score_distribution(self.book.histogram),
+            "dash_csi": self.csi,
+            "dash_scorecard": self.scorecard,
+            "dash_state": lambda: dashboards.dash_state(self.book.scores, self.book.card),
+        }
+        return store.replace_all(tables)
 
+    def export(self, store: Warehouse) -> dict[str, DataFrame]:
+        """Save the tables, export ``dash_<name>`` as the CSV dataset ``export/<name>`` and read that back."""
+        return store.export_all("export", {name.removeprefix("dash_"): rows for name, rows in self.save(store).items()})
 
-def export_dashboards(store: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Export ``dash_<name>`` as the CSV dataset ``export/<name>``, and return the datasets as read back."""
-    return store.export_all("export", {name.removeprefix("dash_"): rows for name, rows in tables.items()})
+    def _result(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        return self.developed_in.read(table) if self.developed_in else compute()
 
 
 def build_dashboard_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store the champion's six dashboard tables, and return their sizes."""
-    return dashboards.row_counts(store_champion_dashboards(Warehouse(spark, output), ModelBook(spark, data_dir)))
+    return dashboards.row_counts(Dashboards.of_champion(ModelBook(spark, data_dir)).save(Warehouse(spark, output)))
 
 
 def export_dashboard_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the dashboard tables as CSV, and return control totals of the files as read back."""
-    store = Warehouse(spark, output)
-    return dashboards.control_totals(export_dashboards(store, store_champion_dashboards(store, ModelBook(spark, data_dir))))
+    exported = Dashboards.of_champion(ModelBook(spark, data_dir)).export(Warehouse(spark, output))
+    return dashboards.control_totals(exported)
 
 
 def dash_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report outcomes, discrimination, predicted risk and drift side by side for each vintage."""
-    book = champion_book(spark, data_dir)
-    return dashboards.dash_vintage(
-        book.scores, book.validation_metrics(), book.psi_by_vintage(), book.histogram, book.bureau_histogram, book.card
-    )
+    return Dashboards.of_champion(ModelBook(spark, data_dir)).vintage()
 
 
 def dash_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rank ordering and calibration lights together, by sample and score band."""
-    book = champion_book(spark, data_dir)
-    return dashboards.dash_score_bands(book.score_bands(), book.calibration_bands())
+    return Dashboards.of_champion(ModelBook(spark, data_dir)).score_bands()
 
 
 def dash_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the scores of each sample in ten-point buckets, with default rates."""
-    return dashboards.dash_score_distribution(champion_book(spark, data_dir).histogram_by("sample_role"))
-
-
-def csi_report(book: ScoredBook) -> DataFrame:
-    """The rows of ``dash_csi`` for a scored book."""
-    return dashboards.dash_csi(book.csi_by_vintage(), book.information_values())
+    return dashboards.dash_score_distribution(ModelBook(spark, data_dir).scored().histogram_by("sample_role"))
 
 
 def dash_csi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each feature's drift by vintage beside its predictive strength."""
-    return csi_report(champion_book(spark, data_dir))
-
-
-def scorecard_report(book: ScoredBook) -> DataFrame:
-    """The rows of ``dash_scorecard`` for a scored book."""
-    return dashboards.dash_scorecard(book.scorecard(), book.feature_iv(), book.model_coefficients())
+    return Dashboards.of_champion(ModelBook(spark, data_dir)).csi()
 
 
 def dash_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the champion bin by bin, with training statistics, strength, stability and coefficient."""
-    return scorecard_report(champion_book(spark, data_dir))
+    return Dashboards.of_champion(ModelBook(spark, data_dir)).scorecard()
 
 
 def dash_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report default rates, scores and predicted risk by state and origination period."""
-    book = champion_book(spark, data_dir)
+    book = ModelBook(spark, data_dir).scored()
     return dashboards.dash_state(book.scores, book.card)

@@ -43,14 +43,7 @@ def score_raw_originations(spark: SparkSession, data_dir: str, output: str | Non
     """Score loans straight from raw origination records, without history or labels."""
     card = load_catalogue(spark, data_dir).cards[CHAMPION]
     cleaned = clean_loans(read_input(spark, data_dir, "orig_raw"))
-    scores = scoring.apply_card(features.recode_channel(features.origination_features(cleaned.typed)), card).select(
-        "loan_id",
-        "orig_year",
-        "rate_spread",
-        "score",
-        "pd",
-        "pd_pit",
-        scoring.neutral_features(card).alias("neutral_features"),
-    )
+    scored = scoring.apply_card(features.recode_channel(features.origination_features(cleaned.typed)), card)
+    scores = scored.select("loan_id", "orig_year", "rate_spread", "score", "pd", "pd_pit", "neutral_features")
     tables = {"origination_scores": scores, "loans_rejected": cleaned.rejected}
     return Warehouse(spark, output).replace_all(tables)["origination_scores"]

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.operators import evidence, regression, training
-from oddsmith.operators.selection import KEPT, shortlist
+from oddsmith.operators.selection import KEPT
 from oddsmith.plans.books import ModelBook
 from oddsmith.runtime import local_frame
 
@@ -51,8 +51,7 @@ def feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit default on the shortlisted weights of evidence, with standard errors and significance."""
-    with ModelBook(spark, data_dir).candidates().screened() as (verdicts, design):
-        fit = design.fit(shortlist(verdicts))
+    fit = ModelBook(spark, data_dir).candidates().shortlist_fit()
     rows = [(term.name, term.coef, term.std_err, term.z, term.p_value) for term in (fit.terms if fit else ())]
     return local_frame(spark, rows, "term string, coef double, std_err double, z double, p_value double")
 
@@ -85,5 +84,6 @@ def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(
         spark,
         rows,
-        "card string, feature string, bin string, woe double, points bigint, stored_points bigint, points_change bigint",
+        """card string, feature string, bin string, woe double,
+        points bigint, stored_points bigint, points_change bigint""",
     )

@@ -13,7 +13,7 @@ from oddsmith.plans.books import RawBook
 from oddsmith.plans.ingest import store_typed
 from oddsmith.runtime import broadcast_if_small, concurrently, materialize
 from oddsmith.sources.inputs import input_fingerprint, read_input
-from oddsmith.sources.progress import run_stages
+from oddsmith.sources.progress import Stage, run_stages
 from oddsmith.sources.warehouse import Warehouse
 
 
@@ -24,6 +24,10 @@ def _with_winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return updates.overlay(stored, winners, winners.count())
 
 
+def _distinct_union(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.unionByName(incoming).distinct()
+
+
 def apply_updates(store: Warehouse, raw_updates: DataFrame) -> DataFrame:
     """Upsert a batch into the stored ``performance`` table and return the table.
 
@@ -34,7 +38,7 @@ def apply_updates(store: Warehouse, raw_updates: DataFrame) -> DataFrame:
     concurrently(
         store.spark,
         lambda: store.merge("performance", updates.latest_versions(cleaned.typed), _with_winners),
-        lambda: store.merge("updates_rejected", cleaned.rejected.distinct(), lambda old, new: old.union(new).distinct()),
+        lambda: store.merge("updates_rejected", cleaned.rejected.distinct(), _distinct_union),
     )
     return store.read("performance", cleaned.typed.schema)
 
@@ -46,7 +50,8 @@ def merge_performance_updates(spark: SparkSession, data_dir: str, output: str |
     def store_base() -> None:
         store_typed(store, {"performance": clean_performance(read_input(spark, data_dir, "perf_raw"))})
 
-    run_stages(store, "merge_performance_updates", input_fingerprint(spark, data_dir, "perf_raw"), {"base": store_base})
+    base = Stage("base", store_base, input_fingerprint(spark, data_dir, "perf_raw"))
+    run_stages(store, "merge_performance_updates", [base])
     return apply_updates(store, read_input(spark, data_dir, "perf_updates")).drop("received_at")
 
 

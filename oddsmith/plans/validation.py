@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.config import TARGET
 from oddsmith.functions.risk import SIGNIFICANT_SHIFT
 from oddsmith.operators import backtests, bands, discrimination, drift, features, scoring
 from oddsmith.plans.books import ModelBook, RawBook, ScoredBook, champion_book
@@ -27,10 +28,11 @@ def store_summary(store: Warehouse, metrics: DataFrame, psi: DataFrame, card_fea
         "segment", F.struct("n", "bads", *[F.bround(name, 4).alias(name) for name in SUMMARY_RATES])
     )
     year = F.col("orig_year")
+    shifted_year = F.when(F.col("status") == SIGNIFICANT_SHIFT, year)
     overall = psi.agg(
         F.concat(F.min(year), F.lit("-"), F.max(year)).alias("as_of_vintages"),
         F.bround(F.max("psi"), 4).alias("max_score_psi"),
-        F.sort_array(F.collect_list(F.when(F.col("status") == SIGNIFICANT_SHIFT, year))).alias("vintages_with_score_shift"),
+        F.sort_array(F.collect_list(shifted_year)).alias("vintages_with_score_shift"),
     )
     roles, span = concurrently(store.spark, lambda: collect_bounded(by_role, MAX_ROLES, "sample roles"), overall.first)
     document = {
@@ -44,12 +46,11 @@ def store_summary(store: Warehouse, metrics: DataFrame, psi: DataFrame, card_fea
 
 def store_validation(store: Warehouse, book: ScoredBook) -> DataFrame:
     """Replace the four validation tables, their CSV copies and the summary; return the metrics."""
-    book.aggregate_all()
     tables = {
-        "validation_metrics": book.validation_metrics(),
-        "score_bands": book.score_bands(),
-        "psi_by_vintage": book.psi_by_vintage(),
-        "csi_by_vintage": book.csi_by_vintage(),
+        "validation_metrics": book.validation_metrics,
+        "score_bands": book.score_bands,
+        "psi_by_vintage": book.psi_by_vintage,
+        "csi_by_vintage": book.csi_by_vintage,
     }
     stored = store.replace_all(tables, csv_copies=True)
     store_summary(store, stored["validation_metrics"], stored["psi_by_vintage"], book.card.features)
@@ -64,7 +65,8 @@ def validate_scorecard(spark: SparkSession, data_dir: str, output: str | None =
 def validation_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the champion's governance summary, and return it with one row per sample."""
     book = champion_book(spark, data_dir)
-    summary = store_summary(Warehouse(spark, output), book.validation_metrics(), book.psi_by_vintage(), book.card.features)
+    metrics, psi = concurrently(spark, book.validation_metrics, book.psi_by_vintage)
+    summary = store_summary(Warehouse(spark, output), metrics, psi, book.card.features)
     shared = (
         summary["as_of_vintages"],
         ",".join(summary["features"]),
@@ -114,14 +116,17 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored cards and both bureau scores on the same loans in each sample."""
     book = ModelBook(spark, data_dir)
     scores = {name: scoring.total_points(card) for name, card in book.catalogue.cards.items()}
-    return discrimination.compare_scores(book.loans, scores | {name: F.col(name) for name in BUREAU_SCORES}, CHAMPION)
+    scores |= {name: F.col(name) for name in BUREAU_SCORES}
+    comparable = book.loans.where(" AND ".join(f"{name} IS NOT NULL" for name in (TARGET, *BUREAU_SCORES)))
+    return discrimination.compare_scores(comparable, scores, benchmark=CHAMPION)
 
 
 def state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the champion in every state and vintage, to find weak spots that the totals hide."""
     book, keys = champion_book(spark, data_dir), ["property_state", "orig_year"]
     deciles = bands.ScoreBands.fit(book.histogram_by("sample_role"))
-    return backtests.segment_validation(book.histogram_by(*keys).dropna(subset="property_state"), keys, book.card, deciles)
+    by_state = book.histogram_by(*keys).where(F.col("property_state").isNotNull())
+    return backtests.segment_validation(by_state, keys, book.card, deciles)
 
 
 def servicer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, wraps
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -32,14 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
     It lies under ``spark.checkpoint.dir``. A session on a single machine may leave that unset and
     gets a temporary folder; on a cluster the setting is required.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _checkpoint_setup:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if configured and (current is None or urlparse(configured).path.rstrip("/") not in current):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="oddsmith-"))
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="oddsmith-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -67,10 +71,10 @@ def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
-    """A few rows as a DataFrame. Going through Arrow keeps Python workers out of later plans."""
+    """A few rows as a DataFrame of one partition. Arrow keeps Python workers out of later plans."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -82,3 +86,18 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def computed_once(method: Callable[[Any], Any]) -> cached_property:
+    """A cached property for which concurrent readers wait, instead of each running its Spark job."""
+    name = method.__name__
+
+    @wraps(method)
+    def compute(instance: Any) -> Any:
+        state = vars(instance)
+        with state.setdefault(f"_{name}_lock", threading.Lock()):
+            if name not in state:
+                state[name] = method(instance)
+        return state[name]
+
+    return cached_property(compute)

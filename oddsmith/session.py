@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches per month or servicer outnumber the default of 128, past which a task sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The JVM never optimises a longer method; a card with very many bins is better compiled in parts.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +32,7 @@ def single_machine_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",

@@ -10,7 +10,7 @@ from pyspark.sql import Row, SparkSession
 
 from oddsmith.model.bins import CategoricalBins, NumericBins, bins_from_document
 from oddsmith.model.scorecard import Calibration, Characteristic, Scaling, Scorecard
-from oddsmith.runtime import collect_bounded, concurrently
+from oddsmith.runtime import collect_bounded, concurrently, materialize
 from oddsmith.sources.inputs import read_input
 from oddsmith.sources.warehouse import Warehouse
 
@@ -21,13 +21,22 @@ MAX_DEFINITION_ROWS = 100_000
 
 
 def save_card(store: Warehouse, card: Scorecard, name: str = MODEL_DOCUMENT) -> None:
-    """Save a card as one self-contained JSON model."""
+    """Save a card as one JSON model. Only levels too many to list go into a table beside it."""
+    for bins in card.bins:
+        if isinstance(bins, CategoricalBins) and bins.folded is not None:
+            store.replace(f"{name}.levels/{bins.feature}", bins.folded)
     store.write_document(name, card.to_document())
 
 
 def load_card(store: Warehouse, name: str = MODEL_DOCUMENT) -> Scorecard:
-    """A card saved by :func:`save_card`."""
-    return Scorecard.from_document(store.read_document(name))
+    """A card saved by :func:`save_card`. It holds on to no file, so it can be saved again in place."""
+    document = store.read_document(name)
+    folded = {
+        feature: materialize(store.read(f"{name}.levels/{feature}"))
+        for feature, entry in document["characteristics"].items()
+        if entry.get("has_folded_levels")
+    }
+    return Scorecard.from_document(document, folded)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,8 @@
-"""The input tables: ``<folder>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""The input tables of a folder.
+
+A table is ``<name>.parquet``, a file or a folder of files. In its absence, raw records may lie in
+``orig_raw.txt`` and ``perf_raw.txt`` as pipe-delimited text, and delivered files in ``deliveries``.
+"""
 
 from __future__ import annotations
 
@@ -7,33 +11,41 @@ from pyspark.sql import functions as F
 
 from oddsmith.sources import files
 from oddsmith.sources.schemas import INPUT_SCHEMAS
+from oddsmith.sources.text import RECORD_FORMAT, read_delivered_lines
+
+_TEXT_ENTRIES = {"orig_raw": "orig_raw.txt", "perf_raw": "perf_raw.txt", "file_lines": "deliveries"}
+
 
+def _entry(spark: SparkSession, folder: str, name: str) -> str:
+    """The name under which the table lies in the folder."""
+    parquet, text = f"{name}.parquet", _TEXT_ENTRIES.get(name)
+    if text and not files.exists(spark, f"{folder}/{parquet}") and files.exists(spark, f"{folder}/{text}"):
+        return text
+    return parquet
 
-def input_path(folder: str, name: str) -> str:
-    """Where the input table ``name`` lies."""
-    return f"{folder}/{name}.parquet"
+
+def _format(entry: str) -> dict[str, str]:
+    return {"format": "parquet"} if entry.endswith(".parquet") else RECORD_FORMAT
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
+    entry = _entry(spark, folder, name)
+    if entry == _TEXT_ENTRIES["file_lines"]:
+        return read_delivered_lines(spark, f"{folder}/{entry}")
+    return spark.read.load(f"{folder}/{entry}", schema=INPUT_SCHEMAS[name], **_format(entry))
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream that takes in every file once, those added later too."""
-    path = input_path(folder, name)
-    if not files.is_folder(spark, path):
-        # The file source takes folders and patterns only, so a single file goes as a pattern.
-        path = input_path(folder, f"{{{name}}}")
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    entry = _entry(spark, folder, name)
+    # The file source takes folders and patterns only, so a single file goes as a pattern.
+    path = f"{folder}/{entry}" if files.is_folder(spark, f"{folder}/{entry}") else f"{folder}/{{{entry}}}"
+    return spark.readStream.load(path, schema=INPUT_SCHEMAS[name], maxFilesPerTrigger=files_per_batch, **_format(entry))
 
 
 def input_fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
-    """A token that changes when a file of these tables is added, removed or rewritten.
-
-    It comes from the names, sizes and times of the files; no content is read.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load([input_path(folder, name) for name in names])
+    """A token that changes when a file of these tables is added, removed or rewritten."""
+    listing = files.listing(spark, *[f"{folder}/{_entry(spark, folder, name)}" for name in names])
     count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count} files, digest {digest}"

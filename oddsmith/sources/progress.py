@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from oddsmith.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def run_stages(store: Warehouse, job: str, inputs: str, stages: Mapping[str, Callable[[], object]]) -> None:
-    """Run the stages in order, leaving out those that finished earlier for the same ``inputs``.
+class Stage(NamedTuple):
+    """One step of a job. ``inputs`` is any text that changes with the data or settings new to this step."""
 
-    ``inputs`` is any text that changes with the job's data and settings. A stage that fails stops the
-    run and is the first to be tried again.
+    name: str
+    run: Callable[[], object]
+    inputs: str = ""
+
+
+def run_stages(store: Warehouse, job: str, stages: Sequence[Stage]) -> None:
+    """Run the stages in order, from the first that has not finished with its present inputs.
+
+    A stage that fails stops the run and is the first to be tried again.
     """
     document = f"_progress/{job}.json"
-    earlier = store.read_document(document) if store.exists(document) else None
-    finished = []
-    if earlier and earlier["inputs"] == inputs:
-        finished = earlier["finished"]
-    elif earlier:
-        # Forget the earlier run before any of its tables is replaced.
-        store.write_document(document, {"inputs": inputs, "finished": finished})
-    for name, stage in stages.items():
-        if name in finished:
-            log.info("%s: keeping the stored results of stage %s", job, name)
+    finished = store.read_document(document)["finished"] if store.exists(document) else []
+    for place, stage in enumerate(stages):
+        entry = {"stage": stage.name, "inputs": stage.inputs}
+        if finished[place : place + 1] == [entry]:
+            log.info("%s: keeping the stored results of stage %s", job, stage.name)
             continue
-        log.info("%s: running stage %s", job, name)
-        stage()
-        finished.append(name)
-        store.write_document(document, {"inputs": inputs, "finished": finished})
+        if finished[place:]:
+            # Forget what is about to go stale before any table is replaced.
+            finished = finished[:place]
+            store.write_document(document, {"finished": finished})
+        log.info("%s: running stage %s", job, stage.name)
+        stage.run()
+        finished.append(entry)
+        store.write_document(document, {"finished": finished})

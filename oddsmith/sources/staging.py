@@ -18,18 +18,14 @@ from oddsmith.operators.deliveries import (
     with_piece_numbers,
 )
 from oddsmith.runtime import broadcast_if_small, local_frame, materialize
-from oddsmith.sources.schemas import FIELD_SEPARATOR, FILE_KINDS, text_schema
+from oddsmith.sources import files
+from oddsmith.sources.schemas import FILE_KINDS, text_schema
+from oddsmith.sources.text import read_records
 from oddsmith.sources.warehouse import Warehouse
 
 MANIFEST = "manifest"
 
 
-def read_records(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Headerless, unquoted, pipe-delimited files of one kind as text columns; an empty field is null."""
-    # No line can hold a carriage return, so naming it as the quote turns quoting off for good.
-    return spark.read.schema(text_schema(FILE_KINDS[kind])).csv(path, sep=FIELD_SEPARATOR, quote="\r")
-
-
 class StagingArea:
     """A folder of staged deliveries."""
 
@@ -66,7 +62,7 @@ class StagingArea:
     def _finished_pieces(self) -> DataFrame:
         if not any(self.store.exists(f"files/kind={kind}") for kind in FILE_KINDS):
             return local_frame(self.spark, [], "piece string")
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.store.path("files"))
+        listing = files.listing(self.spark, self.store.path("files"))
         return listing.select(F.regexp_extract("path", "/piece=([^/]+)/[^/]+$", 1).alias("piece"))
 
     def _write_pieces(self, numbered_lines: DataFrame, pieces: DataFrame) -> None:

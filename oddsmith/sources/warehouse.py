@@ -41,14 +41,13 @@ class Layout:
         return self.distribute(rows).sortWithinPartitions(*order) if order else rows
 
 
-_BY_MONTH = Layout(partition_by=("period_month",), cluster_by=("loan_id",))
 _BY_SAMPLE = Layout(cluster_by=("sample_role", "orig_year"))
 
 # Tables that are not listed are written as they come, without a shuffle.
 LAYOUTS = {
     "loans": Layout(cluster_by=("orig_year", "property_state")),
-    "performance": _BY_MONTH,
-    "latest_updates": _BY_MONTH,
+    "performance": Layout(partition_by=("period_month",), cluster_by=("loan_id",)),
+    "latest_updates": Layout(partition_by=("report_year",), cluster_by=("period_month", "loan_id")),
     "loan_status": Layout(partition_by=("vintage",), cluster_by=("loan_id",)),
     "loan_outcomes": _BY_SAMPLE,
     "model_base": _BY_SAMPLE,
@@ -129,11 +128,17 @@ class Warehouse:
             stored = stored.where(f"{sql_name(column)} IN ({sql_list(row[0] for row in touched)})")
         self.rewrite(name, combine(stored, changes))
 
-    def replace_all(self, tables: Mapping[str, DataFrame], *, csv_copies: bool = False) -> dict[str, DataFrame]:
-        """Replace several tables side by side, optionally with a copy of each under ``csv/``."""
+    def replace_all(
+        self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], *, csv_copies: bool = False
+    ) -> dict[str, DataFrame]:
+        """Replace several tables side by side, optionally with a copy of each under ``csv/``.
+
+        A table given as a function is also built side by side with the others.
+        """
 
         def store(name: str) -> DataFrame:
-            stored = self.replace(name, tables[name])
+            rows = tables[name]
+            stored = self.replace(name, rows if isinstance(rows, DataFrame) else rows())
             if csv_copies:
                 self.export_csv(f"csv/{name}", stored)
             return stored

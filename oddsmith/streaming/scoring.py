@@ -23,7 +23,9 @@ def _scored_stream(spark: SparkSession, data_dir: str, card: Scorecard, pace: Pa
     return scoring.apply_card(recode_channel(stream_input(spark, data_dir, "model_loans", pace.files_per_batch)), card)
 
 
-def stream_score_loans(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_score_loans(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Append the champion's score and probabilities of every arriving loan to ``streamed_scores``."""
     store = Warehouse(spark, output)
     scored = _scored_stream(spark, data_dir, load_catalogue(spark, data_dir).cards[CHAMPION], pace)

@@ -41,7 +41,8 @@ def upsert_batch(store: Warehouse, batch: DataFrame, batch_id: int) -> None:
         .groupBy(MONTH_KEY)
         .agg(F.count_distinct("update_id").alias("versions"))
     )
-    store.merge("latest_updates", materialize(latest_versions(batch).join(versions, MONTH_KEY)), _keep_latest)
+    fresh = latest_versions(batch).join(versions, MONTH_KEY).withColumn("report_year", F.year("period_month"))
+    store.merge("latest_updates", materialize(fresh), _keep_latest)
 
 
 def stream_update_upsert(

@@ -26,9 +26,13 @@ def sql_result(folder: str | Path, name: str) -> pa.Table:
         return connection.sql(statement(name)).to_arrow_table()
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """A result as a list of dictionaries."""
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _as_arrow(result).to_pylist()
 
 
 def _plain(value):
@@ -59,9 +63,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
-def assert_matches_statement(actual: DataFrame, folder: str | Path, name: str) -> None:
-    """The frame has the columns, types and rows of the named statement."""
-    got, wanted = actual.toArrow(), sql_result(folder, name)
+def assert_matches_statement(actual: DataFrame | pa.Table, folder: str | Path, name: str) -> None:
+    """The result has the columns, types and rows of the named statement."""
+    got, wanted = _as_arrow(actual), sql_result(folder, name)
     assert [(field.name, field.type.id) for field in got.schema] == [
         (field.name, field.type.id) for field in wanted.schema
     ]
