@@ -100,7 +100,7 @@ def model_base(loans: DataFrame, outcomes: DataFrame, hot_ids: HotKeys | None =
     """Every loan row with the role and target of every outcome row of its id."""
     hot_ids = hot_ids or HotKeys.find(loans, "loan_id")
     weighted = weighted_model_base(loans, outcomes, hot_ids)
-    if any(value is not None for value in hot_ids.values):
+    if any(value is not None for value in hot_ids.counts):
         # The rows of a much repeated id are about to multiply; deal them out over all tasks first.
         weighted = weighted.repartition(shuffle_width(weighted))
     return weighted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*MODEL_BASE_COLUMNS)

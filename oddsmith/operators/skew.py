@@ -1,7 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and writes that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,33 +21,38 @@ def shuffle_width(frame: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a join key, null among them if it is frequent.
-
-    Spark splits a skewed join by itself only when both sides come straight from a shuffle. Here one
-    side is an aggregate, so the hot values are salted by hand.
-    """
+    """The most frequent values of a key with their row counts, null among them if it is frequent."""
 
     key: str
-    values: tuple[Scalar | None, ...]
+    counts: Mapping[Scalar | None, int]
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> HotKeys:
-        """Count the key. A value that misses the list holds under 0.1% of the rows and joins as usual."""
+        """Count the key. A value that finds no room in the list holds under 0.1% of the rows."""
         frequent = rows.groupBy(key).count().where(F.col("count") >= min_rows)
-        return cls(key, tuple(row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
+        return cls(key, dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
+
+    def at_least(self, min_rows: float) -> HotKeys:
+        """Those of the values that have this many rows."""
+        return HotKeys(self.key, {value: count for value, count in self.counts.items() if count >= min_rows})
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the values; never null."""
+        listed = [value for value in self.counts if value is not None]
+        among = f"{sql_name(self.key)} IN ({sql_list(listed)})" if listed else "false"
+        return F.expr(f"IF({sql_name(self.key)} IS NULL, {None in self.counts}, {among})")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        """Inner- or left-join ``rows`` to a ``lookup`` that has at most a few rows per key."""
-        if not self.values:
+        """Inner- or left-join ``rows`` to a ``lookup`` that has at most a few rows per key.
+
+        Spark splits a skewed join by itself only when both sides come straight from a shuffle. A
+        lookup is usually an aggregate, so the hot values are salted by hand.
+        """
+        if not self.counts:
             return rows.join(lookup, self.key, how)
-        salts, is_hot = shuffle_width(rows), self._is_hot()
+        salts, is_hot = shuffle_width(rows), self.is_hot()
         # The input partition as salt spreads identical rows too, and is the same when a task reruns.
         salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
         last_salt = F.when(is_hot, salts - 1).otherwise(0)
         copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return salted.join(copied, [self.key, "salt"], how).drop("salt")
-
-    def _is_hot(self) -> Column:
-        is_null = F.col(self.key).isNull()
-        listed = [value for value in self.values if value is not None]
-        return is_null | F.expr(f"{sql_name(self.key)} IN ({sql_list(listed)})") if listed else is_null

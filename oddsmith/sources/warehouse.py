@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -14,45 +13,11 @@ from pyspark.sql.types import StructType
 from oddsmith.functions.literals import sql_list, sql_name
 from oddsmith.runtime import collect_bounded, concurrently, scratch_folder
 from oddsmith.sources import files
+from oddsmith.sources.layouts import layout_of
 
 # Tables are partitioned by month or by year, and four-digit years have this many months.
 MAX_PARTITIONS = 120_000
 
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table lies on disk: folders by ``partition_by``, files sorted by ``cluster_by``."""
-
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Bring rows that belong in one file into one task.
-
-        A rebalance, unlike a repartition, lets Spark split a month or state that holds a large
-        share of the rows over many tasks, and merge small ones, so files come out evenly sized.
-        """
-        keys = self.partition_by or self.cluster_by
-        return rows.hint("rebalance", *keys) if keys else rows
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute the rows, and sort those of each task."""
-        order = (*self.partition_by, *self.cluster_by)
-        return self.distribute(rows).sortWithinPartitions(*order) if order else rows
-
-
-_BY_SAMPLE = Layout(cluster_by=("sample_role", "orig_year"))
-
-# Tables that are not listed are written as they come, without a shuffle.
-LAYOUTS = {
-    "loans": Layout(cluster_by=("orig_year", "property_state")),
-    "performance": Layout(partition_by=("period_month",), cluster_by=("loan_id",)),
-    "latest_updates": Layout(partition_by=("report_year",), cluster_by=("period_month", "loan_id")),
-    "loan_status": Layout(partition_by=("vintage",), cluster_by=("loan_id",)),
-    "loan_outcomes": _BY_SAMPLE,
-    "model_base": _BY_SAMPLE,
-}
-
 # RFC 4180 quoting, with white space kept on both sides of the round trip.
 _CSV_DIALECT = {
     "header": True,
@@ -121,7 +86,7 @@ class Warehouse:
             self.replace(name, changes)
             return
         stored = self.read_for_update(name, changes.schema)
-        for column in LAYOUTS.get(name, Layout()).partition_by:
+        if column := layout_of(name).partition_by:
             touched = collect_bounded(changes.select(column).distinct(), MAX_PARTITIONS, f"values of {column}")
             if not touched:
                 return
@@ -174,9 +139,9 @@ class Warehouse:
         return json.loads(files.read_text(self.spark, self.path(name)))
 
     def _write(self, name: str, rows: DataFrame, overwrite_mode: str) -> None:
-        layout = LAYOUTS.get(name, Layout())
+        layout = layout_of(name)
         writer = layout.arrange(rows).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*layout.partition_by).parquet(self.path(name))
+        writer.partitionBy(*layout.partition_columns).parquet(self.path(name))
 
     def _rewrite_is_pending(self, name: str) -> bool:
         marker = f"_pending/{name}.json"

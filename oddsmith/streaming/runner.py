@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from oddsmith.runtime import local_frame
-from oddsmith.sources.warehouse import LAYOUTS, Layout, Warehouse
+from oddsmith.sources.layouts import layout_of
+from oddsmith.sources.warehouse import Warehouse
 
 _FAILURE_CHECK_SECONDS = 5
 
@@ -28,9 +29,9 @@ CATCH_UP = Pace()
 
 def append_to(store: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
     """Append a stream to a table exactly once. Readers see only the files in the sink's own log."""
-    layout = LAYOUTS.get(name, Layout())
-    writer = layout.distribute(rows).writeStream.format("parquet").option("path", store.path(name))
-    return writer.partitionBy(*layout.partition_by)
+    partitions = layout_of(name).partition_columns
+    gathered = rows.hint("rebalance", *partitions) if partitions else rows
+    return gathered.writeStream.format("parquet").option("path", store.path(name)).partitionBy(*partitions)
 
 
 def keep_current(store: Warehouse, name: str, aggregate: DataFrame) -> DataStreamWriter:

@@ -77,8 +77,8 @@ def test_salting_hot_ids_changes_no_result(spark):
     ids = ["L10Q1 hot"] * 40 + [None] * 40 + [f"L10Q1 {number}" for number in range(40)]
     raw = [origination(name, orig_interest_rate=str(number % 7)) for number, name in enumerate(ids)]
     loans, panel = typed(spark, raw, [monthly("L10Q1 hot", "201101", status="3"), monthly(None, "201101", status="3")])
-    hot, none = HotKeys.find(loans, "loan_id", min_rows=10), HotKeys("loan_id", ())
-    assert set(hot.values) == {"L10Q1 hot", None}
+    hot, none = HotKeys.find(loans, "loan_id", min_rows=10), HotKeys("loan_id", {})
+    assert hot.counts == {"L10Q1 hot": 40, None: 40}
     outcomes = labels.loan_outcomes(loans, panel, hot_ids=none)
     assert_same_rows(labels.loan_outcomes(loans, panel, hot_ids=hot), outcomes)
     base = features.model_base(loans, outcomes, hot).toArrow()
