@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from oddsmith import plans, streaming
-from oddsmith.session import build_session
+from oddsmith.session import build_session, single_machine_settings
 from oddsmith.streaming.runner import Pace
 
 # The flag, and its argparse settings, of each query parameter that the command line can set.
@@ -50,6 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
         command.add_argument("--show", type=int, default=50, metavar="N", help="rows of the result to print")
+        command.add_argument("--cores", type=int, metavar="N", help="run on this machine, with N cores")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter, (flag, settings) in OPTIONS.items():
             if parameter in inspect.signature(query).parameters:
                 command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
@@ -59,7 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that the arguments name and print the start of its result."""
     options = vars(build_parser().parse_args(arguments))
-    query, rows = options.pop("query"), options.pop("show")
+    query, rows, cores, overrides = (options.pop(name) for name in ("query", "show", "cores", "conf"))
+    settings = single_machine_settings(cores) if cores else {}
+    settings.update(override.split("=", 1) for override in overrides)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("oddsmith").setLevel(logging.INFO)
-    query(build_session(f"oddsmith {query.__name__}"), **options).show(rows, truncate=False)
+    query(build_session(f"oddsmith {query.__name__}", settings), **options).show(rows, truncate=False)

@@ -127,6 +127,11 @@ class WoeEncoder:
         """The weight of each bin that holds training rows."""
         return {row.bin: row.woe for row in self.rows}
 
+    @property
+    def sample_rows(self) -> int:
+        """The number of training rows."""
+        return sum(row.n for row in self.rows)
+
     @property
     def mean(self) -> float:
         """The mean weight over the training rows."""

@@ -18,7 +18,7 @@ from oddsmith.operators.evidence import WoeEncoder
 from oddsmith.runtime import materialize
 
 INTERCEPT = "const"
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 30
 TOLERANCE = 1e-8
 SMALLEST_P_VALUE = 1e-9
 # Directions in which the standardised columns vary less than this are taken to be redundant.
@@ -132,6 +132,7 @@ class Design:
         encoded = encode(sample, encoders, keep=[target])
         counted = encoded.groupBy(encoded.columns[1:]).agg(F.count("*").alias("n"), F.sum(target).alias("bads"))
         self.patterns = materialize(counted)
+        self.sample_rows = max((encoder.sample_rows for encoder in encoders), default=0)
         self.correlations = correlations(self.patterns, encoders, F.col("n"))
 
     def fit(self, features: Sequence[str]) -> LogisticFit | None:
@@ -139,27 +140,30 @@ class Design:
         if not features or not self.correlations.independent(features):
             return None
         vector = array_to_vector(F.array(*[f"woe_{name}" for name in features]))
+        # MLlib starts each pattern at its own default rate as far as its weight vouches for it, and
+        # diverges from there if a mass of identical loans has one class. Shares start all at even odds.
         data = self.patterns.select(
             vector.alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
             (F.col("bads") / F.col("n")).alias("label"),
-            "n",
+            (F.col("n") / self.sample_rows).alias("share"),
         ).persist()
         regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="n", maxIter=MAX_ITERATIONS, tol=TOLERANCE
+            family="binomial", weightCol="share", maxIter=MAX_ITERATIONS, tol=TOLERANCE
         )
         try:
-            return _finite_fit(regression.fit(data), features)
+            return _finite_fit(regression.fit(data), features, self.sample_rows)
         finally:
             data.unpersist()
 
 
-def _finite_fit(model: GeneralizedLinearRegressionModel, features: Sequence[str]) -> LogisticFit | None:
+def _finite_fit(model: GeneralizedLinearRegressionModel, features: Sequence[str], rows: int) -> LogisticFit | None:
+    """The terms of a model that was fitted on shares of so many ``rows``."""
     summary = model.summary
     if summary.numIterations >= MAX_ITERATIONS:
         # Coefficients that keep growing mean that the features separate the classes.
         return None
     try:
-        *errors, intercept_error = summary.coefficientStandardErrors
+        *errors, intercept_error = (error / math.sqrt(rows) for error in summary.coefficientStandardErrors)
     except UnsupportedOperationException:
         # MLlib has no errors to give when the information matrix is singular.
         return None

@@ -79,7 +79,7 @@ class Training:
     @property
     def sample_rows(self) -> int:
         """The size of the training sample."""
-        return max(sum(row.n for row in encoder.rows) for encoder in self.candidates.encoders.values())
+        return max(encoder.sample_rows for encoder in self.candidates.encoders.values())
 
     def card_table(self) -> DataFrame:
         """The card bin by bin, with the training statistics behind its points."""

@@ -1,8 +1,8 @@
 """The staging area: accepted deliveries as gzip text, and a manifest of what is to be loaded.
 
 Each piece of a file lies in its own folder, ``files/kind=<kind>/piece=<archive>.<file>.<number>.<digest>``.
-A folder appears only when its piece is complete, and its name changes with its content. A restart can
-therefore skip the folders it finds, and a corrected delivery never mixes with the one it replaces.
+Its one file appears there only when complete, and the folder's name changes with its content. A restart
+can therefore skip the pieces it finds, and a corrected delivery never mixes with the one it replaces.
 """
 
 from __future__ import annotations
@@ -75,5 +75,6 @@ class StagingArea:
             .sortWithinPartitions("kind", "piece", "line_no")
             .select("kind", "piece", "line")
         )
-        writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # This committer publishes each task's files as the task ends, so a stopped run keeps them.
+        writer = in_order.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", 2)
         writer.partitionBy("kind", "piece").text(self.store.path("files"), compression="gzip")

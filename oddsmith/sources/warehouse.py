@@ -80,7 +80,7 @@ class Warehouse:
         """Rewrite the partitions that ``changes`` touches as ``combine(stored rows, changes)``.
 
         A table that does not exist yet starts as ``changes``. Combining the same changes a second
-        time must alter nothing, since that is what a restart does.
+        time must alter nothing, since that is what a restart does. No change may lack a partition.
         """
         if not self.exists(name) and not self._rewrite_is_pending(name):
             self.replace(name, changes)

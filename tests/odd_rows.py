@@ -34,7 +34,7 @@ MONTHS = [
     monthly("X11Q20000008", "201201", age=7, status="RA", borrower_assistance_status_code="F"),
     monthly("", "201201", estimated_ltv="+999", mi_cancellation_indicator=" "),
     monthly("X10Q19999999", "201213"),
-    *[monthly(None, "201201", status="5")] * 3,
+    *[monthly(None, "201201", status="5", servicer_name="Nameless Loans")] * 3,
     dict.fromkeys(monthly(None, None)),
 ]
 

@@ -24,9 +24,10 @@ def expected(data_dir, sample) -> brute_force.Development:
 
 def design_of(spark, cells: dict[str, tuple[int, int]]) -> Design:
     """A design from goods and bads per pattern; letter i of a pattern is the level of feature ``x<i>``."""
-    rows = [(*pattern, y) for pattern, sizes in cells.items() for y, size in enumerate(sizes) for _ in range(size)]
-    names = [f"x{place}" for place in range(len(rows[0]) - 1)]
-    sample = local_frame(spark, rows, ", ".join([*(f"{name} string" for name in names), "y bigint"]))
+    rows = [(*pattern, y, size) for pattern, sizes in cells.items() for y, size in enumerate(sizes)]
+    names = [f"x{place}" for place in range(len(rows[0]) - 2)]
+    counted = local_frame(spark, rows, ", ".join([*(f"{name} string" for name in names), "y bigint", "size int"]))
+    sample = counted.selectExpr(*names, "explode(array_repeat(y, size)) AS y")
     bins = [CategoricalBins(name, {level: level for level in "abc"}) for name in names]
     woe = evidence.woe_table(evidence.count_bins(sample, bins, by=(), target="y"), min_rows=1)
     return Design(sample, list(evidence.woe_encoders(woe, bins).values()), "y")
@@ -91,6 +92,15 @@ def test_no_fit_without_a_unique_finite_estimate(spark, cells):
     assert design_of(spark, cells).fit(features) is None
 
 
+@pytest.mark.parametrize("copies", [(300_000, 0), (0, 300_000)], ids=["good", "bad"])
+def test_a_mass_of_identical_loans_does_not_throw_the_fit_off(spark, copies):
+    design = design_of(spark, {"aa": copies, "ab": (190_000, 10_000), "ba": (180_000, 20_000), "bb": (170_000, 30_000)})
+    const, first, second = (term.coef for term in design.fit(["x0", "x1"]).terms)
+    patterns = design.patterns.collect()
+    predicted = sum(row.n / (1 + math.exp(-const - first * row.woe_x0 - second * row.woe_x1)) for row in patterns)
+    assert predicted == pytest.approx(sum(row.bads for row in patterns))
+
+
 def test_redundant_columns_inflate_only_each_other(spark):
     cells = {"aaaa": (90, 10), "aaba": (60, 20), "bbaa": (70, 30), "bbba": (20, 30)}
     correlations = design_of(spark, cells).correlations
