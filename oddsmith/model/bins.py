@@ -37,10 +37,6 @@ class Bins(ABC):
         conditions, fallback = self._rules()
         return sorted({*conditions, fallback})
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """The rows, ready for this definition's expressions."""
-        return rows
-
     def position(self) -> Column:
         """The place of each row's bin in :attr:`labels`."""
         return F.expr(self._position_sql())
@@ -112,19 +108,6 @@ class CategoricalBins(Bins):
     folded: DataFrame | None = None
     kind: ClassVar[str] = "categorical"
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """The rows with folded levels replaced by listed ones. Only rows of unlisted levels are joined."""
-        if self.folded is None:
-            return rows
-        level = F.expr(level_sql(self.feature))
-        listed = level.isin(list(self.levels))
-        replaced = (
-            rows.where(~listed)
-            .join(self.folded, level == F.col("rare_level"), "left")
-            .withColumn(self.feature, F.coalesce("listed_level", level))
-        )
-        return rows.where(listed).withColumn(self.feature, level).unionByName(replaced.drop(*self.folded.columns))
-
     def _rules(self) -> tuple[dict[str, str], str]:
         members = defaultdict(list)
         for level, label in self.levels.items():
@@ -146,11 +129,24 @@ class AssignedBins(Bins):
         return {label: f"{column} = {sql_literal(label)}" for label in self.known_labels}, UNSEEN
 
 
-def prepared(rows: DataFrame, bins: Iterable[Bins]) -> DataFrame:
-    """The rows, ready for the expressions of all these definitions."""
-    for definition in bins:
-        rows = definition.prepare(rows)
-    return rows
+def with_level_tables(bins: Iterable[Bins]) -> list[CategoricalBins]:
+    """Those of the definitions that keep rare levels in a table. Usually there are none."""
+    return [item for item in bins if isinstance(item, CategoricalBins) and item.folded is not None]
+
+
+def fold_rare_levels(rows: DataFrame, bins: Iterable[Bins]) -> DataFrame:
+    """Replace the levels that lie in tables by listed ones. Only rows with an unlisted level are joined."""
+    folding = with_level_tables(bins)
+    if not folding:
+        return rows
+    rows = rows.withColumns({item.feature: F.expr(level_sql(item.feature)) for item in folding})
+    all_listed = F.expr(" AND ".join(f"{sql_name(item.feature)} IN ({sql_list(item.levels)})" for item in folding))
+    rare = rows.where(~all_listed)
+    for item in folding:
+        level = F.col(sql_name(item.feature))
+        matched = rare.join(item.folded, level == F.col("rare_level"), "left")
+        rare = matched.withColumn(item.feature, F.coalesce("listed_level", level)).drop(*item.folded.columns)
+    return rows.where(all_listed).unionByName(rare)
 
 
 def bins_to_document(bins: NumericBins | CategoricalBins) -> dict[str, Any]:

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.model.bins import prepared
+from oddsmith.model.bins import fold_rare_levels
 from oddsmith.operators.evidence import WoeEncoder
 from oddsmith.runtime import materialize
 
@@ -62,7 +62,7 @@ class Correlations:
 def encode(loans: DataFrame, encoders: Sequence[WoeEncoder], keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep``, and each feature's weight of evidence as ``woe_<feature>``."""
     weights = [encoder.column().alias(f"woe_{encoder.feature}") for encoder in encoders]
-    return prepared(loans, [encoder.bins for encoder in encoders]).select(*keep, *weights)
+    return fold_rare_levels(loans, [encoder.bins for encoder in encoders]).select(*keep, *weights)
 
 
 def correlations(encoded: DataFrame, encoders: Sequence[WoeEncoder], weight: Column | None = None) -> Correlations:

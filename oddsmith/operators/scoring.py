@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.config import TARGET
 from oddsmith.functions.measures import outcome_counts, total
-from oddsmith.model.bins import prepared
+from oddsmith.model.bins import fold_rare_levels
 from oddsmith.model.scorecard import Scorecard
 
 SCORES_COLUMNS = (
@@ -46,7 +46,7 @@ def neutral_features(card: Scorecard) -> Column:
 
 
 def _scorable(loans: DataFrame, card: Scorecard) -> DataFrame:
-    return prepared(loans, card.bins) if card.features else loans.where(F.lit(False))
+    return fold_rare_levels(loans, card.bins) if card.features else loans.where(F.lit(False))
 
 
 def apply_card(loans: DataFrame, card: Scorecard) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import Row, SparkSession
 
-from oddsmith.model.bins import CategoricalBins, NumericBins, bins_from_document
+from oddsmith.model.bins import CategoricalBins, NumericBins, bins_from_document, with_level_tables
 from oddsmith.model.scorecard import Calibration, Characteristic, Scaling, Scorecard
 from oddsmith.runtime import collect_bounded, concurrently, materialize
 from oddsmith.sources.inputs import read_input
@@ -22,9 +22,8 @@ MAX_DEFINITION_ROWS = 100_000
 
 def save_card(store: Warehouse, card: Scorecard, name: str = MODEL_DOCUMENT) -> None:
     """Save a card as one JSON model. Only levels too many to list go into a table beside it."""
-    for bins in card.bins:
-        if isinstance(bins, CategoricalBins) and bins.folded is not None:
-            store.replace(f"{name}.levels/{bins.feature}", bins.folded)
+    for bins in with_level_tables(card.bins):
+        store.replace(f"{name}.levels/{bins.feature}", bins.folded)
     store.write_document(name, card.to_document())
 
 

@@ -24,6 +24,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def is_unused(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at ``path``, or an empty folder."""
+    file_system, location = _locate(spark, path)
+    return not file_system.exists(location) or len(file_system.listStatus(location)) == 0
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file and the folders above it."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def listing(spark: SparkSession, *paths: str) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of all data files under the paths, unread."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")

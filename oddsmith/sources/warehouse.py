@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from oddsmith.functions.literals import sql_list, sql_name
-from oddsmith.runtime import collect_bounded, concurrently, scratch_folder
+from oddsmith.runtime import collect_bounded, concurrently, local_frame, scratch_folder
 from oddsmith.sources import files
 from oddsmith.sources.layouts import layout_of
 
+OWNER_MARK = "_oddsmith"
 # Tables are partitioned by month or by year, and four-digit years have this many months.
 MAX_PARTITIONS = 120_000
 
@@ -35,9 +36,16 @@ class Warehouse:
     """The outputs of a run. Every write is repeatable: doing it again leaves the same content."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        """Use the folder ``root``, or a fresh one in the cluster's shared folder."""
+        """Use the folder ``root``, or a fresh one in the cluster's shared folder.
+
+        A folder with other content is refused, so replacing a table can never hit anyone else's files.
+        """
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
+        if not self.exists(OWNER_MARK):
+            if not files.is_unused(spark, self.root):
+                raise FileExistsError(f"{self.root} is neither empty nor the output of an earlier job.")
+            files.touch(spark, self.path(OWNER_MARK))
 
     def path(self, name: str) -> str:
         """Where a table, dataset or document lies."""
@@ -69,6 +77,8 @@ class Warehouse:
         saved = self.replace(f"_pending/{name}", rows)
         self._mark_rewrite(name, pending=True)
         self._finish_rewrite(name, saved)
+        # The copy may be as large as the table, so it is emptied once it has served.
+        self.replace(f"_pending/{name}", local_frame(self.spark, [], saved.schema))
 
     def read_for_update(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table, after finishing any :meth:`rewrite` that was stopped."""

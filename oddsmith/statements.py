@@ -7,11 +7,13 @@ statement may read others as tables; it names them in a comment line that starts
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib import resources
 
 _FOLDERS = ("plans/sql", "streaming/sql")
 
 
+@cache
 def _sources() -> dict[str, str]:
     package = resources.files("oddsmith")
     return {

@@ -126,7 +126,7 @@ def test_a_run_without_a_card_leaves_nothing_stale(spark, developed, tiny_dir, t
 def test_levels_too_many_to_list_give_the_same_scores(spark, tmp_path, output, monkeypatch):
     kinds = ["SF"] * 1200 + ["CO"] * 780 + [f"typo {number}" for number in range(20)]
     loans = [
-        model_loan(number, target=int(number % (20 if kind == "SF" else 4) == 0), property_type=kind)
+        model_loan(number, target=int(number % (20 if kind == "SF" else 4) == 0), property_type=kind, term_bucket=kind)
         for number, kind in enumerate(kinds)
     ]
     loans += [model_loan(0, "oot", property_type=kind) for kind in ("typo 3", "never seen", None)]

@@ -10,6 +10,7 @@ from unittest.mock import Mock
 import pytest
 
 from oddsmith import cli, runtime
+from oddsmith.plans.ingest import typed_loans
 from oddsmith.sources.inputs import input_fingerprint
 from oddsmith.sources.warehouse import Warehouse
 from tests.builders import add_file, monthly, write_inputs
@@ -60,6 +61,15 @@ def test_csv_keeps_every_text_and_digit(spark, output):
     assert exported["empty"].collect() == []
 
 
+def test_a_folder_with_foreign_content_is_no_output(spark, tiny_dir, tmp_path):
+    precious = tmp_path / "loans" / "precious.txt"
+    precious.parent.mkdir()
+    precious.write_text("made up")
+    with pytest.raises(FileExistsError):
+        typed_loans(spark, tiny_dir, str(tmp_path))
+    assert precious.exists()
+
+
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
     folder = write_inputs(tmp_path, perf_raw=[monthly("L10Q1", "201001")])
     before = input_fingerprint(spark, folder, "perf_raw")
