@@ -1,8 +1,8 @@
 """Strict parsers for raw text fields. Text that does not parse becomes null; nothing raises.
 
 Spark's own casts are too lenient here (they accept exponents and control characters) and its
-``trim`` only removes spaces. Each parser first tries the text as it stands and trims only when that
-fails, because most fields are clean and trimming Unicode white space is the expensive step.
+``trim`` only removes spaces. Most fields are clean and trimming Unicode white space is expensive,
+so all but short codes are first tried as they stand.
 """
 
 from __future__ import annotations
@@ -13,61 +13,66 @@ from pyspark.sql import functions as F
 from oddsmith.functions.literals import sql_literal, sql_name
 
 # The characters with Unicode's White_Space property.
-ASCII_WHITE_SPACE = "\t\n\v\f\r "
-_OTHER_WHITE_SPACE = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-WHITE_SPACE = ASCII_WHITE_SPACE + "".join(map(chr, _OTHER_WHITE_SPACE))
+_WHITE_SPACE = "\t\n\v\f\r " + "".join(
+    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
 
-_INTEGER = "[+-]?[0-9]++"
-_DECIMAL = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)"
-_MONTH = "(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])"
+# In the JVM's patterns, \d is an ASCII digit.
+_INTEGER = r"[+-]?\d+"
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_MONTH = r"(?!0000)\d{4}(?:0[1-9]|1[0-2])"
 
 
-def _trim(text: str) -> str:
-    characters = (
-        f"IF(octet_length({text}) = length({text}), "
-        f"{sql_literal(ASCII_WHITE_SPACE)}, {sql_literal(WHITE_SPACE)})"
-    )
-    return f"btrim({text}, {characters})"
+def _strip(text: str) -> str:
+    return f"btrim({text}, {sql_literal(_WHITE_SPACE)})"
 
 
 def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^{pattern}\z'"
 
 
-def _parse(column: str, pattern: str, conversion: str) -> Column:
+def _valid(column: str, pattern: str) -> str:
+    """The trimmed text if it matches the pattern, else null."""
     raw = sql_name(column)
-    texts = (raw, f"btrim({raw}, {sql_literal(WHITE_SPACE)})")
-    attempts = [f"WHEN {_matches(text, pattern)} THEN {conversion.format(text)}" for text in texts]
-    return F.expr(f"CASE {' '.join(attempts)} END")
+    attempts = " ".join(f"WHEN {_matches(text, pattern)} THEN {text}" for text in (raw, _strip(raw)))
+    return f"CASE {attempts} END"
 
 
 def trimmed(column: str) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.expr(_trim(sql_name(column)))
+    raw = sql_name(column)
+    last_byte = f"substring(BINARY({raw}), -1)"
+    ends_are_visible_ascii = f"{raw} >= '!' AND {raw} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7E'"
+    return F.expr(f"IF({ends_are_visible_ascii}, {raw}, {_strip(raw)})")
+
+
+def free_text(column: str) -> Column:
+    """Trimmed text of any length; null if nothing is left."""
+    return F.nullif(trimmed(column), F.lit(""))
 
 
 def code(column: str, not_available: str = "") -> Column:
-    """Trimmed text; null where it equals ``not_available``."""
-    return F.expr(f"nullif({_trim(sql_name(column))}, {sql_literal(not_available)})")
+    """A short code, trimmed; null where it equals ``not_available``."""
+    return F.expr(f"nullif({_strip(sql_name(column))}, {sql_literal(not_available)})")
 
 
 def integer(column: str, not_available: str | None = None) -> Column:
     """An optional sign and ASCII digits as a bigint; null for the digits ``not_available``."""
     exclusion = rf"(?!{not_available}\z)" if not_available else ""
-    return _parse(column, exclusion + _INTEGER, "try_cast({0} AS BIGINT)")
+    return F.expr(f"try_cast({_valid(column, exclusion + _INTEGER)} AS BIGINT)")
 
 
 def decimal(column: str, precision: int) -> Column:
     """Digits with an optional sign and point, rounded to nine places."""
-    return _parse(column, _DECIMAL, f"try_cast({{0}} AS DECIMAL({precision}, 9))")
+    return F.expr(f"try_cast({_valid(column, _DECIMAL)} AS DECIMAL({precision}, 9))")
 
 
 def month(column: str) -> Column:
     """``YYYYMM`` as the first day of that month."""
-    return _parse(column, _MONTH, "make_date(INT(INT({0}) DIV 100), INT({0}) % 100, 1)")
+    return F.expr(f"DATE(overlay({_valid(column, _MONTH)} PLACING '-' FROM 5 FOR 0))")
 
 
 def is_month(column: str) -> Column:
     """Whether :func:`month` can read the text; null for null."""
     raw = sql_name(column)
-    return F.expr(f"{_matches(raw, _MONTH)} OR {_matches(_trim(raw), _MONTH)}")
+    return F.expr(f"{_matches(raw, _MONTH)} OR {_matches(_strip(raw), _MONTH)}")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.functions.parsing import code, decimal, integer, is_month, month, trimmed
+from oddsmith.functions.parsing import code, decimal, free_text, integer, is_month, month, trimmed
 
 BUREAU_SCORE_RANGE = (300, 850)
 FORECLOSED = "RA"
@@ -70,7 +70,7 @@ def clean_loans(raw: DataFrame) -> Cleaned:
         "loan_purpose": code("loan_purpose", not_available="9"),
         "orig_loan_term": integer("orig_loan_term"),
         "num_borrowers": integer("num_borrowers", not_available="99"),
-        "seller_name": code("seller_name"),
+        "seller_name": free_text("seller_name"),
         "super_conforming_flag": code("super_conforming_flag"),
         "special_eligibility_program": code("special_eligibility_program"),
         "relief_refinance_indicator": code("relief_refinance_indicator"),
@@ -109,7 +109,7 @@ def clean_performance(raw: DataFrame, keep: Sequence[str] = ()) -> Cleaned:
         "borrower_assistance_code": code("borrower_assistance_status_code"),
         "actual_loss": decimal("actual_loss", 38),
         "mi_cancellation_indicator": code("mi_cancellation_indicator", not_available="7"),
-        "servicer_name": code("servicer_name"),
+        "servicer_name": free_text("servicer_name"),
     }
     return Cleaned(
         typed=_select(raw.where(readable), columns, keep),

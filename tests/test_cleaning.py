@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +14,9 @@ from oddsmith.functions import parsing
 from oddsmith.operators.cleaning import clean_loans, clean_performance
 from oddsmith.plans.ingest import RejectedRowsError, typed_loans, typed_performance
 from oddsmith.runtime import local_frame
+from oddsmith.sources.schemas import ORIGINATION_FIELDS, PERFORMANCE_FIELDS
 from tests.builders import as_frame, monthly, origination, write_inputs
+from tests.compare import assert_matches_statement
 
 INTEGERS = {
     "42": 42,
@@ -102,3 +105,21 @@ def test_a_strict_load_stops_before_it_touches_the_table(spark, tmp_path, output
         typed_loans(spark, faulty, output, strict=True)
     assert pq.read_table(f"{output}/loans")["loan_id"].to_pylist() == ["L10Q1"]
     assert pq.read_table(f"{output}/loans_rejected")["loan_sequence_number"].to_pylist() == ["UNKNOWN"]
+
+
+def test_random_garbage_is_typed_as_the_statements_type_it(spark, tmp_path):
+    dice = random.Random(3)
+    pieces = [*"0123456789+-.eE,~ \t\n\x00\x1c\x7f\x85\xa0", "\N{EM SPACE}", "à", "999", "2010", "07", "RA", "L10Q1"]
+
+    def garbage(fields: tuple[str, ...]) -> dict:
+        return {field: "".join(dice.choices(pieces, k=dice.randrange(4))) for field in fields}
+
+    loans = [garbage(ORIGINATION_FIELDS) for _ in range(3000)]
+    months = [garbage(PERFORMANCE_FIELDS) for _ in range(3000)]
+    folder = write_inputs(
+        tmp_path,
+        orig_raw=loans + [row | {"loan_sequence_number": None} for row in loans],
+        perf_raw=months + [row | {"monthly_reporting_period": None} for row in months],
+    )
+    assert_matches_statement(typed_loans(spark, folder), folder, "typed_loans")
+    assert_matches_statement(typed_performance(spark, folder), folder, "typed_performance")
