@@ -20,6 +20,7 @@ OPTIONS = {
     "data_dir": ("--input", {"required": True, "metavar": "FOLDER", "help": "folder of the input tables"}),
     "output": ("--output", {"required": True, "metavar": "FOLDER", "help": "folder whose tables are replaced"}),
     "staging": ("--staging", {"metavar": "FOLDER", "help": "folder for the staged gzip files"}),
+    "model": ("--model", {"metavar": "FOLDER", "help": "score with the card trained into this output folder"}),
     "strict": ("--strict", {"action": "store_true", "help": "stop if any row is rejected"}),
     "pace": ("--every", {"type": Pace, "metavar": "INTERVAL", "help": "keep running, as in --every '5 minutes'"}),
 }

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from oddsmith.functions.literals import sql_list
 
 TASKS_PER_MERGE = 256
-# Percentiles are exact up to this many values, and off by about 0.01% of the ranks beyond.
-PERCENTILE_SKETCH_SIZE = 8000
+# Percentiles are exact up to this many values, and typically off by 0.01% of the ranks beyond.
+PERCENTILE_SKETCH_SIZE = 4000
 # Distinct counts are exact up to 2**14 values, and have a standard error of 0.8% beyond.
 DISTINCT_SKETCH_SIZE_LOG2 = 14
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_POLICY, LabelPolicy
@@ -12,7 +12,7 @@ from oddsmith.model.scorecard import Scorecard
 from oddsmith.operators.bands import ScoreBands
 from oddsmith.operators.calibration import backtest
 from oddsmith.operators.discrimination import discrimination
-from oddsmith.operators.labels import MonthTests, latest_month, window_complete
+from oddsmith.operators.labels import MonthTests, window_complete
 
 
 def segment_validation(histogram: DataFrame, by: Sequence[str], card: Scorecard, bands: ScoreBands) -> DataFrame:
@@ -28,7 +28,9 @@ def segment_validation(histogram: DataFrame, by: Sequence[str], card: Scorecard,
     return bands.with_psi(measured.select(*by, *columns))
 
 
-def servicer_backtest(scored: DataFrame, performance: DataFrame, policy: LabelPolicy = DEFAULT_POLICY) -> DataFrame:
+def servicer_backtest(
+    scored: DataFrame, performance: DataFrame, as_of: Column, policy: LabelPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Actual against predicted defaults of mature loans, by the servicer that first reported them.
 
     ``scored`` holds typed loans with their ``pd_pit``. An id that occurs twice is left out, since its
@@ -50,7 +52,7 @@ def servicer_backtest(scored: DataFrame, performance: DataFrame, policy: LabelPo
             F.max("pd_pit").alias("pd_pit"),
             F.max("first_payment_date").alias("first_payment_date"),
         )
-        .where((F.col("labeled") == 1) & window_complete(latest_month(performance), policy.horizon_months))
+        .where((F.col("labeled") == 1) & window_complete(as_of, policy.horizon_months))
     )
     return (
         loans.join(histories, "loan_id", "left")

@@ -117,6 +117,12 @@ def clean_performance(raw: DataFrame, keep: Sequence[str] = ()) -> Cleaned:
     )
 
 
+def reported_months(raw: DataFrame) -> DataFrame:
+    """The ``period_month`` values of raw monthly records, parsing each distinct text only once."""
+    texts = raw.select("monthly_reporting_period").distinct()
+    return texts.select(month("monthly_reporting_period").alias("period_month"))
+
+
 def clean_updates(raw: DataFrame) -> Cleaned:
     """Type late and restated monthly records. An update must name the loan and month it is for."""
     keyed = F.col("loan_sequence_number").isNotNull() & F.col("monthly_reporting_period").isNotNull()

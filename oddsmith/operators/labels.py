@@ -135,9 +135,13 @@ def apply_labels(
 
 
 def loan_outcomes(
-    loans: DataFrame, performance: DataFrame, policy: LabelPolicy = DEFAULT_POLICY, hot_ids: HotKeys | None = None
+    loans: DataFrame,
+    performance: DataFrame,
+    as_of: Column,
+    policy: LabelPolicy = DEFAULT_POLICY,
+    hot_ids: HotKeys | None = None,
 ) -> DataFrame:
-    """One labelled row per loan row. The panel shrinks to one row per loan before the join."""
+    """One row per loan row, labelled as of a month. The panel shrinks to one row per loan before the join."""
     hot_ids = hot_ids or HotKeys.find(loans, "loan_id")
     loan_events = hot_ids.join(loans.select(*LOAN_COLUMNS), window_events(performance, policy), "left")
-    return apply_labels(loan_events, latest_month(performance), policy)
+    return apply_labels(loan_events, as_of, policy)

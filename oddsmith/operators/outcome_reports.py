@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_POLICY, RAW_TARGET, TARGET, LabelPolicy
 from oddsmith.functions.measures import outcome_counts, percent, sorted_names, total
-from oddsmith.operators.labels import LOAN_COLUMNS, MonthTests, first_age, latest_month, window_complete
+from oddsmith.operators.labels import LOAN_COLUMNS, MonthTests, first_age, window_complete
 from oddsmith.operators.skew import HotKeys
 
 
@@ -74,6 +74,7 @@ def emergence_curves(outcomes: DataFrame, policy: LabelPolicy = DEFAULT_POLICY)
 def horizon_sweep(
     loans: DataFrame,
     performance: DataFrame,
+    as_of: Column,
     horizons: Sequence[int] = (12, 18, 24, 36),
     policy: LabelPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
@@ -91,7 +92,7 @@ def horizon_sweep(
     months = F.col("months")
     complete = window_complete(F.col("as_of_month"), months)
     return (
-        histories.withColumn("as_of_month", latest_month(performance))
+        histories.withColumn("as_of_month", as_of)
         .withColumn("months", F.explode(F.lit(list(horizons))))
         .groupBy(months.cast("bigint").alias("horizon"), "orig_year")
         .agg(

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.config import CATEGORICAL_CANDIDATES, DEFAULT_POLICY, NUMERIC_CANDIDATES, TRAIN, LabelPolicy
 from oddsmith.model.bins import AssignedBins, Bins
 from oddsmith.model.scorecard import Scorecard
 from oddsmith.operators import bands, calibration, discrimination, drift, evidence, features, labels, scoring
-from oddsmith.operators.cleaning import clean_loans, clean_performance
+from oddsmith.operators.cleaning import clean_loans, clean_performance, reported_months
 from oddsmith.operators.selection import Candidates
 from oddsmith.operators.skew import HotKeys
 from oddsmith.operators.training import training_sample
@@ -38,6 +38,11 @@ class RawBook:
         """The typed monthly panel."""
         return clean_performance(read_input(self.spark, self.data_dir, "perf_raw")).typed
 
+    @cached_property
+    def as_of(self) -> Column:
+        """The panel's latest month."""
+        return labels.latest_month(reported_months(read_input(self.spark, self.data_dir, "perf_raw")))
+
     @cached_property
     def hot_ids(self) -> HotKeys:
         """The loan ids that joins have to spread out."""
@@ -46,7 +51,7 @@ class RawBook:
     @cached_property
     def outcomes(self) -> DataFrame:
         """The labelled loans."""
-        return labels.loan_outcomes(self.loans, self.performance, self.policy, self.hot_ids)
+        return labels.loan_outcomes(self.loans, self.performance, self.as_of, self.policy, self.hot_ids)
 
 
 class ScoredBook:

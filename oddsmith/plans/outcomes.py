@@ -52,7 +52,7 @@ def window_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every loan to its sample. Of the panel this needs only the latest month, and no join."""
     book = RawBook(spark, data_dir)
-    complete = labels.window_complete(labels.latest_month(book.performance), book.policy.horizon_months)
+    complete = labels.window_complete(book.as_of, book.policy.horizon_months)
     return book.loans.select(*labels.LOAN_COLUMNS, labels.sample_role(complete, book.policy).alias("sample_role"))
 
 
@@ -79,7 +79,7 @@ def default_emergence_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each vintage's default rate under outcome windows of 12, 18, 24 and 36 months."""
     book = RawBook(spark, data_dir)
-    return outcome_reports.horizon_sweep(book.loans, book.performance)
+    return outcome_reports.horizon_sweep(book.loans, book.performance, book.as_of)
 
 
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ from oddsmith.plans.quality import store_quality
 from oddsmith.plans.reporting import Dashboards
 from oddsmith.plans.validation import store_validation
 from oddsmith.sources.cards import load_card
-from oddsmith.sources.inputs import input_fingerprint, read_input
+from oddsmith.sources.inputs import has_input, input_fingerprint, read_input
 from oddsmith.sources.progress import Stage, run_stages
+from oddsmith.sources.staging import StagingArea
 from oddsmith.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ REPORT_DOCUMENT = "refresh_report.json"
 
 @dataclass
 class Refresh:
-    """The stages of a full refresh. After the first, each reads only what earlier ones stored."""
+    """The stages of a full refresh. After typing, each reads only what earlier ones stored."""
 
     store: Warehouse
     data_dir: str
@@ -44,9 +45,10 @@ class Refresh:
     def stages(self) -> list[Stage]:
         """The stages in order, each with the inputs whose change makes it and all later ones run again."""
         store = self.store
-        raw_files = input_fingerprint(store.spark, self.data_dir, "orig_raw", "perf_raw")
+        sources = ("file_lines",) if self._from_deliveries else ("orig_raw", "perf_raw")
         return [
-            Stage("typing", lambda: store_typed(store, self._cleaned, self.strict), f"{raw_files}, {self.strict=}"),
+            Stage("staging", self._stage, input_fingerprint(store.spark, self.data_dir, *sources)),
+            Stage("typing", lambda: store_typed(store, self._cleaned, self.strict), f"strict={self.strict}"),
             Stage("quality", lambda: store_quality(store, self._loans, self._performance)),
             Stage("labels", self._label, repr(self.policy)),
             Stage("model_base", self._build_model_base),
@@ -56,8 +58,14 @@ class Refresh:
             Stage("reports", self._report),
         ]
 
+    def _stage(self) -> None:
+        if self._from_deliveries:
+            self._staging.stage(read_input(self.store.spark, self.data_dir, "file_lines"))
+
     def _label(self) -> None:
-        store_outcomes(self.store, labels.loan_outcomes(self._loans, self._performance, self.policy, self._hot_ids))
+        as_of = labels.latest_month(self._performance)
+        outcomes = labels.loan_outcomes(self._loans, self._performance, as_of, self.policy, self._hot_ids)
+        store_outcomes(self.store, outcomes)
 
     def _build_model_base(self) -> None:
         store_model_base(self.store, features.model_base(self._loans, self.store.read("loan_outcomes"), self._hot_ids))
@@ -71,12 +79,23 @@ class Refresh:
         dashboards = Dashboards(self.store.read("loan_outcomes"), self._book, developed_in=self.store)
         export_charts(self.store, dashboards.export(self.store), display_names={})
 
+    @cached_property
+    def _from_deliveries(self) -> bool:
+        spark = self.store.spark
+        return not has_input(spark, self.data_dir, "orig_raw") and has_input(spark, self.data_dir, "file_lines")
+
+    @cached_property
+    def _staging(self) -> StagingArea:
+        return StagingArea(self.store.spark, self.store.path("staging"))
+
+    def _raw(self, kind: str) -> DataFrame:
+        if self._from_deliveries:
+            return self._staging.records(kind)
+        return read_input(self.store.spark, self.data_dir, f"{kind}_raw")
+
     @cached_property
     def _cleaned(self) -> dict[str, Cleaned]:
-        return {
-            "loans": clean_loans(read_input(self.store.spark, self.data_dir, "orig_raw")),
-            "performance": clean_performance(read_input(self.store.spark, self.data_dir, "perf_raw")),
-        }
+        return {"loans": clean_loans(self._raw("orig")), "performance": clean_performance(self._raw("perf"))}
 
     @cached_property
     def _loans(self) -> DataFrame:
@@ -105,8 +124,9 @@ def full_refresh(
 ) -> DataFrame:
     """Run everything from raw records to exported dashboards with a new card; return ``dash_vintage``.
 
-    Started again with the same ``output``, it goes on after the last finished stage. New training
-    settings redo the training and what follows, but not the work on the monthly panel.
+    An input folder without raw tables is loaded from its delivered files. Started again with the same
+    ``output``, the job goes on after the last finished stage. New training settings redo the training
+    and what follows, but not the work on the monthly panel.
     """
     store = Warehouse(spark, output)
     run_stages(store, "full_refresh", Refresh(store, data_dir, policy, settings, strict).stages())

@@ -1,4 +1,4 @@
-"""Scoring loans with the stored cards."""
+"""Scoring loans. The card is the stored champion, unless ``model`` names a training job's output folder."""
 
 from __future__ import annotations
 
@@ -7,18 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.operators import features, scoring
 from oddsmith.operators.cleaning import clean_loans
 from oddsmith.plans.books import ModelBook, champion_book
-from oddsmith.sources.cards import CHALLENGER, CHAMPION, load_card, load_catalogue, save_card
+from oddsmith.sources.cards import CHALLENGER, load_card, save_card, scoring_card
 from oddsmith.sources.inputs import read_input
 from oddsmith.sources.warehouse import Warehouse
 
 
-def score_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the champion's scores of the whole book, with each feature's bin and points."""
+def score_loans(spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None) -> DataFrame:
+    """Store the scores of the whole book, with each feature's bin and points."""
     book, store = ModelBook(spark, data_dir), Warehouse(spark, output)
-    card = book.catalogue.cards[CHAMPION]
-    scores = store.replace("scores", scoring.scores_table(book.loans, card))
-    save_card(store, card)
-    return scores
+    card = scoring_card(spark, data_dir, model)
+    return store.replace("scores", scoring.scores_table(book.loans, card))
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +37,11 @@ def model_spec_roundtrip(spark: SparkSession, data_dir: str, output: str | None
     return scoring.apply_card(book.loans, loaded).select("loan_id", "sample_role", "score", "pd", "pd_pit")
 
 
-def score_raw_originations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_raw_originations(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Score loans straight from raw origination records, without history or labels."""
-    card = load_catalogue(spark, data_dir).cards[CHAMPION]
+    card = scoring_card(spark, data_dir, model)
     cleaned = clean_loans(read_input(spark, data_dir, "orig_raw"))
     scored = scoring.apply_card(features.recode_channel(features.origination_features(cleaned.typed)), card)
     scores = scored.select("loan_id", "orig_year", "rate_spread", "score", "pd", "pd_pit", "neutral_features")

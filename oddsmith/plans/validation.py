@@ -133,4 +133,4 @@ def servicer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare actual with predicted defaults for each servicer, from raw records on."""
     book, card = RawBook(spark, data_dir), load_catalogue(spark, data_dir).cards[CHAMPION]
     scored = scoring.apply_card(features.recode_channel(features.origination_features(book.loans)), card)
-    return backtests.servicer_backtest(scored, book.performance)
+    return backtests.servicer_backtest(scored, book.performance, book.as_of)

@@ -13,7 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches per month or servicer outnumber the default of 128, past which a task sorts its input.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # The JVM never optimises a longer method; a card with very many bins is better compiled in parts.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs more than planning a small query.

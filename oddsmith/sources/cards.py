@@ -11,6 +11,7 @@ from pyspark.sql import Row, SparkSession
 from oddsmith.model.bins import CategoricalBins, NumericBins, bins_from_document, with_level_tables
 from oddsmith.model.scorecard import Calibration, Characteristic, Scaling, Scorecard
 from oddsmith.runtime import collect_bounded, concurrently, materialize
+from oddsmith.sources import files
 from oddsmith.sources.inputs import read_input
 from oddsmith.sources.warehouse import Warehouse
 
@@ -81,3 +82,13 @@ def load_catalogue(spark: SparkSession, folder: str) -> CardCatalogue:
         for spec in specs
     }
     return CardCatalogue(cards, {row.feature: row.display_name for row in bin_rows if row.display_name is not None})
+
+
+def scoring_card(spark: SparkSession, folder: str, model: str | None) -> Scorecard:
+    """The card that a training job left in its output folder ``model``, or else the stored champion."""
+    if model is None:
+        return load_catalogue(spark, folder).cards[CHAMPION]
+    card = load_card(Warehouse(spark, model)) if files.exists(spark, f"{model}/{MODEL_DOCUMENT}") else Scorecard()
+    if not card.features:
+        raise ValueError(f"There is no trained card in {model}.")
+    return card

@@ -28,6 +28,11 @@ def _format(entry: str) -> dict[str, str]:
     return {"format": "parquet"} if entry.endswith(".parquet") else RECORD_FORMAT
 
 
+def has_input(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the table in any form."""
+    return files.exists(spark, f"{folder}/{_entry(spark, folder, name)}")
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
     entry = _entry(spark, folder, name)

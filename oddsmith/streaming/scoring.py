@@ -11,7 +11,7 @@ from oddsmith.model.scorecard import Scorecard
 from oddsmith.operators import scoring
 from oddsmith.operators.bands import ScoreBands
 from oddsmith.operators.features import recode_channel
-from oddsmith.sources.cards import CHAMPION, load_catalogue
+from oddsmith.sources.cards import CHAMPION, load_catalogue, scoring_card
 from oddsmith.sources.inputs import read_input, stream_input
 from oddsmith.sources.warehouse import Warehouse
 from oddsmith.streaming.runner import CATCH_UP, Pace, append_to, keep_current, run_streams, stream_result
@@ -24,11 +24,14 @@ def _scored_stream(spark: SparkSession, data_dir: str, card: Scorecard, pace: Pa
 
 
 def stream_score_loans(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP, model: str | None = None
 ) -> DataFrame:
-    """Append the champion's score and probabilities of every arriving loan to ``streamed_scores``."""
+    """Append the score and probabilities of every arriving loan to ``streamed_scores``.
+
+    The card is the stored champion, unless ``model`` names a training job's output folder.
+    """
     store = Warehouse(spark, output)
-    scored = _scored_stream(spark, data_dir, load_catalogue(spark, data_dir).cards[CHAMPION], pace)
+    scored = _scored_stream(spark, data_dir, scoring_card(spark, data_dir, model), pace)
     scores = scored.select("loan_id", "orig_year", "sample_role", "score", "pd", "pd_pit")
     run_streams(store, {"streamed_scores": append_to(store, "streamed_scores", scores)}, pace)
     return stream_result(store, "streamed_scores", scores.schema)

@@ -13,6 +13,7 @@ from oddsmith.config import RAW_TARGET, TARGET
 from oddsmith.operators import binning, scoring
 from oddsmith.plans import development
 from oddsmith.plans.books import ModelBook
+from oddsmith.plans.scoring import score_loans
 from oddsmith.sources.cards import load_card
 from oddsmith.sources.warehouse import Warehouse
 from tests import brute_force
@@ -99,9 +100,10 @@ def test_the_card_beats_the_bureau_score_on_held_out_loans(developed):
 
 def test_the_saved_model_alone_reproduces_the_scores(spark, data_dir, developed):
     store, _ = developed
-    card = load_card(store)
-    assert card.calibration.window == "oot"
-    assert_same_rows(scoring.scores_table(ModelBook(spark, data_dir).loans, card), store.read("scores"))
+    assert load_card(store).calibration.window == "oot"
+    assert_same_rows(score_loans(spark, data_dir, model=store.root), store.read("scores"))
+    with pytest.raises(ValueError, match="no trained card"):
+        score_loans(spark, data_dir, model=store.path("mistyped"))
 
 
 @pytest.mark.parametrize("name", SMALL_TABLES)

@@ -38,7 +38,8 @@ CASES = {
 
 def typed(spark, loans, months):
     panel = as_frame(spark, "perf_raw", [*months, monthly("some other loan", "202603", age=99)])
-    return clean_loans(as_frame(spark, "orig_raw", loans)).typed, clean_performance(panel).typed
+    performance = clean_performance(panel).typed
+    return clean_loans(as_frame(spark, "orig_raw", loans)).typed, performance, labels.latest_month(performance)
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +69,7 @@ def test_the_policy_changes_the_definition(cases):
 
 def test_the_rate_spread_rounds_ties_away_from_zero(spark):
     rates = {"L10Q1a": "4.0000", "L10Q1b": "4.0001", "L10Q1c": None, "L10Q2d": "9"}
-    loans, _ = typed(spark, [origination(name, orig_interest_rate=rate) for name, rate in rates.items()], [])
+    loans, *_ = typed(spark, [origination(name, orig_interest_rate=rate) for name, rate in rates.items()], [])
     spreads = dict(features.origination_features(loans).select("loan_id", "rate_spread").collect())
     assert spreads == {"L10Q1a": Decimal("-0.0001"), "L10Q1b": Decimal("0.0001"), "L10Q1c": None, "L10Q2d": 0}
 
@@ -76,11 +77,11 @@ def test_the_rate_spread_rounds_ties_away_from_zero(spark):
 def test_salting_hot_ids_changes_no_result(spark):
     ids = ["L10Q1 hot"] * 40 + [None] * 40 + [f"L10Q1 {number}" for number in range(40)]
     raw = [origination(name, orig_interest_rate=str(number % 7)) for number, name in enumerate(ids)]
-    loans, panel = typed(spark, raw, [monthly("L10Q1 hot", "201101", status="3"), monthly(None, "201101", status="3")])
+    loans, panel, as_of = typed(spark, raw, [monthly(name, "201101", status="3") for name in ("L10Q1 hot", None)])
     hot, none = HotKeys.find(loans, "loan_id", min_rows=10), HotKeys("loan_id", {})
     assert hot.counts == {"L10Q1 hot": 40, None: 40}
-    outcomes = labels.loan_outcomes(loans, panel, hot_ids=none)
-    assert_same_rows(labels.loan_outcomes(loans, panel, hot_ids=hot), outcomes)
+    outcomes = labels.loan_outcomes(loans, panel, as_of, hot_ids=none)
+    assert_same_rows(labels.loan_outcomes(loans, panel, as_of, hot_ids=hot), outcomes)
     base = features.model_base(loans, outcomes, hot).toArrow()
     assert base.num_rows == 40 * 40 + 40
     assert_same_rows(base, features.model_base(loans, outcomes, none))

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from oddsmith.operators import labels, scoring
+from oddsmith.operators.updates import overlay
 from oddsmith.plans import binning, ingest, outcomes, quality, validation
 from oddsmith.plans.books import ModelBook, RawBook
+from oddsmith.runtime import MAX_BROADCAST_ROWS, materialize
 from oddsmith.sources.warehouse import Warehouse
 
 # The JVM runs a longer method in its interpreter for good.
@@ -63,6 +65,20 @@ def test_no_join_compares_all_pairs(spark, tiny_dir, plan, query):
     assert not re.search("Cartesian|NestedLoop", plan(query(spark, tiny_dir)))
 
 
+def test_spark_splits_a_hot_key_when_updates_are_too_many_to_broadcast(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    for setting in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "20k")
+    panel = session.range(0, 90_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 'hot', STRING(id)) AS loan_id", "date_from_unix_date(INT(id % 3)) AS period_month", "id"
+    )
+    merged = overlay(panel, materialize(panel.where("id % 3 = 1")), MAX_BROADCAST_ROWS + 1)
+    assert len(merged.collect()) == 90_000
+    assert "skew=true" in plan(merged)
+
+
 def test_a_month_of_identical_rows_is_written_by_many_tasks(spark, output):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

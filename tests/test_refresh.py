@@ -11,10 +11,11 @@ import pytest
 
 from oddsmith.config import TARGET
 from oddsmith.plans import refresh
+from oddsmith.runtime import concurrently
 from oddsmith.sources.progress import Stage, run_stages
 from oddsmith.sources.warehouse import Warehouse
 from tests import brute_force, odd_rows
-from tests.builders import monthly, origination, write_inputs
+from tests.builders import as_line, delivered_file, monthly, origination, read_given, write_inputs
 from tests.compare import assert_matches_statement, assert_same_rows, records, sql_result
 from tests.faults import stopped_at
 
@@ -84,6 +85,17 @@ def test_a_restart_goes_on_after_the_finished_stages(spark, folder, unbroken, ou
     assert all(file.exists() for file in finished)
 
 
+def test_delivered_files_give_the_same_report_as_raw_tables(spark, folder, tmp_path):
+    # The awkward rows at the start hold empty text, which a file cannot tell from null.
+    raw = {kind: records(read_given(folder, f"{kind}_raw"))[100:] for kind in ("orig", "perf")}
+    files = [delivered_file(1, f"{kind}_all.txt", [as_line(kind, row) for row in rows]) for kind, rows in raw.items()]
+    delivered = write_inputs(tmp_path / "delivered", file_lines=files[0] + files[1])
+    tabled = write_inputs(tmp_path / "tabled", orig_raw=raw["orig"], perf_raw=raw["perf"])
+    reports = concurrently(spark, *[partial(refresh.full_refresh, spark, inputs) for inputs in (delivered, tabled)])
+    assert not reports[0].dropna().isEmpty()
+    assert_same_rows(*reports)
+
+
 def test_a_missing_card_is_reported_and_leaves_the_outcomes(spark, tmp_path, output, caplog):
     few = write_inputs(tmp_path / "inputs", orig_raw=odd_rows.ORIGINATIONS, perf_raw=odd_rows.MONTHS)
     report = refresh.full_refresh(spark, few, output).toArrow()

@@ -15,7 +15,7 @@ from oddsmith.streaming.runner import Pace
 from oddsmith.streaming.scoring import stream_score_loans, stream_score_psi
 from oddsmith.streaming.updates import stream_update_upsert
 from tests import odd_rows
-from tests.builders import add_file, as_table, read_given, write_inputs
+from tests.builders import add_file, as_table, monthly, read_given, write_inputs
 from tests.compare import assert_matches_statement, sql_result
 from tests.faults import stopped_at
 
@@ -74,6 +74,16 @@ def test_the_streamed_panel_is_the_typed_panel(spark, tmp_path, output):
     assert Path(output, "performance", "period_month=2010-05-01").is_dir()
 
 
+def test_a_feed_of_one_month_is_written_by_many_tasks(spark, tmp_path, output):
+    for file in range(8):
+        records = [monthly(f"L26Q1{file}-{number}", "202603") for number in range(2000)]
+        add_file(tmp_path / "inputs", "perf_raw", records)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    stream_performance_load(session, str(tmp_path / "inputs"), output)
+    assert len(list(Path(output).glob("performance/period_month=2026-03-01/*.parquet"))) > 2
+
+
 def test_an_upsert_stopped_while_rewriting_resumes(spark, tmp_path, output):
     folder = write_inputs(tmp_path / "inputs", perf_updates=odd_rows.UPDATES[::2])
     add_file(folder, "perf_updates", odd_rows.UPDATES[1::2])

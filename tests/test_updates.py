@@ -9,7 +9,7 @@ import pytest
 
 from oddsmith import runtime
 from oddsmith.operators.cleaning import clean_updates
-from oddsmith.operators.labels import loan_outcomes
+from oddsmith.operators.labels import latest_month, loan_outcomes
 from oddsmith.plans import updates
 from oddsmith.plans.books import RawBook
 from oddsmith.plans.ingest import typed_performance
@@ -96,7 +96,8 @@ def test_refreshed_outcomes_equal_a_full_relabelling(spark, folder, output):
         "L24Q1 matures": "matured",
     }
     book, store = RawBook(spark, folder), Warehouse(spark, output)
-    from_scratch = loan_outcomes(book.loans, spark.createDataFrame(sql_result(folder, "merged_performance"))).toArrow()
+    merged = spark.createDataFrame(sql_result(folder, "merged_performance"))
+    from_scratch = loan_outcomes(book.loans, merged, latest_month(merged)).toArrow()
     assert set(from_scratch["as_of_month"].to_pylist()) == {date(2026, 4, 1)}
     assert_same_rows(store.read("loan_outcomes"), from_scratch)
 
