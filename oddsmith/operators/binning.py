@@ -90,6 +90,7 @@ def fine_bins(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING)
 def feature_trends(fine: DataFrame, features: Sequence[str]) -> DataFrame:
     """Whether risk rises or falls with each feature. Without evidence it is taken to rise."""
     listed = local_frame(fine.sparkSession, [(name,) for name in features], "feature string")
+    # The listed rows give an all-null feature, which has no bins, a group of its own.
     return (
         fine.unionByName(listed, allowMissingColumns=True)
         .groupBy("feature")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsmith.operators.skew import shuffle_width
 from oddsmith.runtime import materialize
 
 
@@ -30,7 +31,9 @@ def with_positions(value_counts: DataFrame, group: str, value: str, count: str)
     )
     up_to_here = Window.partitionBy(group, "slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumn("below_in_slice", F.sum(count).over(up_to_here) - F.col(count))
+        # Hashing the slices would put several into one task and leave other tasks idle.
+        sliced.repartitionById(shuffle_width(sliced), "slice")
+        .withColumn("below_in_slice", F.sum(count).over(up_to_here) - F.col(count))
         .join(F.broadcast(offsets), [group, "slice"])
         .select(*value_counts.columns, (F.col("offset") + F.col("below_in_slice")).alias("below"), "group_rows")
     )

@@ -46,9 +46,11 @@ class Refresh:
         """The stages in order, each with the inputs whose change makes it and all later ones run again."""
         store = self.store
         sources = ("file_lines",) if self._from_deliveries else ("orig_raw", "perf_raw")
+        files = input_fingerprint(store.spark, self.data_dir, *sources)
+        staging = [Stage("staging", self._stage_deliveries, files)] if self._from_deliveries else []
         return [
-            Stage("staging", self._stage, input_fingerprint(store.spark, self.data_dir, *sources)),
-            Stage("typing", lambda: store_typed(store, self._cleaned, self.strict), f"strict={self.strict}"),
+            *staging,
+            Stage("typing", lambda: store_typed(store, self._cleaned, self.strict), f"{files}, strict={self.strict}"),
             Stage("quality", lambda: store_quality(store, self._loans, self._performance)),
             Stage("labels", self._label, repr(self.policy)),
             Stage("model_base", self._build_model_base),
@@ -58,9 +60,8 @@ class Refresh:
             Stage("reports", self._report),
         ]
 
-    def _stage(self) -> None:
-        if self._from_deliveries:
-            self._staging.stage(read_input(self.store.spark, self.data_dir, "file_lines"))
+    def _stage_deliveries(self) -> None:
+        self._staging.stage(read_input(self.store.spark, self.data_dir, "file_lines"))
 
     def _label(self) -> None:
         as_of = labels.latest_month(self._performance)
