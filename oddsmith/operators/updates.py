@@ -32,6 +32,18 @@ def latest_versions(updates: DataFrame, greatest: Sequence[str] = ()) -> DataFra
     return winners.select(*MONTH_KEY, "version.*", *greatest).select(*updates.columns)
 
 
+def new_winners(performance: DataFrame, updates: DataFrame) -> DataFrame:
+    """The winning updates that the panel does not hold yet.
+
+    Those that it holds compete again, so a batch that arrives out of order cannot undo a newer one.
+    """
+    applied = performance.where(F.col("update_id").isNotNull()).select(
+        *MONTH_KEY, "received_at", "update_id", F.col("update_id").alias("applied_id")
+    )
+    winners = latest_versions(updates.unionByName(applied, allowMissingColumns=True), greatest=["applied_id"])
+    return winners.where(~F.col("update_id").eqNullSafe(F.col("applied_id"))).drop("applied_id")
+
+
 def overlay(performance: DataFrame, winners: DataFrame, winner_count: int) -> DataFrame:
     """The panel with each winner in place of all rows of its loan and month.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,10 @@ from oddsmith.sources.progress import Stage, run_stages
 from oddsmith.sources.warehouse import Warehouse
 
 
-def _with_winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    # Earlier winners compete again, so a batch that arrives out of order cannot undo a newer one.
-    contenders = stored.where(F.col("update_id").isNotNull()).unionByName(incoming)
-    winners = materialize(updates.latest_versions(contenders))
-    return updates.overlay(stored, winners, winners.count())
+def _upsert(store: Warehouse, typed_updates: DataFrame) -> None:
+    winners = materialize(updates.new_winners(store.read_touched("performance", typed_updates), typed_updates))
+    if winner_count := winners.count():
+        store.merge("performance", winners, partial(updates.overlay, winner_count=winner_count))
 
 
 def _distinct_union(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -31,13 +32,13 @@ def _distinct_union(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def apply_updates(store: Warehouse, raw_updates: DataFrame) -> DataFrame:
     """Upsert a batch into the stored ``performance`` table and return the table.
 
-    Only the months that the batch touches are rewritten. Updated rows carry their ``update_id`` and
+    Only months in which something changes are rewritten. Updated rows carry their ``update_id`` and
     ``received_at``; unusable updates gather in ``updates_rejected``.
     """
     cleaned = clean_updates(raw_updates)
     concurrently(
         store.spark,
-        lambda: store.merge("performance", updates.latest_versions(cleaned.typed), _with_winners),
+        lambda: _upsert(store, cleaned.typed),
         lambda: store.merge("updates_rejected", cleaned.rejected.distinct(), _distinct_union),
     )
     return store.read("performance", cleaned.typed.schema)

@@ -86,22 +86,24 @@ class Warehouse:
             self._finish_rewrite(name, self.read(f"_pending/{name}"))
         return self.read(name, schema)
 
+    def read_touched(self, name: str, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that occur in ``changes``, none of which may be null."""
+        stored, column = self.read_for_update(name, changes.schema), layout_of(name).partition_by
+        if column is None:
+            return stored
+        touched = collect_bounded(changes.select(column).distinct(), MAX_PARTITIONS, f"values of {column}")
+        return stored.where(f"{sql_name(column)} IN ({sql_list(row[0] for row in touched)})" if touched else "false")
+
     def merge(self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touches as ``combine(stored rows, changes)``.
 
         A table that does not exist yet starts as ``changes``. Combining the same changes a second
-        time must alter nothing, since that is what a restart does. No change may lack a partition.
+        time must alter nothing, since that is what a restart does.
         """
-        if not self.exists(name) and not self._rewrite_is_pending(name):
+        if self.exists(name) or self._rewrite_is_pending(name):
+            self.rewrite(name, combine(self.read_touched(name, changes), changes))
+        else:
             self.replace(name, changes)
-            return
-        stored = self.read_for_update(name, changes.schema)
-        if column := layout_of(name).partition_by:
-            touched = collect_bounded(changes.select(column).distinct(), MAX_PARTITIONS, f"values of {column}")
-            if not touched:
-                return
-            stored = stored.where(f"{sql_name(column)} IN ({sql_list(row[0] for row in touched)})")
-        self.rewrite(name, combine(stored, changes))
 
     def replace_all(
         self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], *, csv_copies: bool = False

@@ -94,6 +94,12 @@ def test_an_upsert_stopped_while_rewriting_resumes(spark, tmp_path, output):
     assert Warehouse(spark, output).read("latest_updates_rejected").count() == 3
 
 
+def test_a_batch_without_relevant_rows_changes_no_status(spark, tmp_path):
+    folder = write_inputs(tmp_path / "inputs", perf_raw=odd_rows.MONTHS)
+    add_file(folder, "perf_raw", [monthly("L10Q1", "202001", age=120, status="9")])
+    assert_matches_statement(stream_window_events(spark, folder, pace=FILE_BY_FILE), folder, "loan_status")
+
+
 def test_a_single_file_streams_too(spark, tiny_dir):
     assert_matches_statement(stream_score_loans(spark, tiny_dir), tiny_dir, "calibrated_pd")
 

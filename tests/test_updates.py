@@ -64,6 +64,13 @@ def test_order_batching_and_repeats_do_not_matter(spark, folder, output, batches
     assert untouched and all(file.exists() for file in untouched)
 
 
+def test_merging_again_rewrites_nothing(spark, folder, output):
+    updates.merge_performance_updates(spark, folder, output)
+    files = set(Path(output).glob("performance/*/*.parquet"))
+    assert_matches_statement(updates.merge_performance_updates(spark, folder, output), folder, "merged_performance")
+    assert set(Path(output).glob("performance/*/*.parquet")) == files
+
+
 def test_updates_too_many_to_broadcast_give_the_same_table(spark, folder, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
     session = spark.newSession()
