@@ -104,14 +104,17 @@ REFERENTIAL_RULES = (
 ALL_RULES = tuple(sorted(ROW_RULES + UNIQUENESS_RULES + REFERENTIAL_RULES, key=lambda rule: rule.rule_id))
 
 
-def _row_counters(table: str, rules: Sequence[RowRule]) -> list[Column]:
-    counters = [f"count(*) AS {table}_rows"]
+def _row_tests(table: str, rules: Sequence[RowRule]) -> dict[str, str]:
+    """Each counter of a table, with the predicate of the rows that it counts."""
+    tests = {f"{table}_rows": "true"}
     for rule in rules:
         if rule.table == table:
-            counters.append(f"count_if({rule.broken_if}) AS {rule.failing}")
-            if rule.applies_if:
-                counters.append(f"count_if({rule.applies_if}) AS {rule.checked}")
-    return [F.expr(counter) for counter in counters]
+            tests |= {rule.failing: rule.broken_if, rule.checked: rule.applies_if or "true"}
+    return tests
+
+
+def _row_counters(table: str, rules: Sequence[RowRule]) -> list[Column]:
+    return [F.expr(f"count_if({test}) AS {counter}") for counter, test in _row_tests(table, rules).items()]
 
 
 def _by_loan_year(performance: DataFrame, keys: Sequence[str], counters: Sequence[Column]) -> DataFrame:
@@ -134,9 +137,9 @@ def _by_loan_year(performance: DataFrame, keys: Sequence[str], counters: Sequenc
 
 def rule_ledger(loans: DataFrame, performance: DataFrame, row_rules: Sequence[RowRule] = ROW_RULES) -> DataFrame:
     """One row per loan id of either table, null included, with all the counters that rules need."""
-    per_loan = loans.groupBy("loan_id").agg(*_row_counters(LOANS, row_rules))
+    marks = [f"BIGINT({test}) AS {counter}" for counter, test in _row_tests(LOANS, row_rules).items()]
     per_year = _by_loan_year(performance, (), _row_counters(PERFORMANCE, row_rules)).drop("report_year")
-    entries = per_loan.unionByName(per_year, allowMissingColumns=True)
+    entries = loans.selectExpr("loan_id", *marks).unionByName(per_year, allowMissingColumns=True)
     return entries.groupBy("loan_id").agg(*totals(*[name for name in entries.columns if name != "loan_id"]))
 
 
