@@ -20,6 +20,7 @@ from oddsmith.llm.samples import at_most, with_texts
 from oddsmith.llm.text_statistics import RATIOS, text_statistics
 from oddsmith.runtime import materialize
 
+RIDGE = 0.002
 KNOT_QUANTILES = (0.005, 0.02, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.98, 0.995)
 
 
@@ -98,17 +99,19 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, penalty: float
 
 
 def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float) -> np.ndarray:
-    """Weights that minimise the non-negative logistic risk. The last column is the unpenalised constant.
+    """Weights that minimise the non-negative risk. The last column is the unpenalised constant.
 
-    The loss on negatives is estimated as that on unlabelled rows less the positives' part in it. An estimate
-    below zero can only be overfitting, and the step then goes towards raising it.
+    The loss is the squared error of the probability, which is bounded, so chance differences between the two
+    samples cannot outweigh real ones. The loss on negatives is estimated as that on unlabelled rows less the
+    positives' part in it. An estimate below zero can only be overfitting, and the step then goes to raise it.
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        trusted, crawl = positives @ weights, unlabelled @ weights
-        negative_risk = np.logaddexp(0, crawl).mean() - prior * np.logaddexp(0, trusted).mean()
-        negative_slope = sigmoid(crawl) @ unlabelled / len(crawl) - prior * sigmoid(trusted) @ positives / len(trusted)
-        positive_slope = -prior * sigmoid(-trusted) @ positives / len(trusted)
+        trusted, crawl = sigmoid(positives @ weights), sigmoid(unlabelled @ weights)
+        by_trusted, by_crawl = (2 * scores * (1 - scores) / len(scores) for scores in (trusted, crawl))
+        negative_risk = (crawl**2).mean() - prior * (trusted**2).mean()
+        negative_slope = (crawl * by_crawl) @ unlabelled - prior * (trusted * by_trusted) @ positives
+        positive_slope = prior * ((trusted - 1) * by_trusted) @ positives
         slope = positive_slope + negative_slope if negative_risk >= 0 else -negative_slope
         return slope + penalty * np.append(weights[:-1], 0)
 
@@ -122,7 +125,7 @@ def fit_statistics(positives: np.ndarray, unlabelled: np.ndarray, prior: float |
     ramps = Ramps.between_quantiles(unlabelled)
     centre = ramps.design(unlabelled).mean(axis=0)
     trusted, crawl = (np.c_[ramps.design(rows) - centre, np.ones(len(rows))] for rows in (positives, unlabelled))
-    penalty = 0.05 / np.sqrt(min(len(trusted), len(crawl)))
+    penalty = RIDGE / np.sqrt(min(len(trusted), len(crawl)))
     prior = estimate_prior(trusted, crawl, penalty) if prior is None else prior
     weights = minimise_risk(trusted, crawl, prior, penalty)
     return QualityModel(ramps, weights[:-1], float(weights[-1] - centre @ weights[:-1]), prior)

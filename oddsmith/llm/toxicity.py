@@ -2,45 +2,65 @@
 
 A sentence is toxic with a probability that is logistic in its words. A document is toxic if any of its
 sentences is, or through a small leak that absorbs wrong labels (noisy-or; Maron and Lozano-Pérez 1998).
-Word weights are sparse and never negative, so padding an insult with harmless words cannot hide it.
+Few words have a weight, and none a negative one, so padding an insult with harmless words cannot hide it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 from oddsmith.llm.batches import annotate, blocks, owners
 from oddsmith.llm.fitting import descend, sigmoid
 from oddsmith.llm.frames import ID
 from oddsmith.llm.samples import fetch_texts, labelled_sample
-from oddsmith.llm.words import NOT_ALPHANUMERIC, Words, positions_in
+from oddsmith.llm.words import NOT_ALPHANUMERIC, Words, chain, positions_in
 
 SENTENCE_ENDS = b".!?"
 RESULTS = "score double, offending array<struct<start: long, end: long, score: double>>"
-MIN_EXCESS = 2.5
-SPARSITY = 0.7
+STEM_BYTES = 5
+
+# The log-odds of a sentence without any weighted feature. It is so low that no length alone makes a text toxic.
+SENTENCE_BIAS = -14.0
+# A feature is a suspect if toxic documents hold it this many standard deviations, and times, more than chance.
+MIN_EXCESS = 5.0
+MIN_ODDS_RATIO = 6.0
+# How firmly a weight is drawn to the value at which its feature alone gives a sentence even odds.
+PRIOR_PRECISION = 0.01
+
+
+def _features(words: Words) -> np.ndarray:
+    """Two hashes for each distinct word: of itself, and of the stem that it shares with its inflections."""
+    stems = np.fromiter((xxhash.xxh3_64_intdigest(word[:STEM_BYTES], 1) for word in words.vocabulary), np.uint64)
+    return np.stack([words.vocabulary_hashes(), stems])
+
+
+def _weighted(words: Words, known: np.ndarray) -> np.ndarray:
+    """For each word, the place in ``known`` of itself or else of its stem; -1 if neither is there."""
+    whole, stem = (positions_in(known, hashes) for hashes in _features(words))
+    return np.where(whole >= 0, whole, stem)[words.codes]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of sorted word hashes, the log-odds of a sentence without any, and the log-odds of the leak."""
+    """The sorted hashes of words and stems, their weights, and the log-odds of the leak."""
 
-    words: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
     def judge(self, texts: pa.Array, threshold: float) -> tuple[np.ndarray, list[list[tuple]]]:
         """The score of each text, and its sentences that reach ``threshold`` on their own."""
         words = Words.split(texts, NOT_ALPHANUMERIC)
         bounds, text = words.passages(SENTENCE_ENDS)
-        weights = np.append(self.weights, 0)[positions_in(self.words, words.vocabulary_hashes())]
-        logits = self.bias + np.add.reduceat(weights[words.codes], bounds[:-1])
+        weights = np.append(self.weights, 0)[_weighted(words, self.features)]
+        logits = SENTENCE_BIAS + np.add.reduceat(weights, bounds[:-1])
         chances = sigmoid(logits)
         found = np.flatnonzero(chances >= threshold)
         offending = [[] for _ in range(len(texts))]
@@ -54,55 +74,65 @@ def _hazards(logits: np.ndarray, text: np.ndarray, texts: int, leak: float) -> n
     return np.logaddexp(0, leak) + np.bincount(text, np.logaddexp(0, logits), texts)
 
 
-def _suspects(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The words that toxic documents hold more often than chance, and by how many standard deviations."""
-    held = [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)]]
+def _holdings(examples: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In blocks, each feature of each text once, and a hash of it with the two words before its first place."""
+    yield np.empty(0, np.uint64), np.empty(0, np.uint64)
     for block in blocks(examples.to_batches()):
         words = Words.split(block.columns[-1], NOT_ALPHANUMERIC)
-        pairs = np.sort(owners(words.offsets) << 32 | words.codes)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        hashes, labels = words.vocabulary_hashes()[pairs & 0xFFFFFFFF], block["label"].to_numpy()[pairs >> 32]
-        for label in (0, 1):
-            held[label].append(hashes[labels == label])
-    suspects, toxic = np.unique(np.concatenate(held[1]), return_counts=True)
-    clean = sum(np.bincount(positions_in(suspects, part) + 1, minlength=len(suspects) + 1) for part in held[0])
-    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+        hashes, codes = np.unique(_features(words), return_inverse=True)
+        codes = codes[:, words.codes]
+        _, first = np.unique(codes << 32 | owners(words.offsets), return_index=True)
+        features, place = hashes[codes.ravel()[first]], first % max(len(words.codes), 1)
+        before = [hashes[codes[0].take(place - back, mode="wrap")] for back in (1, 2)]
+        yield features, chain(chain(*before), features)
+
+
+def _suspects(examples: pa.Table) -> np.ndarray:
+    """The features that toxic documents hold far more often than others do. Only these get a weight.
+
+    A passage counts once however often it was copied, or all its rare words would look guilty.
+    """
+    features, passages = map(np.concatenate, zip(*_holdings(examples.filter(pc.field("label") == 1))))
+    suspects, toxic = np.unique(features[np.unique(passages, return_index=True)[1]], return_counts=True)
+    clean = sum(
+        np.bincount(positions_in(suspects, held) + 1, minlength=len(suspects) + 1)
+        for held, _ in _holdings(examples.filter(pc.field("label") == 0))
+    )
+    share = (len(features) + 1) / (len(features) + clean.sum() + 2)
     total = toxic + clean[1:]
     excess = (toxic - share * total - 0.5) / np.sqrt(total * share * (1 - share))
-    chosen = (excess >= MIN_EXCESS) & (toxic >= 2)
-    return suspects[chosen], excess[chosen]
+    return suspects[(excess >= MIN_EXCESS) & (toxic * (1 - share) >= MIN_ODDS_RATIO * clean[1:] * share) & (toxic > 1)]
 
 
 def fit_noisy_or(examples: pa.Table) -> ToxicityModel:
-    """Maximise the likelihood of each ``label`` given the text in the last column, with an L1 penalty."""
-    labels = examples["label"].to_numpy()
-    suspects, excess = _suspects(examples)
+    """Maximise the likelihood of each ``label`` given the text in the last column, under weak priors."""
+    labels, suspects = examples["label"].to_numpy(), _suspects(examples)
     parts, sentences, texts = [np.empty((3, 0), int)], 0, 0
     for block in blocks(examples.to_batches()):
         words = Words.split(block.columns[-1], NOT_ALPHANUMERIC)
-        bounds, text = words.passages(SENTENCE_ENDS)
-        feature = positions_in(suspects, words.vocabulary_hashes())[words.codes]
+        (bounds, text), feature = words.passages(SENTENCE_ENDS), _weighted(words, suspects)
         parts.append((feature[feature >= 0], owners(bounds)[feature >= 0] + sentences, text + texts))
         sentences, texts = sentences + len(text), texts + block.num_rows
     feature, sentence, text = map(np.concatenate, zip(*parts))
-    # Sentences without a suspect word all have the same logit, so they are only counted.
+    # Sentences without a suspect add a constant to the hazard of their text.
     marked, sentence = np.unique(sentence, return_inverse=True)
-    plain, text = np.bincount(np.delete(text, marked), minlength=texts), text[marked]
+    constant = np.bincount(np.delete(text, marked), minlength=texts) * np.logaddexp(0, SENTENCE_BIAS)
+    text = text[marked]
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        weights, bias, leak = point[:-2], point[-2], point[-1]
-        logits = bias + np.bincount(sentence, weights[feature], len(text))
-        hazards = _hazards(logits, text, texts, leak) + plain * np.logaddexp(0, bias)
+        weights, leak = point[:-1], point[-1]
+        logits = SENTENCE_BIAS + np.bincount(sentence, weights[feature], len(text))
+        hazards = _hazards(logits, text, texts, leak) + constant
         by_hazard = np.where(labels == 1, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_logit = by_hazard[text] * sigmoid(logits)
-        by_weight = np.bincount(feature, by_logit[sentence], len(weights)) + SPARSITY
-        by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
-        return np.append(by_weight, [by_bias, by_hazard.sum() * sigmoid(leak)])
-
-    start = np.append(np.minimum(excess, 7), [-7, -4])
-    point = descend(gradient, start, steps=300, rate=0.2, lowest=np.append(np.zeros(len(suspects)), [-30, -30]))
-    used = point[:-2] > 0
-    return ToxicityModel(suspects[used], point[:-2][used], float(point[-2]), float(point[-1]))
+        by_weight = np.bincount(feature, (by_hazard[text] * sigmoid(logits))[sentence], len(weights))
+        by_weight = by_weight + PRIOR_PRECISION * (weights + SENTENCE_BIAS)
+        # As if one empty text of each class had been seen, which keeps the leak finite.
+        return np.append(by_weight, (by_hazard.sum() + 2) * sigmoid(leak) - 1)
+
+    start = np.append(np.full(len(suspects), -SENTENCE_BIAS - 3), -4)
+    point = descend(gradient, start, steps=400, rate=0.2, lowest=np.append(np.zeros(len(suspects)), -np.inf))
+    used = point[:-1] > 0
+    return ToxicityModel(suspects[used], point[:-1][used], float(point[-1]))
 
 
 def train_toxicity_model(
