@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+import os
+import re
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,63 +20,81 @@ from oddsmith.sources import files
 
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 600_000
+LONGEST_REMEMBERED = 32
+WORDS_PER_CALL = 64
+DIVIDER = " ~ "
+
+# A full stop or comma after a letter is set apart, so that it does not make a known word a new one.
+_TRAILING_MARKS = {" .": re.compile(r"\.(?<=[A-Za-z]\.)"), " ,": re.compile(",(?<=[A-Za-z],)")}
 
 
 class Encoder:
-    """Encodes blocks of texts. With ``by_word``, a task encodes each distinct word once and remembers it."""
+    """Encodes blocks of texts. With ``by_word``, it encodes each distinct word once and remembers it."""
 
     def __init__(self, definition: str, by_word: bool) -> None:
+        # A task has one core, and every thread of the library would fill a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        self._divider = self._ids(DIVIDER)
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and the offsets of each text's ids."""
+        texts = texts.to_pylist()
         if not self._by_word:
-            return self._encode_each(texts.to_pylist())
-        words = Words.split(texts, lower=False)
+            ids = list(map(self._ids, texts))
+            return np.frombuffer(b"".join(ids), TOKEN_ID), offsets_of(list(map(len, ids))) // TOKEN_ID.itemsize
+        for spaced, mark in _TRAILING_MARKS.items():
+            texts = [mark.sub(spaced, text) for text in texts]
+        words = Words.split(pa.array(texts, pa.string()), lower=False)
         spellings = list(map(self._remembered.get, words.vocabulary))
-        new = [code for code, spelling in enumerate(spellings) if spelling is None]
-        learned = pack(*self._encode_each([word.decode() for word in words.vocabulary[new]]))
-        learned = learned.to_numpy(zero_copy_only=False)
-        for code, spelling in zip(new, learned):
-            spellings[code] = spelling
-        if len(self._remembered) < REMEMBERED_WORDS:
-            self._remembered.update(zip(words.vocabulary[new], learned))
+        for codes in batched([code for code, spelling in enumerate(spellings) if spelling is None], WORDS_PER_CALL):
+            new = words.vocabulary.take(codes)
+            learned = self._spell(new)
+            for code, spelling in zip(codes, learned):
+                spellings[code] = spelling
+            if len(self._remembered) < REMEMBERED_WORDS:
+                self._remembered.update(pair for pair in zip(new, learned) if len(pair[0]) <= LONGEST_REMEMBERED)
         _, positions, data = pa.array(spellings, pa.large_binary()).take(words.codes).buffers()
         offsets = np.frombuffer(positions, np.int64, len(words.codes) + 1)[words.offsets] // TOKEN_ID.itemsize
         return np.frombuffer(data, TOKEN_ID, offsets[-1]), offsets
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            encoding.ids
-            for first in range(0, len(texts), 4096)
-            for encoding in self._tokenizer.encode_batch_fast(texts[first : first + 4096], add_special_tokens=False)
-        ]
-        return np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(np.fromiter(map(len, ids), np.int64))
+    def _ids(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID).tobytes()
+
+    def _spell(self, words: Sequence[bytes]) -> list[bytes]:
+        """The ids of each word. One call encodes them all, unless the divider's ids occur within a word's."""
+        spellings = self._ids(DIVIDER.encode().join(words).decode()).split(self._divider)
+        if len(spellings) == len(words) and not any(len(spelling) % TOKEN_ID.itemsize for spelling in spellings):
+            return spellings
+        return [self._ids(word.decode()) for word in words]
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, window: int, by_word: bool = False) -> DataFrame:
     """Encode every text, end it with ``end_id``, and cut it after every ``window`` ids.
 
     ``tokenizer`` is the path or URI of a definition for the ``tokenizers`` library. Set ``by_word`` if it
-    drops white space and encodes each word on its own; the ids are the same and come several times faster.
+    drops white space, and encodes words and punctuation apart; the ids are the same and come several times faster.
 
     A piece has ``start`` (its document's ids before it), ``length``, ``doc_tokens`` and ``ids`` (little-endian
     unsigned 32-bit numbers). A null or empty text is the end id alone. Each row is a document of its own,
     also with a null or repeated ``doc_id``.
     """
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(files.read_text(spark, tokenizer))
+    shared = spark.sparkContext.broadcast({"definition": files.read_text(spark, tokenizer)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value, by_word)
-        for block in blocks(batches):
+        # A worker keeps its copy of a broadcast from task to task, and with it the encoder and all it remembers.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], by_word)
+        for block in blocks(batches, 4 << 20):
             doc_ids, texts = block.columns
-            ids, offsets = encoder.encode(texts)
+            ids, offsets = shared.value["encoder"].encode(texts)
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             first_piece = offsets_of(-(-sizes // window))
             document = owners(first_piece)
