@@ -118,9 +118,11 @@ class LicenceModel:
 
 
 def _reworded(notice: str, generator: random.Random) -> list[str]:
-    """The words of a notice with synonyms swapped in, and perhaps the long form of "under the"."""
+    """The words of a notice, or of one wrapped line of a long one, with synonyms swapped in."""
     notice = notice.lower().replace("under the ", "under the terms of the ", generator.random() < 0.2)
     words = _WORD.findall(notice)
+    if len(words) > 2 * ENOUGH_PAIRS and generator.random() < 0.5:
+        words = words[generator.randrange(len(words) - ENOUGH_PAIRS) :][: ENOUGH_PAIRS + 1]
     return [generator.choice(_SYNONYMS_OF.get(word, (word,))) if generator.random() < 0.4 else word for word in words]
 
 

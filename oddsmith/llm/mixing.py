@@ -22,6 +22,9 @@ from oddsmith.llm.frames import doubles, draw
 
 log = logging.getLogger(__name__)
 
+# Part of a domain lies in documents that mostly belong to others, so not quite all of it can be taken at the top rate.
+HEADROOM = 0.95
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -66,7 +69,8 @@ def largest_budget(available: np.ndarray, weights: np.ndarray, max_rate: float)
     wanted = weights > 0
     if not wanted.any():
         return np.zeros(len(weights))
-    return weights * min(available.sum() / weights.sum(), (max_rate * available[wanted] / weights[wanted]).min())
+    reachable = HEADROOM * max_rate * available[wanted] / weights[wanted]
+    return weights * min(available.sum() / weights.sum(), reachable.min())
 
 
 def fit_mixture(
@@ -88,7 +92,7 @@ def fit_mixture(
         expected, ahead = totals = _totals(state, len(targets), F.col("rate"), F.col("ahead"))
         if (np.abs(expected - targets) <= tolerance * sizes).all():
             break
-        if (np.abs(totals - previous) <= tolerance * sizes / 100).all() or len(steps) == max_steps:
+        if (np.abs(totals - previous) <= tolerance * sizes / 10).all() or len(steps) == max_steps:
             log.warning("After %d steps the mix has %s tokens for targets of %s.", len(steps), expected, targets)
             break
         steps.append((ahead - targets) / sizes)
