@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,28 +26,44 @@ RATIOS = {
 }
 
 
-def _repeat_words(words: Column) -> Column:
-    """The number of words in windows that occur more than once. Sorting puts equal windows side by side."""
+def _with_equal_keys(entries: Column, key: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
+    """The distinct values of those entries whose key another entry has too. Entries must sort by their key."""
 
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *[F.get(words, start + shift) for shift in range(REPEAT_WINDOW)])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def in_order(ordered: Column) -> Column:
+        def at(index: Column) -> Column:
+            return F.get(ordered, index)
 
-    def covered(windows: Column) -> Column:
-        def start(index: Column) -> Column:
-            return F.get(windows, index)["start"]
+        repeats = F.filter(F.sequence(F.lit(0), F.size(ordered)), lambda index: key(at(index)) == key(at(index + 1)))
+        pairs = F.transform(repeats, lambda index: F.array(value(at(index)), value(at(index + 1))))
+        return F.array_distinct(F.flatten(pairs))
 
-        def both_windows(index: Column) -> Column:
-            return F.array(*[start(index - back) + shift for back in (0, 1) for shift in range(REPEAT_WINDOW)])
+    return let(F.sort_array(entries), in_order)
 
-        def repeats_previous(index: Column) -> Column:
-            return F.get(windows, index)["phrase"] == F.get(windows, index - 1)["phrase"]
 
-        repeats = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), repeats_previous)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, both_windows))))
+def _repeat_words(words: Column) -> Column:
+    """The number of words in windows that occur more than once.
+
+    Sorting numbers is far quicker than sorting phrases, so only windows that share a hash are compared as text.
+    """
+
+    def places(start: Column) -> list[Column]:
+        return [start + shift for shift in range(REPEAT_WINDOW)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*[F.get(words, place) for place in places(start)]), 32).bitwiseOR(start)
+
+    def spelled(start: Column) -> Column:
+        phrase = F.concat_ws(" ", *[F.get(words, place) for place in places(start)])
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+    suspects = _with_equal_keys(
+        F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hashed),
+        key=lambda entry: F.shiftright(entry, 32),
+        value=lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"),
+    )
+    starts = _with_equal_keys(F.transform(suspects, spelled), key=itemgetter("phrase"), value=itemgetter("start"))
+    covered = F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(*places(start)))))
+    return F.when(F.size(words) > REPEAT_WINDOW, F.size(covered)).otherwise(0)
 
 
 def _counts(words: Column, letters: Column, lines: Column) -> dict[str, Column]:
