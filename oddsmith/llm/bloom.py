@@ -31,8 +31,8 @@ LEVEL_STARTS = np.unique(np.ceil(1.4 ** np.arange(120)).astype(np.int64))
 # The count that each level stands for, from level 0: the middle of its range.
 LEVEL_COUNTS = np.concatenate([[0], (LEVEL_STARTS[:-1] + LEVEL_STARTS[1:] - 1) / 2, LEVEL_STARTS[-1:]])
 
-# Together these give about one false positive in 200 probes.
-BITS_PER_INSERTION = 12
+# Together these give about one false positive in 150 probes.
+BITS_PER_INSERTION = 14
 HASHES = 5
 
 MAX_SEGMENT_BYTES = 1 << 20
@@ -43,13 +43,12 @@ def quantise(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(LEVEL_STARTS, counts, side="right")
 
 
-def _bit_positions(keys: np.ndarray, level: int, segment_bits: int) -> Iterator[np.ndarray]:
-    """The bits, within its segment, of each key at a level, by double hashing."""
-    hashed = chain(keys, np.uint64(level))
-    position, stride = hashed.astype(np.uint32), (hashed >> np.uint64(32)).astype(np.uint32)
-    for _ in range(HASHES):
-        yield position.astype(np.int64) * segment_bits >> 32
-        position = position + stride
+def _places(keys: np.ndarray, level: int, segment_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's 64-bit word within its segment at a level, and its bits there. So a probe is one memory access."""
+    hashed, bits = chain(keys, np.uint64(level)), np.zeros(len(keys), np.uint64)
+    for shift in range(0, 6 * HASHES, 6):
+        bits |= np.uint64(1) << (hashed >> np.uint64(shift) & np.uint64(63))
+    return (hashed >> np.uint64(32)).view(np.int64) * segment_words >> 32, bits
 
 
 @dataclass(frozen=True)
@@ -69,10 +68,8 @@ class Shard:
         for level in range(1, len(LEVEL_STARTS) + 1):
             if not len(rising):
                 break
-            origin, present = row[rising] * width, np.uint8(1)
-            for bit in _bit_positions(keys[rising], level, 8 * width):
-                present = present & flat[origin + (bit >> 3)] >> (bit & 7).astype(np.uint8)
-            rising = rising[present.view(bool)]
+            word, bits = _places(keys[rising], level, width)
+            rising = rising[flat[row[rising] * width + word] & bits == bits]
             levels[rising] = level
         return levels
 
@@ -96,7 +93,7 @@ class CountFilter:
         insertions = counted.mapInArrow(tally, "insertions long").agg(F.sum("insertions")).first()[0] or 0
         size = insertions * BITS_PER_INSERTION / 8
         segments = max(math.ceil(size / MAX_SEGMENT_BYTES), 4 * shuffle_partitions(counted))
-        segment_bytes = max(math.ceil(size / segments), 1024)
+        segment_bytes = max(8 * math.ceil(size / segments / 8), 1024)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -104,13 +101,12 @@ class CountFilter:
                 yield bundle(entries, entries["key"] % np.uint64(segments))
 
         def fill(segment: tuple[pa.Scalar], bundles: pa.Table) -> pa.Table:
-            entries, bits = unbundle(bundles, COUNTED), np.zeros(8 * segment_bytes, bool)
+            entries, words = unbundle(bundles, COUNTED), np.zeros(segment_bytes // 8, np.uint64)
             keys, levels = entries["key"], quantise(entries["count"])
             for level in range(1, levels.max() + 1):
                 keys, levels = keys[levels >= level], levels[levels >= level]
-                for positions in _bit_positions(keys, level, len(bits)):
-                    bits[positions] = True
-            return pa.table({"segment": segment, "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+                np.bitwise_or.at(words, *_places(keys, level, len(words)))
+            return pa.table({"segment": segment, "bits": [words.tobytes()]})
 
         dealt = counted.mapInArrow(deal, bundle_schema(COUNTED)).groupBy("bucket")
         return cls(materialize(dealt.applyInArrow(fill, "segment long, bits binary")), segments, segment_bytes)
@@ -122,7 +118,7 @@ class CountFilter:
 
     def fetch(self, segments: range) -> Shard:
         """One of the :meth:`shards`, ready to be broadcast."""
-        bits = np.zeros((len(segments), self.segment_bytes), np.uint8)
+        bits = np.zeros((len(segments), self.segment_bytes // 8), np.uint64)
         for segment, data in self.table.where(F.col("segment").between(segments[0], segments[-1])).collect():
-            bits[segment - segments.start] = np.frombuffer(data, np.uint8)
+            bits[segment - segments.start] = np.frombuffer(data, np.uint64)
         return Shard(bits, segments.start, self.segments)

@@ -84,12 +84,18 @@ def train_language_model(
     return LanguageModel(order, discount, count_filter, vocabulary, keys[by_key], common["count"].to_numpy()[by_key], *totals)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the position of each key among them."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
 def _probe(tokens: Tokens, order: int, shard: Shard, earlier: pa.Array) -> np.ndarray:
     """A row of levels for each token: its own, and then of the n-gram and the context's mass at each order."""
     columns = []
     for size, (context, last) in enumerate(tokens.ngrams(order), 1):
         for keys in [ngram_keys(context, last), mass_keys(context)] if size > 1 else [ngram_keys(context, last)]:
-            distinct, position = np.unique(keys, return_inverse=True)
+            distinct, position = _distinct(keys)
             columns.append(shard.levels(distinct)[position])
     levels, found = np.column_stack(columns), unpack(earlier, np.uint8)
     return levels | found.reshape(levels.shape) if len(found) else levels
@@ -113,7 +119,7 @@ def _probabilities(tokens: Tokens, levels: np.ndarray, discount: int, smoothed_t
 def _exact_part(tokens: Tokens, common_keys: np.ndarray, common_counts: np.ndarray) -> list[np.ndarray | pa.Array]:
     """For each text: its common tokens, the sum of their log counts, and its other tokens with their repeats."""
     keys, texts = ngram_keys(*next(tokens.ngrams(1))), len(tokens.offsets) - 1
-    distinct, position = np.unique(keys, return_inverse=True)
+    distinct, position = _distinct(keys)
     counts = np.append(common_counts, 0)[positions_in(common_keys, distinct)]
     common, logs = (counts > 0)[position], np.where(counts > 0, np.log10(counts + 0.5), 0)[position]
     rare, text = keys[~common], owners(tokens.offsets)[~common]

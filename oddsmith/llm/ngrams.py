@@ -86,7 +86,7 @@ def count_ngrams(documents: DataFrame, order: int, discount: int) -> NgramCounts
         return (keys >> np.uint64(24)) % np.uint64(buckets)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 4 << 20):
+        for block in blocks(batches, 8 << 20):
             for context, last in Tokens.of(block.columns[-1]).ngrams(order):
                 keys = ngram_keys(context, last)
                 first, counts = sum_by(keys, np.ones(len(keys), np.uint8))

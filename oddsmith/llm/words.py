@@ -31,7 +31,9 @@ def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where each value stands in the sorted array ``known``; -1 if it does not."""
     if not len(known):
         return np.full(len(values), -1)
-    found = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    # Searching in ascending order keeps the part of ``known`` that is needed in the cache.
+    order, found = np.argsort(values), np.empty(len(values), np.int64)
+    found[order] = np.minimum(np.searchsorted(known, values[order]), len(known) - 1)
     return np.where(known[found] == values, found, -1)
 
 
