@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.bundles import bundle, bundle_schema, unbundle
+from oddsmith.llm.bundles import bucket_count, bundle, bundle_schema, unbundle
 from oddsmith.llm.frames import shuffle_partitions
 from oddsmith.llm.words import chain
 from oddsmith.runtime import materialize
@@ -92,7 +92,7 @@ class CountFilter:
 
         insertions = counted.mapInArrow(tally, "insertions long").agg(F.sum("insertions")).first()[0] or 0
         size = insertions * BITS_PER_INSERTION / 8
-        segments = max(math.ceil(size / MAX_SEGMENT_BYTES), 4 * shuffle_partitions(counted))
+        segments = bucket_count(size, MAX_SEGMENT_BYTES, shuffle_partitions(counted))
         segment_bytes = max(8 * math.ceil(size / segments / 8), 1024)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ packed array. Spark then moves bytes, where it would otherwise sort and hash eve
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -21,6 +22,11 @@ def bundle_schema(fields: Mapping[str, type]) -> str:
     return ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
 
 
+def bucket_count(size: float, capacity: float, tasks: int) -> int:
+    """Buckets enough to hold ``size``, and a few for each task unless that would leave bundles nearly empty."""
+    return max(math.ceil(size / capacity), min(4 * tasks, int(8 * size / capacity)), 1)
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.llm.batches import blocks, with_text_last
 from oddsmith.llm.bloom import COUNTED
-from oddsmith.llm.bundles import bundle, bundle_schema, sum_by, unbundle
+from oddsmith.llm.bundles import bucket_count, bundle, bundle_schema, sum_by, unbundle
 from oddsmith.llm.frames import shuffle_partitions
 from oddsmith.llm.words import Words, chain
 from oddsmith.runtime import materialize
@@ -80,7 +80,7 @@ def count_ngrams(documents: DataFrame, order: int, discount: int) -> NgramCounts
     size of the corpus. So the commonest n-gram is one record for each block, and no bucket outgrows a task.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(order * size // BYTES_PER_TOKEN // NGRAMS_PER_BUCKET, 4 * shuffle_partitions(documents))
+    buckets = bucket_count(order * size / BYTES_PER_TOKEN, NGRAMS_PER_BUCKET, shuffle_partitions(documents))
 
     def bucket_of(keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(24)) % np.uint64(buckets)
