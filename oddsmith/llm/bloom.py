@@ -4,8 +4,8 @@ A count is quantised to a level on a logarithmic scale, and the key is inserted
 its own. Reading probes level after level until one is absent. A level never comes back too low, and
 comes back ``d`` too high with the false-positive rate to the power ``d``.
 
-The filter grows with its keys. It consists of segments that tasks build independently, and it is
-broadcast in shards of whole segments, each of a bounded size.
+The filter grows with its keys. It consists of segments of a bounded size that tasks build independently.
+They are broadcast together, or if they are too many, the keys travel to them.
 """
 
 from __future__ import annotations
@@ -13,18 +13,24 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.llm.batches import offsets_of, pack, unpack
 from oddsmith.llm.bundles import bucket_count, bundle, bundle_schema, unbundle
 from oddsmith.llm.frames import shuffle_partitions
 from oddsmith.llm.words import chain
 from oddsmith.runtime import materialize
 
 COUNTED = {"key": np.uint64, "count": np.int64}
+ASKED = {"key": np.uint64}
+ANSWERED = {"key": np.uint64, "level": np.uint8}
+ANSWER_SCHEMA = "block long, key binary, level binary"
 
 # The least count of each level from 1: every count up to 4, and then steps of about 1.4.
 LEVEL_STARTS = np.unique(np.ceil(1.4 ** np.arange(120)).astype(np.int64))
@@ -36,6 +42,7 @@ BITS_PER_INSERTION = 14
 HASHES = 5
 
 MAX_SEGMENT_BYTES = 1 << 20
+FETCH_BYTES = 16 << 20
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -51,27 +58,18 @@ def _places(keys: np.ndarray, level: int, segment_words: int) -> tuple[np.ndarra
     return (hashed >> np.uint64(32)).view(np.int64) * segment_words >> 32, bits
 
 
-@dataclass(frozen=True)
-class Shard:
-    """Consecutive segments of a filter, one in each row of ``bits``, from number ``first`` of ``segments``."""
-
-    bits: np.ndarray
-    first: int
-    segments: int
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key; 0 if it is absent, or belongs to another shard."""
-        levels = np.zeros(len(keys), np.uint8)
-        row = (keys % np.uint64(self.segments)).astype(np.int64) - self.first
-        rising = np.flatnonzero((row >= 0) & (row < len(self.bits)))
-        flat, width = self.bits.ravel(), self.bits.shape[1]
-        for level in range(1, len(LEVEL_STARTS) + 1):
-            if not len(rising):
-                break
-            word, bits = _places(keys[rising], level, width)
-            rising = rising[flat[row[rising] * width + word] & bits == bits]
-            levels[rising] = level
-        return levels
+def probe(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The level of each key, 0 if it is absent. The rows are all of a filter's segments, or the one of these keys."""
+    (count, width), flat = segments.shape, segments.ravel()
+    levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    origins = (keys % np.uint64(count)).view(np.int64) * width
+    for level in range(1, len(LEVEL_STARTS) + 1):
+        if not len(rising):
+            break
+        word, bits = _places(keys[rising], level, width)
+        rising = rising[flat[origins[rising] + word] & bits == bits]
+        levels[rising] = level
+    return levels
 
 
 @dataclass(frozen=True)
@@ -111,14 +109,34 @@ class CountFilter:
         dealt = counted.mapInArrow(deal, bundle_schema(COUNTED)).groupBy("bucket")
         return cls(materialize(dealt.applyInArrow(fill, "segment long, bits binary")), segments, segment_bytes)
 
-    def shards(self, max_bytes: int) -> list[range]:
-        """The segments in runs of at most ``max_bytes``, or of a single segment."""
-        step = max(max_bytes // self.segment_bytes, 1)
-        return [range(first, min(first + step, self.segments)) for first in range(0, self.segments, step)]
-
-    def fetch(self, segments: range) -> Shard:
-        """One of the :meth:`shards`, ready to be broadcast."""
-        bits = np.zeros((len(segments), self.segment_bytes // 8), np.uint64)
-        for segment, data in self.table.where(F.col("segment").between(segments[0], segments[-1])).collect():
-            bits[segment - segments.start] = np.frombuffer(data, np.uint64)
-        return Shard(bits, segments.start, self.segments)
+    @property
+    def size(self) -> int:
+        """The bytes that :meth:`fetch` returns."""
+        return self.segments * self.segment_bytes
+
+    def fetch(self) -> np.ndarray:
+        """All segments, one in each row, ready to be broadcast. They come a few at a time, to spare memory."""
+        segments = np.zeros((self.segments, self.segment_bytes // 8), np.uint64)
+        for some in batched(range(self.segments), FETCH_BYTES // self.segment_bytes):
+            for segment, bits in self.table.where(F.col("segment").between(some[0], some[-1])).collect():
+                segments[segment] = np.frombuffer(bits, np.uint64)
+        return segments
+
+    def answer(self, questions: DataFrame, copies: int) -> DataFrame:
+        """Probe where the segments lie, each of them in so many ``copies``.
+
+        ``questions`` are bundles of ``ASKED`` keys whose bucket is their segment, with the ``block`` that asks.
+        Each gets a row of ``block`` and the ``ANSWERED`` keys that are present.
+        """
+
+        def answer_all(asked: pa.Table, segment: pa.Table) -> pa.Table:
+            keys = unbundle(asked, ASKED)["key"]
+            bits = unpack(segment["bits"], np.uint64) if segment.num_rows else np.zeros(1, np.uint64)
+            levels = probe(bits[None], keys)
+            offsets = offsets_of(levels > 0)[offsets_of(pc.binary_length(asked["key"]).to_numpy() // keys.itemsize)]
+            present = {"key": keys[levels > 0], "level": levels[levels > 0]}
+            return pa.table({"block": asked["block"], **{name: pack(part, offsets) for name, part in present.items()}})
+
+        asked = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))).groupBy("bucket", "copy")
+        held = self.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        return asked.cogroup(held.groupBy("segment", "copy")).applyInArrow(answer_all, ANSWER_SCHEMA)

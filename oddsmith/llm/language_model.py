@@ -11,7 +11,7 @@ are smoothed by adding a half. Beside the model's score stands that of exact tok
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddsmith.llm.batches import blocks, owners, pack, unpack, with_text_last
-from oddsmith.llm.bloom import COUNTED, LEVEL_COUNTS, CountFilter, Shard
-from oddsmith.llm.bundles import sum_by, unbundle
+from oddsmith.llm.batches import BLOCK_BYTES, blocks, owners, with_text_last
+from oddsmith.llm.bloom import ANSWERED, ASKED, COUNTED, LEVEL_COUNTS, CountFilter, probe
+from oddsmith.llm.bundles import bundle, bundle_schema, sum_by, unbundle
 from oddsmith.llm.frames import ID, carried
 from oddsmith.llm.ngrams import Tokens, count_ngrams, mass_keys, ngram_keys
 from oddsmith.llm.words import chain, positions_in
@@ -34,6 +34,8 @@ PARTIAL = "n_tokens long, score double, known long, log_counts double, rare arra
 # Quantised, the mass of a context may seem to use up its count. This much is always left for shorter contexts.
 MIN_BACKOFF = 0.02
 
+BlockScorer = Callable[[pa.RecordBatch, Callable[[np.ndarray], np.ndarray]], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -79,9 +81,10 @@ def train_language_model(
     common = vocabulary.where(F.col("count") >= int(threshold)).toArrow()
     keys = common["key"].to_numpy().view(np.uint64)
     by_key = np.argsort(keys)
+    common_tokens = keys[by_key], common["count"].to_numpy()[by_key]
     count_filter = CountFilter.build(counts.tokens.union(counts.longer).union(counts.masses))
     totals = int(tokens.sum()), int(distinct.sum())
-    return LanguageModel(order, discount, count_filter, vocabulary, keys[by_key], common["count"].to_numpy()[by_key], *totals)
+    return LanguageModel(order, discount, count_filter, vocabulary, *common_tokens, *totals)
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,19 +93,16 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
-def _probe(tokens: Tokens, order: int, shard: Shard, earlier: pa.Array) -> np.ndarray:
-    """A row of levels for each token: its own, and then of the n-gram and the context's mass at each order."""
-    columns = []
+def _needed_keys(tokens: Tokens, order: int) -> Iterator[np.ndarray]:
+    """For every token: its own key, and then those of the n-gram and of the context's mass at each order."""
     for size, (context, last) in enumerate(tokens.ngrams(order), 1):
-        for keys in [ngram_keys(context, last), mass_keys(context)] if size > 1 else [ngram_keys(context, last)]:
-            distinct, position = _distinct(keys)
-            columns.append(shard.levels(distinct)[position])
-    levels, found = np.column_stack(columns), unpack(earlier, np.uint8)
-    return levels | found.reshape(levels.shape) if len(found) else levels
+        yield ngram_keys(context, last)
+        if size > 1:
+            yield mass_keys(context)
 
 
 def _probabilities(tokens: Tokens, levels: np.ndarray, discount: int, smoothed_tokens: float) -> np.ndarray:
-    shorter, *longer = LEVEL_COUNTS[levels.T]
+    shorter, *longer = LEVEL_COUNTS[levels]
     probability = (shorter + 0.5) / smoothed_tokens
     for size, (count, mass) in enumerate(zip(longer[0::2], longer[1::2]), 2):
         context = tokens.previous(shorter)
@@ -134,38 +134,57 @@ def _exact_part(tokens: Tokens, common_keys: np.ndarray, common_counts: np.ndarr
     ]
 
 
-def _note_levels(texts: DataFrame, model: LanguageModel, segments: range) -> DataFrame:
-    """Add to each text's ``levels`` what one shard knows, and let go of that shard."""
-    order, shard = model.order, texts.sparkSession.sparkContext.broadcast(vars(model.counts.fetch(segments)))
+def _block_scorer(texts: DataFrame, model: LanguageModel) -> tuple[BlockScorer, StructType]:
+    """What gives a block the model's score, and as much of the exact one as the common tokens do; and its schema."""
+    order, discount, smoothed_tokens = model.order, model.discount, model.smoothed_tokens
+    common = texts.sparkSession.sparkContext.broadcast((model.common_keys, model.common_counts))
+    schema = StructType([texts.schema["row"], *StructType.fromDDL(PARTIAL)])
 
-    def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            tokens = Tokens.of(block.columns[-1])
-            levels = _probe(tokens, order, Shard(**shard.value), block["levels"])
-            yield block.set_column(1, "levels", pack(levels, tokens.offsets * levels.shape[1]))
+    def score(block: pa.RecordBatch, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+        tokens = Tokens.of(block.columns[-1])
+        levels = [levels_of(distinct)[position] for distinct, position in map(_distinct, _needed_keys(tokens, order))]
+        logs = np.log10(_probabilities(tokens, np.array(levels), discount, smoothed_tokens))
+        columns = [np.diff(tokens.offsets), np.add.reduceat(logs, tokens.offsets[:-1])]
+        return pa.record_batch([block["row"], *columns, *_exact_part(tokens, *common.value)], names=schema.names)
 
-    noted = materialize(texts.mapInArrow(note, texts.schema))
-    shard.unpersist()
-    return noted
+    return score, schema
 
 
-def _partial_scores(texts: DataFrame, model: LanguageModel, segments: range) -> DataFrame:
-    """With the last shard: the model's score, and as much of the exact one as the common tokens give."""
-    order, discount, smoothed_tokens = model.order, model.discount, model.smoothed_tokens
-    context = texts.sparkSession.sparkContext
-    shard = context.broadcast(vars(model.counts.fetch(segments)))
-    common = context.broadcast((model.common_keys, model.common_counts))
-    schema = StructType([texts.schema["row"], *StructType.fromDDL(PARTIAL)])
+def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    score, schema = _block_scorer(texts, model)
+    segments = texts.sparkSession.sparkContext.broadcast(model.counts.fetch())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            tokens = Tokens.of(block.columns[-1])
-            levels = _probe(tokens, order, Shard(**shard.value), block["levels"])
-            logs = np.log10(_probabilities(tokens, levels, discount, smoothed_tokens))
-            columns = [np.diff(tokens.offsets), np.add.reduceat(logs, tokens.offsets[:-1])]
-            yield pa.record_batch([block["row"], *columns, *_exact_part(tokens, *common.value)], names=schema.names)
+            yield score(block, lambda keys: probe(segments.value, keys))
+
+    return texts.mapInArrow(score_all, schema)
+
+
+def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each block of texts sends its distinct keys to their segments, and is scored when the answers meet it."""
+    (score, schema), order, segments = _block_scorer(texts, model), model.order, model.counts.segments
+    size = texts.agg(F.sum(F.octet_length(texts[-1]) + 1)).first()[0] or 0
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    dealt = materialize(texts.select(block, "*")).groupBy("block")
+
+    def as_batch(rows: pa.Table) -> pa.RecordBatch:
+        return pa.record_batch([column.combine_chunks() for column in rows.columns], names=rows.column_names)
+
+    def ask(number: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        keys, _ = _distinct(np.concatenate(list(_needed_keys(Tokens.of(as_batch(rows).columns[-1]), order))))
+        bundles = bundle({"key": keys}, keys % np.uint64(segments))
+        return pa.table(bundles).append_column("block", pa.repeat(number[0], bundles.num_rows))
+
+    def score_answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        found = unbundle(answers, ANSWERED)
+        by_key = np.argsort(found["key"])
+        present, levels = found["key"][by_key], np.append(found["level"][by_key], 0)
+        return pa.table(score(as_batch(rows), lambda keys: levels[positions_in(present, keys)]))
 
-    return texts.mapInArrow(score, schema)
+    questions = dealt.applyInArrow(ask, f"{bundle_schema(ASKED)}, block long")
+    answers = materialize(model.counts.answer(questions, copies=size // (segments * 4 * BLOCK_BYTES) + 1))
+    return dealt.cogroup(answers.groupBy("block")).applyInArrow(score_answered, schema)
 
 
 def score_texts(
@@ -176,16 +195,14 @@ def score_texts(
     Also ``n_tokens``, ``n_known`` (those seen in training) and ``train_tokens``. A null or empty text is scored as
     its end token. A model that has seen nothing gives every text the score 0.
 
-    A filter larger than ``max_broadcast_bytes`` is broadcast one shard after another, at one pass over the texts
-    each, with the same result; a higher discount makes it smaller. Exact counts of the common tokens are
-    broadcast too, and the rare ones are joined.
+    The filter is broadcast if it has at most ``max_broadcast_bytes``. A larger one stays where it is stored and
+    is probed through a shuffle, with the same result. Exact counts of the common tokens are broadcast, and
+    those of the rare ones are joined.
     """
     row = F.struct(*carried(keep, RESULTS), F.lit(model.tokens).cast("long").alias("train_tokens"))
-    texts = with_text_last(documents.select(row.alias("row"), F.lit(b"").alias("levels"), "text"), ("row", "levels"))
-    *earlier, last = model.counts.shards(max_broadcast_bytes)
-    for segments in earlier:
-        texts = _note_levels(texts, model, segments)
-    partial = materialize(_partial_scores(texts, model, last).withColumn("number", F.monotonically_increasing_id()))
+    texts = with_text_last(documents.select(row.alias("row"), "text"), ["row"])
+    score = _score_by_broadcast if model.counts.size <= max_broadcast_bytes else _score_by_shuffle
+    partial = materialize(score(texts, model).withColumn("number", F.monotonically_increasing_id()))
     rare = partial.select("number", F.inline(F.arrays_zip("rare", "rare_repeats")))
     repeats, count = F.col("rare_repeats"), F.coalesce("count", F.lit(0))
     rest = (
