@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,17 @@ from oddsmith.llm.words import NOT_ALPHANUMERIC, Words, chain, positions_in
 SENTENCE_ENDS = b".!?"
 RESULTS = "score double, offending array<struct<start: long, end: long, score: double>>"
 STEM_BYTES = 5
+# The words at these distances tell a copied passage from a set phrase.
+PASSAGE_STEPS = (-8, -1, 8)
 
 # The log-odds of a sentence without any weighted feature. It is so low that no length alone makes a text toxic.
 SENTENCE_BIAS = -14.0
 # A feature is a suspect if toxic documents hold it this many standard deviations, and times, more than chance.
-MIN_EXCESS = 5.0
+MIN_EXCESS = 4.0
 MIN_ODDS_RATIO = 6.0
-# How firmly a weight is drawn to the value at which its feature alone gives a sentence even odds.
+# From this excess on, a weight is drawn to where its feature alone gives a sentence even odds. Below, it is drawn
+# to zero, and stays up only if the feature explains toxic documents that no other does.
+SURE_EXCESS = 6.5
 PRIOR_PRECISION = 0.01
 
 
@@ -75,7 +80,7 @@ def _hazards(logits: np.ndarray, text: np.ndarray, texts: int, leak: float) -> n
 
 
 def _holdings(examples: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In blocks, each feature of each text once, and a hash of it with the two words before its first place."""
+    """In blocks, each feature of each text once, and a hash of it with some words around its first place."""
     yield np.empty(0, np.uint64), np.empty(0, np.uint64)
     for block in blocks(examples.to_batches()):
         words = Words.split(block.columns[-1], NOT_ALPHANUMERIC)
@@ -83,12 +88,12 @@ def _holdings(examples: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         codes = codes[:, words.codes]
         _, first = np.unique(codes << 32 | owners(words.offsets), return_index=True)
         features, place = hashes[codes.ravel()[first]], first % max(len(words.codes), 1)
-        before = [hashes[codes[0].take(place - back, mode="wrap")] for back in (1, 2)]
-        yield features, chain(chain(*before), features)
+        around = [hashes[codes[0].take(place + step, mode="wrap")] for step in PASSAGE_STEPS]
+        yield features, reduce(chain, around, features)
 
 
-def _suspects(examples: pa.Table) -> np.ndarray:
-    """The features that toxic documents hold far more often than others do. Only these get a weight.
+def _suspects(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic documents hold far more often than others do, and the excess of each.
 
     A passage counts once however often it was copied, or all its rare words would look guilty.
     """
@@ -101,12 +106,14 @@ def _suspects(examples: pa.Table) -> np.ndarray:
     share = (len(features) + 1) / (len(features) + clean.sum() + 2)
     total = toxic + clean[1:]
     excess = (toxic - share * total - 0.5) / np.sqrt(total * share * (1 - share))
-    return suspects[(excess >= MIN_EXCESS) & (toxic * (1 - share) >= MIN_ODDS_RATIO * clean[1:] * share) & (toxic > 1)]
+    chosen = (excess >= MIN_EXCESS) & (toxic * (1 - share) >= MIN_ODDS_RATIO * clean[1:] * share) & (toxic > 1)
+    return suspects[chosen], excess[chosen]
 
 
 def fit_noisy_or(examples: pa.Table) -> ToxicityModel:
     """Maximise the likelihood of each ``label`` given the text in the last column, under weak priors."""
-    labels, suspects = examples["label"].to_numpy(), _suspects(examples)
+    labels, (suspects, excess) = examples["label"].to_numpy(), _suspects(examples)
+    expected = np.where(excess >= SURE_EXCESS, -SENTENCE_BIAS, 0)
     parts, sentences, texts = [np.empty((3, 0), int)], 0, 0
     for block in blocks(examples.to_batches()):
         words = Words.split(block.columns[-1], NOT_ALPHANUMERIC)
@@ -125,7 +132,7 @@ def fit_noisy_or(examples: pa.Table) -> ToxicityModel:
         hazards = _hazards(logits, text, texts, leak) + constant
         by_hazard = np.where(labels == 1, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_weight = np.bincount(feature, (by_hazard[text] * sigmoid(logits))[sentence], len(weights))
-        by_weight = by_weight + PRIOR_PRECISION * (weights + SENTENCE_BIAS)
+        by_weight = by_weight + PRIOR_PRECISION * (weights - expected)
         # As if one empty text of each class had been seen, which keeps the leak finite.
         return np.append(by_weight, (by_hazard.sum() + 2) * sigmoid(leak) - 1)
 
