@@ -21,9 +21,7 @@ BLOCK_BYTES = 2 << 20
 def with_text_last(documents: DataFrame, keep: Iterable[str], results: Iterable[str] = ()) -> DataFrame:
     """The carried columns and then the text: empty for null, with U+FFFD for bytes that are not UTF-8."""
     text = F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
-    columns = carried(keep, results)
-    unused_name = "_" + max(documents.columns, key=len)
-    return documents.select(*columns, text.alias(unused_name))
+    return documents.select(*carried(keep, results), text.alias("text"))
 
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -50,7 +48,8 @@ def annotate(
             columns = [pa.array(values, kind) for values, kind in zip(compute(texts), types, strict=True)]
             yield pa.record_batch(kept + columns, names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    # By position, since a carried column may have any name, that of the text too.
+    return source.toDF(*map(str, range(len(source.columns)))).mapInArrow(run, schema)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -155,7 +155,8 @@ def label_tokens(documents: DataFrame) -> DataFrame:
         ]
         return [labelled]
 
-    return annotate(documents, (), "tokens array<struct<kind: string, value: string>>", label).select(F.inline("tokens"))
+    labelled = annotate(documents, (), "tokens array<struct<kind: string, value: string>>", label)
+    return labelled.select(F.inline("tokens"))
 
 
 def learn_formats(examples: DataFrame, max_per_kind: int = 500) -> FormatModel:
@@ -202,7 +203,8 @@ def redact_secrets(documents: DataFrame, model: FormatModel, placeholder: str =
         return [[redact(text, spans) if spans else None for text, spans in _findings(texts, model)]]
 
     scanned = annotate(documents.select(F.struct("*").alias("row"), "text"), ["row"], "redacted string", changed)
-    return scanned.select(F.col("row").withField("text", F.coalesce("redacted", "row.text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
+    return scanned.select(row.alias("row")).select("row.*")
 
 
 def spans_as_text(spans: Column) -> Column:

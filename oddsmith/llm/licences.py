@@ -16,7 +16,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddsmith.llm.batches import annotate, owners
 from oddsmith.llm.bundles import run_starts

@@ -54,7 +54,7 @@ def _replay(steps: Sequence[np.ndarray], max_rate: float) -> Column:
 
 def _totals(members: DataFrame, domains: int, *rates: Column) -> np.ndarray:
     """The expected tokens by domain, in one row for each of ``rates``."""
-    sums = [F.sum(rate * F.col("n_tokens") * F.get("posteriors", domain)) for rate in rates for domain in range(domains)]
+    sums = [F.sum(rate * F.col("n_tokens") * F.get("posteriors", place)) for rate in rates for place in range(domains)]
     found = members.agg(*map(F.zeroifnull, sums)).first() if sums else ()
     return np.array(found, float).reshape(len(rates), domains)
 

@@ -195,7 +195,9 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, with all its columns: that of the smallest id, and the greatest of that id's rows."""
+    """One row of each group, with all its columns: that of the smallest id, and the greatest text if it has several."""
     kept = duplicate_groups(documents, similarity).where("kept").select("doc_id").distinct()
-    rows = documents.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(F.struct("*")).alias("row"))
+    row = F.struct("*")
+    greatest = F.max_by(row, F.struct("text", F.to_json(row.dropFields("text"))))
+    rows = documents.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(greatest.alias("row"))
     return rows.join(kept, "doc_id").select("row.*").union(documents.where(F.col("doc_id").isNull()))

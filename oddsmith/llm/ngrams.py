@@ -119,5 +119,6 @@ def count_ngrams(documents: DataFrame, order: int, discount: int) -> NgramCounts
 
     dealt = with_text_last(documents, ()).mapInArrow(count_blocks, bundle_schema(NGRAMS))
     counted = materialize(dealt.groupBy("bucket").applyInArrow(count_bucket, f"{bundle_schema(COUNTED)}, part string"))
-    tokens, longer, masses = (counted.where(F.col("part") == name).drop("part") for name in ("tokens", "longer", "masses"))
-    return NgramCounts(tokens, longer, materialize(masses.groupBy("bucket").applyInArrow(add_up, bundle_schema(COUNTED))))
+    parts = {part: counted.where(F.col("part") == part).drop("part") for part in ("tokens", "longer", "masses")}
+    parts["masses"] = materialize(parts["masses"].groupBy("bucket").applyInArrow(add_up, bundle_schema(COUNTED)))
+    return NgramCounts(**parts)

@@ -140,3 +140,17 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence family, and the paragraphs that declare one."""
     documents = read_table(spark, data_dir, "documents")
     return licences.find_licences(documents, licences.train_licence_model(documents))
+
+
+JOBS = (
+    judge_by_rules,
+    rate_quality,
+    rate_toxicity,
+    rate_fluency,
+    group_near_duplicates,
+    scan_secrets,
+    scan_licences,
+    nearest_neighbours,
+    mix_domains,
+    pack_documents,
+)
