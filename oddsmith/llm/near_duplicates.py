@@ -14,9 +14,10 @@ Candidates are never listed as pairs:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -48,6 +49,13 @@ class Similarity:
     chunk_documents: int = 400
     chunk_shingles: int = 1_000_000
 
+    @property
+    def fewest_shared_halves(self) -> int:
+        """So many half-keys agree between near duplicates that asking for them adds under a tenth to the misses."""
+        agree, halves = (self.percent / 100) ** self.hashes_per_half, 2 * self.half_keys
+        chances = (math.comb(halves, count) * agree**count * (1 - agree) ** (halves - count) for count in range(halves))
+        return sum(at_most <= 0.2 * (1 - agree) ** self.half_keys for at_most in accumulate(chances))
+
     def weight(self) -> Column:
         """The share of a chunk that a document takes."""
         return F.col("n_shingles") / self.chunk_shingles + 1 / self.chunk_documents
@@ -65,7 +73,8 @@ def _signatures(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _canopies(representatives: DataFrame, similarity: Similarity) -> DataFrame:
     """``canopy`` and ``doc_id`` of all documents that share a table key with another.
 
-    A table key can collide only if both its halves do, so only shared half-keys are paired up.
+    A table key can collide only if both its halves do, so only shared half-keys are paired up. A document
+    that shares very few, as through a common header, has no near duplicate.
     """
     halves = representatives.select("doc_id", F.posexplode("halves").alias("slot", "half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1)
@@ -76,6 +85,7 @@ def _canopies(representatives: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("doc_id")
         .agg(sides[0].alias("left"), sides[1].alias("right"))
         .where((F.size("left") > 0) & (F.size("right") > 0))
+        .where(F.size("left") + F.size("right") >= similarity.fewest_shared_halves)
     )
     keys = keys.withColumn("left", F.explode("left")).withColumn("right", F.explode("right"))
     keys = keys.select("doc_id", F.xxhash64("left", "right").alias("key"))
