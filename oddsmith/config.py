@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from oddsmith.model.scorecard import Scaling
+from oddsmith.model.scaling import Scaling
 
 TARGET = "target_bad_24m"
 RAW_TARGET = "target_bad_24m_raw"

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.literals import Scalar, sql_list, sql_literal, sql_name
+from oddsmith.runtime import materialize
 
 MISSING = "MISSING"
 OTHER = "OTHER"
 UNSEEN = "__UNSEEN__"
+MAX_LEVELS_IN_PLAN = 10_000
 
 
 @dataclass(frozen=True)
@@ -95,25 +97,45 @@ def level_sql(feature: str) -> str:
     return f"coalesce(STRING({sql_name(feature)}), '{MISSING}')"
 
 
+@dataclass(frozen=True)
+class RareLevels:
+    """Levels too rare even for a pool of their own, which share the bin of the level that they ``join``.
+
+    Nothing bounds their number. A few are held as a tuple and travel in the plan; many stay in Spark, as
+    the column ``rare_level``, and are joined. Scores and saved models are the same either way.
+    """
+
+    join: str
+    levels: tuple[str, ...] | DataFrame
+
+
 @dataclass(frozen=True)
 class CategoricalBins(Bins):
     """The bin of each known level, null being the level ``MISSING``.
 
-    An unlisted level joins ``OTHER`` if there is such a bin, and is marked as unseen if not. Rare levels
-    that are too many to list are the column ``rare_level`` of the table ``folded`` instead, each with
-    the ``listed_level`` whose bin it shares.
+    A level that is neither listed nor ``rare`` joins ``OTHER`` if there is such a bin, and is marked as
+    unseen if not.
     """
 
     levels: Mapping[str, str]
-    folded: DataFrame | None = None
+    rare: RareLevels | None = None
     kind: ClassVar[str] = "categorical"
 
+    @property
+    def needs_join(self) -> bool:
+        """Whether the rare levels lie in a table."""
+        return self.rare is not None and isinstance(self.rare.levels, DataFrame)
+
     def _rules(self) -> tuple[dict[str, str], str]:
         members = defaultdict(list)
         for level, label in self.levels.items():
             members[label].append(level)
+        if self.rare and not self.needs_join:
+            members[self.levels[self.rare.join]] += self.rare.levels
         value = level_sql(self.feature)
         conditions = {label: f"{value} IN ({sql_list(levels)})" for label, levels in members.items()}
+        if self.needs_join:
+            conditions[self.levels[self.rare.join]] += f" OR {sql_name(f'is_rare_{self.feature}')}"
         return conditions, OTHER if OTHER in members else UNSEEN
 
 
@@ -129,41 +151,47 @@ class AssignedBins(Bins):
         return {label: f"{column} = {sql_literal(label)}" for label in self.known_labels}, UNSEEN
 
 
-def with_level_tables(bins: Iterable[Bins]) -> list[CategoricalBins]:
-    """Those of the definitions that keep rare levels in a table. Usually there are none."""
-    return [item for item in bins if isinstance(item, CategoricalBins) and item.folded is not None]
+def gather_levels(levels: DataFrame, features: Iterable[str]) -> dict[str, tuple[str, ...] | DataFrame]:
+    """Rows of ``feature`` and ``level`` by feature, in the form that suits their number."""
+    rows = levels.select("feature", "level").take(MAX_LEVELS_IN_PLAN + 1)
+    if len(rows) <= MAX_LEVELS_IN_PLAN:
+        return {name: tuple(sorted(level for feature, level in rows if feature == name)) for name in features}
+    table = materialize(levels.select("feature", F.col("level").alias("rare_level")))
+    return {name: table.where(F.col("feature") == name).drop("feature") for name in features}
 
 
-def fold_rare_levels(rows: DataFrame, bins: Iterable[Bins]) -> DataFrame:
-    """Replace the levels that lie in tables by listed ones. Only rows with an unlisted level are joined."""
-    folding = with_level_tables(bins)
-    if not folding:
+def mark_rare_levels(rows: DataFrame, bins: Iterable[Bins]) -> DataFrame:
+    """Add ``is_rare_<feature>`` where rare levels lie in a table. Only rows with an unlisted level are joined."""
+    joined = [item for item in bins if isinstance(item, CategoricalBins) and item.needs_join]
+    marks = {f"is_rare_{item.feature}": item for item in joined if f"is_rare_{item.feature}" not in rows.columns}
+    if not marks:
         return rows
-    rows = rows.withColumns({item.feature: F.expr(level_sql(item.feature)) for item in folding})
-    all_listed = F.expr(" AND ".join(f"{sql_name(item.feature)} IN ({sql_list(item.levels)})" for item in folding))
-    rare = rows.where(~all_listed)
-    for item in folding:
-        level = F.col(sql_name(item.feature))
-        matched = rare.join(item.folded, level == F.col("rare_level"), "left")
-        rare = matched.withColumn(item.feature, F.coalesce("listed_level", level)).drop(*item.folded.columns)
-    return rows.where(all_listed).unionByName(rare)
+    all_listed = F.expr(" AND ".join(f"{level_sql(item.feature)} IN ({sql_list(item.levels)})" for item in joined))
+    others = rows.where(~all_listed)
+    for mark, item in marks.items():
+        # The levels are a stored table, so Spark can split this join where one unseen level is very frequent.
+        matched = others.join(item.rare.levels, F.expr(level_sql(item.feature)) == F.col("rare_level"), "left")
+        others = matched.withColumn(mark, F.col("rare_level").isNotNull()).drop("rare_level")
+    return rows.where(all_listed).withColumns(dict.fromkeys(marks, F.lit(False))).unionByName(others)
 
 
 def bins_to_document(bins: NumericBins | CategoricalBins) -> dict[str, Any]:
     """A definition as JSON values. JSON has no infinity, so the last upper edge is null."""
     if isinstance(bins, NumericBins):
         return {"kind": bins.kind, "edges": [*bins.edges, None]}
-    return {"kind": bins.kind, "levels": dict(bins.levels), "has_folded_levels": bins.folded is not None}
+    return {"kind": bins.kind, "levels": dict(bins.levels), "rare_levels_join": bins.rare and bins.rare.join}
 
 
 def bins_from_document(
-    feature: str, document: Mapping[str, Any], folded: DataFrame | None = None
+    feature: str, document: Mapping[str, Any], rare_levels: tuple[str, ...] | DataFrame | None = None
 ) -> NumericBins | CategoricalBins:
-    """The inverse of :func:`bins_to_document`, given the table of folded levels if there was one."""
-    if document.get("has_folded_levels") and folded is None:
-        raise ValueError(f"Feature {feature!r} needs the table of its folded levels.")
+    """The inverse of :func:`bins_to_document`, given the feature's rare levels if it has any."""
+    join = document.get("rare_levels_join")
+    if join is not None and rare_levels is None:
+        raise ValueError(f"Feature {feature!r} needs its rare levels; load_card reads a model whole.")
     if document["kind"] == NumericBins.kind:
         return NumericBins(feature, tuple(edge for edge in document["edges"] if edge is not None))
     if document["kind"] == CategoricalBins.kind:
-        return CategoricalBins(feature, dict(document["levels"]), folded)
+        rare = None if join is None else RareLevels(join, rare_levels)
+        return CategoricalBins(feature, dict(document["levels"]), rare)
     raise ValueError(f"Feature {feature!r} has the unknown kind {document['kind']!r}.")

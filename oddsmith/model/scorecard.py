@@ -1,8 +1,7 @@
-"""A points scorecard with its scale and calibration, and its self-contained JSON form."""
+"""A points scorecard with its scale and calibration, and its JSON form."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -10,38 +9,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.config import TARGET
 from oddsmith.functions.risk import log_odds
 from oddsmith.model.bins import CategoricalBins, NumericBins, bins_from_document, bins_to_document
-
-
-@dataclass(frozen=True)
-class Scaling:
-    """``base_score`` points stand for ``base_odds`` goods per bad; ``pdo`` more points double the odds."""
-
-    base_score: int = 600
-    base_odds: int = 50
-    pdo: int = 20
-
-    @property
-    def factor(self) -> float:
-        """Points per unit of log-odds."""
-        return self.pdo / math.log(2)
-
-    @property
-    def offset(self) -> float:
-        """The score at even odds."""
-        return self.base_score - self.factor * math.log(self.base_odds)
-
-    def points(self, bin_log_odds: float, intercept: float, n_features: int) -> int:
-        """The points of a bin that adds ``bin_log_odds`` to the log-odds of default, half to even.
-
-        The intercept and the offset are shared equally among the card's features.
-        """
-        return round(-(bin_log_odds + intercept / n_features) * self.factor + self.offset / n_features)
-
-    def probability(self, score: Column) -> Column:
-        """The through-the-cycle default probability that a score stands for, unrounded."""
-        return 1 / (1 + self.base_odds * F.pow(2.0, (score - self.base_score) / self.pdo))
+from oddsmith.model.scaling import Scaling
 
 
 @dataclass(frozen=True)
@@ -74,13 +45,17 @@ class Characteristic:
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Everything needed to score a loan. A card without characteristics records a failed training."""
+    """Everything needed to score a loan, and the ``target`` column whose defaults the scores predict.
+
+    A card without characteristics records a failed training.
+    """
 
     characteristics: tuple[Characteristic, ...] = ()
     intercept: float = 0.0
     neutral_points: int = 0
     scaling: Scaling = Scaling()
     calibration: Calibration | None = None
+    target: str = TARGET
 
     @property
     def features(self) -> list[str]:
@@ -99,8 +74,9 @@ class Scorecard:
         return self.calibration.apply(probability)
 
     def to_document(self) -> dict[str, Any]:
-        """The card as JSON values."""
+        """The card as JSON values, but for the names of its rare levels."""
         return {
+            "target": self.target,
             "features": self.features,
             "scaling": asdict(self.scaling),
             "factor": self.scaling.factor,
@@ -120,12 +96,14 @@ class Scorecard:
         }
 
     @classmethod
-    def from_document(cls, document: Mapping[str, Any], folded: Mapping[str, DataFrame] | None = None) -> Scorecard:
-        """The inverse of :meth:`to_document`. ``folded`` holds the level tables of features that have one."""
+    def from_document(
+        cls, document: Mapping[str, Any], rare_levels: Mapping[str, tuple[str, ...] | DataFrame] | None = None
+    ) -> Scorecard:
+        """The inverse of :meth:`to_document`, given the rare levels of the features that have any."""
         characteristics = []
         for feature in document["features"]:
             entry = document["characteristics"][feature]
-            bins = bins_from_document(feature, entry, (folded or {}).get(feature))
+            bins = bins_from_document(feature, entry, (rare_levels or {}).get(feature))
             characteristics.append(Characteristic(bins, entry["coefficient"], entry["points"], entry["woe"]))
         return cls(
             characteristics=tuple(characteristics),
@@ -133,4 +111,5 @@ class Scorecard:
             neutral_points=document["neutral_points"],
             scaling=Scaling(**document["scaling"]),
             calibration=Calibration(**document["calibration"]) if document["calibration"] else None,
+            target=document.get("target", TARGET),
         )

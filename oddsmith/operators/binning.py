@@ -18,14 +18,14 @@ from oddsmith.config import DEFAULT_TRAINING, TrainingSettings
 from oddsmith.functions import sketches
 from oddsmith.functions.literals import sql_list, sql_name
 from oddsmith.functions.measures import total
-from oddsmith.model.bins import MISSING, OTHER, CategoricalBins, NumericBins, level_sql
+from oddsmith.model.bins import MISSING, OTHER, CategoricalBins, NumericBins, RareLevels, gather_levels, level_sql
 from oddsmith.operators.evidence import count_bins
 from oddsmith.operators.ranks import with_positions
-from oddsmith.runtime import TooManyRowsError, collect_bounded, concurrently, local_frame, materialize
+from oddsmith.runtime import collect_bounded, concurrently, local_frame, materialize
 
 INCREASING = "increasing"
 DECREASING = "decreasing"
-MAX_LISTED_LEVELS = 10_000
+MAX_BINS = 100_000
 
 
 def _numeric_value(feature: str) -> Column:
@@ -203,18 +203,18 @@ def _categorical_definitions(sample: DataFrame, settings: TrainingSettings) -> l
         return []
     # Unlisted levels fall into OTHER anyway, so one entry stands for all levels of that bin.
     level = F.when(F.col("bin") == OTHER, OTHER).otherwise(F.col("level"))
-    entries = categorical_bins(sample, settings).select("feature", level.alias("level"), "bin").distinct()
-    folded: dict[str, DataFrame] = {}
-    try:
-        rows = collect_bounded(entries, MAX_LISTED_LEVELS, "levels")
-    except TooManyRowsError:
-        # Levels with a bin of their own are few, since each holds a fixed share. The rest stay in Spark.
-        entries = materialize(entries)
-        rows, rare = entries.where("level = bin").collect(), entries.where("level != bin")
-        for (feature,) in rare.select("feature").distinct().collect():
-            folded[feature] = rare.where(F.col("feature") == feature).drop("feature").toDF("rare_level", "listed_level")
+    entries = materialize(categorical_bins(sample, settings).select("feature", level.alias("level"), "bin"))
+    # Levels with a bin of their own are few, since each holds a fixed share of the loans.
+    is_rare = F.col("level") != F.col("bin")
+    bins = sorted(collect_bounded(entries.groupBy("feature", "bin").agg(F.bool_or(is_rare)), MAX_BINS, "bins"))
+    joined = {feature: label for feature, label, takes_rare in bins if takes_rare}
+    rare = gather_levels(entries.where(is_rare), joined)
     return [
-        CategoricalBins(name, {row.level: row.bin for row in sorted(rows) if row.feature == name}, folded.get(name))
+        CategoricalBins(
+            name,
+            {label: label for feature, label, _ in bins if feature == name},
+            RareLevels(joined[name], rare[name]) if name in joined else None,
+        )
         for name in settings.categorical
     ]
 

@@ -6,8 +6,9 @@ whose id hides its vintage, or a monthly record whose month is no month.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,36 @@ _VINTAGE_IN_ID = r"(?s)^.[0-9]{2}.[0-9]"
 
 @dataclass(frozen=True)
 class Cleaned:
-    """The typed rows, and the raw rows that were set aside with their ``reject_reason``."""
+    """Raw rows, the ``columns`` that type them, and why a row is set aside: null if it is not."""
 
-    typed: DataFrame
-    rejected: DataFrame
+    raw: DataFrame
+    columns: Mapping[str, Column]
+    reject_reason: Column
 
+    @cached_property
+    def typed(self) -> DataFrame:
+        """The typed rows."""
+        return self.raw.where(self.reject_reason.isNull()).select(*self.columns.values()).toDF(*self.columns)
 
-def _select(rows: DataFrame, columns: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    return rows.select(*columns.values(), *keep).toDF(*columns, *keep)
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """The raw rows that were set aside, with their ``reject_reason``."""
+        return self.raw.withColumn("reject_reason", self.reject_reason).where(F.col("reject_reason").isNotNull())
+
+    @property
+    def routed(self) -> DataFrame:
+        """Both kinds of row in one frame with ``is_rejected``, so that a single pass can write them apart.
+
+        A rejected row travels as JSON in the place of its loan id, and :meth:`unpack` restores it.
+        """
+        is_rejected = self.reject_reason.isNotNull()
+        record = F.to_json(F.struct(*self.raw.columns, self.reject_reason.alias("reject_reason")))
+        columns = {**self.columns, "loan_id": F.when(is_rejected, record).otherwise(self.columns["loan_id"])}
+        return self.raw.select(*columns.values(), is_rejected).toDF(*columns, "is_rejected")
+
+    def unpack(self, routed: DataFrame) -> DataFrame:
+        """The rows of :attr:`rejected`, from the rejected rows of :attr:`routed`."""
+        return routed.select(F.from_json("loan_id", self.rejected.schema).alias("record")).select("record.*")
 
 
 def _bureau_score(column: str) -> Column:
@@ -77,14 +100,11 @@ def clean_loans(raw: DataFrame) -> Cleaned:
         "property_valuation_method": code("property_valuation_method", not_available="7"),
         "interest_only_indicator": code("interest_only_indicator"),
     }
-    return Cleaned(
-        typed=_select(raw.where(F.col("loan_sequence_number").isNull() | ~undatable), columns),
-        rejected=raw.where(undatable).withColumn("reject_reason", F.lit("no vintage in the loan id")),
-    )
+    return Cleaned(raw, columns, F.when(undatable, "no vintage in the loan id"))
 
 
-def clean_performance(raw: DataFrame, keep: Sequence[str] = ()) -> Cleaned:
-    """Type monthly records. The columns in ``keep`` are passed through as they are.
+def clean_performance(raw: DataFrame) -> Cleaned:
+    """Type monthly records.
 
     The delinquency status is kept as text, and also split into months behind and a foreclosure flag.
     """
@@ -111,10 +131,7 @@ def clean_performance(raw: DataFrame, keep: Sequence[str] = ()) -> Cleaned:
         "mi_cancellation_indicator": code("mi_cancellation_indicator", not_available="7"),
         "servicer_name": free_text("servicer_name"),
     }
-    return Cleaned(
-        typed=_select(raw.where(readable), columns, keep),
-        rejected=raw.where(~readable).withColumn("reject_reason", F.lit("unreadable reporting month")),
-    )
+    return Cleaned(raw, columns, F.when(~readable, "unreadable reporting month"))
 
 
 def reported_months(raw: DataFrame) -> DataFrame:
@@ -126,6 +143,6 @@ def reported_months(raw: DataFrame) -> DataFrame:
 def clean_updates(raw: DataFrame) -> Cleaned:
     """Type late and restated monthly records. An update must name the loan and month it is for."""
     keyed = F.col("loan_sequence_number").isNotNull() & F.col("monthly_reporting_period").isNotNull()
-    cleaned = clean_performance(raw.where(keyed), keep=("update_id", "received_at"))
-    keyless = raw.where(~keyed).withColumn("reject_reason", F.lit("no loan id or reporting month"))
-    return Cleaned(cleaned.typed, cleaned.rejected.unionByName(keyless))
+    monthly = clean_performance(raw)
+    columns = {**monthly.columns, "update_id": F.col("update_id"), "received_at": F.col("received_at")}
+    return Cleaned(raw, columns, F.when(keyed, monthly.reject_reason).otherwise("no loan id or reporting month"))

@@ -38,32 +38,50 @@ UNLABELLED_SAMPLE = "6 Monitoring"
 PERIODS = {2015: "2005-2015", 2019: "2016-2019", 2021: "2020-2021"}
 LATEST_PERIOD = "2022-2026"
 
+OUTCOME_KEYS = ("orig_year", "sample_role", TARGET, RAW_TARGET, "any_forbearance")
+STATE_KEYS = ("property_state", "orig_year", "score")
+
 
 def _lookup_pd(card: Scorecard) -> Column:
     """The calibrated probability as the published lookup table has it: from the unrounded one."""
     return card.point_in_time(card.scaling.probability(F.col("score")))
 
 
-def vintage_outcomes(outcomes: DataFrame) -> DataFrame:
-    """What happened to each vintage under both default definitions, and the sample it belongs to."""
-    per_role = outcomes.groupBy("orig_year", "sample_role", TARGET, RAW_TARGET).agg(
-        F.count("*").alias("copies"), F.count_if("any_forbearance").alias("forborne")
-    )
-    copies, target = F.col("copies"), F.col(TARGET)
+def count_outcomes(outcomes: DataFrame) -> DataFrame:
+    """The ``loans`` by ``OUTCOME_KEYS``."""
+    return outcomes.groupBy(*OUTCOME_KEYS).agg(F.count("*").alias("loans"))
+
+
+def _sample_group() -> Column:
     latest_group = F.max(relabel("sample_role", VINTAGE_GROUPS, F.lit(None)))
-    return per_role.groupBy("orig_year").agg(
+    return F.coalesce(latest_group, F.lit(UNLABELLED_GROUP)).alias("sample_group")
+
+
+def _drift(psi: DataFrame) -> DataFrame:
+    return psi.select("orig_year", F.col("psi").alias("score_psi"), F.col("status").alias("score_psi_status"))
+
+
+def vintage_drift(histogram: DataFrame, psi: DataFrame) -> DataFrame:
+    """Those columns of :func:`dash_vintage` that follow from the score histogram alone: sample and drift."""
+    return histogram.groupBy("orig_year").agg(_sample_group()).join(_drift(psi), "orig_year", "left")
+
+
+def vintage_outcomes(outcome_counts: DataFrame) -> DataFrame:
+    """What happened to each vintage under both default definitions, and the sample it belongs to."""
+    copies, target = F.col("loans"), F.col(TARGET)
+    return outcome_counts.groupBy("orig_year").agg(
         F.sum(copies).alias("loans"),
         total(F.when(target.isNotNull(), copies)).alias("labeled_loans"),
         total(target * copies).alias("bads"),
         weighted_mean(target, copies).alias("bad_rate"),
         weighted_mean(RAW_TARGET, copies).alias("bad_rate_unadjusted"),
-        (F.sum("forborne") / F.sum(copies)).alias("pct_ever_forbearance"),
-        F.coalesce(latest_group, F.lit(UNLABELLED_GROUP)).alias("sample_group"),
+        (total(F.when(F.col("any_forbearance"), copies)) / F.sum(copies)).alias("pct_ever_forbearance"),
+        _sample_group(),
     )
 
 
 def dash_vintage(
-    outcomes: DataFrame,
+    outcome_counts: DataFrame,
     metrics: DataFrame,
     psi: DataFrame,
     histogram: DataFrame,
@@ -91,9 +109,8 @@ def dash_vintage(
             weighted_mean("pd_pit", "loans").alias("predicted_pd_pit"),
         )
     )
-    drift = psi.select("orig_year", F.col("psi").alias("score_psi"), F.col("status").alias("score_psi_status"))
-    report = vintage_outcomes(outcomes)
-    for part in (ranking, risk, drift):
+    report = vintage_outcomes(outcome_counts)
+    for part in (ranking, risk, _drift(psi)):
         report = report.join(part, "orig_year", "left")
     return report
 
@@ -139,20 +156,20 @@ def dash_scorecard(scorecard: DataFrame, feature_iv: DataFrame, coefficients: Da
     return bins.join(strength, "feature", "left").join(weights, "feature", "left")
 
 
-def dash_state(scores: DataFrame, card: Scorecard) -> DataFrame:
-    """Default rates, scores and predicted risk by state and origination period."""
+def dash_state(state_counts: DataFrame, card: Scorecard) -> DataFrame:
+    """Default rates, scores and predicted risk by state and origination period, from counts by ``STATE_KEYS``."""
     year = F.col("orig_year")
     period = F.coalesce(*[F.when(year <= last, name) for last, name in PERIODS.items()], F.lit(LATEST_PERIOD))
     return (
-        scores.where(F.col("property_state").isNotNull())
+        state_counts.where(F.col("property_state").isNotNull())
         .groupBy("property_state", period.alias("period"))
         .agg(
-            F.count("*").alias("loans"),
-            F.count(TARGET).alias("labeled_loans"),
-            total(TARGET).alias("bads"),
-            F.avg(TARGET).alias("bad_rate"),
-            F.avg("score").alias("avg_score"),
-            F.avg(_lookup_pd(card)).alias("avg_predicted_pd_pit"),
+            total("loans").alias("loans"),
+            total("labeled").alias("labeled_loans"),
+            total("bads").alias("bads"),
+            F.try_divide(F.sum("bads"), F.sum("labeled")).alias("bad_rate"),
+            weighted_mean("score", "loans").alias("avg_score"),
+            weighted_mean(_lookup_pd(card), "loans").alias("avg_predicted_pd_pit"),
         )
     )
 

@@ -16,7 +16,7 @@ from oddsmith.config import DEFAULT_TRAINING, TARGET
 from oddsmith.functions.literals import sql_list
 from oddsmith.functions.measures import outcome_counts, total
 from oddsmith.functions.risk import iv_strength
-from oddsmith.model.bins import Bins, fold_rare_levels
+from oddsmith.model.bins import Bins, mark_rare_levels
 from oddsmith.operators.drift import characteristic_index
 from oddsmith.runtime import collect_bounded, local_frame
 
@@ -41,7 +41,7 @@ def count_bins(
         return F.expr(f"CAST(array({sql_list(cell[part] for cell in cells)}) AS ARRAY<STRING>)[cell]")
 
     return (
-        fold_rare_levels(loans, bins)
+        mark_rare_levels(loans, bins)
         .withColumns(numbers)
         .select(*by, target, F.explode(F.array(*numbers or [F.lit(None).cast("int")])).alias("cell"))
         .groupBy("cell", *by)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from oddsmith.config import CATEGORICAL_CANDIDATES, NUMERIC_CANDIDATES, TARGET
 from oddsmith.functions.measures import decimal_mean, percent, total
 from oddsmith.operators.skew import HotKeys, shuffle_width
 
+log = logging.getLogger(__name__)
+
 PEER_KEYS = ["orig_year", "orig_quarter", "term_bucket"]
 MODEL_BASE_COLUMNS = (
     "loan_id",
@@ -100,7 +104,8 @@ def model_base(loans: DataFrame, outcomes: DataFrame, hot_ids: HotKeys | None =
     """Every loan row with the role and target of every outcome row of its id."""
     hot_ids = hot_ids or HotKeys.find(loans, "loan_id")
     weighted = weighted_model_base(loans, outcomes, hot_ids)
-    if any(value is not None for value in hot_ids.counts):
+    if repeats := [count for value, count in hot_ids.counts.items() if value is not None]:
+        log.warning("%d much repeated ids will make %d rows.", len(repeats), sum(count**2 for count in repeats))
         # The rows of a much repeated id are about to multiply; deal them out over all tasks first.
         weighted = weighted.repartition(shuffle_width(weighted))
     return weighted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*MODEL_BASE_COLUMNS)

@@ -13,12 +13,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.model.bins import fold_rare_levels
+from oddsmith.model.bins import mark_rare_levels
 from oddsmith.operators.evidence import WoeEncoder
+from oddsmith.operators.separation import is_separated
 from oddsmith.runtime import materialize
 
 INTERCEPT = "const"
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 200
 TOLERANCE = 1e-8
 SMALLEST_P_VALUE = 1e-9
 # Directions in which the standardised columns vary less than this are taken to be redundant.
@@ -26,6 +27,10 @@ RANK_TOLERANCE = 1e-11
 MIN_UNEXPLAINED_SHARE = 1e-12
 
 
+class ConvergenceError(ArithmeticError):
+    """A finite estimate exists, but the fit did not reach it."""
+
+
 @dataclass(frozen=True)
 class Correlations:
     """The Pearson matrix of the features that vary. A constant feature has no correlations."""
@@ -62,7 +67,7 @@ class Correlations:
 def encode(loans: DataFrame, encoders: Sequence[WoeEncoder], keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep``, and each feature's weight of evidence as ``woe_<feature>``."""
     weights = [encoder.column().alias(f"woe_{encoder.feature}") for encoder in encoders]
-    return fold_rare_levels(loans, [encoder.bins for encoder in encoders]).select(*keep, *weights)
+    return mark_rare_levels(loans, [encoder.bins for encoder in encoders]).select(*keep, *weights)
 
 
 def correlations(encoded: DataFrame, encoders: Sequence[WoeEncoder], weight: Column | None = None) -> Correlations:
@@ -134,10 +139,21 @@ class Design:
         self.patterns = materialize(counted)
         self.sample_rows = max((encoder.sample_rows for encoder in encoders), default=0)
         self.correlations = correlations(self.patterns, encoders, F.col("n"))
+        self._overlapping: set[str] = set()
+
+    def has_estimate(self, features: Sequence[str]) -> bool:
+        """Whether the data allow a unique finite fit. If they do, they do for any fewer features too."""
+        if not features or not self.correlations.independent(features):
+            return False
+        if not self._overlapping.issuperset(features):
+            if is_separated(self.patterns, [f"woe_{name}" for name in features]):
+                return False
+            self._overlapping = set(features)
+        return True
 
     def fit(self, features: Sequence[str]) -> LogisticFit | None:
         """The unpenalised maximum-likelihood fit, or None if no unique finite one exists."""
-        if not features or not self.correlations.independent(features):
+        if not self.has_estimate(features):
             return None
         vector = array_to_vector(F.array(*[f"woe_{name}" for name in features]))
         # MLlib starts each pattern at its own default rate as far as its weight vouches for it, and
@@ -151,21 +167,19 @@ class Design:
             family="binomial", weightCol="share", maxIter=MAX_ITERATIONS, tol=TOLERANCE
         )
         try:
-            return _finite_fit(regression.fit(data), features, self.sample_rows)
+            return _terms(regression.fit(data), features, self.sample_rows)
         finally:
             data.unpersist()
 
 
-def _finite_fit(model: GeneralizedLinearRegressionModel, features: Sequence[str], rows: int) -> LogisticFit | None:
+def _terms(model: GeneralizedLinearRegressionModel, features: Sequence[str], rows: int) -> LogisticFit:
     """The terms of a model that was fitted on shares of so many ``rows``."""
     summary = model.summary
     if summary.numIterations >= MAX_ITERATIONS:
-        # Coefficients that keep growing mean that the features separate the classes.
-        return None
+        raise ConvergenceError(f"The fit on {features} has not settled after {MAX_ITERATIONS} iterations.")
     try:
         *errors, intercept_error = (error / math.sqrt(rows) for error in summary.coefficientStandardErrors)
-    except UnsupportedOperationException:
-        # MLlib has no errors to give when the information matrix is singular.
-        return None
+    except UnsupportedOperationException as error:
+        raise ConvergenceError(f"The information matrix of {features} is singular within rounding.") from error
     slopes = tuple(map(Term, features, model.coefficients.toArray().tolist(), errors))
     return LogisticFit(Term(INTERCEPT, model.intercept, intercept_error), slopes)

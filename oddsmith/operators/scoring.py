@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.config import TARGET
 from oddsmith.functions.measures import outcome_counts, total
-from oddsmith.model.bins import fold_rare_levels
+from oddsmith.model.bins import mark_rare_levels
 from oddsmith.model.scorecard import Scorecard
+from oddsmith.runtime import materialize
 
 SCORES_COLUMNS = (
     "loan_id",
@@ -46,7 +47,7 @@ def neutral_features(card: Scorecard) -> Column:
 
 
 def _scorable(loans: DataFrame, card: Scorecard) -> DataFrame:
-    return fold_rare_levels(loans, card.bins) if card.features else loans.where(F.lit(False))
+    return mark_rare_levels(loans, card.bins) if card.features else loans.where(F.lit(False))
 
 
 def apply_card(loans: DataFrame, card: Scorecard) -> DataFrame:
@@ -69,7 +70,7 @@ def scores_table(loans: DataFrame, card: Scorecard) -> DataFrame:
         details[f"pts_{item.feature}"] = item.bins.lookup(item.points, card.neutral_points)
         details[f"bin_{item.feature}"] = item.bins.label()
     scored = _scorable(loans, card).withColumns({"score": total_points(card), **details})
-    return scored.withColumn("pd", rounded_pd(card)).select(*SCORES_COLUMNS, *details)
+    return scored.withColumn("pd", rounded_pd(card)).select(*dict.fromkeys([*SCORES_COLUMNS, card.target]), *details)
 
 
 def score_histogram(scores: DataFrame, by: Sequence[str], score: str = "score", target: str = TARGET) -> DataFrame:
@@ -86,6 +87,21 @@ def risk_histogram(scores: DataFrame, card: Scorecard, by: Sequence[str], target
     return score_histogram(scores, by, target=target).withColumn("pd", rounded_pd(card))
 
 
+def counts_by_groupings(
+    scores: DataFrame, groupings: Mapping[str, Sequence[str]], target: str = TARGET
+) -> dict[str, DataFrame]:
+    """``loans``, ``labeled`` and ``bads`` under each of several different groupings, from one scan."""
+    columns = list(dict.fromkeys(name for keys in groupings.values() for name in keys))
+    grouped = scores.groupingSets([list(keys) for keys in groupings.values()], *columns)
+    counts = materialize(grouped.agg(F.grouping_id().alias("left_out"), *outcome_counts(target)))
+
+    def part(keys: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << place for place, name in enumerate(reversed(columns)) if name not in keys)
+        return counts.where(F.col("left_out") == left_out).select(*keys, "loans", "labeled", "bads")
+
+    return {name: part(keys) for name, keys in groupings.items()}
+
+
 def score_summary(histogram: DataFrame) -> DataFrame:
     """The number of loans, the range of their scores and the exact median, cut to a whole number."""
     return histogram.agg(

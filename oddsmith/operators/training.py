@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_TRAINING, TARGET, TRAIN, TrainingSettings
-from oddsmith.model.scorecard import Characteristic, Scaling, Scorecard
+from oddsmith.model.scaling import Scaling
+from oddsmith.model.scorecard import Characteristic, Scorecard
 from oddsmith.operators.binning import fit_bins
 from oddsmith.operators.evidence import WoeEncoder
 from oddsmith.operators.regression import INTERCEPT
@@ -108,4 +109,4 @@ def train(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> T
     if fit:
         coefficients = {term.name: term.coef for term in fit.slopes}
         card = scale_to_points(fit.intercept.coef, coefficients, candidates.encoders, settings.scaling)
-    return Training(card, candidates, binning.trends)
+    return Training(replace(card, target=settings.target), candidates, binning.trends)

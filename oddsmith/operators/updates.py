@@ -8,28 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_POLICY, TARGET, LabelPolicy
+from oddsmith.functions.measures import total
 from oddsmith.operators.labels import EVENT_COLUMNS, apply_labels, window_events
 from oddsmith.operators.skew import HotKeys
 from oddsmith.runtime import broadcast_if_small
 
 MONTH_KEY = ["loan_id", "period_month"]
+ORDINARY_ID_BYTES = 32
 
 # The outcome columns whose change is reported, and their names in the report.
 _WATCHED = {TARGET: "target", "sample_role": "role", "months_to_default": "months_to_default"}
 
 
-def latest_versions(updates: DataFrame, greatest: Sequence[str] = ()) -> DataFrame:
+def latest_versions(updates: DataFrame, key: Sequence[str] = MONTH_KEY, **aggregates: Column) -> DataFrame:
     """Per loan and month, the update received last; the greater ``update_id`` breaks a tie.
 
-    The columns in ``greatest`` take their maximum over all versions instead. This is an aggregate
-    rather than a ranking window, so a much restated month shrinks before the shuffle.
+    ``aggregates`` over all the versions are added, or replace the column of their name. This is an
+    aggregate rather than a ranking window, so a much restated month shrinks before the shuffle.
     """
-    version = F.struct(*[name for name in updates.columns if name not in (*MONTH_KEY, *greatest)])
-    winners = updates.groupBy(MONTH_KEY).agg(
+    carried = [name for name in updates.columns if name not in aggregates]
+    version = F.struct(*[name for name in carried if name not in key])
+    winners = updates.groupBy(*key).agg(
         F.max_by(version, F.struct("received_at", "update_id")).alias("version"),
-        *[F.max(name).alias(name) for name in greatest],
+        *[column.alias(name) for name, column in aggregates.items()],
     )
-    return winners.select(*MONTH_KEY, "version.*", *greatest).select(*updates.columns)
+    return winners.select(*key, "version.*", *aggregates).select(*carried, *aggregates)
 
 
 def new_winners(performance: DataFrame, updates: DataFrame) -> DataFrame:
@@ -40,10 +43,15 @@ def new_winners(performance: DataFrame, updates: DataFrame) -> DataFrame:
     applied = performance.where(F.col("update_id").isNotNull()).select(
         *MONTH_KEY, "received_at", "update_id", F.col("update_id").alias("applied_id")
     )
-    winners = latest_versions(updates.unionByName(applied, allowMissingColumns=True), greatest=["applied_id"])
+    winners = latest_versions(updates.unionByName(applied, allowMissingColumns=True), applied_id=F.max("applied_id"))
     return winners.where(~F.col("update_id").eqNullSafe(F.col("applied_id"))).drop("applied_id")
 
 
+def weighted_count(winners: DataFrame) -> int:
+    """The number of rows, where one with an overlong id counts as several. So it bounds their keys' bytes too."""
+    return winners.agg(total(1 + F.floor(F.octet_length("loan_id") / ORDINARY_ID_BYTES))).first()[0]
+
+
 def overlay(performance: DataFrame, winners: DataFrame, winner_count: int) -> DataFrame:
     """The panel with each winner in place of all rows of its loan and month.
 

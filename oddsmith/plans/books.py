@@ -9,18 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.config import CATEGORICAL_CANDIDATES, DEFAULT_POLICY, NUMERIC_CANDIDATES, TRAIN, LabelPolicy
+from oddsmith.functions.measures import outcome_counts
 from oddsmith.model.bins import AssignedBins, Bins
 from oddsmith.model.scorecard import Scorecard
 from oddsmith.operators import bands, calibration, discrimination, drift, evidence, features, labels, scoring
 from oddsmith.operators.cleaning import clean_loans, clean_performance, reported_months
+from oddsmith.operators.dashboards import OUTCOME_KEYS, STATE_KEYS
 from oddsmith.operators.selection import Candidates
 from oddsmith.operators.skew import HotKeys
 from oddsmith.operators.training import training_sample
 from oddsmith.runtime import computed_once, local_frame, materialize
-from oddsmith.sources.cards import CHAMPION, CardCatalogue, load_bins, load_card, load_catalogue
+from oddsmith.sources.cards import CHAMPION, CardCatalogue, load_bins, load_card, load_catalogue, scoring_card
 from oddsmith.sources.inputs import read_input
 from oddsmith.sources.warehouse import Warehouse
 
+GROUPINGS = {
+    "score": (*discrimination.SEGMENT_LEVELS, "score"),
+    "bureau_score": (*discrimination.SEGMENT_LEVELS, "credit_score"),
+    "state": STATE_KEYS,
+    "outcome": OUTCOME_KEYS,
+}
+
 
 class RawBook:
     """Raw origination and performance records, typed and labelled on the fly."""
@@ -55,34 +64,50 @@ class RawBook:
 
 
 class ScoredBook:
-    """Scored loans, and the three small aggregates from which all monitoring reports follow.
+    """Scored loans, and the small aggregates from which all monitoring reports follow.
 
-    Each aggregate takes one pass over a few columns and is checkpointed, so any number of reports
-    can share it.
+    Each aggregate is checkpointed, so any number of reports can share it. Defaults are those of the
+    card's own target.
     """
 
     def __init__(self, scores: DataFrame, card: Scorecard, bins: Sequence[Bins]):
         self.scores, self.card, self.bins = scores, card, bins
+        self._counted_together: tuple[str, ...] = ()
+
+    def count_together(self, *groupings: str) -> None:
+        """Announce which of the ``GROUPINGS`` will be needed, so that one scan can serve them all."""
+        self._counted_together = self._counted_together or groupings
+
+    def counts(self, grouping: str) -> DataFrame:
+        """``loans``, ``labeled`` and ``bads`` under one of the ``GROUPINGS``."""
+        if grouping in self._counted_together:
+            return self._shared_counts[grouping]
+        return materialize(self.scores.groupBy(*GROUPINGS[grouping]).agg(*outcome_counts(self.card.target)))
+
+    @computed_once
+    def _shared_counts(self) -> dict[str, DataFrame]:
+        groupings = {name: GROUPINGS[name] for name in self._counted_together}
+        return scoring.counts_by_groupings(self.scores, groupings, self.card.target)
 
     def histogram_by(self, *keys: str) -> DataFrame:
         """A score histogram for a single use, without a checkpoint."""
-        return scoring.risk_histogram(self.scores, self.card, keys)
+        return scoring.risk_histogram(self.scores, self.card, keys, self.card.target)
 
     @computed_once
     def histogram(self) -> DataFrame:
         """Counts by role, vintage and score."""
-        return materialize(self.histogram_by(*discrimination.SEGMENT_LEVELS))
+        return self.counts("score").withColumn("pd", scoring.rounded_pd(self.card))
 
     @computed_once
     def bureau_histogram(self) -> DataFrame:
         """Counts by role, vintage and bureau score."""
-        return materialize(scoring.score_histogram(self.scores, discrimination.SEGMENT_LEVELS, "credit_score"))
+        return self.counts("bureau_score").withColumnRenamed("credit_score", "score")
 
     @computed_once
     def bin_counts(self) -> DataFrame:
         """Counts by feature, bin and vintage, apart for the training role."""
         marked = self.scores.withColumn("is_train", F.col("sample_role") == TRAIN)
-        return materialize(evidence.count_bins(marked, self.bins, by=("orig_year", "is_train")))
+        return materialize(evidence.count_bins(marked, self.bins, ("orig_year", "is_train"), self.card.target))
 
     @computed_once
     def bands(self) -> bands.ScoreBands:
@@ -184,12 +209,12 @@ class ModelBook:
         """The candidates in their stored bins, measured for selection."""
         return Candidates(self.sample, self.bins)
 
-    def scored(self, card_name: str = CHAMPION) -> ScoredBook:
-        """The book as one of the stored cards rates it."""
-        card = self.catalogue.cards[card_name]
+    def scored(self, model: str | None = None) -> ScoredBook:
+        """The book as the champion rates it, or the card that was trained into the folder ``model``."""
+        card = scoring_card(self.spark, self.data_dir, model) if model else self.catalogue.cards[CHAMPION]
         return ScoredBook(scoring.apply_card(self.loans, card), card, card.bins)
 
 
 def champion_book(spark: SparkSession, data_dir: str) -> ScoredBook:
     """The modelling book scored with the champion card."""
-    return ModelBook(spark, data_dir).scored(CHAMPION)
+    return ModelBook(spark, data_dir).scored()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from oddsmith.config import BACKTEST_ROLES, OUT_OF_TIME
 from oddsmith.operators import bands, calibration
-from oddsmith.plans.books import ScoredBook, champion_book
-from oddsmith.sources.cards import save_card
+from oddsmith.plans.books import ModelBook, ScoredBook, champion_book
+from oddsmith.sources.cards import MODEL_DOCUMENT, holds_card, save_card
 from oddsmith.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,8 +20,9 @@ log = logging.getLogger(__name__)
 def store_calibration(store: Warehouse, book: ScoredBook, role: str = OUT_OF_TIME) -> DataFrame:
     """Calibrate the book's card anew, and store both backtests, the lookup table and the model.
 
-    Returns the lookup table with the fitted ``a`` and ``b``.
+    Returns the lookup table with the fitted ``a`` and ``b``. A folder that holds another card is refused.
     """
+    is_saved = holds_card(store, book.card)
     card = replace(book.card, calibration=calibration.fit_calibration(book.histogram, role))
     if card.calibration is None:
         log.warning("The sample %r allows no calibration; point-in-time probabilities are null.", role)
@@ -31,13 +32,21 @@ def store_calibration(store: Warehouse, book: ScoredBook, role: str = OUT_OF_TIM
         "score_to_pd": calibration.score_to_pd(book.histogram, card),
     }
     lookup = store.replace_all(tables, csv_copies=True)["score_to_pd"]
-    save_card(store, card)
+    if is_saved:
+        store.write_document(MODEL_DOCUMENT, card.to_document())
+    else:
+        save_card(store, card)
     return lookup.select("*", *calibration.calibration_parameters(card))
 
 
-def calibrate_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Refit the champion's calibration on the out-of-time sample, backtest it and publish the lookup."""
-    return store_calibration(Warehouse(spark, output), champion_book(spark, data_dir))
+def calibrate_scorecard(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Refit a card's calibration on the out-of-time sample, backtest it and publish the lookup.
+
+    The card is the stored champion, unless ``model`` names a training job's output folder.
+    """
+    return store_calibration(Warehouse(spark, output), ModelBook(spark, data_dir).scored(model))
 
 
 def calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:

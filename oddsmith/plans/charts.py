@@ -1,4 +1,4 @@
-"""The datasets behind the nine charts of the champion card."""
+"""The datasets behind the nine charts of a card."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from oddsmith.operators import charts, dashboards
 from oddsmith.plans import reporting
 from oddsmith.plans.books import ModelBook
 from oddsmith.plans.reporting import Dashboards
+from oddsmith.sources.cards import load_display_names
 from oddsmith.sources.warehouse import Warehouse
 
 
@@ -22,16 +23,18 @@ def export_charts(
     return {chart: written[f"viz_{chart}"] for chart in datasets}
 
 
-def build_chart_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one tidy CSV dataset per chart from the exported dashboards, and return the plotted points."""
-    book, store = ModelBook(spark, data_dir), Warehouse(spark, output)
-    exported = Dashboards.of_champion(book).export(store)
-    return charts.plotted_points(export_charts(store, exported, book.catalogue.display_names))
+def build_chart_datasets(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Write one tidy CSV dataset per chart of the champion, or of ``model``, and return the plotted points."""
+    store = Warehouse(spark, output)
+    exported = Dashboards(ModelBook(spark, data_dir).scored(model)).export(store)
+    return charts.plotted_points(export_charts(store, exported, load_display_names(spark, data_dir)))
 
 
 def viz_target_story(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each vintage's default rate under both definitions."""
-    return charts.target_story(dashboards.vintage_outcomes(ModelBook(spark, data_dir).loans))
+    return charts.target_story(dashboards.vintage_outcomes(dashboards.count_outcomes(ModelBook(spark, data_dir).loans)))
 
 
 def viz_gini_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,8 @@ def viz_gini_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viz_score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the score drift of every vintage."""
-    return charts.score_psi(reporting.dash_vintage(spark, data_dir))
+    book = ModelBook(spark, data_dir).scored()
+    return charts.score_psi(dashboards.vintage_drift(book.histogram, book.psi_by_vintage()))
 
 
 def viz_rank_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +67,13 @@ def viz_csi(spark: SparkSession, data_dir: str) -> DataFrame:
 def viz_points_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the points at stake in each feature of the champion."""
     book = ModelBook(spark, data_dir)
-    return charts.points_range(Dashboards.of_champion(book).scorecard(), book.catalogue.display_names)
+    return charts.points_range(Dashboards(book.scored()).scorecard(), book.catalogue.display_names)
 
 
 def viz_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the champion with readable feature names, ordered by information value."""
     book = ModelBook(spark, data_dir)
-    return charts.scorecard(Dashboards.of_champion(book).scorecard(), book.catalogue.display_names)
+    return charts.scorecard(Dashboards(book.scored()).scorecard(), book.catalogue.display_names)
 
 
 def viz_state(spark: SparkSession, data_dir: str) -> DataFrame:

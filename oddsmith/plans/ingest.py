@@ -3,34 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.operators import deliveries, profiling
 from oddsmith.operators.cleaning import Cleaned, clean_loans, clean_performance
+from oddsmith.runtime import concurrently
 from oddsmith.sources.inputs import read_input
 from oddsmith.sources.staging import StagingArea
-from oddsmith.sources.warehouse import Warehouse
+from oddsmith.sources.warehouse import REPLACE, Change, Warehouse
 
 
 class RejectedRowsError(RuntimeError):
     """A strict load met rows that cannot be typed."""
 
 
+def draft_typed(store: Warehouse, name: str, cleaned: Cleaned) -> dict[str, str]:
+    """Drafts of a typed table and of ``<name>_rejected``, by table, from one pass over the raw rows."""
+    routed = store.draft(name, cleaned.routed, "is_rejected")
+    typed, set_aside = f"{routed}/is_rejected=false", f"{routed}/is_rejected=true"
+    rejected = cleaned.rejected.limit(0)
+    if store.exists(set_aside):
+        rejected = cleaned.unpack(store.read(set_aside, cleaned.typed.schema))
+    return {
+        f"{name}_rejected": store.draft(f"{name}_rejected", rejected),
+        name: typed if store.exists(typed) else store.draft(name, cleaned.typed.limit(0)),
+    }
+
+
 def store_typed(store: Warehouse, tables: Mapping[str, Cleaned], strict: bool = False) -> dict[str, DataFrame]:
-    """Replace typed tables, and keep each one's rejected rows in ``<name>_rejected``.
+    """Replace typed tables and return them. Each one's rejected rows are kept in ``<name>_rejected``.
 
     With ``strict``, any rejected row stops the job before a typed table is touched.
     """
-    typed = {name: cleaned.typed for name, cleaned in tables.items()}
-    rejected = {f"{name}_rejected": cleaned.rejected for name, cleaned in tables.items()}
-    if not strict:
-        return store.replace_all(typed | rejected)
-    set_aside = store.replace_all(rejected)
-    for name, rows in set_aside.items():
-        if count := rows.count():
-            raise RejectedRowsError(f"{count:,} rows were rejected; they are in {store.path(name)}.")
-    return store.replace_all(typed) | set_aside
+    drafted = concurrently(store.spark, *[partial(draft_typed, store, *table) for table in tables.items()])
+    changes = [Change(draft, name, REPLACE) for drafts in drafted for name, draft in drafts.items()]
+    store.publish([change for change in changes if change.table not in tables])
+    for name in tables if strict else ():
+        if count := store.read(f"{name}_rejected").count():
+            raise RejectedRowsError(f"{count:,} rows were rejected; they are in {store.path(f'{name}_rejected')}.")
+    store.publish([change for change in changes if change.table in tables])
+    return {name: store.read(name, cleaned.typed.schema) for name, cleaned in tables.items()}
 
 
 def typed_loans(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.config import DEFAULT_POLICY, DEFAULT_TRAINING, LabelPolicy, TrainingSettings
+from oddsmith.config import DEFAULT_POLICY, DEFAULT_TRAINING, TARGET, LabelPolicy, TrainingSettings
 from oddsmith.operators import features, labels
 from oddsmith.operators.cleaning import Cleaned, clean_loans, clean_performance
 from oddsmith.operators.skew import HotKeys
@@ -21,7 +22,7 @@ from oddsmith.plans.outcomes import store_model_base, store_outcomes
 from oddsmith.plans.quality import store_quality
 from oddsmith.plans.reporting import Dashboards
 from oddsmith.plans.validation import store_validation
-from oddsmith.sources.cards import load_card
+from oddsmith.sources.cards import load_card, load_display_names
 from oddsmith.sources.inputs import has_input, input_fingerprint, read_input
 from oddsmith.sources.progress import Stage, run_stages
 from oddsmith.sources.staging import StagingArea
@@ -41,6 +42,7 @@ class Refresh:
     policy: LabelPolicy
     settings: TrainingSettings
     strict: bool
+    display_names: Mapping[str, str]
 
     def stages(self) -> list[Stage]:
         """The stages in order, each with the inputs whose change makes it and all later ones run again."""
@@ -48,16 +50,17 @@ class Refresh:
         sources = ("file_lines",) if self._from_deliveries else ("orig_raw", "perf_raw")
         files = input_fingerprint(store.spark, self.data_dir, *sources)
         staging = [Stage("staging", self._stage_deliveries, files)] if self._from_deliveries else []
+        typing_inputs, typed = f"{files}, strict={self.strict}", ("loans", "performance")
         return [
             *staging,
-            Stage("typing", lambda: store_typed(store, self._cleaned, self.strict), f"{files}, strict={self.strict}"),
-            Stage("quality", lambda: store_quality(store, self._loans, self._performance)),
-            Stage("labels", self._label, repr(self.policy)),
-            Stage("model_base", self._build_model_base),
-            Stage("training", self._train, repr(self.settings)),
-            Stage("validation", lambda: store_validation(store, self._book)),
-            Stage("calibration", lambda: store_calibration(store, self._book)),
-            Stage("reports", self._report),
+            Stage("typing", lambda: store_typed(store, self._cleaned, self.strict), typing_inputs, typed),
+            Stage("quality", lambda: store_quality(store, self._loans, self._performance), tables=("dq_rules",)),
+            Stage("labels", self._label, repr(self.policy), ("loan_outcomes",)),
+            Stage("model_base", self._build_model_base, tables=("model_base",)),
+            Stage("training", self._train, repr(self.settings), ("scores", "scorecard")),
+            Stage("validation", lambda: store_validation(store, self._book), tables=("validation_metrics",)),
+            Stage("calibration", lambda: store_calibration(store, self._book), tables=("score_to_pd",)),
+            Stage("reports", self._report, repr(sorted(self.display_names.items())), ("dash_vintage",)),
         ]
 
     def _stage_deliveries(self) -> None:
@@ -77,8 +80,8 @@ class Refresh:
     def _report(self) -> None:
         # Calibration changed the saved model but no score, so the book keeps its aggregates.
         self._book.card = load_card(self.store)
-        dashboards = Dashboards(self.store.read("loan_outcomes"), self._book, developed_in=self.store)
-        export_charts(self.store, dashboards.export(self.store), display_names={})
+        dashboards = Dashboards(self._book, developed_in=self.store)
+        export_charts(self.store, dashboards.export(self.store), self.display_names)
 
     @cached_property
     def _from_deliveries(self) -> bool:
@@ -122,15 +125,20 @@ def full_refresh(
     policy: LabelPolicy = DEFAULT_POLICY,
     settings: TrainingSettings = DEFAULT_TRAINING,
     strict: bool = False,
+    display_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run everything from raw records to exported dashboards with a new card; return ``dash_vintage``.
 
     An input folder without raw tables is loaded from its delivered files. Started again with the same
     ``output``, the job goes on after the last finished stage. New training settings redo the training
-    and what follows, but not the work on the monthly panel.
+    and what follows, but not the work on the monthly panel. Charts show features under their
+    ``display_names``, by default those of the input table ``feature_bins``.
     """
+    if settings.target != TARGET:
+        raise ValueError(f"The model base holds only the target {TARGET}; use develop_scorecard for another.")
     store = Warehouse(spark, output)
-    run_stages(store, "full_refresh", Refresh(store, data_dir, policy, settings, strict).stages())
+    names = load_display_names(spark, data_dir) if display_names is None else display_names
+    run_stages(store, "full_refresh", Refresh(store, data_dir, policy, settings, strict, names).stages())
     card = load_card(store)
     store.write_document(
         REPORT_DOCUMENT,

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.operators import dashboards
-from oddsmith.plans.books import ModelBook, ScoredBook
+from oddsmith.plans.books import ModelBook, ScoredBook, champion_book
 from oddsmith.runtime import concurrently
 from oddsmith.sources.warehouse import Warehouse
 
@@ -15,29 +15,26 @@ from oddsmith.sources.warehouse import Warehouse
 class Dashboards:
     """The dashboard tables of one scored book.
 
-    They draw on the results of training, validation and calibration. For a card that was developed
-    into the folder ``developed_in`` these are read from there; for any other they are computed.
+    They draw on the results of labelling, training, validation and calibration. For a card that was developed
+    from raw records into the folder ``developed_in`` these are read from there; for any other they are computed.
     """
 
-    def __init__(self, outcomes: DataFrame, book: ScoredBook, developed_in: Warehouse | None = None):
-        self.outcomes, self.book, self.developed_in = outcomes, book, developed_in
-
-    @classmethod
-    def of_champion(cls, book: ModelBook) -> Dashboards:
-        """The dashboards of the champion card on the modelling book."""
-        return cls(book.loans, book.scored())
+    def __init__(self, book: ScoredBook, developed_in: Warehouse | None = None):
+        self.book, self.developed_in = book, developed_in
 
     def vintage(self) -> DataFrame:
         """The rows of ``dash_vintage``."""
         book = self.book
-        metrics, psi, histogram, bureau_histogram = concurrently(
-            self.outcomes.sparkSession,
+        self._count_together()
+        parts = concurrently(
+            book.scores.sparkSession,
+            self._outcome_counts,
             lambda: self._result("validation_metrics", book.validation_metrics),
             lambda: self._result("psi_by_vintage", book.psi_by_vintage),
             lambda: book.histogram,
             lambda: book.bureau_histogram,
         )
-        return dashboards.dash_vintage(self.outcomes, metrics, psi, histogram, bureau_histogram, book.card)
+        return dashboards.dash_vintage(*parts, book.card)
 
     def score_bands(self) -> DataFrame:
         """The rows of ``dash_score_bands``."""
@@ -63,13 +60,14 @@ class Dashboards:
 
     def save(self, store: Warehouse) -> dict[str, DataFrame]:
         """Replace all six tables, and return them as stored."""
+        self._count_together("state")
         tables = {
             "dash_vintage": self.vintage,
             "dash_score_bands": self.score_bands,
             "dash_score_distribution": lambda: dashboards.dash_score_distribution(self.book.histogram),
             "dash_csi": self.csi,
             "dash_scorecard": self.scorecard,
-            "dash_state": lambda: dashboards.dash_state(self.book.scores, self.book.card),
+            "dash_state": lambda: dashboards.dash_state(self.book.counts("state"), self.book.card),
         }
         return store.replace_all(tables)
 
@@ -77,47 +75,59 @@ class Dashboards:
         """Save the tables, export ``dash_<name>`` as the CSV dataset ``export/<name>`` and read that back."""
         return store.export_all("export", {name.removeprefix("dash_"): rows for name, rows in self.save(store).items()})
 
+    def _count_together(self, *further: str) -> None:
+        self.book.count_together("score", "bureau_score", *further, *([] if self.developed_in else ["outcome"]))
+
+    def _outcome_counts(self) -> DataFrame:
+        if self.developed_in:
+            return dashboards.count_outcomes(self.developed_in.read("loan_outcomes"))
+        return self.book.counts("outcome")
+
     def _result(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return self.developed_in.read(table) if self.developed_in else compute()
 
 
-def build_dashboard_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and store the champion's six dashboard tables, and return their sizes."""
-    return dashboards.row_counts(Dashboards.of_champion(ModelBook(spark, data_dir)).save(Warehouse(spark, output)))
+def build_dashboard_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Build and store the six dashboard tables of the champion, or of ``model``, and return their sizes."""
+    return dashboards.row_counts(Dashboards(ModelBook(spark, data_dir).scored(model)).save(Warehouse(spark, output)))
 
 
-def export_dashboard_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_dashboard_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Export the dashboard tables as CSV, and return control totals of the files as read back."""
-    exported = Dashboards.of_champion(ModelBook(spark, data_dir)).export(Warehouse(spark, output))
+    exported = Dashboards(ModelBook(spark, data_dir).scored(model)).export(Warehouse(spark, output))
     return dashboards.control_totals(exported)
 
 
 def dash_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report outcomes, discrimination, predicted risk and drift side by side for each vintage."""
-    return Dashboards.of_champion(ModelBook(spark, data_dir)).vintage()
+    return Dashboards(champion_book(spark, data_dir)).vintage()
 
 
 def dash_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rank ordering and calibration lights together, by sample and score band."""
-    return Dashboards.of_champion(ModelBook(spark, data_dir)).score_bands()
+    return Dashboards(champion_book(spark, data_dir)).score_bands()
 
 
 def dash_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the scores of each sample in ten-point buckets, with default rates."""
-    return dashboards.dash_score_distribution(ModelBook(spark, data_dir).scored().histogram_by("sample_role"))
+    return dashboards.dash_score_distribution(champion_book(spark, data_dir).histogram_by("sample_role"))
 
 
 def dash_csi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each feature's drift by vintage beside its predictive strength."""
-    return Dashboards.of_champion(ModelBook(spark, data_dir)).csi()
+    return Dashboards(champion_book(spark, data_dir)).csi()
 
 
 def dash_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the champion bin by bin, with training statistics, strength, stability and coefficient."""
-    return Dashboards.of_champion(ModelBook(spark, data_dir)).scorecard()
+    return Dashboards(champion_book(spark, data_dir)).scorecard()
 
 
 def dash_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report default rates, scores and predicted risk by state and origination period."""
-    book = ModelBook(spark, data_dir).scored()
-    return dashboards.dash_state(book.scores, book.card)
+    book = champion_book(spark, data_dir)
+    return dashboards.dash_state(book.counts("state"), book.card)

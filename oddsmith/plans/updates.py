@@ -16,12 +16,13 @@ from oddsmith.plans.ingest import store_typed
 from oddsmith.runtime import broadcast_if_small, concurrently, materialize
 from oddsmith.sources.inputs import input_fingerprint, read_input
 from oddsmith.sources.progress import Stage, run_stages
-from oddsmith.sources.warehouse import Warehouse
+from oddsmith.sources.warehouse import REWRITE, Change, Warehouse
 
 
-def _upsert(store: Warehouse, typed_updates: DataFrame) -> None:
+def upsert(store: Warehouse, typed_updates: DataFrame) -> None:
+    """Put the winning updates into the stored ``performance`` table. Each month that changes is written once."""
     winners = materialize(updates.new_winners(store.read_touched("performance", typed_updates), typed_updates))
-    if winner_count := winners.count():
+    if winner_count := updates.weighted_count(winners):
         store.merge("performance", winners, partial(updates.overlay, winner_count=winner_count))
 
 
@@ -38,21 +39,27 @@ def apply_updates(store: Warehouse, raw_updates: DataFrame) -> DataFrame:
     cleaned = clean_updates(raw_updates)
     concurrently(
         store.spark,
-        lambda: _upsert(store, cleaned.typed),
+        lambda: upsert(store, cleaned.typed),
         lambda: store.merge("updates_rejected", cleaned.rejected.distinct(), _distinct_union),
     )
     return store.read("performance", cleaned.typed.schema)
 
 
 def merge_performance_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the base panel unless it is stored already, upsert the updates and return every row."""
-    store = Warehouse(spark, output)
+    """Upsert the updates into the stored panel and return every row.
+
+    A panel that another job loaded into ``output`` is taken as it is. Otherwise the base is ``perf_raw``,
+    which is stored first, and again only when its files change.
+    """
+    store, job = Warehouse(spark, output), "merge_performance_updates"
 
     def store_base() -> None:
         store_typed(store, {"performance": clean_performance(read_input(spark, data_dir, "perf_raw"))})
 
-    base = Stage("base", store_base, input_fingerprint(spark, data_dir, "perf_raw"))
-    run_stages(store, "merge_performance_updates", [base])
+    store.finish_publishing()
+    if not store.exists("performance") or store.builder("performance") == job:
+        base = Stage("base", store_base, input_fingerprint(spark, data_dir, "perf_raw"), ("performance",))
+        run_stages(store, job, [base])
     return apply_updates(store, read_input(spark, data_dir, "perf_updates")).drop("received_at")
 
 
@@ -65,7 +72,7 @@ def refresh_outcomes(
     histories of the loans that they touch are aggregated again.
     """
     winners = materialize(updates.latest_versions(typed_updates))
-    winner_count = winners.count()
+    winner_count = updates.weighted_count(winners)
     touched = winners.select("loan_id")
     their_rows = performance.join(broadcast_if_small(touched, winner_count), "loan_id", "left_semi")
     outcomes = store.read_for_update("loan_outcomes")
@@ -73,16 +80,29 @@ def refresh_outcomes(
     as_of = F.greatest("as_of_month", latest_month(winners))
     history = updates.overlay(their_rows, winners, winner_count)
     relabelled = materialize(updates.relabel(outcomes, touched.distinct(), history, as_of, policy))
-    changes = store.replace("outcome_changes", updates.label_changes(relabelled))
-    store.rewrite("loan_outcomes", relabelled.drop("old"))
-    return changes
+    tables = {"outcome_changes": updates.label_changes(relabelled), "loan_outcomes": relabelled.drop("old")}
+    store.publish([Change(store.draft(name, rows), name, REWRITE) for name, rows in tables.items()])
+    return store.read("outcome_changes")
 
 
 def relabel_after_updates(
     spark: SparkSession, data_dir: str, output: str | None = None, policy: LabelPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Store the outcomes of the base panel, refresh them with the updates and list what changed."""
+    """Store the outcomes of the base panel, refresh them with the updates and list what changed.
+
+    Run again on the same ``output``, it starts from the refreshed outcomes. If there are new updates, it
+    lists what those change; if not, it returns the same list and writes nothing.
+    """
     book, store = RawBook(spark, data_dir, policy), Warehouse(spark, output)
-    store.replace("loan_outcomes", book.outcomes)
-    typed_updates = clean_updates(read_input(spark, data_dir, "perf_updates")).typed
-    return refresh_outcomes(store, book.performance, typed_updates, policy)
+
+    def refresh() -> None:
+        typed_updates = clean_updates(read_input(spark, data_dir, "perf_updates")).typed
+        refresh_outcomes(store, book.performance, typed_updates, policy)
+
+    base_inputs = f"{input_fingerprint(spark, data_dir, 'orig_raw', 'perf_raw')}, {policy!r}"
+    stages = [
+        Stage("base", lambda: store.replace("loan_outcomes", book.outcomes), base_inputs, ("loan_outcomes",)),
+        Stage("refresh", refresh, input_fingerprint(spark, data_dir, "perf_updates"), ("outcome_changes",)),
+    ]
+    run_stages(store, "relabel_after_updates", stages)
+    return store.read("outcome_changes")

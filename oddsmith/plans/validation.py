@@ -46,6 +46,7 @@ def store_summary(store: Warehouse, metrics: DataFrame, psi: DataFrame, card_fea
 
 def store_validation(store: Warehouse, book: ScoredBook) -> DataFrame:
     """Replace the four validation tables, their CSV copies and the summary; return the metrics."""
+    book.count_together("score", "bureau_score")
     tables = {
         "validation_metrics": book.validation_metrics,
         "score_bands": book.score_bands,
@@ -57,9 +58,11 @@ def store_validation(store: Warehouse, book: ScoredBook) -> DataFrame:
     return stored["validation_metrics"]
 
 
-def validate_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate the champion on the whole book and store the results."""
-    return store_validation(Warehouse(spark, output), champion_book(spark, data_dir))
+def validate_scorecard(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Validate the champion, or the card trained into ``model``, on the whole book and store the results."""
+    return store_validation(Warehouse(spark, output), ModelBook(spark, data_dir).scored(model))
 
 
 def validation_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -124,9 +127,9 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the champion in every state and vintage, to find weak spots that the totals hide."""
     book, keys = champion_book(spark, data_dir), ["property_state", "orig_year"]
-    deciles = bands.ScoreBands.fit(book.histogram_by("sample_role"))
-    by_state = book.histogram_by(*keys).where(F.col("property_state").isNotNull())
-    return backtests.segment_validation(by_state, keys, book.card, deciles)
+    counts = scoring.counts_by_groupings(book.scores, {"role": ["sample_role", "score"], "state": [*keys, "score"]})
+    by_state = counts["state"].dropna(subset="property_state").withColumn("pd", scoring.rounded_pd(book.card))
+    return backtests.segment_validation(by_state, keys, book.card, bands.ScoreBands.fit(counts["role"]))
 
 
 def servicer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

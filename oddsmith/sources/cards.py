@@ -4,39 +4,62 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from oddsmith.model.bins import CategoricalBins, NumericBins, bins_from_document, with_level_tables
-from oddsmith.model.scorecard import Calibration, Characteristic, Scaling, Scorecard
-from oddsmith.runtime import collect_bounded, concurrently, materialize
+from oddsmith.model.bins import CategoricalBins, NumericBins, bins_from_document, gather_levels
+from oddsmith.model.scaling import Scaling
+from oddsmith.model.scorecard import Calibration, Characteristic, Scorecard
+from oddsmith.runtime import collect_bounded, concurrently, local_frame
 from oddsmith.sources import files
-from oddsmith.sources.inputs import read_input
+from oddsmith.sources.inputs import has_input, read_input
 from oddsmith.sources.warehouse import Warehouse
 
 CHAMPION = "champion"
 CHALLENGER = "challenger"
 MODEL_DOCUMENT = "model.json"
+LEVELS_SCHEMA = "feature string, level string"
 MAX_DEFINITION_ROWS = 100_000
 
 
+def _levels_part(store: Warehouse, name: str) -> str:
+    return store.path(name.removesuffix(".json") + ".levels.json")
+
+
 def save_card(store: Warehouse, card: Scorecard, name: str = MODEL_DOCUMENT) -> None:
-    """Save a card as one JSON model. Only levels too many to list go into a table beside it."""
-    for bins in with_level_tables(card.bins):
-        store.replace(f"{name}.levels/{bins.feature}", bins.folded)
+    """Save a card as a JSON model, in one form whatever its size.
+
+    ``model.json`` holds all but the names of rare levels, whose number has no bound. Spark writes those
+    beside it as JSON lines of ``feature`` and ``level``, in ``model.levels.json``.
+    """
+    with_rare = [bins for bins in card.bins if isinstance(bins, CategoricalBins) and bins.rare]
+    if with_rare:
+        in_plan = [(bins.feature, level) for bins in with_rare if not bins.needs_join for level in bins.rare.levels]
+        tables = [bins.rare.levels.select(F.lit(bins.feature), "rare_level") for bins in with_rare if bins.needs_join]
+        levels = reduce(DataFrame.union, tables, local_frame(store.spark, in_plan, LEVELS_SCHEMA))
+        levels.write.mode("overwrite").json(_levels_part(store, name))
     store.write_document(name, card.to_document())
 
 
 def load_card(store: Warehouse, name: str = MODEL_DOCUMENT) -> Scorecard:
     """A card saved by :func:`save_card`. It holds on to no file, so it can be saved again in place."""
-    document = store.read_document(name)
-    folded = {
-        feature: materialize(store.read(f"{name}.levels/{feature}"))
-        for feature, entry in document["characteristics"].items()
-        if entry.get("has_folded_levels")
-    }
-    return Scorecard.from_document(document, folded)
+    document, rare_levels = store.read_document(name), {}
+    entries = document["characteristics"].items()
+    if with_rare := [feature for feature, entry in entries if entry.get("rare_levels_join") is not None]:
+        levels = store.spark.read.json(_levels_part(store, name), LEVELS_SCHEMA, mode="FAILFAST")
+        rare_levels = gather_levels(levels, with_rare)
+    return Scorecard.from_document(document, rare_levels)
+
+
+def holds_card(store: Warehouse, card: Scorecard) -> bool:
+    """Whether the folder has a model. It is an error if that is not this card, its calibration aside."""
+    if not store.exists(MODEL_DOCUMENT):
+        return False
+    if store.read_document(MODEL_DOCUMENT) | {"calibration": None} != card.to_document() | {"calibration": None}:
+        raise FileExistsError(f"{store.root} holds another card. Name it as the model, or choose another output.")
+    return True
 
 
 @dataclass(frozen=True)
@@ -81,7 +104,18 @@ def load_catalogue(spark: SparkSession, folder: str) -> CardCatalogue:
         )
         for spec in specs
     }
-    return CardCatalogue(cards, {row.feature: row.display_name for row in bin_rows if row.display_name is not None})
+    return CardCatalogue(cards, _display_names(bin_rows))
+
+
+def _display_names(rows: list[Row]) -> dict[str, str]:
+    return {row.feature: row.display_name for row in rows if row.display_name is not None}
+
+
+def load_display_names(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The names under which charts show features: those in ``feature_bins``, if the folder has that table."""
+    if not has_input(spark, folder, "feature_bins"):
+        return {}
+    return _display_names(_definitions(spark, folder, "feature_bins"))
 
 
 def scoring_card(spark: SparkSession, folder: str, model: str | None) -> Scorecard:

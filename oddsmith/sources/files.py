@@ -1,4 +1,4 @@
-"""Listings and single small files, on the file system that Spark itself reads and writes."""
+"""Listings, moves and single small files, on the file system that Spark itself reads and writes."""
 
 from __future__ import annotations
 
@@ -53,14 +53,45 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a UTF-8 file so that a reader sees its old or its new content, never a part."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    file_system, draft = _locate(spark, f"{path}.draft")
     stream = file_system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    replace_file(spark, f"{path}.draft", path)
+
+
+def replace_file(spark: SparkSession, source: str, path: str) -> None:
+    """Make the file ``source`` the new content of ``path`` in one step."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location.getParent())
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.Path(source), location, options)
+
+
+class Folder:
+    """Many listings and moves within one folder, by names relative to it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._file_system, self._root = _locate(spark, root)
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._file_system.exists(self._path_type(self._root, name))
+
+    def entries(self, name: str) -> list[str]:
+        """The data files and folders directly in a folder; none if it does not exist."""
+        statuses = self._file_system.listStatus(self._path_type(self._root, name)) if self.has(name) else ()
+        return [entry for status in statuses if not (entry := status.getPath().getName()).startswith(("_", "."))]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Move a file or folder to a name that is not taken."""
+        source, target = self._path_type(self._root, name), self._path_type(self._root, new_name)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(source, target):
+            raise OSError(f"Cannot move {source} to {target}.")

@@ -2,67 +2,55 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.operators.skew import HotKeys, shuffle_width
-
 # A clustering key is spread over this many tasks, whatever its size. That costs no extra files.
 CLUSTER_SALTS = 16
-# A partition is dominant if it holds this share of the rows and can fill more than one task.
-DOMINANT_SHARE = 0.1
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 5_000_000
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A folder for each value of ``partition_by``, and files sorted by ``cluster_by``."""
+    """A folder for each value of ``partition_by``, and files sorted by ``cluster_by``.
+
+    ``reserved`` gives the types of columns that only some jobs fill. The others write them as null, so
+    that all files of the table have one schema.
+    """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    reserved: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
         """The partition column, if there is one."""
         return (self.partition_by,) if self.partition_by else ()
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring rows that belong in one file into one task, in order.
+    def arrange(self, rows: DataFrame, *outer_partitions: str) -> DataFrame:
+        """Bring rows that belong in one file into one task, in order, without counting them first.
 
         A rebalance lets Spark merge small keys and split large ones, so files come out evenly sized.
-        It goes by compressed bytes, though, and would leave a mass of identical rows to one task.
+        It goes by compressed bytes, though, and would leave a mass of identical rows to one task. So
+        clusters are salted, and rows of partitions carry eight bytes of ballast that do not compress.
         """
+        absent = {name: F.lit(None).cast(kind) for name, kind in self.reserved.items() if name not in rows.columns}
+        rows, order = rows.withColumns(absent), (*outer_partitions, *self.partition_columns, *self.cluster_by)
         if self.partition_by:
-            return _by_partition(rows, self.partition_by).sortWithinPartitions(self.partition_by, *self.cluster_by)
+            weighted = rows.withColumn("ballast", F.xxhash64(F.monotonically_increasing_id()))
+            return weighted.hint("rebalance", self.partition_by).sortWithinPartitions(*order, "ballast").drop("ballast")
         if self.cluster_by:
             salted = rows.withColumn("salt", F.spark_partition_id() % CLUSTER_SALTS)
-            balanced = salted.hint("rebalance", *self.cluster_by, "salt").drop("salt")
-            return balanced.sortWithinPartitions(*self.cluster_by)
+            return salted.hint("rebalance", *self.cluster_by, "salt").drop("salt").sortWithinPartitions(*order)
         return rows
 
 
-def _by_partition(rows: DataFrame, column: str) -> DataFrame:
-    """Gather each partition's rows, but deal those of dominant partitions out evenly."""
-    frequent = HotKeys.find(rows, column)
-    dominant = frequent.at_least(max(DOMINANT_SHARE * sum(frequent.counts.values()), 2 * MIN_ROWS_PER_TASK))
-    if not dominant.counts:
-        return rows.hint("rebalance", column)
-    crowd = sum(dominant.counts.values())
-    fill = MIN_ROWS_PER_TASK * len(dominant.counts)
-    tasks = max(min(shuffle_width(rows), crowd // fill), crowd // MAX_ROWS_PER_TASK)
-    others = rows.where(~dominant.is_hot()).hint("rebalance", column)
-    return others.unionByName(rows.where(dominant.is_hot()).repartition(tasks))
-
-
 _BY_SAMPLE = Layout(cluster_by=("sample_role", "orig_year"))
 _LAYOUTS = {
     "loans": Layout(cluster_by=("orig_year", "property_state")),
-    "performance": Layout("period_month", cluster_by=("loan_id",)),
-    "latest_updates": Layout("report_year", cluster_by=("period_month", "loan_id")),
-    "loan_status": Layout("vintage", cluster_by=("loan_id",)),
+    "performance": Layout("period_month", ("loan_id",), reserved={"update_id": "bigint", "received_at": "timestamp"}),
     "loan_outcomes": _BY_SAMPLE,
     "model_base": _BY_SAMPLE,
 }

@@ -12,11 +12,15 @@ log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """One step of a job. ``inputs`` is any text that changes with the data or settings new to this step."""
+    """One step of a job. ``inputs`` is any text that changes with the data or settings new to this step.
+
+    It also runs again if another job has since replaced one of the ``tables`` that it builds.
+    """
 
     name: str
     run: Callable[[], object]
     inputs: str = ""
+    tables: tuple[str, ...] = ()
 
 
 def run_stages(store: Warehouse, job: str, stages: Sequence[Stage]) -> None:
@@ -24,11 +28,12 @@ def run_stages(store: Warehouse, job: str, stages: Sequence[Stage]) -> None:
 
     A stage that fails stops the run and is the first to be tried again.
     """
+    store.finish_publishing()
     document = f"_progress/{job}.json"
     finished = store.read_document(document)["finished"] if store.exists(document) else []
     for place, stage in enumerate(stages):
         entry = {"stage": stage.name, "inputs": stage.inputs}
-        if finished[place : place + 1] == [entry]:
+        if finished[place : place + 1] == [entry] and all(store.builder(table) == job for table in stage.tables):
             log.info("%s: keeping the stored results of stage %s", job, stage.name)
             continue
         if finished[place:]:
@@ -37,5 +42,7 @@ def run_stages(store: Warehouse, job: str, stages: Sequence[Stage]) -> None:
             store.write_document(document, {"finished": finished})
         log.info("%s: running stage %s", job, stage.name)
         stage.run()
+        for table in stage.tables:
+            store.set_builder(table, job)
         finished.append(entry)
         store.write_document(document, {"finished": finished})

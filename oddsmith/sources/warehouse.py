@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+import threading
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from oddsmith.functions.literals import sql_list, sql_name
-from oddsmith.runtime import collect_bounded, concurrently, local_frame, scratch_folder
+from oddsmith.runtime import collect_bounded, concurrently, scratch_folder
 from oddsmith.sources import files
-from oddsmith.sources.layouts import layout_of
+from oddsmith.sources.layouts import Layout, layout_of
 
 OWNER_MARK = "_oddsmith"
+DRAFTS = "_drafts"
+SUPERSEDED = "_superseded"
+JOURNAL = "_journal.json"
+LIVE_FILE = "current.parquet"
+# A draft replaces a table whole, replaces the partitions that it has, adds its rows, or is the table's one file.
+REPLACE, REWRITE, APPEND, EXCHANGE = "replace", "rewrite", "append", "exchange"
 # Tables are partitioned by month or by year, and four-digit years have this many months.
 MAX_PARTITIONS = 120_000
 
@@ -32,6 +40,14 @@ _CSV_DIALECT = {
 _CSV_NULL = "\0null\0"
 
 
+class Change(NamedTuple):
+    """A draft, the table that it is for, and ``how`` it goes in."""
+
+    draft: str
+    table: str
+    how: str
+
+
 class Warehouse:
     """The outputs of a run. Every write is repeatable: doing it again leaves the same content."""
 
@@ -42,6 +58,7 @@ class Warehouse:
         """
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
+        self._folder, self._publishing = files.Folder(spark, self.root), threading.RLock()
         if not self.exists(OWNER_MARK):
             if not files.is_unused(spark, self.root):
                 raise FileExistsError(f"{self.root} is neither empty nor the output of an earlier job.")
@@ -53,7 +70,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether anything has been written under this name."""
-        return files.exists(self.spark, self.path(name))
+        return self._folder.has(name)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table. Give the schema of a partitioned one, which has no files while empty."""
@@ -63,27 +80,64 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table whole, and return it as stored."""
-        if self._rewrite_is_pending(name):
-            self._mark_rewrite(name, pending=False)
-        self._write(name, rows, overwrite_mode="static")
+        self.finish_publishing()
+        self.set_builder(name, None)
+        self._write(name, rows, layout_of(name))
         return self.read(name, rows.schema)
 
+    def draft(self, table: str, rows: DataFrame, *outer_partitions: str) -> str:
+        """Write rows in the layout of a table, but beside it, and return the name of that table's draft."""
+        self.finish_publishing()
+        self._write(f"{DRAFTS}/{table}", rows, layout_of(table), *outer_partitions)
+        return f"{DRAFTS}/{table}"
+
+    def live_draft(self, table: str, rows: DataFrame) -> Change:
+        """New rows for a small table that is being read. It is one file, which is exchanged in one step."""
+        self.finish_publishing()
+        self._write(f"{DRAFTS}/{table}", rows.repartition(1), Layout())
+        return Change(f"{DRAFTS}/{table}", table, EXCHANGE)
+
+    def publish(self, changes: Sequence[Change], documents: Mapping[str, Mapping[str, Any]] | None = None) -> None:
+        """Move drafts into their tables, without writing a row again, and then write ``documents``.
+
+        All that is journalled first, so after a stop :meth:`finish_publishing` does the rest. Tables and
+        partitions that are displaced are kept in ``_superseded``.
+        """
+        journal = {"changes": changes, "documents": documents or {}, "attic": f"{SUPERSEDED}/{uuid.uuid4().hex}"}
+        with self._publishing:
+            self.finish_publishing()
+            self.write_document(JOURNAL, journal)
+            self.finish_publishing()
+
+    def finish_publishing(self) -> None:
+        """Complete the journalled moves, if there are any."""
+        with self._publishing:
+            if self.exists(JOURNAL) and (journal := self.read_document(JOURNAL)):
+                for change in journal["changes"]:
+                    self._move_in(Change(*change), journal["attic"])
+                for name, document in journal["documents"].items():
+                    self.write_document(name, document)
+                self.write_document(JOURNAL, {})
+
+    def builder(self, name: str) -> str | None:
+        """The job that claimed a table. Replacing the table ends the claim; rewriting its rows does not."""
+        return self.read_document(f"_builders/{name}.json")["job"] if self.exists(f"_builders/{name}.json") else None
+
+    def set_builder(self, name: str, job: str | None) -> None:
+        """Record which job built a table."""
+        if job or self.builder(name):
+            self.write_document(f"_builders/{name}.json", {"job": job})
+
     def rewrite(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, which may derive from the table itself.
 
-        An unpartitioned table counts as one partition. The rows are saved beside the table before it
-        is touched, so a stop halfway loses nothing: :meth:`read_for_update` finishes the rewrite.
+        An unpartitioned table counts as one partition. Each is written once, and a stop loses nothing.
         """
-        saved = self.replace(f"_pending/{name}", rows)
-        self._mark_rewrite(name, pending=True)
-        self._finish_rewrite(name, saved)
-        # The copy may be as large as the table, so it is emptied once it has served.
-        self.replace(f"_pending/{name}", local_frame(self.spark, [], saved.schema))
+        self.publish([Change(self.draft(name, rows), name, REWRITE)])
 
     def read_for_update(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A stored table, after finishing any :meth:`rewrite` that was stopped."""
-        if self._rewrite_is_pending(name):
-            self._finish_rewrite(name, self.read(f"_pending/{name}"))
+        """A stored table, after finishing any publication that was stopped."""
+        self.finish_publishing()
         return self.read(name, schema)
 
     def read_touched(self, name: str, changes: DataFrame) -> DataFrame:
@@ -100,10 +154,8 @@ class Warehouse:
         A table that does not exist yet starts as ``changes``. Combining the same changes a second
         time must alter nothing, since that is what a restart does.
         """
-        if self.exists(name) or self._rewrite_is_pending(name):
-            self.rewrite(name, combine(self.read_touched(name, changes), changes))
-        else:
-            self.replace(name, changes)
+        self.finish_publishing()
+        self.rewrite(name, combine(self.read_touched(name, changes), changes) if self.exists(name) else changes)
 
     def replace_all(
         self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], *, csv_copies: bool = False
@@ -150,18 +202,27 @@ class Warehouse:
         """A stored JSON document."""
         return json.loads(files.read_text(self.spark, self.path(name)))
 
-    def _write(self, name: str, rows: DataFrame, overwrite_mode: str) -> None:
-        layout = layout_of(name)
-        writer = layout.arrange(rows).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*layout.partition_columns).parquet(self.path(name))
-
-    def _rewrite_is_pending(self, name: str) -> bool:
-        marker = f"_pending/{name}.json"
-        return self.exists(marker) and self.read_document(marker)["pending"]
-
-    def _mark_rewrite(self, name: str, pending: bool) -> None:
-        self.write_document(f"_pending/{name}.json", {"pending": pending})
-
-    def _finish_rewrite(self, name: str, saved: DataFrame) -> None:
-        self._write(name, saved, overwrite_mode="dynamic")
-        self._mark_rewrite(name, pending=False)
+    def _write(self, name: str, rows: DataFrame, layout: Layout, *outer_partitions: str) -> None:
+        writer = layout.arrange(rows, *outer_partitions).write.option("partitionOverwriteMode", "static")
+        writer.partitionBy(*outer_partitions, *layout.partition_columns).parquet(self.path(name), mode="overwrite")
+
+    def _move_in(self, change: Change, attic: str) -> None:
+        """Make those moves of a change whose source is still in the draft."""
+        folder, (draft, table, how) = self._folder, change
+        if how == EXCHANGE:
+            for file in folder.entries(draft):
+                files.replace_file(self.spark, self.path(f"{draft}/{file}"), self.path(f"{table}/{LIVE_FILE}"))
+            return
+        if how != REWRITE:
+            self.set_builder(table, None)
+        by_partition = how != REPLACE and layout_of(table).partition_by and folder.has(table)
+        parts = [f"/{entry}" for entry in folder.entries(draft)] if by_partition else [""] * folder.has(draft)
+        for part in parts:
+            taken = folder.has(table + part)
+            if taken and how == APPEND:
+                for file in folder.entries(draft + part):
+                    folder.move(f"{draft}{part}/{file}", f"{table}{part}/{file}")
+                continue
+            if taken:
+                folder.move(table + part, f"{attic}/{table}{part}")
+            folder.move(draft + part, table + part)

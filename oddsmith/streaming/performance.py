@@ -2,66 +2,100 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_POLICY, LabelPolicy
 from oddsmith.operators.cleaning import clean_performance
-from oddsmith.operators.labels import MonthTests, first_age
+from oddsmith.operators.labels import MonthTests
 from oddsmith.operators.rules import panel_fault_counts
-from oddsmith.runtime import materialize
+from oddsmith.plans.ingest import draft_typed
+from oddsmith.runtime import local_frame
 from oddsmith.sources.inputs import stream_input
-from oddsmith.sources.warehouse import Warehouse
-from oddsmith.streaming.runner import CATCH_UP, Pace, append_to, keep_current, run_streams, stream_result
+from oddsmith.sources.layers import LayeredTable
+from oddsmith.sources.schemas import INPUT_SCHEMAS
+from oddsmith.sources.warehouse import APPEND, Change, Warehouse
+from oddsmith.streaming.runner import CATCH_UP, Pace, run_streams, stream_result
 
+LOADED_DOCUMENT = "_checkpoints/performance/loaded.json"
 # The ages that a loan has reported are kept as the bits of one bigint.
 MAX_TRACKED_AGE = 63
 
 
+def _load_batch(store: Warehouse, raw: DataFrame, batch_id: int) -> None:
+    """Append a batch and add its counts to the running ones: all or nothing, and not again after a restart."""
+    store.finish_publishing()
+    if store.exists(LOADED_DOCUMENT) and store.read_document(LOADED_DOCUMENT)["batch"] == batch_id:
+        return
+    cleaned = clean_performance(raw.persist())
+    try:
+        changes = [Change(draft, name, APPEND) for name, draft in draft_typed(store, "performance", cleaned).items()]
+        counts = _quality_counts(cleaned.typed)
+        sums = [F.sum(name).alias(name) for name in counts.columns[1:]]
+        totals = counts.union(stream_result(store, "monthly_quality", counts.schema)).groupBy("period_month").agg(*sums)
+        store.publish([*changes, store.live_draft("monthly_quality", totals)], {LOADED_DOCUMENT: {"batch": batch_id}})
+    finally:
+        raw.unpersist()
+
+
+def _quality_counts(typed: DataFrame) -> DataFrame:
+    return typed.groupBy("period_month").agg(*panel_fault_counts(), F.sum("current_upb").alias("total_upb"))
+
+
 def stream_performance_load(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append typed monthly records to ``performance``, and return running quality counts by month."""
     store = Warehouse(spark, output)
-    cleaned = clean_performance(stream_input(spark, data_dir, "perf_raw", pace.files_per_batch))
-    counts = cleaned.typed.groupBy("period_month").agg(*panel_fault_counts(), F.sum("current_upb").alias("total_upb"))
-    writers = {
-        "performance": append_to(store, "performance", cleaned.typed),
-        "performance_rejected": append_to(store, "performance_rejected", cleaned.rejected),
-        "monthly_quality": keep_current(store, "monthly_quality", counts),
-    }
-    run_streams(store, writers, pace)
-    return stream_result(store, "monthly_quality", counts.schema)
-
-
-def _statuses(performance: DataFrame, policy: LabelPolicy) -> DataFrame:
-    """What these records alone say about each loan."""
+    feed = stream_input(spark, data_dir, "perf_raw", pace.files_per_batch)
+    run_streams(store, {"performance": feed.writeStream.foreachBatch(partial(_load_batch, store))}, pace)
+    return stream_result(store, "monthly_quality", _quality_counts(clean_performance(feed).typed).schema)
+
+
+def _statuses(raw: DataFrame, policy: LabelPolicy) -> DataFrame:
+    """What each record alone says about its loan."""
     month = MonthTests(policy)
-    year = F.substring("loan_id", 2, 2)
     return (
-        performance.where(month.in_window & F.col("loan_id").isNotNull())
-        .groupBy("loan_id")
-        .agg(
-            F.max("loan_age").alias("max_age_observed"),
-            F.expr("bit_or(shiftleft(1L, INT(loan_age))) AS age_bits"),
-            F.bool_or(month.raw_default.eqNullSafe(True)).alias("bad_event_raw"),
-            first_age(month.default).alias("months_to_default"),
+        clean_performance(raw)
+        .typed.where(month.in_window & F.col("loan_id").isNotNull())
+        .select(
+            "loan_id",
+            F.col("loan_age").alias("max_age_observed"),
+            F.expr("shiftleft(1L, INT(loan_age)) AS age_bits"),
+            month.raw_default.eqNullSafe(True).alias("bad_event_raw"),
+            F.when(month.default, F.col("loan_age")).alias("months_to_default"),
         )
-        .withColumn("vintage", F.when(year.rlike("^[0-9]{2}"), F.concat(F.lit("20"), year)).otherwise("unknown"))
     )
 
 
-def _combine_statuses(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def _combine_statuses(statuses: DataFrame) -> DataFrame:
     """Maxima, minima and unions only, so that neither order nor repeats can change the result."""
-    return (
-        stored.unionByName(fresh)
-        .groupBy("loan_id", "vintage")
-        .agg(
-            F.max("max_age_observed").alias("max_age_observed"),
-            F.bit_or("age_bits").alias("age_bits"),
-            F.bool_or("bad_event_raw").alias("bad_event_raw"),
-            F.min("months_to_default").alias("months_to_default"),
-        )
+    return statuses.groupBy("loan_id").agg(
+        F.max("max_age_observed").alias("max_age_observed"),
+        F.bit_or("age_bits").alias("age_bits"),
+        F.bool_or("bad_event_raw").alias("bad_event_raw"),
+        F.min("months_to_default").alias("months_to_default"),
+    )
+
+
+def status_table(store: Warehouse) -> LayeredTable:
+    """The table ``loan_status`` as it is stored."""
+    schema = _statuses(local_frame(store.spark, [], INPUT_SCHEMAS["perf_raw"]), DEFAULT_POLICY).schema
+    return LayeredTable(store, "loan_status", schema, _combine_statuses)
+
+
+def current_statuses(store: Warehouse) -> DataFrame:
+    """The default status of every loan that the stream has seen."""
+    statuses = status_table(store).read()
+    return statuses.select(
+        "loan_id",
+        "max_age_observed",
+        F.bit_count("age_bits").cast("bigint").alias("ages_seen"),
+        F.col("months_to_default").isNotNull().alias("bad_event"),
+        "bad_event_raw",
+        "months_to_default",
     )
 
 
@@ -72,27 +106,11 @@ def stream_window_events(
     pace: Pace = CATCH_UP,
     policy: LabelPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Keep each loan's default status in ``loan_status`` up to date as records arrive, in any order.
-
-    The table is partitioned by vintage. A month's records of loans still in their window come from
-    about three vintages, so a batch rewrites only those.
-    """
+    """Keep each loan's default status in ``loan_status`` up to date as records arrive, in any order."""
     if policy.horizon_months > MAX_TRACKED_AGE:
         raise ValueError(f"The status stream tracks outcome windows of up to {MAX_TRACKED_AGE} months.")
     store = Warehouse(spark, output)
-    typed = clean_performance(stream_input(spark, data_dir, "perf_raw", pace.files_per_batch)).typed
-    # A batch arrives with every column of the stream, so the others are dropped here to spare parsing.
-    records = typed.where(MonthTests(policy).in_window).select("loan_id", *MonthTests.COLUMNS)
-
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        store.merge("loan_status", materialize(_statuses(batch, policy)), _combine_statuses)
-
-    run_streams(store, {"loan_status": records.writeStream.foreachBatch(merge_batch)}, pace)
-    return stream_result(store, "loan_status", _statuses(records, policy).schema).select(
-        "loan_id",
-        "max_age_observed",
-        F.bit_count("age_bits").cast("bigint").alias("ages_seen"),
-        F.col("months_to_default").isNotNull().alias("bad_event"),
-        "bad_event_raw",
-        "months_to_default",
-    )
+    feed, table = stream_input(spark, data_dir, "perf_raw", pace.files_per_batch), status_table(store)
+    writer = _statuses(feed, policy).writeStream.foreachBatch(lambda batch, _: table.add(batch))
+    run_streams(store, {"loan_status": writer}, pace)
+    return current_statuses(store)

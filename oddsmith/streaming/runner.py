@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from oddsmith.runtime import local_frame
-from oddsmith.sources.layouts import layout_of
 from oddsmith.sources.warehouse import Warehouse
 
 _FAILURE_CHECK_SECONDS = 5
@@ -29,16 +28,14 @@ CATCH_UP = Pace()
 
 def append_to(store: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
     """Append a stream to a table exactly once. Readers see only the files in the sink's own log."""
-    partitions = layout_of(name).partition_columns
-    gathered = rows.hint("rebalance", *partitions) if partitions else rows
-    return gathered.writeStream.format("parquet").option("path", store.path(name)).partitionBy(*partitions)
+    return rows.writeStream.format("parquet").option("path", store.path(name))
 
 
 def keep_current(store: Warehouse, name: str, aggregate: DataFrame) -> DataStreamWriter:
-    """Replace a small table with the whole of a streaming aggregate after every batch."""
+    """Publish the whole of a small streaming aggregate after every batch. The table is never missing."""
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        store.replace(name, batch)
+        store.publish([store.live_draft(name, batch)])
 
     return aggregate.writeStream.outputMode("complete").foreachBatch(publish)
 

@@ -11,12 +11,13 @@ from oddsmith.model.scorecard import Scorecard
 from oddsmith.operators import scoring
 from oddsmith.operators.bands import ScoreBands
 from oddsmith.operators.features import recode_channel
-from oddsmith.sources.cards import CHAMPION, load_catalogue, scoring_card
+from oddsmith.sources.cards import load_card, save_card, scoring_card
 from oddsmith.sources.inputs import read_input, stream_input
 from oddsmith.sources.warehouse import Warehouse
 from oddsmith.streaming.runner import CATCH_UP, Pace, append_to, keep_current, run_streams, stream_result
 
 BASELINE_DOCUMENT = "drift_baseline.json"
+BASELINE_CARD = "drift_card.json"
 
 
 def _scored_stream(spark: SparkSession, data_dir: str, card: Scorecard, pace: Pace) -> DataFrame:
@@ -37,21 +38,26 @@ def stream_score_loans(
     return stream_result(store, "streamed_scores", scores.schema)
 
 
-def _fixed_baseline(store: Warehouse, data_dir: str) -> tuple[Scorecard, ScoreBands]:
+def _fixed_baseline(store: Warehouse, data_dir: str, model: str | None) -> tuple[Scorecard, ScoreBands]:
     """The card and bands as they were at the first start, so that a restart measures like with like."""
     if not store.exists(BASELINE_DOCUMENT):
-        card = load_catalogue(store.spark, data_dir).cards[CHAMPION]
+        card = scoring_card(store.spark, data_dir, model)
         scores = scoring.apply_card(recode_channel(read_input(store.spark, data_dir, "model_loans")), card)
         bands = ScoreBands.fit(scoring.score_histogram(scores, ["sample_role"]))
-        store.write_document(BASELINE_DOCUMENT, {"card": card.to_document(), "bands": asdict(bands)})
-    baseline = store.read_document(BASELINE_DOCUMENT)
-    return Scorecard.from_document(baseline["card"]), ScoreBands(**baseline["bands"])
+        save_card(store, card, BASELINE_CARD)
+        store.write_document(BASELINE_DOCUMENT, {"bands": asdict(bands)})
+    return load_card(store, BASELINE_CARD), ScoreBands(**store.read_document(BASELINE_DOCUMENT)["bands"])
 
 
-def stream_score_psi(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep ``quarterly_drift`` current: each quarter's scores against the training distribution."""
+def stream_score_psi(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP, model: str | None = None
+) -> DataFrame:
+    """Keep ``quarterly_drift`` current: each quarter's scores against the training distribution.
+
+    The card is the stored champion, unless ``model`` names a training job's output folder.
+    """
     store = Warehouse(spark, output)
-    card, bands = _fixed_baseline(store, data_dir)
+    card, bands = _fixed_baseline(store, data_dir, model)
     drift = bands.with_psi(
         bands.assign(_scored_stream(spark, data_dir, card, pace))
         .withColumn("loans", F.lit(1))

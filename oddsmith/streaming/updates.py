@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.operators.cleaning import clean_updates
 from oddsmith.operators.updates import MONTH_KEY, latest_versions
-from oddsmith.runtime import materialize
+from oddsmith.runtime import local_frame
 from oddsmith.sources.inputs import stream_input
+from oddsmith.sources.layers import LayeredTable
+from oddsmith.sources.schemas import INPUT_SCHEMAS
 from oddsmith.sources.warehouse import Warehouse
-from oddsmith.streaming.runner import CATCH_UP, Pace, append_to, run_streams, stream_result
+from oddsmith.streaming.runner import CATCH_UP, Pace, append_to, run_streams
 
 VERSION_COLUMNS = (
     "update_id",
@@ -24,25 +28,23 @@ VERSION_COLUMNS = (
 )
 
 
-def _keep_latest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    return latest_versions(stored.unionByName(fresh), greatest=["versions"])
+def _messages(raw: DataFrame) -> DataFrame:
+    return clean_updates(raw).typed.select(*MONTH_KEY, *VERSION_COLUMNS)
 
 
-def upsert_batch(store: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch of typed updates into ``latest_updates``. Repeating a batch changes nothing.
+def message_table(store: Warehouse) -> LayeredTable:
+    """The table ``latest_updates`` as it is stored: one row for each distinct message.
 
-    The ids of all messages go to ``update_log``, one row each, and versions are counted there. A list
-    of ids on each loan month would grow without bound for one that is restated again and again.
+    A redelivery can come at any time, so every id must be remembered. A list of ids on each loan month
+    would grow without bound for one that is restated again and again; rows spread over all tasks.
     """
-    messages = store.replace(f"update_log/batch_id={batch_id}", batch.select(*MONTH_KEY, "update_id").distinct())
-    versions = (
-        store.read("update_log", messages.schema)
-        .join(messages, MONTH_KEY, "left_semi")
-        .groupBy(MONTH_KEY)
-        .agg(F.count_distinct("update_id").alias("versions"))
-    )
-    fresh = latest_versions(batch).join(versions, MONTH_KEY).withColumn("report_year", F.year("period_month"))
-    store.merge("latest_updates", materialize(fresh), _keep_latest)
+    schema = _messages(local_frame(store.spark, [], INPUT_SCHEMAS["perf_updates"])).schema
+    return LayeredTable(store, "latest_updates", schema, partial(latest_versions, key=[*MONTH_KEY, "update_id"]))
+
+
+def current_updates(store: Warehouse) -> DataFrame:
+    """The latest version of every loan month that the stream has seen, with its number of ``versions``."""
+    return latest_versions(message_table(store).read(), versions=F.count("update_id"))
 
 
 def stream_update_upsert(
@@ -50,11 +52,10 @@ def stream_update_upsert(
 ) -> DataFrame:
     """Keep the latest version of every loan month in ``latest_updates``, with its number of versions."""
     store = Warehouse(spark, output)
-    cleaned = clean_updates(stream_input(spark, data_dir, "perf_updates", pace.files_per_batch))
-    feed = cleaned.typed.select(*MONTH_KEY, *VERSION_COLUMNS)
+    feed, table = stream_input(spark, data_dir, "perf_updates", pace.files_per_batch), message_table(store)
     writers = {
-        "latest_updates": feed.writeStream.foreachBatch(lambda batch, batch_id: upsert_batch(store, batch, batch_id)),
-        "latest_updates_rejected": append_to(store, "latest_updates_rejected", cleaned.rejected),
+        "latest_updates": _messages(feed).writeStream.foreachBatch(lambda batch, _: table.add(batch)),
+        "latest_updates_rejected": append_to(store, "latest_updates_rejected", clean_updates(feed).rejected),
     }
     run_streams(store, writers, pace)
-    return stream_result(store, "latest_updates", feed.selectExpr("*", "BIGINT(NULL) AS versions").schema)
+    return current_updates(store)

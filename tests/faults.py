@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 import pytest
@@ -12,7 +13,14 @@ MESSAGE = "stopped by the test"
 
 
 @contextmanager
-def stopped_at(owner: object, name: str) -> Iterator[None]:
-    """Expect the block to fail when it first calls the function ``name`` of a module or class."""
-    with patch.object(owner, name, side_effect=RuntimeError(MESSAGE)), pytest.raises(Exception, match=MESSAGE):
+def stopped_at(owner: object, name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to fail in the function ``name`` of a module or class, ``after`` so many sound calls."""
+    original, calls = getattr(owner, name), count()
+
+    def failing(*arguments, **keywords):
+        if next(calls) >= after:
+            raise RuntimeError(MESSAGE)
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, name, failing), pytest.raises(Exception, match=MESSAGE):
         yield

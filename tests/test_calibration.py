@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from oddsmith.config import TARGET
 from oddsmith.model.curve import fit_curve
-from oddsmith.model.scorecard import Scaling, Scorecard
+from oddsmith.model.scaling import Scaling
+from oddsmith.model.scorecard import Scorecard
 from oddsmith.plans import calibration
 from oddsmith.sources.cards import load_card, load_catalogue
 from oddsmith.sources.warehouse import Warehouse

@@ -8,17 +8,23 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
-from oddsmith.config import RAW_TARGET, TARGET
-from oddsmith.operators import binning, scoring
+from oddsmith.config import RAW_TARGET, TARGET, TrainingSettings
+from oddsmith.model.bins import MAX_LEVELS_IN_PLAN
+from oddsmith.operators import scoring, training
 from oddsmith.plans import development
-from oddsmith.plans.books import ModelBook
+from oddsmith.plans.calibration import calibrate_scorecard
+from oddsmith.plans.charts import build_chart_datasets
 from oddsmith.plans.scoring import score_loans
-from oddsmith.sources.cards import load_card
+from oddsmith.plans.validation import validate_scorecard
+from oddsmith.runtime import local_frame
+from oddsmith.sources.cards import load_card, save_card
 from oddsmith.sources.warehouse import Warehouse
+from oddsmith.streaming.scoring import stream_score_psi
 from tests import brute_force
 from tests.brute_force import labelled, largest_gap, pair_score
-from tests.builders import model_loan, read_given, write_inputs
+from tests.builders import read_given, write_inputs
 from tests.compare import assert_same_rows
 
 SMALL_TABLES = (
@@ -77,6 +83,8 @@ def test_the_card_matches_brute_force(developed, expected):
     assert_same_rows(store.read("scorecard").drop("iv"), rows)
     information_values = [(name, feature.iv) for name, feature in expected.features.items()]
     assert_same_rows(store.read("feature_iv").select("feature", "iv"), information_values)
+    in_card = [row for row in information_values if row[0] in expected.selected]
+    assert_same_rows(store.read("scorecard").groupBy("feature").agg(F.round(F.sum("iv"), 4)), in_card)
 
 
 def test_the_report_matches_brute_force(developed, expected, book):
@@ -125,25 +133,53 @@ def test_a_run_without_a_card_leaves_nothing_stale(spark, developed, tiny_dir, t
     assert store.read_document("validation_summary.json")["roles"] == {}
 
 
-def test_levels_too_many_to_list_give_the_same_scores(spark, tmp_path, output, monkeypatch):
-    kinds = ["SF"] * 1200 + ["CO"] * 780 + [f"typo {number}" for number in range(20)]
-    loans = [
-        model_loan(number, target=int(number % (20 if kind == "SF" else 4) == 0), property_type=kind, term_bucket=kind)
-        for number, kind in enumerate(kinds)
-    ]
-    loans += [model_loan(0, "oot", property_type=kind) for kind in ("typo 3", "never seen", None)]
-    folder = write_inputs(tmp_path / "inputs", model_loans=loans)
-    book = brute_force.prepared(read_given(folder, "model_loans").to_pylist())
-    scored = brute_force.Development(labelled(book, sample_role="train")).scored(book)
-    assert len({loan["score"] for loan in scored}) == 3
-
-    monkeypatch.setattr(binning, "MAX_LISTED_LEVELS", 15)
-    development.develop_scorecard(spark, folder, output)
-    store, expected = Warehouse(spark, output), [(loan["loan_id"], loan["score"]) for loan in scored]
-    card = load_card(store)
-    assert set(card.bins[0].levels) == {"SF", "CO"}
-    assert_same_rows(store.read("scores").select("loan_id", "score"), expected)
-    assert_same_rows(scoring.apply_card(ModelBook(spark, folder).loans, card).select("loan_id", "score"), expected)
+@pytest.mark.parametrize("typos", [20, MAX_LEVELS_IN_PLAN + 1])
+def test_a_saved_card_has_all_its_levels_in_the_same_form_at_any_size(spark, output, typos):
+    kind = f"CASE WHEN id < {typos} THEN 'typo ' || id WHEN id % 5 < 3 THEN 'SF' ELSE 'CO' END"
+    sample = spark.range(100 * typos).selectExpr(f"{kind} AS kind", f"INT(id % IF(kind = 'SF', 19, 4) = 0) AS {TARGET}")
+    trained = training.train(
+        sample.withColumn("orig_year", F.lit(2010)), TrainingSettings(numeric=(), categorical=("kind",))
+    ).card
+    save_card(Warehouse(spark, output), trained)
+    entry = json.loads(Path(output, "model.json").read_text())["characteristics"]["kind"]
+    lines = [line for part in Path(output).glob("model.levels.json/*.json") for line in part.read_text().splitlines()]
+    assert (entry["levels"], entry["rare_levels_join"]) == ({"CO": "CO", "SF": "SF"}, "SF")
+    assert {json.loads(line)["level"] for line in lines} == {f"typo {number}" for number in range(typos)}
+
+    points, unseen = entry["points"], trained.neutral_points
+    expected = {"CO": points["CO"], "SF": points["SF"], f"typo {typos - 1}": points["SF"], "new": unseen, None: unseen}
+    assert len(set(expected.values())) == 3
+    later = local_frame(spark, [(level,) for level in expected], "kind string")
+    for card in (trained, load_card(Warehouse(spark, output))):
+        assert dict(scoring.apply_card(later, card).select("kind", "score").collect()) == expected
+
+
+def test_separate_steps_on_a_trained_card_equal_one_development(spark, data_dir, developed, output):
+    together, store = developed[0], Warehouse(spark, output)
+    assert_same_rows(development.train_scorecard(spark, data_dir, output), together.read("scorecard"), tolerance=1e-6)
+    trained = store.read_document("model.json")
+    with pytest.raises(FileExistsError, match="another card"):
+        calibrate_scorecard(spark, data_dir, output)
+    assert not store.exists("score_to_pd")
+    for step in (validate_scorecard, calibrate_scorecard, build_chart_datasets):
+        step(spark, data_dir, output, model=output)
+    for name in SMALL_TABLES:
+        assert_same_rows(store.read(name), together.read(name), tolerance=1e-6)
+    calibrated_model = store.read_document("model.json")
+    assert calibrated_model["calibration"] and calibrated_model | {"calibration": None} == trained
+    points = ["feature", "bin", "woe", "points"]
+    assert_same_rows(store.read("dash_scorecard").select(points), together.read("scorecard").select(points))
+    streamed = stream_score_psi(spark, data_dir, model=output).select("orig_year", "orig_quarter", "avg_score")
+    assert_same_rows(streamed, store.read("scores").groupBy("orig_year", "orig_quarter").avg("score"))
+
+
+def test_a_card_for_the_unadjusted_target_is_calibrated_on_it(spark, data_dir, book):
+    model = brute_force.Development(labelled(book, RAW_TARGET, sample_role="train"), target=RAW_TARGET)
+    later = labelled(model.scored(book), RAW_TARGET, sample_role="oot")
+    a, b, *_ = brute_force.calibration(later, RAW_TARGET)
+    report = development.develop_scorecard(spark, data_dir, settings=TrainingSettings(target=RAW_TARGET))
+    expected = [(a, b, sum(loan[RAW_TARGET] for loan in later))]
+    assert_same_rows(report.where("sample_role = 'oot'").select("a", "b", "bads"), expected)
 
 
 def test_training_without_loans_gives_no_card(spark, empty_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from pathlib import Path
 
@@ -10,10 +11,13 @@ import pytest
 
 from oddsmith.operators import labels, scoring
 from oddsmith.operators.updates import overlay
-from oddsmith.plans import binning, ingest, outcomes, quality, validation
+from oddsmith.plans import binning, charts, ingest, outcomes, quality, reporting, validation
 from oddsmith.plans.books import ModelBook, RawBook
 from oddsmith.runtime import MAX_BROADCAST_ROWS, materialize
 from oddsmith.sources.warehouse import Warehouse
+from oddsmith.streaming.performance import stream_performance_load
+from tests.builders import as_line, model_loan, monthly, write_inputs
+from tests.workload import workload
 
 # The JVM runs a longer method in its interpreter for good.
 JIT_LIMIT_BYTES = 8000
@@ -82,6 +86,8 @@ def test_spark_splits_a_hot_key_when_updates_are_too_many_to_broadcast(spark, pl
 def test_a_month_of_identical_rows_is_written_by_many_tasks(spark, output):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # Several times what the identical rows compress to by themselves.
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     panel = session.range(0, 90_000, numPartitions=16).selectExpr(
         "IF(id % 3 = 0, 'hot', STRING(id)) AS loan_id",
         "add_months(DATE'2020-01-01', INT(IF(id % 3 = 0, 0, 1 + id % 40))) AS period_month",
@@ -91,3 +97,29 @@ def test_a_month_of_identical_rows_is_written_by_many_tasks(spark, output):
     sizes = [pq.read_metadata(file).num_rows for file in hot.glob("*.parquet")]
     assert sum(sizes) == 30_000 and max(sizes) < 15_000
     assert len(list(ordinary.glob("*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("as_gzip", [False, True], ids=["parquet", "gzip"])
+@pytest.mark.parametrize("load", [ingest.typed_performance, stream_performance_load], ids=["batch", "stream"])
+def test_typing_reads_the_panel_once(spark, tmp_path, output, load, as_gzip):
+    records = [monthly(f"L10Q1-{number}", f"2011{number % 3 + 1:02d}") for number in range(2000)]
+    records.append(monthly("L10Q1", "soon"))
+    if as_gzip:
+        (tmp_path / "perf_raw.txt").mkdir()
+        text = "\n".join(as_line("perf", record) for record in records)
+        (tmp_path / "perf_raw.txt" / "all.txt.gz").write_bytes(gzip.compress(text.encode()))
+    else:
+        write_inputs(tmp_path, perf_raw=records)
+    assert len(records) <= workload(spark, lambda: load(spark, str(tmp_path), output)).read < 1.01 * len(records)
+    rejected = Warehouse(spark, output).read("performance_rejected").select("monthly_reporting_period", "reject_reason")
+    assert rejected.collect() == [("soon", "unreadable reporting month")]
+
+
+@pytest.mark.parametrize(
+    ("report", "scans"),
+    [(reporting.build_dashboard_tables, 2), (charts.viz_score_psi, 1), (validation.state_validation, 1)],
+)
+def test_reports_share_their_scans_of_the_book(spark, tiny_dir, tmp_path, report, scans):
+    loans = [model_loan(number, target=number % 2, property_state="CA") for number in range(10_000)]
+    folder = write_inputs(tmp_path, cards_from=tiny_dir, model_loans=loans)
+    assert workload(spark, lambda: report(spark, folder).collect()).read // len(loans) == scans

@@ -9,7 +9,7 @@ from statistics import fmean
 
 import pytest
 
-from oddsmith.config import TARGET
+from oddsmith.config import RAW_TARGET, TARGET, TrainingSettings
 from oddsmith.plans import refresh
 from oddsmith.runtime import concurrently
 from oddsmith.sources.progress import Stage, run_stages
@@ -124,3 +124,27 @@ def test_changed_inputs_redo_their_stage_and_the_later_ones(spark, output):
         run_stages(store, "job", stages("new", fit=lambda: 1 / 0))
     run_stages(store, "job", stages("old"))
     assert ran == ["load", "fit", "report", "fit", "report"]
+
+
+def test_new_display_names_redo_only_the_reports(spark, folder, unbroken):
+    store, _ = unbroken
+    scores = store.read("scores").inputFiles()
+    refresh.full_refresh(spark, folder, store.root, display_names={"credit_score": "Bureau score"})
+    chart = spark.read.csv(store.path("charts/viz_points_range"), header=True)
+    assert dict(chart.select("feature", "display_name").collect())["credit_score"] == "Bureau score"
+    assert store.read("scores").inputFiles() == scores
+
+
+def test_a_target_that_the_model_base_lacks_is_refused_at_once(spark, folder, output):
+    with pytest.raises(ValueError, match="only the target"):
+        refresh.full_refresh(spark, folder, output, settings=TrainingSettings(target=RAW_TARGET))
+    assert not Path(output).exists()
+
+
+def test_a_stage_runs_again_if_another_job_replaced_its_table(spark, output):
+    store = Warehouse(spark, output)
+    stages = [Stage("numbers", lambda: store.replace("numbers", spark.range(3)), tables=("numbers",))]
+    run_stages(store, "job", stages)
+    store.replace("numbers", spark.range(1))
+    run_stages(store, "job", stages)
+    assert store.read("numbers").count() == 3

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from oddsmith.model.bins import CategoricalBins
-from oddsmith.operators import evidence
+from oddsmith.operators import evidence, regression, separation
 from oddsmith.operators.regression import Design, LogisticFit, Term
 from oddsmith.operators.selection import Verdict, eliminate
 from oddsmith.plans import selection
@@ -92,6 +93,35 @@ def test_no_fit_without_a_unique_finite_estimate(spark, cells):
     assert design_of(spark, cells).fit(features) is None
 
 
+def test_a_slow_fit_is_not_taken_for_separation(spark):
+    design, loans = design_of(spark, {"a": (99, 1), "b": (90, 10)}), 10**11
+    patterns = [(1.0, loans, 1), (0.0, loans, loans // 10)]
+    design.patterns = local_frame(spark, patterns, "woe_x0 double, n long, bads long")
+    design.sample_rows = 2 * loans
+    const, slope = design.fit(["x0"]).terms
+    assert (const.coef, const.coef + slope.coef) == pytest.approx((math.log(1 / 9), -math.log(loans)))
+    assert slope.std_err == pytest.approx(1, rel=1e-3)
+
+
+def test_a_fit_that_should_exist_but_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 2)
+    with pytest.raises(regression.ConvergenceError):
+        design_of(spark, {"a": (900, 1), "b": (300, 200)}).fit(["x0"])
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_separation_matches_a_search_of_all_lines_through_two_patterns(spark, monkeypatch, seed):
+    monkeypatch.setattr(separation, "VECTORS_PER_PASS", 2)
+    dice = np.random.default_rng(seed)
+    points = np.array([(1, x, y) for x in range(3) for y in range(3)])
+    bads = np.clip(points[:, 1] + points[:, 2] - 1 + dice.choice([-1, 0, 0, 0, 0, 1], 9), 0, 2)
+    signed = np.vstack([points[bads > 0], -points[bads < 2]])
+    sides = [signed @ np.cross(one, other) for one in points for other in points]
+    rows = [(float(x), float(y), 2, int(count)) for (_, x, y), count in zip(points, bads)]
+    found = separation.is_separated(local_frame(spark, rows, "x double, y double, n long, bads long"), ["x", "y"])
+    assert found == any(products.min() >= 0 < products.max() for products in sides)
+
+
 @pytest.mark.parametrize("copies", [(300_000, 0), (0, 300_000)], ids=["good", "bad"])
 def test_a_mass_of_identical_loans_does_not_throw_the_fit_off(spark, copies):
     design = design_of(spark, {"aa": copies, "ab": (190_000, 10_000), "ba": (180_000, 20_000), "bb": (170_000, 30_000)})

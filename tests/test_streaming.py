@@ -7,17 +7,24 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from oddsmith.sources import layers
+from oddsmith.sources.files import Folder
+from oddsmith.sources.layers import LayeredTable
 from oddsmith.sources.warehouse import Warehouse
 from oddsmith.streaming.performance import stream_performance_load, stream_window_events
 from oddsmith.streaming.runner import Pace
 from oddsmith.streaming.scoring import stream_score_loans, stream_score_psi
-from oddsmith.streaming.updates import stream_update_upsert
+from oddsmith.streaming.updates import message_table, stream_update_upsert
 from tests import odd_rows
-from tests.builders import add_file, as_table, monthly, read_given, write_inputs
+from tests.builders import add_file, as_table, monthly, read_given, update, write_inputs
 from tests.compare import assert_matches_statement, sql_result
 from tests.faults import stopped_at
+from tests.workload import workload
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -84,10 +91,10 @@ def test_a_feed_of_one_month_is_written_by_many_tasks(spark, tmp_path, output):
     assert len(list(Path(output).glob("performance/period_month=2026-03-01/*.parquet"))) > 2
 
 
-def test_an_upsert_stopped_while_rewriting_resumes(spark, tmp_path, output):
+def test_an_upsert_stopped_before_it_is_visible_resumes(spark, tmp_path, output):
     folder = write_inputs(tmp_path / "inputs", perf_updates=odd_rows.UPDATES[::2])
     add_file(folder, "perf_updates", odd_rows.UPDATES[1::2])
-    with stopped_at(Warehouse, "_finish_rewrite"):
+    with stopped_at(Warehouse, "write_document"):
         stream_update_upsert(spark, folder, output, FILE_BY_FILE)
     assert not spark.streams.active
     assert_matches_statement(stream_update_upsert(spark, folder, output, FILE_BY_FILE), folder, "latest_updates")
@@ -107,3 +114,51 @@ def test_a_single_file_streams_too(spark, tiny_dir):
 def test_a_folder_without_files_gives_no_rows(spark, tmp_path):
     (tmp_path / "perf_raw.parquet").mkdir()
     assert stream_window_events(spark, str(tmp_path)).collect() == []
+
+
+def restatements(first: int, count: int) -> list[dict]:
+    """Messages of which every third is about the same loan month."""
+    numbers = range(first, first + count)
+    return [update(number, 1, monthly(f"L10Q1-{number % 3 and number}", "201101")) for number in numbers]
+
+
+@pytest.mark.parametrize(
+    ("stream", "table"), [(stream_update_upsert, "perf_updates"), (stream_window_events, "perf_raw")]
+)
+def test_a_batch_of_one_row_costs_the_same_after_ten_times_the_history(spark, tmp_path, output, stream, table):
+    folder, costs = str(tmp_path / "inputs"), []
+    for history in (300, 2700):
+        add_file(folder, table, restatements(history, history))
+        stream(spark, folder, output)
+        add_file(folder, table, restatements(0, 1))
+        costs.append(workload(spark, lambda: stream(spark, folder, output)))
+    assert costs[0] == costs[1] and costs[0].read <= 2 and costs[0].written == 1
+
+
+def test_the_versions_of_a_hot_key_are_spread_over_tasks(spark, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    latest = stream_update_upsert(session, write_inputs(tmp_path, perf_updates=restatements(0, 3000)), output)
+    assert latest.where("loan_id = 'L10Q1-0'").select("update_id", "versions").collect() == [(2997, 1000)]
+    per_task = message_table(Warehouse(session, output)).read().groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in per_task.collect()) < 500
+
+
+def test_layers_are_compacted_into_reused_folders(spark, output, monkeypatch):
+    monkeypatch.setattr(layers, "LAYERS_PER_LEVEL", 3)
+    table = LayeredTable(Warehouse(spark, output), "numbers", spark.range(0).schema, DataFrame.distinct)
+    for batch in range(11):
+        table.add(spark.range(batch, batch + 2, numPartitions=1))
+        assert sorted(row.id for row in table.read().collect()) == list(range(batch + 2))
+    assert len(list(Path(output).glob("numbers/layer-*"))) == 5
+
+
+def test_a_load_stopped_while_publishing_doubles_nothing(spark, tmp_path, output):
+    folder = write_inputs(tmp_path / "inputs", perf_raw=odd_rows.MONTHS)
+    before = stream_performance_load(spark, folder, output).toArrow()
+    add_file(folder, "perf_raw", odd_rows.MONTHS)
+    with stopped_at(Folder, "move", after=2):
+        stream_performance_load(spark, folder, output)
+    assert pq.read_table(f"{output}/monthly_quality").to_pylist() == before.to_pylist()
+    assert_matches_statement(stream_performance_load(spark, folder, output), folder, "monthly_quality")
+    assert Warehouse(spark, output).read("performance").count() == 2 * (len(odd_rows.MONTHS) - 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from oddsmith import runtime
@@ -12,12 +13,14 @@ from oddsmith.operators.cleaning import clean_updates
 from oddsmith.operators.labels import latest_month, loan_outcomes
 from oddsmith.plans import updates
 from oddsmith.plans.books import RawBook
-from oddsmith.plans.ingest import typed_performance
+from oddsmith.plans.ingest import load_deliveries, typed_performance
+from oddsmith.sources.files import Folder
 from oddsmith.sources.inputs import read_input
 from oddsmith.sources.warehouse import Warehouse
-from tests.builders import as_frame, monthly, origination, update, write_inputs
+from tests.builders import as_frame, as_line, delivered_file, monthly, origination, update, write_inputs
 from tests.compare import assert_matches_statement, assert_same_rows, sql_result
 from tests.faults import stopped_at
+from tests.workload import workload
 
 LOANS = [
     origination("L10Q1 cured"),
@@ -78,17 +81,18 @@ def test_updates_too_many_to_broadcast_give_the_same_table(spark, folder, monkey
     assert_matches_statement(updates.merge_performance_updates(session, folder), folder, "merged_performance")
 
 
-def test_a_stop_in_the_middle_of_a_rewrite_loses_no_row(spark, folder, output):
-    with stopped_at(Warehouse, "_finish_rewrite"):
-        updates.merge_performance_updates(spark, folder, output)
-    # The worst that a stop can leave behind: a month whose old files are gone and new ones not there.
-    for file in Path(output).glob("performance/period_month=2011-01-01/*.parquet"):
-        file.unlink()
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_stop_in_the_middle_of_a_rewrite_loses_no_row(spark, folder, output, moves):
+    typed_performance(spark, folder, output)
+    usable = [row for row in UPDATES if row["update_id"] < 7]
+    # One of these stops is the worst there is: a month whose old files are gone and new ones not there.
+    with stopped_at(Folder, "move", after=moves):
+        updates.upsert(Warehouse(spark, output), clean_updates(as_frame(spark, "perf_updates", usable)).typed)
     assert_matches_statement(updates.merge_performance_updates(spark, folder, output), folder, "merged_performance")
 
 
 def test_a_new_base_panel_cancels_a_stopped_rewrite(spark, folder, tmp_path, output):
-    with stopped_at(Warehouse, "_finish_rewrite"):
+    with stopped_at(Folder, "move", after=3):
         updates.merge_performance_updates(spark, folder, output)
     other = write_inputs(tmp_path / "other", perf_raw=PANEL[3:4], perf_updates=UPDATES[-2:])
     assert_matches_statement(updates.merge_performance_updates(spark, other, output), other, "merged_performance")
@@ -111,3 +115,23 @@ def test_refreshed_outcomes_equal_a_full_relabelling(spark, folder, output):
     same_updates = clean_updates(read_input(spark, folder, "perf_updates")).typed
     assert updates.refresh_outcomes(store, book.performance, same_updates).isEmpty()
     assert_same_rows(store.read("loan_outcomes"), from_scratch)
+
+
+def test_a_second_relabelling_keeps_the_refreshed_labels(spark, folder, output):
+    changes = updates.relabel_after_updates(spark, folder, output).toArrow()
+    files = set(Path(output).glob("loan_outcomes/*.parquet"))
+    assert_same_rows(updates.relabel_after_updates(spark, folder, output), changes)
+    assert files and set(Path(output).glob("loan_outcomes/*.parquet")) == files
+
+
+def test_updates_go_into_a_panel_that_another_job_loaded(spark, folder, tmp_path, output):
+    months = [as_line("perf", monthly("L10Q1 delivered", month)) for month in ("201012", "201101")]
+    lines = delivered_file(1, "perf_2010.txt", months) + delivered_file(1, "orig_2010.txt", [as_line("orig", LOANS[0])])
+    updates.merge_performance_updates(spark, folder, output)
+    load_deliveries(spark, write_inputs(tmp_path / "delivered", file_lines=lines), output)
+    cost = workload(spark, lambda: updates.merge_performance_updates(spark, folder, output))
+    stored = spark.read.parquet(f"{output}/performance")
+    assert sorted(row.update_id or 0 for row in stored.collect()) == [0, 0, 1, 3, 5, 6]
+    assert len({tuple(pq.read_schema(file).names) for file in Path(output).glob("performance/*/*.parquet")}) == 1
+    rows_of_changed_months, rejected = 5, 2
+    assert cost.written == rows_of_changed_months + rejected
