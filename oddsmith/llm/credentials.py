@@ -50,16 +50,15 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 ORDINARY = "ordinary"
 MAX_EXAMPLE_LENGTH = 256
 MAX_KINDS = 200
-SPANS = "spans array<struct<kind: string, start: long, end: long, secret_start: long, margin: double>>"
+SPANS = "spans array<struct<kind: string, start: long, end: long, margin: double>>"
 
 
 class Span(NamedTuple):
-    """A finding in code points, end excluded. Only one by an automaton has a ``margin``, in bits."""
+    """A secret, without its context, in code points and end excluded. An automaton adds its ``margin`` in bits."""
 
     kind: str
     start: int
     end: int
-    secret_start: int
     margin: float | None = None
 
 
@@ -114,7 +113,7 @@ def _matches(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[re.Match[s
     present = [pc.match_substring_regex(texts, pattern).to_pylist() for pattern, _ in PATTERNS.values()]
     for text, *kinds_present in zip(texts.to_pylist(), *present):
         spans = [
-            Span(kind, *match.span(), match.start(1))
+            Span(kind, *match.span(1))
             for (kind, (pattern, shortest)), is_present in zip(PATTERNS.items(), kinds_present)
             for match in (re.finditer(pattern, text, re.ASCII) if is_present else ())
             if len(match[1]) >= shortest
@@ -130,7 +129,7 @@ def _findings(texts: pa.Array, model: FormatModel) -> Iterator[tuple[str, list[S
         for token in tokens:
             if recognised := model.recognise(token[0]):
                 margin, kind = recognised
-                spans.append(Span(f"like_{kind}", *token.span(), token.start(), margin))
+                spans.append(Span(f"like_{kind}", *token.span(), margin))
         yield text, sorted(spans, key=lambda span: span.start)
 
 
@@ -193,7 +192,7 @@ def redact_secrets(documents: DataFrame, model: FormatModel, placeholder: str =
 
     def redact(text: str, spans: list[Span]) -> str:
         parts, position = [], 0
-        for start, end in sorted((span.secret_start, span.end) for span in spans):
+        for _, start, end, _ in spans:
             if start >= position:
                 parts += [text[position:start], placeholder]
             position = max(position, end)

@@ -29,7 +29,7 @@ def house_key() -> str:
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
-    spans = [("assign", *match.span()) for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(2)) for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
