@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.llm.batches import annotate, blocks, with_text_last
 from oddsmith.llm.components import connected_components
-from oddsmith.llm.frames import ID, join_summary, shuffle_partitions
+from oddsmith.llm.frames import join_summary, shuffle_partitions
 from oddsmith.llm.shingles import half_keys, shingle_sets, spanning_links
 from oddsmith.runtime import broadcast_if_small, materialize
 
@@ -67,31 +67,33 @@ def _signatures(documents: DataFrame, similarity: Similarity) -> DataFrame:
         halves = half_keys(sets, 2 * similarity.half_keys, similarity.hashes_per_half)
         return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), list(halves)]
 
-    return materialize(annotate(documents, ID, "n_shingles long, fingerprint binary, halves array<long>", sign))
+    results = "n_shingles long, fingerprint binary, halves array<long>"
+    return materialize(annotate(documents, ("doc_id", "version"), results, sign))
 
 
 def _canopies(representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """``canopy`` and ``doc_id`` of all documents that share a table key with another.
+    """``canopy`` and ``version`` of all documents that share a table key with another.
 
     A table key can collide only if both its halves do, so only shared half-keys are paired up. A document
     that shares very few, as through a common header, has no near duplicate.
     """
-    halves = representatives.select("doc_id", F.posexplode("halves").alias("slot", "half"))
+    halves = representatives.select("version", F.posexplode("halves").alias("slot", "half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1)
     is_left = F.col("slot") < similarity.half_keys
     sides = [F.collect_list(F.when(side, F.col("half"))) for side in (is_left, ~is_left)]
     keys = materialize(
         join_summary(halves, shared, "half", "left_semi")
-        .groupBy("doc_id")
+        .groupBy("version")
         .agg(sides[0].alias("left"), sides[1].alias("right"))
         .where((F.size("left") > 0) & (F.size("right") > 0))
         .where(F.size("left") + F.size("right") >= similarity.fewest_shared_halves)
+        .join(representatives.select("version", "doc_id"), "version")
     )
     keys = keys.withColumn("left", F.explode("left")).withColumn("right", F.explode("right"))
-    keys = keys.select("doc_id", F.xxhash64("left", "right").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("canopy"), F.max("doc_id").alias("last"))
-    colliding = join_summary(keys, buckets.where(F.col("canopy") < F.col("last")).drop("last"), "key")
-    return colliding.select("canopy", "doc_id").distinct()
+    keys = keys.select("version", "doc_id", F.xxhash64("left", "right").alias("key"))
+    buckets = keys.groupBy("key").agg(F.min_by("version", "doc_id").alias("canopy"), F.count("*").alias("size"))
+    colliding = join_summary(keys, buckets.where(F.col("size") > 1).drop("size"), "key")
+    return colliding.select("canopy", "version").distinct()
 
 
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,15 +118,15 @@ def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _chunk(chunks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), chunks)
+    return F.pmod("version", chunks)
 
 
 def _within_chunks(members: DataFrame) -> DataFrame:
     """A tile for each chunk of each canopy. The canopy's own document is in all, which ties them together."""
     every = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
-    own = F.when(F.col("doc_id") == F.col("canopy"), every).otherwise(F.array(_chunk(F.col("chunks"))))
+    own = F.when(F.col("version") == F.col("canopy"), every).otherwise(F.array(_chunk(F.col("chunks"))))
     placed = members.withColumn("chunk", F.explode(own))
-    return placed.select(F.xxhash64("canopy", "chunk").alias("tile"), "doc_id", F.col("doc_id").alias("group"))
+    return placed.select(F.xxhash64("canopy", "chunk").alias("tile"), "version", F.col("doc_id").alias("group"))
 
 
 def _could_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,13 +139,13 @@ def _could_link(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     def shingle(block: pa.Array) -> list[list[np.ndarray]]:
         return [[members.view(np.int64) for members in shingle_sets(block, similarity.shingle_words)]]
 
-    involved = texts.join(members.select("doc_id", "group").distinct(), "doc_id")
-    sets = materialize(annotate(involved, ("doc_id", "group"), "shingles array<long>", shingle))
-    held = sets.select("doc_id", "group", F.explode("shingles").alias("shingle"))
+    involved = texts.join(members.select("version", "group").distinct(), "version")
+    sets = materialize(annotate(involved, ("version", "group"), "shingles array<long>", shingle))
+    held = sets.select("version", "group", F.explode("shingles").alias("shingle"))
     bridging = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("bridges")).where("bridges")
-    reach = join_summary(held, bridging, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("bridging"))
-    percent, size = similarity.percent, F.col("fewest_shingles")
-    hopeful = materialize(members.join(reach, "doc_id").where(100 * F.col("bridging") >= percent * size))
+    reach = join_summary(held, bridging, "shingle", "left_semi").groupBy("version").agg(F.count("*").alias("bridging"))
+    percent, size = similarity.percent, F.col("n_shingles")
+    hopeful = materialize(join_summary(members, reach, "version").where(100 * F.col("bridging") >= percent * size))
     smallest = hopeful.groupBy("canopy").agg(F.min(size).alias("smallest"))
     enough = (100 + percent) * F.col("bridging") >= percent * (size + F.col("smallest"))
     return join_summary(hopeful, smallest, "canopy").where(enough)
@@ -164,7 +166,7 @@ def _across_chunks(members: DataFrame) -> DataFrame:
     placed = join_summary(members, canopies.where(strays > 0), "canopy").withColumn("chunk", chunk)
     paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
     tile = F.xxhash64("canopy", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
-    return paired.select(tile.alias("tile"), "doc_id", "group")
+    return paired.select(tile.alias("tile"), "version", "group")
 
 
 def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -174,22 +176,23 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
     with nothing. Rows that share an id are versions of one document, which has the links of them all. A row
     without an id is linked with nothing, has no component and is kept. Other columns are ignored.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    # Texts are looked up by version, so that even an id with very many different texts is spread out.
+    documents = documents.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("version"), "text")
     signed = _signatures(documents, similarity)
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     distinct_sets = linkable.groupBy("fingerprint", "n_shingles", "halves")
-    representatives = materialize(distinct_sets.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")))
+    first = [F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version")]
+    representatives = materialize(distinct_sets.agg(*first, F.max("doc_id").alias("last")))
     copied = representatives.where(F.col("doc_id") < F.col("last")).select("fingerprint", F.col("doc_id").alias("root"))
     copies = linkable.join(copied, "fingerprint").select("doc_id", "root")
 
-    sizes = representatives.groupBy("doc_id").agg(
-        F.sum(similarity.weight()).alias("weight"), F.min("n_shingles").alias("fewest_shingles")
-    )
-    members = materialize(_canopies(representatives, similarity).join(sizes, "doc_id"))
-    wanted = broadcast_if_small(members.select("doc_id"), members.count())
-    texts = materialize(materialize(documents.join(wanted, "doc_id", "left_semi")).distinct())
+    sizes = representatives.select("version", "doc_id", "n_shingles", similarity.weight().alias("weight"))
+    members = materialize(_canopies(representatives, similarity).join(sizes, "version"))
+    wanted = broadcast_if_small(members.select("version"), members.count())
+    texts = materialize(materialize(documents.drop("doc_id").join(wanted, "version", "left_semi")).distinct())
     members = join_summary(members, members.groupBy("canopy").agg(F.ceil(F.sum("weight")).alias("chunks")), "canopy")
-    roots = connected_components(copies.union(_links(_within_chunks(members).join(texts, "doc_id"), similarity)))
+    links = materialize(_links(_within_chunks(members).join(texts, "version"), similarity))
+    roots = connected_components(copies.union(links))
 
     def with_root(frame: DataFrame, name: str) -> DataFrame:
         found = frame.join(roots, F.col("doc_id") == F.col("node"), "left")
@@ -198,7 +201,7 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
     crowded = members.where(F.col("chunks") > 1)
     if not crowded.isEmpty():
         undecided = materialize(_could_link(materialize(with_root(crowded, "group")), texts, similarity))
-        further = materialize(_links(_across_chunks(undecided).join(texts, "doc_id"), similarity))
+        further = materialize(_links(_across_chunks(undecided).join(texts, "version"), similarity))
         roots = roots if further.isEmpty() else connected_components(roots.union(further))
     grouped = with_root(signed.select("doc_id", "n_shingles"), "component_id")
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
