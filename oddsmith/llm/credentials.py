@@ -13,11 +13,13 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.llm.automata import Automaton
@@ -170,11 +172,10 @@ def learn_formats(examples: DataFrame, max_per_kind: int = 500) -> FormatModel:
     kinds = len(collect_bounded(sizes, MAX_KINDS, "kinds of credential"))
     lot = draw("sample", "value")
     likely = distinct.join(F.broadcast(sizes), "kind").where(lot * F.col("count") < 2 * max_per_kind)
-    ranked = likely.select("kind", "value", F.row_number().over(Window.partitionBy("kind").orderBy(lot)).alias("place"))
+    drawn = collect_bounded(likely.select("kind", lot, "value"), kinds * (4 * max_per_kind + 50), "examples")
     by_kind = defaultdict(list, published_examples())
-    chosen = collect_bounded(ranked.where(F.col("place") <= max_per_kind), kinds * max_per_kind, "examples")
-    for kind, value, _ in sorted(chosen):
-        by_kind[kind].append(value)
+    for kind, rows in groupby(sorted(drawn), key=itemgetter("kind")):
+        by_kind[kind] += [row.value for row in islice(rows, max_per_kind)]
     return FormatModel.infer(by_kind)
 
 
