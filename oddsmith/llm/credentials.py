@@ -150,7 +150,7 @@ def label_tokens(documents: DataFrame) -> DataFrame:
 
     def label(texts: pa.Array) -> list[list[list[tuple[str, str]]]]:
         labelled = [
-            [(span.kind, text[span.secret_start : span.end]) for span in spans]
+            [(span.kind, text[span.start : span.end]) for span in spans]
             + [(ORDINARY, token[0]) for token in tokens]
             for text, spans, tokens in _matches(texts)
         ]
