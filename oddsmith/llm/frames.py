@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.runtime import materialize, scratch_folder
+from oddsmith.runtime import broadcast_if_small, materialize, scratch_folder
 
 ID = ("doc_id",)
 
@@ -31,12 +31,13 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate by ``key``, which may be the same in very many of them.
+    """Join rows to an aggregate of a few numbers by ``key``, which may be the same in very many of them.
 
-    Spark splits a hot key of a join over many tasks only if neither side comes straight from an aggregation,
-    so the summary is stored first.
+    The summary is stored and counted first. A short one is broadcast. For a long one, Spark can then split hot
+    keys over many tasks, which it does only if neither side comes straight from an aggregation.
     """
-    return rows.join(materialize(summary), key, how)
+    summary = materialize(summary)
+    return rows.join(broadcast_if_small(summary, summary.count()), key, how)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
