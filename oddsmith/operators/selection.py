@@ -111,7 +111,8 @@ class Candidates:
 
     def __init__(self, sample: DataFrame, bins: Sequence[Bins], settings: TrainingSettings = DEFAULT_TRAINING):
         self.sample, self.settings = sample, settings
-        counts = materialize(evidence.count_bins(sample, bins, target=settings.target))
+        # A row for each bin and vintage. In one partition, nothing that follows from them needs a shuffle.
+        counts = materialize(evidence.count_bins(sample, bins, target=settings.target)).coalesce(1)
         woe = evidence.woe_table(counts, settings.min_woe_rows)
         self.encoders, strengths, stabilities = concurrently(
             sample.sparkSession,
