@@ -117,6 +117,12 @@ def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return dealt.sortWithinPartitions("tile").mapInArrow(confirm, "node long, root long")
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``version`` and ``text`` of just these members, so that later joins move no other texts."""
+    wanted = broadcast_if_small(members.select("version"), members.count())
+    return materialize(texts.select("version", "text").join(wanted, "version", "left_semi"))
+
+
 def _chunk(chunks: Column) -> Column:
     return F.pmod("version", chunks)
 
@@ -188,8 +194,7 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
 
     sizes = representatives.select("version", "doc_id", "n_shingles", similarity.weight().alias("weight"))
     members = materialize(_canopies(representatives, similarity).join(sizes, "version"))
-    wanted = broadcast_if_small(members.select("version"), members.count())
-    texts = materialize(materialize(documents.drop("doc_id").join(wanted, "version", "left_semi")).distinct())
+    texts = materialize(_texts_of(members, documents).distinct())
     members = join_summary(members, members.groupBy("canopy").agg(F.ceil(F.sum("weight")).alias("chunks")), "canopy")
     links = materialize(_links(_within_chunks(members).join(texts, "version"), similarity))
     roots = connected_components(copies.union(links))
@@ -200,7 +205,9 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
 
     crowded = members.where(F.col("chunks") > 1)
     if not crowded.isEmpty():
-        undecided = materialize(_could_link(materialize(with_root(crowded, "group")), texts, similarity))
+        crowded = materialize(with_root(crowded, "group"))
+        texts = _texts_of(crowded, texts)
+        undecided = materialize(_could_link(crowded, texts, similarity))
         further = materialize(_links(_across_chunks(undecided).join(texts, "version"), similarity))
         roots = roots if further.isEmpty() else connected_components(roots.union(further))
     grouped = with_root(signed.select("doc_id", "n_shingles"), "component_id")
