@@ -32,6 +32,14 @@ def _numeric_value(feature: str) -> Column:
     return F.expr(f"nanvl(try_cast({sql_name(feature)} AS DOUBLE), NULL)")
 
 
+def _numbers(settings: TrainingSettings) -> dict[str, Column]:
+    return {name: _numeric_value(name) for name in settings.numeric}
+
+
+def _levels(settings: TrainingSettings) -> dict[str, Column]:
+    return {name: F.expr(level_sql(name)) for name in settings.categorical}
+
+
 def _count_values(sample: DataFrame, values: dict[str, Column], target: str) -> DataFrame:
     """``n`` and ``bads`` per feature and non-null value. Features travel as numbers until counted."""
     name = F.expr(f"array({sql_list(values)})[position]")
@@ -44,6 +52,25 @@ def _count_values(sample: DataFrame, values: dict[str, Column], target: str) ->
     )
 
 
+def _count_candidates(sample: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, DataFrame]:
+    """The value counts of the numeric features and those of the categorical ones, from one scan."""
+    no_number, no_level = F.lit(None).cast("double"), F.lit(None).cast("string")
+    entries = [(number, no_level) for number in _numbers(settings).values()]
+    entries += [(no_number, level) for level in _levels(settings).values()]
+    cells = [cell for position, entry in enumerate(entries) for cell in (F.lit(position), *entry)]
+    name = F.expr(f"array({sql_list([*settings.numeric, *settings.categorical])})[position]")
+    counts = materialize(
+        sample.select(settings.target, F.stack(F.lit(len(entries)), *cells).alias("position", "number", "level"))
+        .groupBy("position", "number", "level")
+        .agg(F.count("*").alias("n"), F.sum(settings.target).alias("bads"))
+    )
+    numbers, levels = (
+        counts.where(value.isNotNull()).select(name.alias("feature"), value.alias("value"), "n", "bads")
+        for value in (F.col("number"), F.col("level"))
+    )
+    return numbers, levels
+
+
 def fine_bins(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
     """Exact quantile bins of each numeric feature, with its rank correlation with the target.
 
@@ -51,8 +78,10 @@ def fine_bins(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING)
     tells, in whole numbers, how many quantiles lie below it, and values that agree in this form a
     bin. The same ranks give Spearman's coefficient, so the sample is read only once.
     """
-    parts = settings.fine_bins
-    counts = _count_values(sample, {name: _numeric_value(name) for name in settings.numeric}, settings.target)
+    return _cut_at_quantiles(_count_values(sample, _numbers(settings), settings.target), settings.fine_bins)
+
+
+def _cut_at_quantiles(counts: DataFrame, parts: int) -> DataFrame:
     ranked = with_positions(counts, "feature", "value", "n").selectExpr(
         "*",
         f"IF(below = 0, 0, ({parts} * below - 1) DIV (group_rows - 1)) AS quantiles_below",
@@ -141,6 +170,10 @@ class Classing:
         _, border = min((abs(steps[border]), border) for border in (place - 1, place) if border in steps)
         return self._without(border).sturdy(min_share)
 
+    def coarse(self, min_share: float) -> Classing:
+        """The final bins: first made monotonic, then rid of weak bins."""
+        return self.monotonic().sturdy(min_share)
+
     def to_bins(self) -> NumericBins:
         """The bin definition with these edges."""
         return NumericBins(self.feature, tuple(interval.upper_edge for interval in self.intervals[:-1]))
@@ -157,10 +190,12 @@ class Classing:
 
 def fine_classings(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> list[Classing]:
     """The fine bins of every numeric feature, fetched for merging. An all-null feature has none."""
-    if not settings.numeric:
-        return []
+    return _fetch_classings(fine_bins(sample, settings), settings) if settings.numeric else []
+
+
+def _fetch_classings(fine: DataFrame, settings: TrainingSettings) -> list[Classing]:
     limit = len(settings.numeric) * settings.fine_bins
-    rows = sorted(collect_bounded(fine_bins(sample, settings), limit, "fine bins"), key=lambda row: row.bin_no)
+    rows = sorted(collect_bounded(fine, limit, "fine bins"), key=lambda row: row.bin_no)
     falling = {row.feature for row in rows if row.spearman is not None and row.spearman < 0}
     return [
         Classing(
@@ -173,8 +208,8 @@ def fine_classings(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAIN
 
 
 def coarse_classings(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> list[Classing]:
-    """The final numeric bins: first made monotonic, then rid of weak bins."""
-    return [fine.monotonic().sturdy(settings.min_bin_share) for fine in fine_classings(sample, settings)]
+    """The final bins of every numeric feature."""
+    return [fine.coarse(settings.min_bin_share) for fine in fine_classings(sample, settings)]
 
 
 def categorical_bins(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
@@ -183,9 +218,12 @@ def categorical_bins(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRA
     Rare levels share the bin ``OTHER``. If even that pool is rare, they join the most frequent level.
     ``MISSING`` is never pooled.
     """
-    levels = {name: F.expr(level_sql(name)) for name in settings.categorical}
-    counts = materialize(_count_values(sample, levels, settings.target).withColumnRenamed("value", "level"))
-    sample_rows = counts.agg(F.sum("n") / len(levels)).scalar()
+    return _pool_levels(materialize(_count_values(sample, _levels(settings), settings.target)), settings)
+
+
+def _pool_levels(value_counts: DataFrame, settings: TrainingSettings) -> DataFrame:
+    counts = value_counts.withColumnRenamed("value", "level")
+    sample_rows = counts.agg(F.sum("n") / len(settings.categorical)).scalar()
     level, n = F.col("level"), F.col("n")
     flagged = counts.withColumn("rare", (n / sample_rows < settings.min_level_share) & (level != MISSING))
     pool_is_rare = F.sum(F.when(F.col("rare"), n)) / F.sum(n) < settings.min_level_share
@@ -198,12 +236,12 @@ def categorical_bins(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRA
     )
 
 
-def _categorical_definitions(sample: DataFrame, settings: TrainingSettings) -> list[CategoricalBins]:
+def _categorical_definitions(counts: DataFrame, settings: TrainingSettings) -> list[CategoricalBins]:
     if not settings.categorical:
         return []
     # Unlisted levels fall into OTHER anyway, so one entry stands for all levels of that bin.
     level = F.when(F.col("bin") == OTHER, OTHER).otherwise(F.col("level"))
-    entries = materialize(categorical_bins(sample, settings).select("feature", level.alias("level"), "bin"))
+    entries = materialize(_pool_levels(counts, settings).select("feature", level.alias("level"), "bin"))
     # Levels with a bin of their own are few, since each holds a fixed share of the loans.
     is_rare = F.col("level") != F.col("bin")
     bins = sorted(collect_bounded(entries.groupBy("feature", "bin").agg(F.bool_or(is_rare)), MAX_BINS, "bins"))
@@ -228,14 +266,17 @@ class Binning:
 
 
 def fit_bins(sample: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> Binning:
-    """Bin every candidate on a sample whose rows all have a target."""
+    """Bin every candidate on a sample whose rows all have a target. The sample is read once."""
+    if not settings.numeric and not settings.categorical:
+        return Binning([], {})
+    numbers, levels = _count_candidates(sample, settings)
     numeric, categorical = concurrently(
         sample.sparkSession,
-        lambda: coarse_classings(sample, settings),
-        lambda: _categorical_definitions(sample, settings),
+        lambda: _fetch_classings(_cut_at_quantiles(numbers, settings.fine_bins), settings),
+        lambda: _categorical_definitions(levels, settings),
     )
     return Binning(
-        bins=[*(classing.to_bins() for classing in numeric), *categorical],
+        bins=[*(fine.coarse(settings.min_bin_share).to_bins() for fine in numeric), *categorical],
         trends={classing.feature: classing.trend for classing in numeric},
     )
 
