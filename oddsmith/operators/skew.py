@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.literals import Scalar, sql_list, sql_name
+from oddsmith.runtime import fits_broadcast
 
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
@@ -19,6 +20,26 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ballast() -> Column:
+    """Eight bytes that do not compress. Spark splits a task by its compressed bytes, and identical rows have few."""
+    return F.xxhash64(F.monotonically_increasing_id())
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
+    """Semi- or anti-join ``rows`` to stored ``keys``, on all of their columns.
+
+    With few keys the rows are not shuffled. With many, the rows carry :func:`ballast`, so Spark splits even
+    a mass of identical ones, and no pass is spent on finding them.
+    """
+    if fits_broadcast(key_count):
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    listed = keys.toDF(*[f"listed_{name}" for name in keys.columns])
+    equal = [F.col(own) == F.col(other) for own, other in zip(keys.columns, listed.columns)]
+    # Always true. As it needs both sides, the ballast cannot be pruned before the shuffle.
+    keeps_ballast = F.xxhash64("ballast", *listed.columns).bitwiseOR(1) != 0
+    return rows.withColumn("ballast", ballast()).join(listed, [*equal, keeps_ballast], how).drop("ballast")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The most frequent values of a key with their row counts, null among them if it is frequent."""

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from oddsmith.config import DEFAULT_POLICY, TARGET, LabelPolicy
 from oddsmith.functions.measures import total
 from oddsmith.operators.labels import EVENT_COLUMNS, apply_labels, window_events
-from oddsmith.operators.skew import HotKeys
-from oddsmith.runtime import broadcast_if_small
+from oddsmith.operators.skew import HotKeys, filter_by_keys
 
 MONTH_KEY = ["loan_id", "period_month"]
 ORDINARY_ID_BYTES = 32
@@ -53,13 +52,15 @@ def weighted_count(winners: DataFrame) -> int:
 
 
 def overlay(performance: DataFrame, winners: DataFrame, winner_count: int) -> DataFrame:
-    """The panel with each winner in place of all rows of its loan and month.
+    """The panel with each winner in place of all rows of its loan and month."""
+    unchanged = filter_by_keys(performance, winners.select(MONTH_KEY), winner_count, "left_anti")
+    return unchanged.unionByName(winners, allowMissingColumns=True)
 
-    With few winners the panel is not shuffled. With many, both sides of the join come straight from
-    a shuffle, so Spark can split a month of a loan that is repeated without end.
-    """
-    keys = broadcast_if_small(winners.select(MONTH_KEY), winner_count)
-    return performance.join(keys, MONTH_KEY, "left_anti").unionByName(winners, allowMissingColumns=True)
+
+def updated_histories(performance: DataFrame, winners: DataFrame, winner_count: int) -> DataFrame:
+    """The rows of :func:`overlay` for just the loans that have a winner."""
+    their_rows = filter_by_keys(performance, winners.select("loan_id"), winner_count, "left_semi")
+    return overlay(their_rows, winners, winner_count)
 
 
 def relabel(

@@ -13,7 +13,7 @@ from oddsmith.operators.cleaning import clean_performance, clean_updates
 from oddsmith.operators.labels import latest_month
 from oddsmith.plans.books import RawBook
 from oddsmith.plans.ingest import store_typed
-from oddsmith.runtime import broadcast_if_small, concurrently, materialize
+from oddsmith.runtime import concurrently, materialize
 from oddsmith.sources.inputs import input_fingerprint, read_input
 from oddsmith.sources.progress import Stage, run_stages
 from oddsmith.sources.warehouse import REWRITE, Change, Warehouse
@@ -72,14 +72,12 @@ def refresh_outcomes(
     histories of the loans that they touch are aggregated again.
     """
     winners = materialize(updates.latest_versions(typed_updates))
-    winner_count = updates.weighted_count(winners)
-    touched = winners.select("loan_id")
-    their_rows = performance.join(broadcast_if_small(touched, winner_count), "loan_id", "left_semi")
+    touched = winners.select("loan_id").distinct()
+    history = updates.updated_histories(performance, winners, updates.weighted_count(winners))
     outcomes = store.read_for_update("loan_outcomes")
     # An update adds or replaces a month and never removes one, so the latest month cannot fall.
     as_of = F.greatest("as_of_month", latest_month(winners))
-    history = updates.overlay(their_rows, winners, winner_count)
-    relabelled = materialize(updates.relabel(outcomes, touched.distinct(), history, as_of, policy))
+    relabelled = materialize(updates.relabel(outcomes, touched, history, as_of, policy))
     tables = {"outcome_changes": updates.label_changes(relabelled), "loan_outcomes": relabelled.drop("old")}
     store.publish([Change(store.draft(name, rows), name, REWRITE) for name, rows in tables.items()])
     return store.read("outcome_changes")

@@ -65,9 +65,14 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a narrow frame of this length may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow frame of known length for broadcast; a longer one is joined by shuffle."""
-    return F.broadcast(keys) if row_count <= MAX_BROADCAST_ROWS else keys
+    return F.broadcast(keys) if fits_broadcast(row_count) else keys
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oddsmith.operators import labels, scoring
-from oddsmith.operators.updates import overlay
+from oddsmith.operators.binning import fit_bins
+from oddsmith.operators.updates import overlay, updated_histories
 from oddsmith.plans import binning, charts, ingest, outcomes, quality, reporting, validation
 from oddsmith.plans.books import ModelBook, RawBook
 from oddsmith.runtime import MAX_BROADCAST_ROWS, materialize
@@ -83,6 +85,25 @@ def test_spark_splits_a_hot_key_when_updates_are_too_many_to_broadcast(spark, pl
     assert "skew=true" in plan(merged)
 
 
+@pytest.mark.parametrize(("merge", "rows"), [(overlay, 90_001), (updated_histories, 60_001)])
+def test_identical_rows_are_spread_when_updates_are_too_many_to_broadcast(spark, merge, rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    # Several times what the identical rows compress to by themselves.
+    for setting in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "50k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    panel = session.range(0, 90_000, numPartitions=16).selectExpr(
+        "IF(id % 3 = 0, 'hot', STRING(id)) AS loan_id", "date_from_unix_date(INT(id % 3)) AS period_month"
+    )
+    new_month = session.sql("SELECT 'hot', DATE'2020-01-01'")
+    winners = materialize(panel.where("unix_date(period_month) = 1").union(new_month))
+    merged = merge(panel, winners, MAX_BROADCAST_ROWS + 1)
+    by_task = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == rows and max(by_task) < 10_000
+
+
 def test_a_month_of_identical_rows_is_written_by_many_tasks(spark, output):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -123,3 +144,9 @@ def test_reports_share_their_scans_of_the_book(spark, tiny_dir, tmp_path, report
     loans = [model_loan(number, target=number % 2, property_state="CA") for number in range(10_000)]
     folder = write_inputs(tmp_path, cards_from=tiny_dir, model_loans=loans)
     assert workload(spark, lambda: report(spark, folder).collect()).read // len(loans) == scans
+
+
+def test_all_candidates_are_binned_from_one_scan(spark, tmp_path):
+    loans = [model_loan(number, target=number % 2) for number in range(10_000)]
+    sample = ModelBook(spark, write_inputs(tmp_path, model_loans=loans)).sample
+    assert workload(spark, lambda: fit_bins(sample)).read // len(loans) == 1
