@@ -52,15 +52,19 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 ORDINARY = "ordinary"
 MAX_EXAMPLE_LENGTH = 256
 MAX_KINDS = 200
-SPANS = "spans array<struct<kind: string, start: long, end: long, margin: double>>"
+SPANS = "spans array<struct<kind: string, start: long, end: long, secret_start: long, margin: double>>"
 
 
 class Span(NamedTuple):
-    """A secret, without its context, in code points and end excluded. An automaton adds its ``margin`` in bits."""
+    """A match, in code points and end excluded. An automaton adds its ``margin`` in bits.
+
+    The secret itself runs from ``secret_start`` to the end. Only an assignment has text, its name, before that.
+    """
 
     kind: str
     start: int
     end: int
+    secret_start: int
     margin: float | None = None
 
 
@@ -115,14 +119,14 @@ def _matches(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[re.Match[s
     present = [pc.match_substring_regex(texts, pattern).to_pylist() for pattern, _ in PATTERNS.values()]
     for text, *kinds_present in zip(texts.to_pylist(), *present):
         spans = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(), match.start(1))
             for (kind, (pattern, shortest)), is_present in zip(PATTERNS.items(), kinds_present)
             for match in (re.finditer(pattern, text, re.ASCII) if is_present else ())
             if len(match[1]) >= shortest
         ]
         covered = bytearray(len(text))
         for span in spans:
-            covered[span.start : span.end] = b"\1" * (span.end - span.start)
+            covered[span.secret_start : span.end] = b"\1" * (span.end - span.secret_start)
         yield text, spans, [token for token in CANDIDATE.finditer(text) if covered.find(0, *token.span()) >= 0]
 
 
@@ -131,7 +135,7 @@ def _findings(texts: pa.Array, model: FormatModel) -> Iterator[tuple[str, list[S
         for token in tokens:
             if recognised := model.recognise(token[0]):
                 margin, kind = recognised
-                spans.append(Span(f"like_{kind}", *token.span(), margin))
+                spans.append(Span(f"like_{kind}", *token.span(), token.start(), margin))
         yield text, sorted(spans, key=lambda span: span.start)
 
 
@@ -150,7 +154,7 @@ def label_tokens(documents: DataFrame) -> DataFrame:
 
     def label(texts: pa.Array) -> list[list[list[tuple[str, str]]]]:
         labelled = [
-            [(span.kind, text[span.start : span.end]) for span in spans]
+            [(span.kind, text[span.secret_start : span.end]) for span in spans]
             + [(ORDINARY, token[0]) for token in tokens]
             for text, spans, tokens in _matches(texts)
         ]
@@ -193,7 +197,7 @@ def redact_secrets(documents: DataFrame, model: FormatModel, placeholder: str =
 
     def redact(text: str, spans: list[Span]) -> str:
         parts, position = [], 0
-        for _, start, end, _ in spans:
+        for start, end in sorted((span.secret_start, span.end) for span in spans):
             if start >= position:
                 parts += [text[position:start], placeholder]
             position = max(position, end)

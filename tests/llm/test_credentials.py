@@ -29,7 +29,7 @@ def house_key() -> str:
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
-    spans = [("assign", *match.span(2)) for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -87,11 +87,17 @@ def test_ordinary_long_tokens_are_left_alone(model, token):
     assert model.recognise(token) is None
 
 
+def test_an_assignment_is_reported_whole_with_the_start_of_its_value(spark, model):
+    (row,) = credentials.find_secrets(as_documents(spark, [(1, f"😀 token = {'0af3' * 6}")]), model).collect()
+    assert [span[:4] for span in row.spans] == [("assign", 2, 34, 10), ("hex", 10, 34, 10)]
+
+
 def test_redaction_removes_only_the_secrets(spark, model):
     texts = {
         f"é 😀 key {house_key()}.": "é 😀 key [SECRET].",
         f'token = "{"0af3" * 10}" stays': 'token = "[SECRET]" stays',
         f"AKIA{'Z9' * 8} and password: hunter22": "[SECRET] and password: [SECRET]",
+        f"{'0af3' * 6}api_key=hunter22": "[SECRET]pi_key=[SECRET]",
         "nothing here": "nothing here",
         "": "",
         None: None,
