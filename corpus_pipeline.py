@@ -5,12 +5,17 @@ Every stage takes the documents that the one before kept. All but the last retur
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.llm import credentials, mixing, near_duplicates, packing, quality_rules, queries
 from oddsmith.llm.frames import stored
 from oddsmith.llm.tables import read_labels, read_table
+from oddsmith.sources.inputs import input_fingerprint
+from oddsmith.sources.progress import Stage, run_stages
+from oddsmith.sources.warehouse import REPLACE, Change, Warehouse
 
 
 def _boxed(docs: DataFrame, *columns: str) -> DataFrame:
@@ -31,8 +36,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential with a placeholder, and bring ``n_chars`` up to date."""
-    redacted = credentials.redact_secrets(docs, credentials.learn_formats(credentials.label_tokens(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return credentials.redact_secrets(docs, credentials.learn_formats(credentials.label_tokens(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def _assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.assemble_sequences(pieces, queries.WINDOW)
+
+
+def build_training_set(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Keep every stage's result as a table in ``output``, and return the last one, the padded ``sequences``.
+
+    Run again after a failure, it goes on from the first stage that did not finish. If the files of the documents
+    or labels have changed, it starts over, and the old tables move to ``_superseded``.
+    """
+    store, steps = Warehouse(spark, output), [*STAGES, ("sequences", _assemble)]
+
+    def build(place: int) -> None:
+        name, stage = steps[place]
+        docs = store.read(steps[place - 1][0]) if place else read_table(spark, sf_dir, "documents")
+        store.publish([Change(store.draft(name, stage(spark, docs, sf_dir)), name, REPLACE)])
+
+    inputs = input_fingerprint(spark, sf_dir, "documents", "labels")
+    stages = [Stage(name, partial(build, place), inputs, (name,)) for place, (name, _) in enumerate(steps)]
+    run_stages(store, "build_training_set", stages)
+    return store.read("sequences")

@@ -193,7 +193,10 @@ def find_secrets(documents: DataFrame, model: FormatModel, keep: Iterable[str] =
 
 
 def redact_secrets(documents: DataFrame, model: FormatModel, placeholder: str = "[SECRET]") -> DataFrame:
-    """All rows and columns, with ``placeholder`` for every secret; overlapping ones share it. Null stays null."""
+    """All rows and columns, with ``placeholder`` for every secret; overlapping ones share it.
+
+    A column ``n_chars`` gets the new length of a changed text. Rows without a secret or a text stay as they are.
+    """
 
     def redact(text: str, spans: list[Span]) -> str:
         parts, position = [], 0
@@ -208,6 +211,9 @@ def redact_secrets(documents: DataFrame, model: FormatModel, placeholder: str =
 
     scanned = annotate(documents.select(F.struct("*").alias("row"), "text"), ["row"], "redacted string", changed)
     row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
+    if "n_chars" in documents.columns:
+        new_length = F.length("redacted").cast(documents.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(new_length, "row.n_chars"))
     return scanned.select(row.alias("row")).select("row.*")
 
 

@@ -107,3 +107,9 @@ def test_redaction_removes_only_the_secrets(spark, model):
     assert redacted.columns == documents.columns
     assert [row.text for row in redacted.orderBy("doc_id").collect()] == list(texts.values())
     assert not any(row.spans for row in credentials.find_secrets(redacted, model).collect())
+
+
+def test_only_a_changed_text_gets_a_new_length(spark, model):
+    rows = [("token=hunter2222", 16), ("clean", None), ("miscounted", 3), (None, 0)]
+    redacted = credentials.redact_secrets(local_frame(spark, rows, "text string, n_chars int"), model)
+    assert redacted.collect() == [("token=[SECRET]", 14), *rows[1:]] and redacted.dtypes[1] == ("n_chars", "int")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -86,3 +87,20 @@ def test_the_command_line_writes_a_result_but_overwrites_none(spark, tmp_path, o
 
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_a_stopped_build_goes_on_from_the_stage_that_failed(spark, tmp_path, output, monkeypatch):
+    def fail(*_):
+        raise ConnectionError("The cluster is gone.")
+
+    folder = write_tables(tmp_path, documents=[(key, prose(key % 30), "en") for key in range(40)])
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(queries, "language_rates", fail)
+        corpus_pipeline.build_training_set(spark, folder, output)
+    written = set(Path(output).glob("*/*.parquet"))
+    assert {file.parent.name for file in written} == {"quality_rules", "near_duplicates", "secret_scans"}
+    sequences = corpus_pipeline.build_training_set(spark, folder, output).collect()
+    pieces = spark.read.parquet(f"{output}/packing").collect()
+    assert all(file.exists() for file in written)
+    assert sum(row.n_tokens for row in sequences) == sum(row.length for row in pieces) > 0
+    assert {row.doc_id for row in pieces} <= set(range(30))
