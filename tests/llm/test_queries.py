@@ -90,7 +90,7 @@ def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
 
 
 def test_a_stopped_build_goes_on_from_the_stage_that_failed(spark, tmp_path, output, monkeypatch):
-    def fail(*_):
+    def fail(*arguments, **settings):
         raise ConnectionError("The cluster is gone.")
 
     folder = write_tables(tmp_path, documents=[(key, prose(key % 30), "en") for key in range(40)])
