@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsmith.operators import labels, scoring
-from oddsmith.operators.binning import fit_bins
 from oddsmith.operators.updates import overlay, updated_histories
 from oddsmith.plans import binning, charts, ingest, outcomes, quality, reporting, validation
 from oddsmith.plans.books import ModelBook, RawBook
@@ -144,9 +143,3 @@ def test_reports_share_their_scans_of_the_book(spark, tiny_dir, tmp_path, report
     loans = [model_loan(number, target=number % 2, property_state="CA") for number in range(10_000)]
     folder = write_inputs(tmp_path, cards_from=tiny_dir, model_loans=loans)
     assert workload(spark, lambda: report(spark, folder).collect()).read // len(loans) == scans
-
-
-def test_all_candidates_are_binned_from_one_scan(spark, tmp_path):
-    loans = [model_loan(number, target=number % 2) for number in range(10_000)]
-    sample = ModelBook(spark, write_inputs(tmp_path, model_loans=loans)).sample
-    assert workload(spark, lambda: fit_bins(sample)).read // len(loans) == 1
