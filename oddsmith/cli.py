@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from oddsmith import plans, streaming
 from oddsmith.session import build_session, single_machine_settings
+from oddsmith.sources.progress import CARD_STEPS
 from oddsmith.streaming.runner import Pace
 
 # The flag, and its argparse settings, of each query parameter that the command line can set.
@@ -20,7 +22,9 @@ OPTIONS = {
     "data_dir": ("--input", {"required": True, "metavar": "FOLDER", "help": "folder of the input tables"}),
     "output": ("--output", {"required": True, "metavar": "FOLDER", "help": "folder whose tables are replaced"}),
     "staging": ("--staging", {"metavar": "FOLDER", "help": "folder for the staged gzip files"}),
-    "model": ("--model", {"metavar": "FOLDER", "help": "score with the card trained into this output folder"}),
+    "model": ("--model", {"metavar": "FOLDER", "help": "use the card that was saved in this folder"}),
+    "steps": ("--steps", {"nargs": "+", "choices": CARD_STEPS, "help": "run only these steps"}),
+    "display_names": ("--display-names", {"type": json.loads, "metavar": "JSON", "help": "names by feature"}),
     "strict": ("--strict", {"action": "store_true", "help": "stop if any row is rejected"}),
     "pace": ("--every", {"type": Pace, "metavar": "INTERVAL", "help": "keep running, as in --every '5 minutes'"}),
 }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.config import TARGET
 from oddsmith.functions.risk import log_odds
+from oddsmith.model.baseline import Baseline
 from oddsmith.model.bins import CategoricalBins, NumericBins, bins_from_document, bins_to_document
 from oddsmith.model.scaling import Scaling
 
@@ -47,7 +48,8 @@ class Characteristic:
 class Scorecard:
     """Everything needed to score a loan, and the ``target`` column whose defaults the scores predict.
 
-    A card without characteristics records a failed training.
+    A card without characteristics records a failed training. One without a ``baseline``, as analysts keep
+    them, is monitored against the training role of the book that it scores.
     """
 
     characteristics: tuple[Characteristic, ...] = ()
@@ -56,6 +58,7 @@ class Scorecard:
     scaling: Scaling = Scaling()
     calibration: Calibration | None = None
     target: str = TARGET
+    baseline: Baseline | None = None
 
     @property
     def features(self) -> list[str]:
@@ -93,6 +96,7 @@ class Scorecard:
                 for item in self.characteristics
             },
             "calibration": asdict(self.calibration) if self.calibration else None,
+            "baseline": asdict(self.baseline) if self.baseline else None,
         }
 
     @classmethod
@@ -112,4 +116,5 @@ class Scorecard:
             scaling=Scaling(**document["scaling"]),
             calibration=Calibration(**document["calibration"]) if document["calibration"] else None,
             target=document.get("target", TARGET),
+            baseline=Baseline(**document["baseline"]) if document.get("baseline") else None,
         )

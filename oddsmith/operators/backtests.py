@@ -1,4 +1,4 @@
-"""Validation of a card within the parts of a book: by place and by servicer."""
+"""Validation of a card within the parts of a book: by place, by vintage and by servicer."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.config import DEFAULT_POLICY, LabelPolicy
+from oddsmith.functions.measures import weighted_mean
 from oddsmith.model.scorecard import Scorecard
 from oddsmith.operators.bands import ScoreBands
-from oddsmith.operators.calibration import backtest
+from oddsmith.operators.calibration import backtest, calibration_parameters
 from oddsmith.operators.discrimination import discrimination
 from oddsmith.operators.labels import MonthTests, window_complete
 
@@ -28,6 +29,21 @@ def segment_validation(histogram: DataFrame, by: Sequence[str], card: Scorecard,
     return bands.with_psi(measured.select(*by, *columns))
 
 
+def vintage_review(histogram: DataFrame, bands: ScoreBands, developed: Scorecard, recalibrated: Scorecard) -> DataFrame:
+    """Discrimination and drift of every vintage, and its predicted risk under a card's old and new calibration."""
+    pd = F.col("pd")
+    risks = {"mean_pd": pd, "old_pd_pit": developed.point_in_time(pd), "new_pd_pit": recalibrated.point_in_time(pd)}
+    measured = discrimination(
+        bands.assign(histogram),
+        ["orig_year"],
+        F.sum("loans").alias("loans"),
+        bands.band_loans(),
+        *[weighted_mean(risk, "loans").alias(name) for name, risk in risks.items()],
+    )
+    figures = ["loans", F.col("n").alias("labeled"), "bads", "gini", "ks", "psi", "status", *risks]
+    return bands.with_psi(measured).select("orig_year", *figures, *calibration_parameters(recalibrated))
+
+
 def servicer_backtest(
     scored: DataFrame, performance: DataFrame, as_of: Column, policy: LabelPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -7,18 +7,40 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from oddsmith.config import ROLES, TRAIN
 from oddsmith.functions.literals import sql_list, sql_literal
 from oddsmith.functions.measures import sorted_names, total, totals, weighted_mean
 from oddsmith.functions.risk import drift_status, stability_index
+from oddsmith.model.baseline import Baseline
 from oddsmith.runtime import collect_bounded, local_frame
 
 MAX_DISTINCT_SCORES = 1_000_000
 
 
+def training_scores(histogram: DataFrame, score: str = "score") -> list[Row]:
+    """Each different ``score`` of the training role with its ``loans``, ascending."""
+    train = histogram.where(F.col("sample_role") == TRAIN).groupBy(F.col(score).alias("score"))
+    return sorted(collect_bounded(train.agg(F.sum("loans").alias("loans")), MAX_DISTINCT_SCORES, "different scores"))
+
+
+def score_quantiles(rows: Sequence[Row], parts: int = 10) -> list[float]:
+    """The exactly interpolated cuts between equal parts of :func:`training_scores`, equal cuts too."""
+    ends = list(accumulate(row.loans for row in rows))
+
+    def score_at(position: int) -> int:
+        return rows[bisect_right(ends, position)].score
+
+    def quantile(number: int) -> float:
+        position, rest = divmod((ends[-1] - 1) * number, parts)
+        low, high = score_at(position), score_at(position + bool(rest))
+        return (low * parts + (high - low) * rest) / parts
+
+    return [quantile(number) for number in range(1, parts)] if rows else []
+
+
 @dataclass(frozen=True)
 class ScoreBands:
     """Right-closed bands, ``B01`` being the riskiest, and the training loans in each."""
@@ -26,24 +48,16 @@ class ScoreBands:
     cuts: Sequence[float]
     train_loans: Sequence[int]
 
+    @classmethod
+    def of(cls, baseline: Baseline) -> ScoreBands:
+        """The bands that were saved with a card."""
+        return cls(baseline.cuts, baseline.band_loans)
+
     @classmethod
     def fit(cls, histogram: DataFrame, n_bands: int = 10) -> ScoreBands:
         """Cut at the distinct, exactly interpolated quantiles of the training role's scores."""
-        train = histogram.where(F.col("sample_role") == TRAIN).groupBy("score").agg(F.sum("loans").alias("loans"))
-        rows = sorted(collect_bounded(train, MAX_DISTINCT_SCORES, "different scores"))
-        if not rows:
-            return cls([], [0])
-        ends = list(accumulate(row.loans for row in rows))
-
-        def score_at(position: int) -> int:
-            return rows[bisect_right(ends, position)].score
-
-        def quantile(number: int) -> float:
-            position, rest = divmod((ends[-1] - 1) * number, n_bands)
-            low, high = score_at(position), score_at(position + bool(rest))
-            return (low * n_bands + (high - low) * rest) / n_bands
-
-        cuts = sorted({quantile(number) for number in range(1, n_bands)})
+        rows = training_scores(histogram)
+        cuts = sorted(set(score_quantiles(rows, n_bands)))
         train_loans = [0] * (len(cuts) + 1)
         for row in rows:
             train_loans[bisect_left(cuts, row.score)] += row.loans

@@ -162,3 +162,34 @@ def plotted_points(datasets: Mapping[str, DataFrame]) -> DataFrame:
         for chart, axes in CHART_AXES.items()
     ]
     return reduce(DataFrame.unionByName, points)
+
+
+def fact_sheet(dash_scorecard: DataFrame, dash_csi: DataFrame, ranges: DataFrame, ranked: DataFrame) -> DataFrame:
+    """One row for each feature of a published card: its name, strength, points and worst drift.
+
+    ``ranges`` and ``ranked`` are the datasets of :func:`points_range` and :func:`scorecard`. Features are told
+    apart by their own names, so several may share a display name. Of equal drifts the earliest counts.
+    """
+    on_card = dash_scorecard.groupBy("feature").agg(
+        F.max("model_coefficient").alias("model_coefficient"),
+        F.count("*").alias("n_bins"),
+        F.max("median_yearly_csi").alias("median_yearly_csi"),
+    )
+    worst_year = F.max_by("orig_year", F.struct("csi", -F.col("orig_year")))
+    worst = dash_csi.groupBy("feature").agg(F.max("csi").alias("max_csi"), worst_year.alias("max_csi_year"))
+    ranks = ranked.select("feature", "feature_rank").distinct()
+    sheet = ranges.join(ranks, "feature").join(on_card, "feature").join(worst, "feature", "left")
+    return sheet.select(
+        "feature",
+        "display_name",
+        "feature_rank",
+        "feature_iv",
+        "model_coefficient",
+        "n_bins",
+        "min_points",
+        "max_points",
+        "points_range",
+        "median_yearly_csi",
+        "max_csi",
+        "max_csi_year",
+    )

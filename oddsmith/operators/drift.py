@@ -5,7 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsmith.functions.measures import weighted_mean
 from oddsmith.functions.risk import drift_status, stability_index
+from oddsmith.model.baseline import Baseline
+from oddsmith.model.scorecard import Scorecard
+from oddsmith.runtime import collect_bounded, local_frame
+
+
+def loans_by_bin(counts: DataFrame, card: Scorecard) -> dict[str, dict[str, int]]:
+    """Fetch counts that have at most one row for each ``feature`` and ``bin`` of a card."""
+    rows = sorted(collect_bounded(counts, sum(len(bins.labels) for bins in card.bins), "bins"))
+    return {feature: {row.bin: row.loans for row in rows if row.feature == feature} for feature in card.features}
+
+
+def against_baseline(counts: DataFrame, baseline: Baseline | None) -> DataFrame:
+    """Bin counts with what each row adds to the ``expected`` loans.
+
+    A saved baseline comes as further rows without a vintage. Without one, the rows marked ``is_train`` serve.
+    """
+    if baseline is None:
+        return counts.withColumn("expected", F.when(F.col("is_train"), F.col("loans")))
+    saved = [(feature, *entry) for feature, loans in baseline.bin_loans.items() for entry in loans.items()]
+    expected = local_frame(counts.sparkSession, saved, "feature string, bin string, expected bigint")
+    return counts.unionByName(expected, allowMissingColumns=True)
 
 
 def characteristic_index(counts: DataFrame, expected: Column, actual: Column) -> DataFrame:
@@ -36,13 +58,39 @@ def characteristic_index(counts: DataFrame, expected: Column, actual: Column) ->
     )
 
 
-def feature_csi(counts: DataFrame) -> DataFrame:
-    """Each feature's drift by vintage against the rows of ``counts`` that are marked ``is_train``."""
-    loans = F.col("loans")
-    index = characteristic_index(counts, expected=F.when(F.col("is_train"), loans), actual=loans)
+def feature_csi(counts: DataFrame, baseline: Baseline | None = None) -> DataFrame:
+    """Each feature's drift by vintage from a saved baseline, or else from the rows marked ``is_train``."""
+    index = characteristic_index(against_baseline(counts, baseline), F.col("expected"), F.col("loans"))
     return index.withColumn("status", drift_status(F.col("csi")))
 
 
+def shift_attribution(counts: DataFrame, points: DataFrame, baseline: Baseline | None = None) -> DataFrame:
+    """Split the change of each vintage's mean score into the points that each feature gained or lost.
+
+    ``points`` lists every ``feature`` and ``bin`` of a card. A score is a sum of points, so a vintage's
+    ``points_shift`` values add up to its ``score_shift``. Both are null if the baseline holds no loans.
+    """
+    feature, priced = Window.partitionBy("feature"), F.col("points").cast("double") * F.col("expected")
+    by_vintage = (
+        against_baseline(counts, baseline)
+        .join(F.broadcast(points), ["feature", "bin"])
+        .groupBy("orig_year", "feature")
+        .agg(
+            F.sum("loans").alias("loans"),
+            weighted_mean("points", "loans").alias("mean_points"),
+            F.sum(priced).alias("expected_points"),
+            F.sum("expected").alias("expected"),
+        )
+    )
+    train_mean = F.try_divide(F.sum("expected_points").over(feature), F.sum("expected").over(feature))
+    return (
+        by_vintage.select("orig_year", "feature", "loans", "mean_points", train_mean.alias("train_mean_points"))
+        .where(F.col("loans").isNotNull())
+        .withColumn("points_shift", F.col("mean_points") - F.col("train_mean_points"))
+        .withColumn("score_shift", F.sum("points_shift").over(Window.partitionBy("orig_year")))
+    )
+
+
 def top_shifts(csi: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest shifts of any feature in any vintage, numbered from 1."""
     order = [F.desc("csi"), "feature", "orig_year"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.config import CATEGORICAL_CANDIDATES, DEFAULT_POLICY, NUMERIC_CANDIDATES, TRAIN, LabelPolicy
 from oddsmith.functions.measures import outcome_counts
+from oddsmith.model.baseline import Baseline
 from oddsmith.model.bins import AssignedBins, Bins
 from oddsmith.model.scorecard import Scorecard
 from oddsmith.operators import bands, calibration, discrimination, drift, evidence, features, labels, scoring
@@ -18,8 +19,8 @@ from oddsmith.operators.dashboards import OUTCOME_KEYS, STATE_KEYS
 from oddsmith.operators.selection import Candidates
 from oddsmith.operators.skew import HotKeys
 from oddsmith.operators.training import training_sample
-from oddsmith.runtime import computed_once, local_frame, materialize
-from oddsmith.sources.cards import CHAMPION, CardCatalogue, load_bins, load_card, load_catalogue, scoring_card
+from oddsmith.runtime import computed_once, concurrently, local_frame, materialize
+from oddsmith.sources.cards import CHAMPION, CardCatalogue, load_bins, load_card, load_catalogue, monitored_card
 from oddsmith.sources.inputs import read_input
 from oddsmith.sources.warehouse import Warehouse
 
@@ -67,7 +68,7 @@ class ScoredBook:
     """Scored loans, and the small aggregates from which all monitoring reports follow.
 
     Each aggregate is checkpointed, so any number of reports can share it. Defaults are those of the
-    card's own target.
+    card's own target. Bands and drift go by the card's baseline, or without one by this book's training role.
     """
 
     def __init__(self, scores: DataFrame, card: Scorecard, bins: Sequence[Bins]):
@@ -112,7 +113,18 @@ class ScoredBook:
     @computed_once
     def bands(self) -> bands.ScoreBands:
         """The deciles of the training scores."""
-        return bands.ScoreBands.fit(self.histogram)
+        return bands.ScoreBands.of(self.card.baseline) if self.card.baseline else bands.ScoreBands.fit(self.histogram)
+
+    def baseline(self) -> Baseline:
+        """The card's baseline. For a card without one, that of this book's training role."""
+        if self.card.baseline:
+            return self.card.baseline
+        train = self.scores.where(F.col("sample_role") == TRAIN)
+        counts = evidence.count_bins(train, self.bins, by=(), target=self.card.target)
+        deciles, bin_loans = concurrently(
+            train.sparkSession, lambda: self.bands, lambda: drift.loans_by_bin(counts, self.card)
+        )
+        return Baseline(deciles.cuts, deciles.train_loans, bin_loans)
 
     def validation_metrics(self) -> DataFrame:
         """Discrimination by role and by vintage."""
@@ -128,7 +140,11 @@ class ScoredBook:
 
     def csi_by_vintage(self) -> DataFrame:
         """Feature drift by vintage."""
-        return drift.feature_csi(self.bin_counts)
+        return drift.feature_csi(self.bin_counts, self.card.baseline)
+
+    def shift_attribution(self) -> DataFrame:
+        """The points that each feature gained or lost in each vintage."""
+        return drift.shift_attribution(self.bin_counts, self.points(), self.card.baseline)
 
     def calibration_bands(self) -> DataFrame:
         """The backtest of the card's calibration by role and band."""
@@ -147,15 +163,18 @@ class ScoredBook:
         stability = evidence.yearly_stability(self.bin_counts.where("is_train"), self.card.bins)
         return self.information_values().join(stability, "feature")
 
-    def scorecard(self) -> DataFrame:
-        """The bins that hold training loans, with their evidence and their points on the card."""
+    def points(self) -> DataFrame:
+        """Every bin that a loan can fall into, with its points."""
         points = [
             (item.feature, label, item.points.get(label, self.card.neutral_points))
             for item in self.card.characteristics
             for label in item.bins.labels
         ]
-        listed = local_frame(self.scores.sparkSession, points, "feature string, bin string, points bigint")
-        return self.woe_table().join(listed, ["feature", "bin"])
+        return local_frame(self.scores.sparkSession, points, "feature string, bin string, points bigint")
+
+    def scorecard(self) -> DataFrame:
+        """The bins that hold training loans, with their evidence and their points on the card."""
+        return self.woe_table().join(self.points(), ["feature", "bin"])
 
     def model_coefficients(self) -> DataFrame:
         """The coefficient of each of the card's features."""
@@ -211,7 +230,7 @@ class ModelBook:
 
     def scored(self, model: str | None = None) -> ScoredBook:
         """The book as the champion rates it, or the card that was trained into the folder ``model``."""
-        card = scoring_card(self.spark, self.data_dir, model) if model else self.catalogue.cards[CHAMPION]
+        card = monitored_card(self.spark, self.data_dir, model) if model else self.catalogue.cards[CHAMPION]
         return ScoredBook(scoring.apply_card(self.loans, card), card, card.bins)
 
 

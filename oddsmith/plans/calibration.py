@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from oddsmith.config import BACKTEST_ROLES, OUT_OF_TIME
 from oddsmith.operators import bands, calibration
 from oddsmith.plans.books import ModelBook, ScoredBook, champion_book
-from oddsmith.sources.cards import MODEL_DOCUMENT, holds_card, save_card
+from oddsmith.runtime import concurrently
+from oddsmith.sources.cards import MODEL_DOCUMENT, documentation, holds_card, model_folder, save_card
+from oddsmith.sources.progress import CALIBRATE, card_step
 from oddsmith.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,12 +33,14 @@ def store_calibration(store: Warehouse, book: ScoredBook, role: str = OUT_OF_TIM
         "calibration_bands": calibration.calibration_bands(book.histogram, card, book.bands),
         "score_to_pd": calibration.score_to_pd(book.histogram, card),
     }
-    lookup = store.replace_all(tables, csv_copies=True)["score_to_pd"]
-    if is_saved:
-        store.write_document(MODEL_DOCUMENT, card.to_document())
-    else:
-        save_card(store, card)
-    return lookup.select("*", *calibration.calibration_parameters(card))
+    with card_step(store, CALIBRATE):
+        stored, baseline = concurrently(store.spark, lambda: store.replace_all(tables, csv_copies=True), book.baseline)
+        card = replace(card, baseline=baseline)
+        if is_saved:
+            store.write_document(MODEL_DOCUMENT, card.to_document())
+        else:
+            save_card(store, card)
+    return stored["score_to_pd"].select("*", *calibration.calibration_parameters(card))
 
 
 def calibrate_scorecard(
@@ -44,9 +48,15 @@ def calibrate_scorecard(
 ) -> DataFrame:
     """Refit a card's calibration on the out-of-time sample, backtest it and publish the lookup.
 
-    The card is the stored champion, unless ``model`` names a training job's output folder.
+    The card is the stored champion, unless ``model`` names a training job's output folder. A card that is
+    saved in a new folder takes the tables that document it along.
     """
-    return store_calibration(Warehouse(spark, output), ModelBook(spark, data_dir).scored(model))
+    store = Warehouse(spark, output)
+    lookup = store_calibration(store, ModelBook(spark, data_dir).scored(model))
+    if model is not None:
+        described = documentation(model_folder(spark, model))
+        store.replace_all({name: rows for name, rows in described.items() if not store.exists(name)})
+    return lookup
 
 
 def calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:

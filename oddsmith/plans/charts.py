@@ -28,7 +28,7 @@ def build_chart_datasets(
 ) -> DataFrame:
     """Write one tidy CSV dataset per chart of the champion, or of ``model``, and return the plotted points."""
     store = Warehouse(spark, output)
-    exported = Dashboards(ModelBook(spark, data_dir).scored(model)).export(store)
+    exported = Dashboards.of(spark, data_dir, model).export(store)
     return charts.plotted_points(export_charts(store, exported, load_display_names(spark, data_dir)))
 
 

@@ -10,16 +10,18 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.config import DEFAULT_TRAINING, RAW_TARGET, TARGET, TrainingSettings
+from oddsmith.config import DEFAULT_TRAINING, RAW_TARGET, TARGET, TRAIN, TrainingSettings
 from oddsmith.functions.measures import weighted_mean
 from oddsmith.model.scorecard import Scorecard
 from oddsmith.operators import calibration, scoring, training
+from oddsmith.operators.dashboards import count_outcomes
 from oddsmith.operators.discrimination import discrimination
-from oddsmith.plans.books import ModelBook, stored_book
+from oddsmith.plans.books import ModelBook, ScoredBook, stored_book
 from oddsmith.plans.calibration import store_calibration
 from oddsmith.plans.validation import store_validation
 from oddsmith.runtime import concurrently
-from oddsmith.sources.cards import load_card, save_card
+from oddsmith.sources.cards import MODEL_DOCUMENT, load_card, save_card
+from oddsmith.sources.progress import SCORE, card_step
 from oddsmith.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,28 +29,46 @@ log = logging.getLogger(__name__)
 DEFAULT_DEFINITIONS = {"adjusted": TARGET, "unadjusted": RAW_TARGET}
 
 
-def store_training(store: Warehouse, loans: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
-    """Train a card, score all ``loans`` and store the model with its tables; return the card table.
+def store_training(
+    store: Warehouse, loans: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING, outcomes: DataFrame | None = None
+) -> DataFrame:
+    """Train a card, score all ``loans`` and store the model with its baseline and tables; return the card table.
 
-    Without a card the tables are replaced all the same, by empty ones, so nothing stale is left.
+    The counts of ``outcomes``, by default the loans' own, are kept for the dashboards. Without a card the
+    tables are replaced all the same, by empty ones, so nothing stale is left.
     """
     trained = training.train(training.training_sample(loans, settings.target), settings)
-    if not trained.card.features:
+    card = trained.card
+    if not card.features:
         log.warning("No feature survived training, so there is no card; %s says why.", store.path("feature_iv"))
     tables = {
         "feature_iv": training.candidate_table(trained.candidates, trained.trends),
         "model_coefficients": training.coefficient_table(trained.candidates),
         "scorecard": trained.card_table(),
     }
-    _, stored = concurrently(
-        store.spark,
-        lambda: store.replace("scores", scoring.scores_table(loans, trained.card)),
-        lambda: store.replace_all(tables, csv_copies=True),
-    )
-    save_card(store, trained.card)
+    developed_on = ScoredBook(scoring.apply_card(loans.where(F.col("sample_role") == TRAIN), card), card, card.bins)
+    with card_step(store, SCORE):
+        baseline, stored, *_ = concurrently(
+            store.spark,
+            developed_on.baseline,
+            lambda: store.replace_all(tables, csv_copies=True),
+            lambda: store.replace("scores", scoring.scores_table(loans, card)),
+            lambda: store.replace("outcome_counts", count_outcomes(loans if outcomes is None else outcomes)),
+        )
+        store.set_builder(MODEL_DOCUMENT, None)
+        save_card(store, replace(card, baseline=baseline))
     return stored["scorecard"]
 
 
+def store_development(store: Warehouse, loans: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
+    """Train, validate and calibrate, each on the stored results so far; return the validation metrics."""
+    store_training(store, loans, settings)
+    book = stored_book(store)
+    metrics = store_validation(store, book)
+    store_calibration(store, book)
+    return metrics
+
+
 def train_scorecard(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> DataFrame:
@@ -61,10 +81,7 @@ def develop_scorecard(
 ) -> DataFrame:
     """Train, validate and calibrate, each on the stored results so far, and report the card's quality."""
     store = Warehouse(spark, output)
-    store_training(store, ModelBook(spark, data_dir).loans, settings)
-    book = stored_book(store)
-    metrics = store_validation(store, book)
-    store_calibration(store, book)
+    metrics = store_development(store, ModelBook(spark, data_dir).loans, settings)
     card = load_card(store)
     calibrated = store.read("calibration_summary").where(F.col("pd_type") == "pit")
     return (

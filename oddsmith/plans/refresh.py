@@ -57,7 +57,7 @@ class Refresh:
             Stage("quality", lambda: store_quality(store, self._loans, self._performance), tables=("dq_rules",)),
             Stage("labels", self._label, repr(self.policy), ("loan_outcomes",)),
             Stage("model_base", self._build_model_base, tables=("model_base",)),
-            Stage("training", self._train, repr(self.settings), ("scores", "scorecard")),
+            Stage("training", self._train, repr(self.settings), ("scores", "scorecard", "outcome_counts")),
             Stage("validation", lambda: store_validation(store, self._book), tables=("validation_metrics",)),
             Stage("calibration", lambda: store_calibration(store, self._book), tables=("score_to_pd",)),
             Stage("reports", self._report, repr(sorted(self.display_names.items())), ("dash_vintage",)),
@@ -75,12 +75,13 @@ class Refresh:
         store_model_base(self.store, features.model_base(self._loans, self.store.read("loan_outcomes"), self._hot_ids))
 
     def _train(self) -> None:
-        store_training(self.store, features.recode_channel(self.store.read("model_base")), self.settings)
+        loans = features.recode_channel(self.store.read("model_base"))
+        store_training(self.store, loans, self.settings, self.store.read("loan_outcomes"))
 
     def _report(self) -> None:
         # Calibration changed the saved model but no score, so the book keeps its aggregates.
         self._book.card = load_card(self.store)
-        dashboards = Dashboards(self._book, developed_in=self.store)
+        dashboards = Dashboards.from_results(self.store, self._book)
         export_charts(self.store, dashboards.export(self.store), self.display_names)
 
     @cached_property

@@ -2,25 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.operators import dashboards
-from oddsmith.plans.books import ModelBook, ScoredBook, champion_book
+from oddsmith.plans.books import ModelBook, ScoredBook, champion_book, stored_book
 from oddsmith.runtime import concurrently
+from oddsmith.sources.cards import DOCUMENTATION_TABLES, documentation, model_folder
+from oddsmith.sources.progress import CARD_STEPS, require_steps
 from oddsmith.sources.warehouse import Warehouse
 
+RESULT_TABLES = (
+    *DOCUMENTATION_TABLES,
+    "outcome_counts",
+    "validation_metrics",
+    "score_bands",
+    "psi_by_vintage",
+    "csi_by_vintage",
+    "calibration_bands",
+)
+
 
 class Dashboards:
     """The dashboard tables of one scored book.
 
-    They draw on the results of labelling, training, validation and calibration. For a card that was developed
-    from raw records into the folder ``developed_in`` these are read from there; for any other they are computed.
+    They draw on the results of labelling, training, validation and calibration. Those among ``stored``, by the
+    name of their table, are taken as they are; the others are computed from the book.
     """
 
-    def __init__(self, book: ScoredBook, developed_in: Warehouse | None = None):
-        self.book, self.developed_in = book, developed_in
+    def __init__(self, book: ScoredBook, stored: Mapping[str, DataFrame] | None = None):
+        self.book, self.stored = book, stored or {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, model: str | None) -> Dashboards:
+        """The modelling book under the champion, or under a saved card with the evidence of its own training."""
+        book = ModelBook(spark, data_dir).scored(model)
+        return cls(book, documentation(model_folder(spark, model)) if model else None)
+
+    @classmethod
+    def from_results(cls, results: Warehouse, book: ScoredBook | None = None) -> Dashboards:
+        """Everything as stored in a card's folder. Pass its ``book`` to reuse aggregates that are already at hand."""
+        require_steps(results, *CARD_STEPS)
+        tables = concurrently(results.spark, *[partial(results.read, name) for name in RESULT_TABLES])
+        return cls(book or stored_book(results), dict(zip(RESULT_TABLES, tables, strict=True)))
 
     def vintage(self) -> DataFrame:
         """The rows of ``dash_vintage``."""
@@ -28,7 +54,7 @@ class Dashboards:
         self._count_together()
         parts = concurrently(
             book.scores.sparkSession,
-            self._outcome_counts,
+            lambda: self._result("outcome_counts", lambda: book.counts("outcome")),
             lambda: self._result("validation_metrics", book.validation_metrics),
             lambda: self._result("psi_by_vintage", book.psi_by_vintage),
             lambda: book.histogram,
@@ -76,29 +102,25 @@ class Dashboards:
         return store.export_all("export", {name.removeprefix("dash_"): rows for name, rows in self.save(store).items()})
 
     def _count_together(self, *further: str) -> None:
-        self.book.count_together("score", "bureau_score", *further, *([] if self.developed_in else ["outcome"]))
-
-    def _outcome_counts(self) -> DataFrame:
-        if self.developed_in:
-            return dashboards.count_outcomes(self.developed_in.read("loan_outcomes"))
-        return self.book.counts("outcome")
+        outcomes = [] if "outcome_counts" in self.stored else ["outcome"]
+        self.book.count_together("score", "bureau_score", *further, *outcomes)
 
     def _result(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return self.developed_in.read(table) if self.developed_in else compute()
+        return self.stored[table] if table in self.stored else compute()
 
 
 def build_dashboard_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Build and store the six dashboard tables of the champion, or of ``model``, and return their sizes."""
-    return dashboards.row_counts(Dashboards(ModelBook(spark, data_dir).scored(model)).save(Warehouse(spark, output)))
+    return dashboards.row_counts(Dashboards.of(spark, data_dir, model).save(Warehouse(spark, output)))
 
 
 def export_dashboard_csv(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Export the dashboard tables as CSV, and return control totals of the files as read back."""
-    exported = Dashboards(ModelBook(spark, data_dir).scored(model)).export(Warehouse(spark, output))
+    exported = Dashboards.of(spark, data_dir, model).export(Warehouse(spark, output))
     return dashboards.control_totals(exported)
 
 

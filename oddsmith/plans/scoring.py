@@ -9,6 +9,7 @@ from oddsmith.operators.cleaning import clean_loans
 from oddsmith.plans.books import ModelBook, champion_book
 from oddsmith.sources.cards import CHALLENGER, load_card, save_card, scoring_card
 from oddsmith.sources.inputs import read_input
+from oddsmith.sources.progress import forget_steps
 from oddsmith.sources.warehouse import Warehouse
 
 
@@ -16,6 +17,7 @@ def score_loans(spark: SparkSession, data_dir: str, output: str | None = None, m
     """Store the scores of the whole book, with each feature's bin and points."""
     book, store = ModelBook(spark, data_dir), Warehouse(spark, output)
     card = scoring_card(spark, data_dir, model)
+    forget_steps(store)
     return store.replace("scores", scoring.scores_table(book.loans, card))
 
 

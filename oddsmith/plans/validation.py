@@ -1,4 +1,8 @@
-"""Discrimination, rank ordering and drift of a scored book."""
+"""Discrimination, rank ordering and drift of a scored book.
+
+The card is the stored champion, unless ``model`` names the folder of a saved one. A saved card brings the
+bands and the mix of bins of its own training sample, so the book may be any other.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,8 @@ from oddsmith.functions.risk import SIGNIFICANT_SHIFT
 from oddsmith.operators import backtests, bands, discrimination, drift, features, scoring
 from oddsmith.plans.books import ModelBook, RawBook, ScoredBook, champion_book
 from oddsmith.runtime import collect_bounded, concurrently, local_frame
-from oddsmith.sources.cards import CHAMPION, load_catalogue
+from oddsmith.sources.cards import CHAMPION, holds_card, load_catalogue
+from oddsmith.sources.progress import VALIDATE, card_step
 from oddsmith.sources.warehouse import Warehouse
 
 SUMMARY_DOCUMENT = "validation_summary.json"
@@ -45,7 +50,11 @@ def store_summary(store: Warehouse, metrics: DataFrame, psi: DataFrame, card_fea
 
 
 def store_validation(store: Warehouse, book: ScoredBook) -> DataFrame:
-    """Replace the four validation tables, their CSV copies and the summary; return the metrics."""
+    """Replace the four validation tables, their CSV copies and the summary; return the metrics.
+
+    A folder that holds another card is refused.
+    """
+    holds_card(store, book.card)
     book.count_together("score", "bureau_score")
     tables = {
         "validation_metrics": book.validation_metrics,
@@ -53,8 +62,9 @@ def store_validation(store: Warehouse, book: ScoredBook) -> DataFrame:
         "psi_by_vintage": book.psi_by_vintage,
         "csi_by_vintage": book.csi_by_vintage,
     }
-    stored = store.replace_all(tables, csv_copies=True)
-    store_summary(store, stored["validation_metrics"], stored["psi_by_vintage"], book.card.features)
+    with card_step(store, VALIDATE):
+        stored = store.replace_all(tables, csv_copies=True)
+        store_summary(store, stored["validation_metrics"], stored["psi_by_vintage"], book.card.features)
     return stored["validation_metrics"]
 
 
@@ -84,35 +94,40 @@ def validation_summary(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_deciles(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Define score bands from the exact deciles of the training scores, and count the book in them."""
-    book = champion_book(spark, data_dir)
+    book = ModelBook(spark, data_dir).scored(model)
     return bands.band_definitions(book.histogram, book.bands)
 
 
-def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_bands(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Show how default rates order by score band in each sample."""
-    return champion_book(spark, data_dir).score_bands()
+    return ModelBook(spark, data_dir).scored(model).score_bands()
 
 
-def band_bad_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_bad_rate_pivot(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Lay out the default rate by score band, with one column per sample."""
-    return bands.role_pivot(score_bands(spark, data_dir), F.bround("bad_rate", 4))
+    return bands.role_pivot(score_bands(spark, data_dir, model), F.bround("bad_rate", 4))
 
 
-def score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_psi(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Measure the drift of each vintage's scores from the training sample."""
-    return champion_book(spark, data_dir).psi_by_vintage()
+    return ModelBook(spark, data_dir).scored(model).psi_by_vintage()
 
 
-def feature_csi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the drift of each of the champion's features in each vintage."""
-    return champion_book(spark, data_dir).csi_by_vintage()
+def feature_csi(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Measure the drift of each of the card's features in each vintage."""
+    return ModelBook(spark, data_dir).scored(model).csi_by_vintage()
 
 
-def top_csi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_csi_shifts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """List the ten largest shifts of a feature in any vintage."""
-    return drift.top_shifts(feature_csi(spark, data_dir))
+    return drift.top_shifts(feature_csi(spark, data_dir, model))
+
+
+def score_shift_attribution(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Split each vintage's change in mean score into points per feature, to explain a drift alarm."""
+    return ModelBook(spark, data_dir).scored(model).shift_attribution()
 
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:

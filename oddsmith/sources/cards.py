@@ -22,46 +22,63 @@ CHALLENGER = "challenger"
 MODEL_DOCUMENT = "model.json"
 LEVELS_SCHEMA = "feature string, level string"
 MAX_DEFINITION_ROWS = 100_000
+DOCUMENTATION_TABLES = ("scorecard", "feature_iv", "model_coefficients")
 
 
-def _levels_part(store: Warehouse, name: str) -> str:
-    return store.path(name.removesuffix(".json") + ".levels.json")
+def _levels_part(name: str) -> str:
+    return name.removesuffix(".json") + ".levels.json"
 
 
 def save_card(store: Warehouse, card: Scorecard, name: str = MODEL_DOCUMENT) -> None:
     """Save a card as a JSON model, in one form whatever its size.
 
     ``model.json`` holds all but the names of rare levels, whose number has no bound. Spark writes those
-    beside it as JSON lines of ``feature`` and ``level``, in ``model.levels.json``.
+    beside it as JSON lines of ``feature`` and ``level``, in ``model.levels.json``. Both are published
+    together, so a stop never pairs one card with the levels of another.
     """
-    with_rare = [bins for bins in card.bins if isinstance(bins, CategoricalBins) and bins.rare]
-    if with_rare:
+    changes = []
+    if with_rare := [bins for bins in card.bins if isinstance(bins, CategoricalBins) and bins.rare]:
         in_plan = [(bins.feature, level) for bins in with_rare if not bins.needs_join for level in bins.rare.levels]
         tables = [bins.rare.levels.select(F.lit(bins.feature), "rare_level") for bins in with_rare if bins.needs_join]
         levels = reduce(DataFrame.union, tables, local_frame(store.spark, in_plan, LEVELS_SCHEMA))
-        levels.write.mode("overwrite").json(_levels_part(store, name))
-    store.write_document(name, card.to_document())
+        changes.append(store.json_draft(_levels_part(name), levels))
+    store.publish(changes, {name: card.to_document()})
 
 
 def load_card(store: Warehouse, name: str = MODEL_DOCUMENT) -> Scorecard:
     """A card saved by :func:`save_card`. It holds on to no file, so it can be saved again in place."""
+    store.finish_publishing()
     document, rare_levels = store.read_document(name), {}
     entries = document["characteristics"].items()
     if with_rare := [feature for feature, entry in entries if entry.get("rare_levels_join") is not None]:
-        levels = store.spark.read.json(_levels_part(store, name), LEVELS_SCHEMA, mode="FAILFAST")
+        levels = store.spark.read.json(store.path(_levels_part(name)), LEVELS_SCHEMA, mode="FAILFAST")
         rare_levels = gather_levels(levels, with_rare)
     return Scorecard.from_document(document, rare_levels)
 
 
-def holds_card(store: Warehouse, card: Scorecard) -> bool:
-    """Whether the folder has a model. It is an error if that is not this card, its calibration aside."""
-    if not store.exists(MODEL_DOCUMENT):
+def holds_card(store: Warehouse, card: Scorecard, name: str = MODEL_DOCUMENT) -> bool:
+    """Whether the folder has a model. It is an error if that is not this card, calibration and baseline aside."""
+    store.finish_publishing()
+    if not store.exists(name):
         return False
-    if store.read_document(MODEL_DOCUMENT) | {"calibration": None} != card.to_document() | {"calibration": None}:
+    aside = {"calibration": None, "baseline": None}
+    if store.read_document(name) | aside != card.to_document() | aside:
         raise FileExistsError(f"{store.root} holds another card. Name it as the model, or choose another output.")
     return True
 
 
+def model_folder(spark: SparkSession, model: str) -> Warehouse:
+    """The folder in which a job saved a card. A mistyped path is an error, and is not created."""
+    if not files.exists(spark, f"{model}/{MODEL_DOCUMENT}"):
+        raise ValueError(f"There is no trained card in {model}.")
+    return Warehouse(spark, model)
+
+
+def documentation(store: Warehouse) -> dict[str, DataFrame]:
+    """The tables in which training described the folder's card; none for a card that was not trained."""
+    return {name: store.read(name) for name in DOCUMENTATION_TABLES if store.exists(name)}
+
+
 @dataclass(frozen=True)
 class CardCatalogue:
     """The stored cards by name, and the names under which charts show their features."""
@@ -122,7 +139,15 @@ def scoring_card(spark: SparkSession, folder: str, model: str | None) -> Scoreca
     """The card that a training job left in its output folder ``model``, or else the stored champion."""
     if model is None:
         return load_catalogue(spark, folder).cards[CHAMPION]
-    card = load_card(Warehouse(spark, model)) if files.exists(spark, f"{model}/{MODEL_DOCUMENT}") else Scorecard()
+    card = load_card(model_folder(spark, model))
     if not card.features:
         raise ValueError(f"There is no trained card in {model}.")
     return card
+
+
+def monitored_card(spark: SparkSession, folder: str, model: str | None) -> Scorecard:
+    """The :func:`scoring_card`. A saved one must bring its baseline, as the book at hand may be another."""
+    card = scoring_card(spark, folder, model)
+    if model is not None and card.baseline is None:
+        raise ValueError(f"The card in {model} was saved without its baseline; train it again.")
+    return card

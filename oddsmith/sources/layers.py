@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import repeat
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,13 +16,21 @@ from oddsmith.sources.warehouse import Warehouse
 LAYERS_PER_LEVEL = 8
 
 
+class _Level(NamedTuple):
+    layers: int = 0
+    bank: int = 0
+
+
 @dataclass(frozen=True)
 class LayeredTable:
     """Rows of ``schema`` that ``combine`` reduces to one for each key.
 
     Neither order nor repeats may matter to ``combine``, so a batch that is added twice changes nothing.
     Eight layers of a level are compacted into one of the next, like the digits of a counter. A row is thus
-    written once more each time the table grows eightfold, and the folders of compacted layers are reused.
+    written once more each time the table grows eightfold.
+
+    Each level fills two banks of folders in turn, so a compacted layer stays where it is until the other bank
+    is full. A frame from :meth:`read` therefore stays valid for at least eight further batches.
     """
 
     store: Warehouse
@@ -30,12 +40,14 @@ class LayeredTable:
 
     def add(self, batch: DataFrame) -> None:
         """Upsert a batch. Readers see it once it is whole, since it is written where none of them looks."""
-        levels = [*self._levels(), 0]
-        level = next(level for level, layers in enumerate(levels) if layers < LAYERS_PER_LEVEL - 1)
-        rows = self.combine(batch.unionByName(self._read(levels[:level])) if level else batch)
-        self.store.replace(self._layer(level, levels[level]), rows.select(*self.schema.names))
-        levels[: level + 1] = [0] * level + [levels[level] + 1]
-        self.store.write_document(self._manifest, {"layers_by_level": levels if levels[-1] else levels[:-1]})
+        levels = [*self._levels(), _Level()]
+        top = next(place for place, level in enumerate(levels) if level.layers < LAYERS_PER_LEVEL - 1)
+        rows = self.combine(batch.unionByName(self._read(levels[:top])) if top else batch)
+        layers, bank = levels[top]
+        self.store.replace(self._layer(top, bank, layers), rows.select(*self.schema.names))
+        levels[: top + 1] = [*(_Level(0, 1 - level.bank) for level in levels[:top]), _Level(layers + 1, bank)]
+        counts, banks = zip(*(levels if levels[-1].layers else levels[:-1]), strict=True)
+        self.store.write_document(self._manifest, {"layers_by_level": counts, "bank_by_level": banks})
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
@@ -45,14 +57,17 @@ class LayeredTable:
     def _manifest(self) -> str:
         return f"{self.name}/_layers.json"
 
-    def _layer(self, level: int, number: int) -> str:
-        return f"{self.name}/layer-{level}-{number}"
+    def _layer(self, level: int, bank: int, number: int) -> str:
+        return f"{self.name}/layer-{level}-{bank * LAYERS_PER_LEVEL + number}"
 
-    def _levels(self) -> list[int]:
-        return self.store.read_document(self._manifest)["layers_by_level"] if self.store.exists(self._manifest) else []
+    def _levels(self) -> list[_Level]:
+        manifest = self.store.read_document(self._manifest) if self.store.exists(self._manifest) else {}
+        return list(map(_Level, manifest.get("layers_by_level", ()), manifest.get("bank_by_level", repeat(0))))
 
-    def _read(self, levels: list[int]) -> DataFrame:
-        names = [self._layer(level, number) for level, layers in enumerate(levels) for number in range(layers)]
+    def _read(self, levels: list[_Level]) -> DataFrame:
+        names = [
+            self._layer(level, bank, number) for level, (layers, bank) in enumerate(levels) for number in range(layers)
+        ]
         if not names:
             return local_frame(self.store.spark, [], self.schema)
         return self.store.spark.read.schema(self.schema).parquet(*map(self.store.path, names))

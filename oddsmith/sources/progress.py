@@ -1,15 +1,19 @@
-"""Which stages of a long job are done, so that a restart can skip them."""
+"""Which stages of a long job are done, so that a restart can skip them, and which results of a card are current."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from oddsmith.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+SCORE, VALIDATE, CALIBRATE = CARD_STEPS = ("score", "validate", "calibrate")
+_STEPS_DOCUMENT = "_progress/card_steps.json"
+
 
 class Stage(NamedTuple):
     """One step of a job. ``inputs`` is any text that changes with the data or settings new to this step.
@@ -46,3 +50,29 @@ def run_stages(store: Warehouse, job: str, stages: Sequence[Stage]) -> None:
             store.set_builder(table, job)
         finished.append(entry)
         store.write_document(document, {"finished": finished})
+
+
+def _finished_steps(store: Warehouse) -> set[str]:
+    return set(store.read_document(_STEPS_DOCUMENT)["finished"]) if store.exists(_STEPS_DOCUMENT) else set()
+
+
+def forget_steps(store: Warehouse) -> None:
+    """Note that the folder's scores are about to be replaced by some that none of its other results describe."""
+    if _finished_steps(store):
+        store.write_document(_STEPS_DOCUMENT, {"finished": []})
+
+
+@contextmanager
+def card_step(store: Warehouse, step: str) -> Iterator[None]:
+    """Surround the writes of one of the ``CARD_STEPS``. New scores outdate the results of the other two."""
+    others = set() if step == SCORE else _finished_steps(store) - {step}
+    store.write_document(_STEPS_DOCUMENT, {"finished": sorted(others)})
+    yield
+    store.write_document(_STEPS_DOCUMENT, {"finished": sorted({*others, step})})
+
+
+def require_steps(store: Warehouse, *steps: str) -> None:
+    """Refuse results that are missing, half written, or older than the folder's scores."""
+    finished = _finished_steps(store)
+    if missing := [step for step in steps if step not in finished]:
+        raise ValueError(f"{store.root} has no current results of: {', '.join(missing)}. Run these steps first.")

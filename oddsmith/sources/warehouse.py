@@ -97,6 +97,12 @@ class Warehouse:
         self._write(f"{DRAFTS}/{table}", rows.repartition(1), Layout())
         return Change(f"{DRAFTS}/{table}", table, EXCHANGE)
 
+    def json_draft(self, dataset: str, rows: DataFrame) -> Change:
+        """New rows for a dataset of JSON lines."""
+        self.finish_publishing()
+        rows.write.mode("overwrite").json(self.path(f"{DRAFTS}/{dataset}"))
+        return Change(f"{DRAFTS}/{dataset}", dataset, REPLACE)
+
     def publish(self, changes: Sequence[Change], documents: Mapping[str, Mapping[str, Any]] | None = None) -> None:
         """Move drafts into their tables, without writing a row again, and then write ``documents``.
 

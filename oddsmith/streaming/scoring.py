@@ -11,42 +11,52 @@ from oddsmith.model.scorecard import Scorecard
 from oddsmith.operators import scoring
 from oddsmith.operators.bands import ScoreBands
 from oddsmith.operators.features import recode_channel
-from oddsmith.sources.cards import load_card, save_card, scoring_card
+from oddsmith.sources.cards import holds_card, monitored_card, save_card, scoring_card
 from oddsmith.sources.inputs import read_input, stream_input
 from oddsmith.sources.warehouse import Warehouse
 from oddsmith.streaming.runner import CATCH_UP, Pace, append_to, keep_current, run_streams, stream_result
 
 BASELINE_DOCUMENT = "drift_baseline.json"
 BASELINE_CARD = "drift_card.json"
+SCORING_CARD = "scoring_card.json"
 
 
 def _scored_stream(spark: SparkSession, data_dir: str, card: Scorecard, pace: Pace) -> DataFrame:
     return scoring.apply_card(recode_channel(stream_input(spark, data_dir, "model_loans", pace.files_per_batch)), card)
 
 
+def _pin_card(store: Warehouse, card: Scorecard, name: str) -> None:
+    """Save the card at a stream's first start, and refuse any other after that. A new calibration is allowed."""
+    if not holds_card(store, card, name):
+        save_card(store, card, name)
+
+
 def stream_score_loans(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP, model: str | None = None
 ) -> DataFrame:
     """Append the score and probabilities of every arriving loan to ``streamed_scores``.
 
-    The card is the stored champion, unless ``model`` names a training job's output folder.
+    The card is the stored champion, unless ``model`` names a training job's output folder. A restart with
+    another card is refused.
     """
-    store = Warehouse(spark, output)
-    scored = _scored_stream(spark, data_dir, scoring_card(spark, data_dir, model), pace)
+    store, card = Warehouse(spark, output), scoring_card(spark, data_dir, model)
+    _pin_card(store, card, SCORING_CARD)
+    scored = _scored_stream(spark, data_dir, card, pace)
     scores = scored.select("loan_id", "orig_year", "sample_role", "score", "pd", "pd_pit")
     run_streams(store, {"streamed_scores": append_to(store, "streamed_scores", scores)}, pace)
     return stream_result(store, "streamed_scores", scores.schema)
 
 
-def _fixed_baseline(store: Warehouse, data_dir: str, model: str | None) -> tuple[Scorecard, ScoreBands]:
-    """The card and bands as they were at the first start, so that a restart measures like with like."""
+def _fixed_bands(store: Warehouse, data_dir: str, card: Scorecard) -> ScoreBands:
+    """The bands as they were at the first start, so that a restart measures like with like."""
     if not store.exists(BASELINE_DOCUMENT):
-        card = scoring_card(store.spark, data_dir, model)
-        scores = scoring.apply_card(recode_channel(read_input(store.spark, data_dir, "model_loans")), card)
-        bands = ScoreBands.fit(scoring.score_histogram(scores, ["sample_role"]))
-        save_card(store, card, BASELINE_CARD)
+        if card.baseline:
+            bands = ScoreBands.of(card.baseline)
+        else:
+            scores = scoring.apply_card(recode_channel(read_input(store.spark, data_dir, "model_loans")), card)
+            bands = ScoreBands.fit(scoring.score_histogram(scores, ["sample_role"]))
         store.write_document(BASELINE_DOCUMENT, {"bands": asdict(bands)})
-    return load_card(store, BASELINE_CARD), ScoreBands(**store.read_document(BASELINE_DOCUMENT)["bands"])
+    return ScoreBands(**store.read_document(BASELINE_DOCUMENT)["bands"])
 
 
 def stream_score_psi(
@@ -54,10 +64,12 @@ def stream_score_psi(
 ) -> DataFrame:
     """Keep ``quarterly_drift`` current: each quarter's scores against the training distribution.
 
-    The card is the stored champion, unless ``model`` names a training job's output folder.
+    The card is the stored champion, unless ``model`` names a training job's output folder; that one brings
+    the distribution of its own training sample. A restart with another card is refused.
     """
-    store = Warehouse(spark, output)
-    card, bands = _fixed_baseline(store, data_dir, model)
+    store, card = Warehouse(spark, output), monitored_card(spark, data_dir, model)
+    _pin_card(store, card, BASELINE_CARD)
+    bands = _fixed_bands(store, data_dir, card)
     drift = bands.with_psi(
         bands.assign(_scored_stream(spark, data_dir, card, pace))
         .withColumn("loans", F.lit(1))

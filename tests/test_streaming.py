@@ -144,13 +144,28 @@ def test_the_versions_of_a_hot_key_are_spread_over_tasks(spark, tmp_path, output
     assert max(count for _, count in per_task.collect()) < 500
 
 
-def test_layers_are_compacted_into_reused_folders(spark, output, monkeypatch):
+def test_folders_of_compacted_layers_are_reused_only_after_a_full_cycle(spark, output, monkeypatch):
     monkeypatch.setattr(layers, "LAYERS_PER_LEVEL", 3)
     table = LayeredTable(Warehouse(spark, output), "numbers", spark.range(0).schema, DataFrame.distinct)
+    frames = []
     for batch in range(11):
         table.add(spark.range(batch, batch + 2, numPartitions=1))
-        assert sorted(row.id for row in table.read().collect()) == list(range(batch + 2))
-    assert len(list(Path(output).glob("numbers/layer-*"))) == 5
+        frames.append(table.read())
+        for taken in {batch, max(batch - 3, 0)}:
+            assert sorted(row.id for row in frames[taken].select("id").collect()) == list(range(taken + 2))
+    two_banks_one_bank_and_one_layer = 4 + 2 + 1
+    assert len(list(Path(output).glob("numbers/layer-*"))) == two_banks_one_bank_and_one_layer
+
+
+@pytest.mark.parametrize("stream", [stream_score_loans, stream_score_psi])
+def test_a_restart_with_another_card_is_refused(spark, tiny_dir, tmp_path, output, stream):
+    folder = write_inputs(tmp_path / "inputs", cards_from=tiny_dir, model_loans=odd_rows.MODEL_LOANS)
+    stream(spark, folder, output)
+    points = read_given(folder, "card_points")
+    changed = points.set_column(points.column_names.index("points"), "points", pc.add(points["points"], 1))
+    pq.write_table(changed, f"{folder}/card_points.parquet")
+    with pytest.raises(FileExistsError, match="another card"):
+        stream(spark, folder, output)
 
 
 def test_a_load_stopped_while_publishing_doubles_nothing(spark, tmp_path, output):
