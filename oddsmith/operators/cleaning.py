@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.parsing import code, decimal, free_text, integer, is_month, month, trimmed
+from oddsmith.functions.text import relabel
 
 BUREAU_SCORE_RANGE = (300, 850)
 FORECLOSED = "RA"
@@ -23,6 +25,21 @@ NOT_YET_REPORTED = "XX"
 _VINTAGE_IN_ID = r"(?s)^.[0-9]{2}.[0-9]"
 
 
+class Fault(NamedTuple):
+    """Why a row is set aside: its ``code`` in reports, its ``reject_reason``, and the field whose text is to blame."""
+
+    code: str
+    reason: str
+    field: str | None = None
+
+
+BAD_LOAN_ID = Fault("bad_loan_id", "no vintage in the loan id", "loan_sequence_number")
+BAD_PERIOD = Fault("bad_period", "unreadable reporting month", "monthly_reporting_period")
+NULL_LOAN_ID = Fault("null_loan_id", "no loan id")
+NULL_PERIOD = Fault("null_period", "no reporting month")
+FAULTS = (BAD_LOAN_ID, BAD_PERIOD, NULL_LOAN_ID, NULL_PERIOD)
+
+
 @dataclass(frozen=True)
 class Cleaned:
     """Raw rows, the ``columns`` that type them, and why a row is set aside: null if it is not."""
@@ -100,7 +117,7 @@ def clean_loans(raw: DataFrame) -> Cleaned:
         "property_valuation_method": code("property_valuation_method", not_available="7"),
         "interest_only_indicator": code("interest_only_indicator"),
     }
-    return Cleaned(raw, columns, F.when(undatable, "no vintage in the loan id"))
+    return Cleaned(raw, columns, F.when(undatable, BAD_LOAN_ID.reason))
 
 
 def clean_performance(raw: DataFrame) -> Cleaned:
@@ -131,7 +148,7 @@ def clean_performance(raw: DataFrame) -> Cleaned:
         "mi_cancellation_indicator": code("mi_cancellation_indicator", not_available="7"),
         "servicer_name": free_text("servicer_name"),
     }
-    return Cleaned(raw, columns, F.when(~readable, "unreadable reporting month"))
+    return Cleaned(raw, columns, F.when(~readable, BAD_PERIOD.reason))
 
 
 def reported_months(raw: DataFrame) -> DataFrame:
@@ -142,7 +159,27 @@ def reported_months(raw: DataFrame) -> DataFrame:
 
 def clean_updates(raw: DataFrame) -> Cleaned:
     """Type late and restated monthly records. An update must name the loan and month it is for."""
-    keyed = F.col("loan_sequence_number").isNotNull() & F.col("monthly_reporting_period").isNotNull()
     monthly = clean_performance(raw)
     columns = {**monthly.columns, "update_id": F.col("update_id"), "received_at": F.col("received_at")}
-    return Cleaned(raw, columns, F.when(keyed, monthly.reject_reason).otherwise("no loan id or reporting month"))
+    reason = F.coalesce(
+        monthly.reject_reason,
+        F.when(F.col("loan_sequence_number").isNull(), NULL_LOAN_ID.reason),
+        F.when(F.col("monthly_reporting_period").isNull(), NULL_PERIOD.reason),
+    )
+    return Cleaned(raw, columns, reason)
+
+
+def rejection_counts(rejected: Mapping[str, DataFrame]) -> DataFrame:
+    """The rejected rows of several tables, counted by table, fault and offending text, the latter as delivered."""
+
+    def faults(table: str, rows: DataFrame) -> DataFrame:
+        reason = F.col("reject_reason")
+        texts = [F.when(reason == fault.reason, F.col(fault.field)) for fault in FAULTS if fault.field in rows.columns]
+        return rows.select(
+            F.lit(table).alias("table_name"),
+            relabel("reject_reason", {fault.reason: fault.code for fault in FAULTS}, reason).alias("reason"),
+            F.coalesce(*texts).alias("offending_text"),
+        )
+
+    found = reduce(DataFrame.union, [faults(table, rows) for table, rows in rejected.items()])
+    return found.groupBy(*found.columns).agg(F.count("*").alias("rejected_rows"))

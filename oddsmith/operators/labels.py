@@ -45,7 +45,9 @@ class MonthTests:
         self.delinquent = F.col("dq_months") >= policy.months_behind
         self.forborne = F.col("borrower_assistance_code") == FORBEARANCE
         self.disaster = F.col("dq_due_to_disaster") == "Y"
-        self.unexcused = self.delinquent & ~(self.forborne | self.disaster).eqNullSafe(True)
+        self.paused = (self.forborne | self.disaster).eqNullSafe(True)
+        self.unexcused = self.delinquent & ~self.paused
+        self.exited = F.col("zero_balance_code").isNotNull()
         self.credit_event = F.col("zero_balance_code").isin(*policy.credit_event_codes)
         beyond_excuse = F.col("is_reo") | self.credit_event
         self.default = self.unexcused | beyond_excuse

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.operators import profiling, rules
+from oddsmith.operators import cleaning, profiling, rules
 from oddsmith.plans.books import RawBook
+from oddsmith.sources.inputs import has_input, read_input
 from oddsmith.sources.warehouse import Warehouse
 
 
@@ -99,3 +100,15 @@ def servicer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the panel's faults down by servicer and year, to find who reports faulty data."""
     book = RawBook(spark, data_dir)
     return rules.servicer_quality(book.loans, book.performance)
+
+
+def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that typing sets aside by table, reason and offending text, to send back to the source.
+
+    The folder need not hold updates.
+    """
+    cleaners = {"orig_raw": cleaning.clean_loans, "perf_raw": cleaning.clean_performance}
+    if has_input(spark, data_dir, "perf_updates"):
+        cleaners["perf_updates"] = cleaning.clean_updates
+    rejected = {table: clean(read_input(spark, data_dir, table)).rejected for table, clean in cleaners.items()}
+    return cleaning.rejection_counts(rejected)

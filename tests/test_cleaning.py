@@ -13,10 +13,11 @@ import pytest
 from oddsmith.functions import parsing
 from oddsmith.operators.cleaning import clean_loans, clean_performance
 from oddsmith.plans.ingest import RejectedRowsError, typed_loans, typed_performance
+from oddsmith.plans.quality import rejected_rows_report
 from oddsmith.runtime import local_frame
 from oddsmith.sources.schemas import ORIGINATION_FIELDS, PERFORMANCE_FIELDS
-from tests.builders import as_frame, monthly, origination, write_inputs
-from tests.compare import assert_matches_statement
+from tests.builders import as_frame, monthly, origination, update, write_inputs
+from tests.compare import assert_matches_statement, assert_same_rows
 
 INTEGERS = {
     "42": 42,
@@ -123,3 +124,16 @@ def test_random_garbage_is_typed_as_the_statements_type_it(spark, tmp_path):
     )
     assert_matches_statement(typed_loans(spark, folder), folder, "typed_loans")
     assert_matches_statement(typed_performance(spark, folder), folder, "typed_performance")
+
+
+def test_rejected_rows_are_counted_under_one_reason_with_their_text_as_delivered(spark, tmp_path):
+    months = [monthly(None, " soon"), monthly("A", " soon"), monthly("A", ""), monthly(None, None), monthly("A", None)]
+    loans = [origination(loan_id) for loan_id in ("x1 ", "x1 ", "X1", None, "L10Q1")]
+    folder = write_inputs(tmp_path, orig_raw=loans, perf_raw=months)
+    unreadable = [("bad_period", " soon", 2), ("bad_period", "", 1)]
+    expected = [("orig_raw", "bad_loan_id", "x1 ", 2), ("orig_raw", "bad_loan_id", "X1", 1)]
+    expected += [("perf_raw", *row) for row in unreadable]
+    assert_same_rows(rejected_rows_report(spark, folder), expected)
+    write_inputs(tmp_path, perf_updates=[update(number, 1, record) for number, record in enumerate(months)])
+    expected += [("perf_updates", *row) for row in (*unreadable, ("null_loan_id", None, 1), ("null_period", None, 1))]
+    assert_same_rows(rejected_rows_report(spark, folder), expected)

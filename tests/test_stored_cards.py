@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 
-from oddsmith.plans import binning, calibration, reporting, scoring, selection, validation
+from oddsmith.plans import binning, calibration, decisions, reporting, scoring, selection, validation
 from tests.builders import read_given, write_inputs
 from tests.compare import assert_matches_statement, records
 
@@ -41,6 +41,10 @@ def folder(tmp_path_factory, tiny_dir) -> str:
         scoring.score_loans,
         scoring.score_summary,
         validation.score_deciles,
+        validation.score_shift_attribution,
+        decisions.score_reason_codes,
+        decisions.cutoff_strategy,
+        decisions.card_swap_sets,
         calibration.calibration_summary,
         calibration.score_to_pd,
         reporting.dash_score_distribution,
