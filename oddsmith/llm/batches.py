@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from oddsmith.llm.frames import carried
 
@@ -52,6 +53,20 @@ def annotate(
     return source.toDF(*map(str, range(len(source.columns)))).mapInArrow(run, schema)
 
 
+def per_row(function: Callable[..., Any], result: str, repetitive: bool = False) -> Callable[..., Column]:
+    """A function of plain values as one of columns, run on Arrow batches. ``result`` is the DDL of its type.
+
+    If the arguments are ``repetitive``, it is called once for each different set of them in a batch.
+    """
+    kind = to_arrow_type(DataType.fromDDL(result))
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        compute = cache(function) if repetitive else function
+        return pa.array(list(map(compute, *[column.to_pylist() for column in columns])), kind)
+
+    return F.arrow_udf(on_batch, result)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.llm import (
+    conversation_repair,
+    conversation_trie,
     credentials,
     domains,
     language_model,
@@ -19,12 +21,14 @@ from oddsmith.llm import (
     near_duplicates,
     neighbours,
     packing,
+    personal_data,
     quality_classifier,
     quality_rules,
     tokenizing,
     toxicity,
 )
 from oddsmith.llm.frames import ID, stored
+from oddsmith.llm.identifiers import FIXED_KINDS
 from oddsmith.llm.tables import in_fold, read_labels, read_table
 
 WINDOW = 4096
@@ -40,6 +44,20 @@ def _predicted() -> Column:
     return (F.col("score") >= PREDICTION_THRESHOLD).cast("int").alias("predicted")
 
 
+def _span_report(found: DataFrame, fixed_kinds: Collection[str]) -> DataFrame:
+    """Each document's ``spans`` as text, with counts and a digest of those of the fixed kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in fixed_kinds],
+        F.sha2(credentials.spans_as_text(of_kinds(*fixed_kinds)), 256).alias("base_sha256"),
+        credentials.spans_as_text(F.col("spans")).alias("spans"),
+    )
+
+
 def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of token ids with their ``ids_crc32``. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     folder = tokenizer_dir or f"file:{Path(os.environ['TOKENIZER_DIR']).resolve()}"
@@ -97,16 +115,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, with counts and a digest of those that fixed patterns find."""
     documents = read_table(spark, data_dir, "documents")
     found = credentials.find_secrets(documents, credentials.learn_formats(credentials.label_tokens(documents)))
-
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*kinds))
-
-    return found.select(
-        "doc_id",
-        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.PATTERNS],
-        F.sha2(credentials.spans_as_text(of_kinds(*credentials.PATTERNS)), 256).alias("base_sha256"),
-        credentials.spans_as_text(F.col("spans")).alias("spans"),
-    )
+    return _span_report(found, credentials.PATTERNS)
 
 
 def rate_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +151,25 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.find_licences(documents, licences.train_licence_model(documents))
 
 
+def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of what the fixed rules find."""
+    documents = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.learn_extractor(documents))
+    return _span_report(found, FIXED_KINDS)
+
+
+def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations with a legal order of speakers, and without blank or repeated turns."""
+    repairs = conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations"))
+    return conversation_repair.repaired_turns(repairs)
+
+
+def share_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as a trie that holds each shared beginning once, with what that saves."""
+    conversations = read_table(spark, data_dir, "conversations")
+    return conversation_trie.with_last_turns(conversation_trie.build_trie(conversations), conversations)
+
+
 JOBS = (
     judge_by_rules,
     rate_quality,
@@ -149,8 +177,11 @@ JOBS = (
     rate_fluency,
     group_near_duplicates,
     scan_secrets,
+    scan_personal_data,
     scan_licences,
     nearest_neighbours,
     mix_domains,
     pack_documents,
+    repair_conversations,
+    share_prefixes,
 )

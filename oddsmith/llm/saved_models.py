@@ -24,6 +24,7 @@ from oddsmith.llm.language_model import LanguageModel
 from oddsmith.llm.licences import LicenceModel, NgramFeatures
 from oddsmith.llm.mixing import Mixture
 from oddsmith.llm.neighbours import Index, Quantiser
+from oddsmith.llm.personal_data import Extractor
 from oddsmith.llm.quality_classifier import QualityModel, Ramps
 from oddsmith.llm.quality_rules import Condition
 from oddsmith.llm.toxicity import ToxicityModel
@@ -31,8 +32,8 @@ from oddsmith.sources import files
 
 MODEL_FILE = "model.json"
 
-_MODELS = (DomainModel, FormatModel, Index, LanguageModel, LicenceModel, Mixture, QualityModel, ToxicityModel)
-_PARTS = (Automaton, Condition, CountFilter, Format, NgramFeatures, Quantiser, Ramps)
+_MODELS = (DomainModel, Extractor, FormatModel, LanguageModel, LicenceModel, QualityModel, ToxicityModel)
+_PARTS = (Automaton, Condition, CountFilter, Format, Index, Mixture, NgramFeatures, Quantiser, Ramps)
 _CLASSES = {kind.__name__: kind for kind in (*_MODELS, *_PARTS)}
 
 

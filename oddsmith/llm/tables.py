@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) or ``embeddings`` (vec_id, embedding)."""
+    """One of ``documents``, ``labels``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -1,7 +1,8 @@
-"""Small corpora for tests. Every text, insult and credential in them is made up."""
+"""Small corpora for tests. Every text, chat turn, insult and credential in them is made up."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
@@ -20,6 +21,7 @@ SCHEMAS = {
     ),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
 }
 # Names that operators give to their results or use inside.
 CLASHING = ("score", "kept", "n_words", "length", "row", "label", "rate", "count", "spans", "Rank", "_text", "a.b")
@@ -63,6 +65,18 @@ def as_documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int
     return frame.selectExpr(*[f"'extra' AS `{name}`" for name in CLASHING], "*")
 
 
+def as_conversations(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of id, turn, role and text, with further columns whose names clash with those used inside."""
+    frame = local_frame(spark, rows, "conv_id long, turn long, role string, text string").repartition(3)
+    names = (*CLASHING, "position", "segment", "cost", "depth", "content")
+    return frame.selectExpr(*[f"'extra' AS `{name}`" for name in names], "*")
+
+
+def sha256(text: str) -> str:
+    """The digest of a text, as hex."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def as_labels(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of id and label."""
     return local_frame(spark, rows, "doc_id long, label int")

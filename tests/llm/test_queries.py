@@ -24,6 +24,7 @@ BY_DOCUMENT = [
     queries.judge_by_rules,
     queries.rate_toxicity,
     queries.scan_secrets,
+    queries.scan_personal_data,
     queries.rate_fluency,
     queries.rate_quality,
     queries.group_near_duplicates,
@@ -35,8 +36,14 @@ AWKWARD = {
     + [(key, prose(key), "en") for key in range(60, 80)],
     "labels": [(key, key % 2, key % 2) for key in range(-3, 70)] + [(None, 1, 1), (70, None, None), (61, 0, 0)],
     "embeddings": [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (50, None), (None, [1.0, 1.0]), (7, [2.0, 1.0])],
+    "conversations": [(place % 3, key, "user", text) for place, (key, text) in enumerate(ODD_ROWS)],
+}
+NULLS = {
+    "documents": [(None,), (1,), (1,)],
+    "labels": [(None,), (1,), (1, 1, 1)],
+    "embeddings": [(None,), (0,)],
+    "conversations": [(None,), (1,), (1,)],
 }
-NULLS = {"documents": [(None,), (1,), (1,)], "labels": [(None,), (1,), (1, 1, 1)], "embeddings": [(None,), (0,)]}
 
 
 @pytest.mark.parametrize("tables", [{}, NULLS, AWKWARD], ids=["empty", "nulls", "awkward"])
