@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from oddsmith.llm.frames import ID, carried, doubles, draw, let, words_of
 from oddsmith.runtime import collect_bounded
 
-MAX_DOMAINS = 64
+POOLED = "(other)"
 BUCKETS = 4096
 
 # Words are far from independent. Counting a text as this many at most leaves a mixed text with mixed membership.
@@ -32,14 +32,19 @@ def _buckets(text: Column) -> Column:
     return F.transform(words_of(text), lambda word: F.hash(word).bitwiseAND(BUCKETS - 1))
 
 
-def train_domain_model(labelled: DataFrame, examples_per_domain: int = 2_000) -> DomainModel:
+def train_domain_model(labelled: DataFrame, examples_per_domain: int = 2_000, max_domains: int = 256) -> DomainModel:
     """Learn from ``text`` and ``domain``, on about ``examples_per_domain`` texts of each domain at most.
 
-    Rows with a null are ignored, so an empty table gives a model without domains. More than ``MAX_DOMAINS``
-    are an error.
+    Rows with a null are ignored, so an empty table gives a model without domains. Every word costs a lookup
+    for each domain, so beyond ``max_domains`` the rarest are learned together, as the domain ``POOLED``.
     """
     labelled = labelled.select(F.col("domain").cast("string"), "text").dropna()
-    sizes = dict(sorted(collect_bounded(labelled.groupBy("domain").count(), MAX_DOMAINS, "domains")))
+    largest = labelled.groupBy("domain").count().orderBy(F.desc("count"), "domain").take(max_domains + 1)
+    if len(largest) > max_domains:
+        is_large = F.col("domain").isin([domain for domain, _ in largest[: max_domains - 1]])
+        labelled = labelled.withColumn("domain", F.when(is_large, F.col("domain")).otherwise(POOLED))
+        largest = collect_bounded(labelled.groupBy("domain").count(), max_domains, "domains")
+    sizes = dict(sorted(largest))
     number = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("domain")).cast("int") - 1
     sample = labelled.where(draw("sample", "text") * F.get(doubles(sizes.values()), number) < examples_per_domain)
     seen = sample.distinct().select(number.alias("number"), F.explode(_buckets(F.col("text"))).alias("bucket"))
@@ -56,22 +61,27 @@ def train_domain_model(labelled: DataFrame, examples_per_domain: int = 2_000) ->
 def domain_membership(documents: DataFrame, model: DomainModel, keep: Iterable[str] = ID) -> DataFrame:
     """Every text's ``n_tokens`` (its words) and ``posteriors``, in the order of the model's domains.
 
-    A null or empty text has no tokens, and the priors as its posteriors.
+    A text of any length is read whole. A null or empty one has no tokens, and the priors as its posteriors.
     """
 
     def softmax(logits: Column) -> Column:
-        weights = F.transform(logits, lambda logit: F.exp(logit - F.array_max(logits)))
+        weights = let(F.array_max(logits), lambda highest: F.transform(logits, lambda logit: F.exp(logit - highest)))
         total = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
         return let(total, lambda divisor: F.transform(weights, lambda weight: weight / divisor))
 
     def classify(buckets: Column) -> Column:
-        def evidence(table: Column) -> Column:
+        def logit(table: Column, prior: Column) -> Column:
             total = F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + F.get(table, bucket))
-            return total * INDEPENDENT_WORDS / F.greatest(F.size(buckets), F.lit(INDEPENDENT_WORDS))
+            return prior + total * INDEPENDENT_WORDS / F.greatest(F.size(buckets), F.lit(INDEPENDENT_WORDS))
 
-        logits = [evidence(doubles(row)) + float(prior) for prior, row in zip(model.log_priors, model.log_likelihoods)]
-        posteriors = let(F.array(*logits).cast("array<double>"), softmax)
+        tables = F.array(*map(doubles, model.log_likelihoods)).cast("array<array<double>>")
+        posteriors = let(F.zip_with(tables, doubles(model.log_priors), logit), softmax)
         return F.struct(F.size(buckets).cast("long").alias("n_tokens"), posteriors.alias("posteriors"))
 
     classified = F.inline(F.transform(F.array(_buckets(F.col("text"))), classify))
     return documents.select(*carried(keep, ("n_tokens", "posteriors")), classified)
+
+
+def likeliest() -> Column:
+    """The number, from 0, of the domain with the greatest of a row's ``posteriors``; the first among equals."""
+    return F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1

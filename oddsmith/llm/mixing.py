@@ -5,7 +5,7 @@ posterior ``p``. Accelerated projected gradient descent minimises the squared ga
 the targets, each divided by the domain's size, over rates between 0 and a maximum.
 
 A step moves every rate by its posteriors times one vector, the domains' relative excess. So the vectors of
-the steps so far determine all rates, and a step is one aggregate that writes nothing.
+the steps so far determine all rates, and a step is one aggregate.
 """
 
 from __future__ import annotations
@@ -18,12 +18,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.frames import doubles, draw
+from oddsmith.llm.domains import likeliest
+from oddsmith.llm.frames import doubles, draw, let, stored
+from oddsmith.runtime import collect_bounded
 
 log = logging.getLogger(__name__)
 
-# Part of a domain lies in documents that mostly belong to others, so not quite all of it can be taken at the top rate.
-HEADROOM = 0.95
+# After this many steps the rates are stored, so that no step of the descent has to replay more.
+REPLAYED_STEPS = 8
+
+
+class ConvergenceError(RuntimeError):
+    """The descent was still under way when its steps ran out."""
 
 
 @dataclass(frozen=True)
@@ -36,68 +42,85 @@ class Mixture:
     expected: np.ndarray
 
 
-def _replay(steps: Sequence[np.ndarray], max_rate: float) -> Column:
-    """A document's ``rate`` after the steps, and the point ``ahead`` of it at which the next gradient is taken."""
-    start = F.lit(min(1.0, max_rate))
-    state = F.struct(start.alias("rate"), start.alias("ahead"))
-    if not steps:
+def _start(max_rate: float) -> Column:
+    return F.struct(*[F.lit(min(1.0, max_rate)).alias(name) for name in ("rate", "ahead")])
+
+
+def _replay(state: Column, steps: Sequence[np.ndarray], done: int, max_rate: float) -> Column:
+    """A document's ``rate`` after the steps, and the point ``ahead`` of it at which the next gradient is taken.
+
+    ``state`` holds both as they were after the first ``done`` steps.
+    """
+    if done == len(steps):
         return state
-    excess, domains = doubles(np.concatenate(steps)), len(steps[0])
+    excess = F.array(*map(doubles, steps[done:]))
 
     def advance(state: Column, step: Column) -> Column:
-        slope = sum(F.get("posteriors", domain) * F.get(excess, step * domains + domain) for domain in range(domains))
-        rate = F.least(F.greatest(state["ahead"] - slope, F.lit(0.0)), F.lit(max_rate))
-        return F.struct(rate.alias("rate"), (rate + step / (step + 3) * (rate - state["rate"])).alias("ahead"))
+        pulls = F.zip_with("posteriors", F.get(excess, step - done), lambda posterior, gap: posterior * gap)
+        moved = F.aggregate(pulls, state["ahead"], lambda rate, pull: rate - pull)
+        return let(
+            F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate)),
+            lambda rate: F.struct(rate.alias("rate"), (rate + step / (step + 3) * (rate - state.rate)).alias("ahead")),
+        )
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(len(steps) - 1)), state, advance)
+    return F.aggregate(F.sequence(F.lit(done), F.lit(len(steps) - 1)), state, advance)
 
 
-def _totals(members: DataFrame, domains: int, *rates: Column) -> np.ndarray:
-    """The expected tokens by domain, in one row for each of ``rates``."""
-    sums = [F.sum(rate * F.col("n_tokens") * F.get("posteriors", place)) for rate in rates for place in range(domains)]
-    found = members.agg(*map(F.zeroifnull, sums)).first() if sums else ()
-    return np.array(found, float).reshape(len(rates), domains)
+def _by_domain(members: DataFrame) -> DataFrame:
+    """A row for each document and ``domain``, with its expected ``tokens`` there."""
+    parts = members.select("*", F.posexplode("posteriors").alias("domain", "posterior"))
+    return parts.withColumn("tokens", F.col("n_tokens") * F.col("posterior")).where(F.col("tokens") > 0)
 
 
-def available_tokens(members: DataFrame, domains: int) -> np.ndarray:
-    """The expected tokens of each domain if every document is taken once."""
-    return _totals(members, domains, F.lit(1.0))[0]
+def domain_overlap(members: DataFrame, domains: int) -> np.ndarray:
+    """The expected tokens of each domain (columns) in the documents of each likeliest domain (rows)."""
+    classes = _by_domain(members.select("n_tokens", "posteriors", likeliest().alias("likeliest")))
+    overlap = np.zeros((domains, domains))
+    for *cell, tokens in collect_bounded(classes.groupBy("likeliest", "domain").sum("tokens"), overlap.size, "totals"):
+        overlap[*cell] = tokens
+    return overlap
 
 
-def largest_budget(available: np.ndarray, weights: np.ndarray, max_rate: float) -> np.ndarray:
-    """Tokens by domain in proportion to ``weights``: as many as the scarcest allows, the corpus's size at most."""
-    wanted = weights > 0
-    if not wanted.any():
-        return np.zeros(len(weights))
-    reachable = HEADROOM * max_rate * available[wanted] / weights[wanted]
-    return weights * min(available.sum() / weights.sum(), reachable.min())
+def _totals(rated: DataFrame, domains: int) -> np.ndarray:
+    """The expected tokens by domain, in one row for ``rate`` and one for ``ahead``."""
+    sums = _by_domain(rated).groupBy("domain").agg(*[F.sum(F.col("tokens") * F.col(at)) for at in ("rate", "ahead")])
+    totals = np.zeros((2, domains))
+    for domain, *tokens in collect_bounded(sums, domains, "domains"):
+        totals[:, domain] = tokens
+    return totals
 
 
 def fit_mixture(
-    members: DataFrame, targets: Sequence[float], max_rate: float, tolerance: float = 1e-3, max_steps: int = 100
+    members: DataFrame, targets: Sequence[float], max_rate: float, tolerance: float = 1e-3, max_steps: int = 1000
 ) -> Mixture:
     """Fit rates to ``targets``, the tokens wanted of each domain. ``members`` has ``n_tokens`` and ``posteriors``.
 
     It is read once a step, so it should be a stored table. The descent ends when every total is within
-    ``tolerance`` of its target, as a share of the domain's size. Targets out of reach give the closest totals
-    found and a warning. Rows with a null add nothing to any total.
+    ``tolerance`` of its target, as a share of the domain's size. For targets out of reach it ends, with a warning,
+    where the totals come to rest. Needing over ``max_steps`` is an error. Rows with a null add to no total.
     """
     targets, max_rate = np.array(targets, float), float(max_rate)
     if not (targets >= 0).all() or not max_rate > 0:
         raise ValueError("Targets must not be negative, and the highest rate must be positive.")
-    sizes = np.maximum(available_tokens(members, len(targets)), 1)
-    steps, previous = [], np.inf
-    while True:
-        state = members.select("n_tokens", "posteriors", F.inline(F.array(_replay(steps, max_rate))))
-        expected, ahead = totals = _totals(state, len(targets), F.col("rate"), F.col("ahead"))
-        if (np.abs(expected - targets) <= tolerance * sizes).all():
-            break
-        if (np.abs(totals - previous) <= tolerance * sizes / 10).all() or len(steps) == max_steps:
-            log.warning("After %d steps the mix has %s tokens for targets of %s.", len(steps), expected, targets)
+    base = members.select("n_tokens", "posteriors", F.inline(F.array(_start(max_rate))))
+    steps, done, totals, previous = [], 0, _totals(base, len(targets)), np.inf
+    sizes = np.maximum(totals[0] / min(1.0, max_rate), 1)
+    # The creeping of a tiny domain's total does not keep the descent going.
+    at_rest = tolerance / 10 * np.maximum(sizes, sizes.sum() / 100)
+    while (np.abs(totals[0] - targets) > tolerance * sizes).any():
+        if (np.abs(totals - previous) <= at_rest).all():
+            log.warning("After %d steps the mix has %s tokens for targets of %s.", len(steps), totals[0], targets)
             break
-        steps.append((ahead - targets) / sizes)
-        previous = totals
-    return Mixture(steps, max_rate, targets, expected)
+        if len(steps) == max_steps:
+            raise ConvergenceError(f"After {max_steps} steps the mix has {totals[0]} tokens for targets of {targets}.")
+        steps.append((totals[1] - targets) / sizes)
+        state = _replay(F.struct("rate", "ahead"), steps, done, max_rate)
+        rated = base.select("n_tokens", "posteriors", F.inline(F.array(state)))
+        if len(steps) - done == REPLAYED_STEPS:
+            base = rated = stored(rated)
+            done = len(steps)
+        previous, totals = totals, _totals(rated, len(targets))
+    return Mixture(steps, max_rate, targets, totals[0])
 
 
 def with_rates(members: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -105,8 +128,8 @@ def with_rates(members: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame
 
     Rows with the same id, or none, get the same draw. A text without tokens gets the rate 0.
     """
-    rate = F.when(F.col("n_tokens") > 0, _replay(mixture.steps, mixture.max_rate)["rate"]).otherwise(0.0)
-    rated = members.withColumn("rate", rate)
+    rate = _replay(_start(mixture.max_rate), mixture.steps, 0, mixture.max_rate)["rate"]
+    rated = members.withColumn("rate", F.when(F.col("n_tokens") > 0, rate).otherwise(0.0))
     return rated.withColumn("copies", F.floor(F.col("rate") + draw(f"mixing {seed}", "doc_id")).cast("int"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Collection, Iterable, Mapping
 from pathlib import Path
@@ -24,6 +25,7 @@ from oddsmith.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    quotas,
     tokenizing,
     toxicity,
 )
@@ -31,6 +33,8 @@ from oddsmith.llm.frames import ID, stored
 from oddsmith.llm.identifiers import FIXED_KINDS
 from oddsmith.llm.tables import in_fold, read_labels, read_table
 
+log = logging.getLogger(__name__)
+
 WINDOW = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -66,20 +70,32 @@ def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -
 
 
 def language_rates(
-    documents: DataFrame, max_rate: float, weights: Mapping[str, float] | None = None, keep: Iterable[str] = ID
+    documents: DataFrame,
+    max_rate: float,
+    weights: Mapping[str, float] | None = None,
+    keep: Iterable[str] = ID,
+    budget: float | None = None,
+    min_share: float = 0.5,
 ) -> DataFrame:
     """Rates that mix the corpus by language, as read from each text by a classifier that learns from ``lang``.
 
-    Without ``weights``, a language weighs the square root of its size, which favours the small ones.
+    Without ``weights``, a language weighs the square root of its size, which favours the small ones. The mix has
+    ``budget`` tokens; by default as many as leave it balanced, but at least ``min_share`` of the corpus. Languages
+    too scarce for their share are taken at ``max_rate``, and what they lack is logged and made up by the others.
+    ``domain`` is a text's likeliest language, the first by name among equals.
     """
     model = domains.train_domain_model(documents.select("text", F.col("lang").alias("domain")))
     members = stored(domains.domain_membership(documents, model, keep))
-    available = mixing.available_tokens(members, len(model.domains))
+    overlap = mixing.domain_overlap(members, len(model.domains))
+    available = overlap.sum(axis=0)
     wanted = np.sqrt(available) if weights is None else np.array([weights.get(name, 0.0) for name in model.domains])
-    mixture = mixing.fit_mixture(members, mixing.largest_budget(available, wanted, max_rate), max_rate)
-    names = F.lit(model.domains).cast("array<string>")
-    likeliest = F.get(names, F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1)
-    return mixing.with_rates(members, mixture).withColumn("domain", likeliest)
+    if budget is None:
+        budget = quotas.balanced_budget(available, wanted, max_rate, min_share=min_share)
+    shared_out = quotas.share_out(overlap, wanted, max_rate, budget)
+    if shortfall := {name: int(tokens) for name, tokens in zip(model.domains, shared_out.shortfall) if tokens}:
+        log.warning("Tokens that languages lack for their share of %d: %s", budget, shortfall)
+    rated = mixing.with_rates(members, mixing.fit_mixture(members, shared_out.targets, max_rate))
+    return rated.withColumn("domain", F.get(F.lit(model.domains).cast("array<string>"), domains.likeliest()))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +157,7 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to take each document for a balanced mix of languages as large as the corpus."""
-    rated = language_rates(read_table(spark, data_dir, "documents"), MAX_EPOCHS)
+    rated = language_rates(read_table(spark, data_dir, "documents"), MAX_EPOCHS, min_share=1.0)
     return rated.select("doc_id", "n_tokens", "domain", "posteriors", "rate", "copies")
 
 

@@ -7,10 +7,11 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from oddsmith.llm import domains, mixing, queries
+import corpus_pipeline
+from oddsmith.llm import domains, mixing, queries, quotas
 from oddsmith.llm.tables import read_table
-from oddsmith.runtime import local_frame
-from tests.llm.corpus import as_documents, prose
+from oddsmith.runtime import concurrently, local_frame
+from tests.llm.corpus import as_documents, prose, write_tables
 
 LETTERS = {"north": "abcde", "south": "vwxyz"}
 DICE = np.random.default_rng(0)
@@ -69,3 +70,68 @@ def test_the_given_corpus_is_mixed_to_the_weights_of_its_languages(spark, corpus
     for language in ("en", "de", "fr", "es"):
         share = sum(row.rate * row.n_tokens for row in rows if row.lang == language) / total
         assert share == pytest.approx(weights.get(language, 0), abs=0.03)
+
+
+def test_an_unfinished_descent_is_no_result(members):
+    with pytest.raises(mixing.ConvergenceError):
+        mixing.fit_mixture(members, np.array([0.3, 0.38, 0.32]) * 0.62 * TOKENS.sum(), max_rate=2.5, max_steps=1)
+
+
+def test_a_scarce_domain_gives_its_all_and_the_others_share_the_rest():
+    available, weights = np.array([1000.0, 300.0, 10.0]), np.array([2.0, 1.0, 1.0])
+    shared_out = quotas.share_out(np.diag(available), weights, max_rate=2, budget=620)
+    assert shared_out.targets == pytest.approx([400, 200, 20]) and shared_out.shortfall.tolist() == [0, 0, 135]
+    assert quotas.share_out(np.diag(available), weights, 2, budget=10**6).targets == pytest.approx(2 * available)
+    assert quotas.balanced_budget(available, np.array([2.0, 1.0, 0.3]), max_rate=1) == pytest.approx(600 + 300 + 10)
+    assert quotas.balanced_budget(available, weights, max_rate=1) == available.sum() / 2
+
+
+def test_quotas_allow_for_tokens_that_lie_in_documents_of_other_domains(members):
+    overlap = mixing.domain_overlap(members, 3)
+    assert overlap == pytest.approx(np.eye(3)[POSTERIORS.argmax(axis=1)].T @ (TOKENS[:, None] * POSTERIORS))
+    targets = quotas.share_out(overlap, np.ones(3), max_rate=1, budget=0.7 * TOKENS.sum()).targets
+    assert targets.sum() == pytest.approx(0.7 * TOKENS.sum()) and (targets < overlap.sum(axis=0)).all()
+    assert mixing.fit_mixture(members, targets, max_rate=1).expected == pytest.approx(targets, rel=0.005)
+
+
+def mixed(spark, folder, documents) -> list[dict]:
+    """The copies of each document in the job that may repeat them, and in the pipeline's stage."""
+    folder.mkdir()
+    corpus = write_tables(folder, documents=documents)
+    stage = corpus_pipeline.mix
+    return concurrently(
+        spark,
+        lambda: dict(queries.mix_domains(spark, corpus).select("doc_id", "copies").collect()),
+        lambda: dict(stage(spark, read_table(spark, corpus, "documents"), corpus).groupBy("doc_id").count().collect()),
+    )
+
+
+def test_one_document_in_a_stray_language_changes_under_a_percent(spark, corpus_dir, tmp_path, caplog):
+    rows = read_table(spark, corpus_dir, "documents").select("doc_id", "text", "lang").collect()
+    stray = (10**9, prose(0, 40, letters="αβγδε"), "el")
+    for before, after in zip(mixed(spark, tmp_path / "plain", rows), mixed(spark, tmp_path / "stray", [*rows, stray])):
+        changed = sum(abs(before.get(key, 0) - after.get(key, 0)) for key in before | after)
+        assert after[stray[0]] and changed < 0.01 * sum(before.values())
+    assert "'el'" in caplog.text
+
+
+def test_a_single_language_loses_no_text_with_words(spark, tmp_path):
+    rows = [(key, prose(key), "en") for key in range(200)]
+    assert mixed(spark, tmp_path / "corpus", rows) == [dict.fromkeys(range(200), 1)] * 2
+
+
+def test_two_hundred_languages_of_which_most_are_tiny(spark, tmp_path):
+    alphabets = ["".join(chr(0x4E00 + 3 * language + letter) for letter in range(3)) for language in range(200)]
+    languages = [0] * 1000 + [*range(1, 200)]
+    rows = [(key, prose(key, 40, alphabets[language]), f"l{language}") for key, language in enumerate(languages)]
+    repeated, thinned = mixed(spark, tmp_path / "corpus", rows)
+    assert sum(repeated.values()) == pytest.approx(len(rows), rel=0.05) and len(thinned) > 0.45 * len(rows)
+    assert fmean(repeated[key] for key in range(1000, 1199)) > 3.8 and len(thinned.keys() - set(range(1000))) > 190
+
+
+def test_the_rarest_domains_are_pooled_and_the_first_of_equals_is_likeliest(spark):
+    labelled = [("text", name) for name in ("big", "big", "large", "large", "rare", "tiny")]
+    model = domains.train_domain_model(local_frame(spark, labelled, "text string, domain string"), max_domains=3)
+    assert model.domains == [domains.POOLED, "big", "large"]
+    tied = domains.domain_membership(as_documents(spark, [(1, None)]), model)
+    assert tied.select(domains.likeliest()).first() == (0,)
