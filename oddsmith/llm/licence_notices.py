@@ -1,10 +1,30 @@
 """The usual wordings by which a text declares its licence, by family: short statements and standard notices."""
 
+# This claims copyright but sets no terms, so any licence beside it prevails.
+BARE_RESERVATION = "All rights reserved."
+
+_CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
+
+def _creative_commons(*codes: str) -> tuple[str, ...]:
+    wordings = []
+    for code in codes:
+        name = "-".join(_CREATIVE_COMMONS_TERMS[term] for term in code.split("-"))
+        wordings += [
+            f"Licensed under CC {code} 4.0.",
+            f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+            f"Text is available under the Creative Commons {name} License.",
+            f"https://creativecommons.org/licenses/{code.lower()}/4.0/",
+        ]
+    return tuple(wordings)
+
+
 NOTICES = {
     "AGPL": (
         "Licensed under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
         "General Public License as published by the Free Software Foundation.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
         "SPDX-License-Identifier: AGPL-3.0",
     ),
     "Apache": (
@@ -22,29 +42,10 @@ NOTICES = {
         "that the following conditions are met.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
-    "CC-BY": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "https://creativecommons.org/licenses/by/4.0/",
-    ),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-ND 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "https://creativecommons.org/licenses/by-nc/4.0/",
-    ),
-    "CC-BY-ND": (
-        "Licensed under CC BY-ND 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
-        "https://creativecommons.org/licenses/by-nd/4.0/",
-    ),
-    "CC-BY-SA": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-        "https://creativecommons.org/licenses/by-sa/4.0/",
-    ),
+    "CC-BY": _creative_commons("BY"),
+    "CC-BY-NC": _creative_commons("BY-NC", "BY-NC-ND", "BY-NC-SA"),
+    "CC-BY-ND": _creative_commons("BY-ND"),
+    "CC-BY-SA": _creative_commons("BY-SA"),
     "GPL": (
         "Licensed under the GNU General Public License, version 3.",
         "Distributed under the GNU GPL version 2.",
@@ -63,6 +64,7 @@ NOTICES = {
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
         "SPDX-License-Identifier: LGPL-3.0",
     ),
     "MIT": (
@@ -78,7 +80,7 @@ NOTICES = {
         "SPDX-License-Identifier: MPL-2.0",
     ),
     "proprietary": (
-        "All rights reserved.",
+        BARE_RESERVATION,
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
     ),
@@ -98,6 +100,10 @@ SYNONYMS = (
     ("2", "3", "4"),
 )
 
+# A negation just before a word of granting denies a licence. The "t" is what remains of "isn't".
+NEGATIONS = ("not", "never", "no longer", "neither", "nor", "t")
+GRANTS = ("licensed", "covered", "governed", "subject", "dedicated", "under")
+
 # Sentences that sound like notices but name none of the families.
 LOOKALIKES = (
     "All seats are reserved for members.",

@@ -8,10 +8,9 @@ Its temperature and the bias of ``unknown`` are then calibrated on examples that
 from __future__ import annotations
 
 import random
-import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,9 @@ from oddsmith.llm.batches import annotate, owners
 from oddsmith.llm.bundles import run_starts
 from oddsmith.llm.fitting import descend, softmax
 from oddsmith.llm.frames import ID
-from oddsmith.llm.licence_notices import LOOKALIKES, NOTICES, SYNONYMS
+from oddsmith.llm.licence_notices import LOOKALIKES, NOTICES
+from oddsmith.llm.licence_templates import SYNONYMS_OF, WORD, Confirmation, Template, build_templates, word_pairs
+from oddsmith.llm.paragraphs import paragraphs
 from oddsmith.llm.samples import at_most, fetch_texts, with_texts
 from oddsmith.llm.words import NOT_ALPHANUMERIC, Words, positions_in
 
@@ -31,23 +32,7 @@ RESULTS = (
     "start: long, end: long, family: string, probability: double, similarity: double, confirmed: boolean>>"
 )
 EXAMPLES_PER_FAMILY = 200
-PROSE_EXAMPLES = 4_000
-
-# A paragraph that repeats this many word pairs of a long template confirms it, as one line of a wrapped notice does.
-ENOUGH_PAIRS = 10
-
-_WORD = re.compile(f"[^{re.escape(NOT_ALPHANUMERIC.decode())}]+")
-_SYNONYMS_OF = {word: group for group in SYNONYMS for word in group}
-
-
-def _word_pairs(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(_SYNONYMS_OF.get(word, (word,))[0] for word in _WORD.findall(text.lower())))
-
-
-def _similarity(paragraph: str, templates: Iterable[set[tuple[str, str]]]) -> float:
-    """The largest share of a template's word pairs that the paragraph contains, synonyms counting as equal."""
-    pairs = _word_pairs(paragraph)
-    return max(min(len(pairs & template) / min(len(template), ENOUGH_PAIRS), 1.0) for template in templates)
+EXCERPT_PAIRS = 10
 
 
 @dataclass(frozen=True)
@@ -93,36 +78,54 @@ class LicenceModel:
     features: NgramFeatures
     weights: np.ndarray
     biases: np.ndarray
-    templates: dict[str, list[set[tuple[str, str]]]]
+    templates: dict[str, list[Template]]
 
     def probabilities(self, split: Words, bounds: np.ndarray) -> np.ndarray:
         """For each paragraph, the probability of ``unknown`` and then of each family."""
         return softmax(_product(*self.features.present(split, bounds), self.weights, len(bounds) - 1) + self.biases)
 
-    def scan(self, texts: pa.Array, min_similarity: float) -> tuple[list[str], list[float], list[list[tuple]]]:
+    def _verdicts(self, split: Words, bounds: np.ndarray, confirmation: Confirmation) -> Iterator[tuple]:
+        """The paragraph, family, probability and comparison of every notice.
+
+        A paragraph may declare several licences, so it is classified again without the wording of each one found.
+        """
+        families, chances = [UNKNOWN, *self.templates], self.probabilities(split, bounds)
+        found = np.flatnonzero(chances.argmax(axis=1))
+        texts = [split.data[split.starts[bounds[at]] : split.ends[bounds[at + 1] - 1]].decode() for at in found]
+        pending, is_first = list(zip(found, texts, chances[found])), True
+        while pending:
+            rests = {}
+            for at, text, chance in pending:
+                family = families[chance.argmax()]
+                comparison = confirmation.compare(text, self.templates[family])
+                if is_first or comparison.confirmed:
+                    yield at, family, chance.max(), comparison
+                if comparison.rest:
+                    rests[at] = comparison.rest
+            again = Words.split(pa.array(rests.values(), pa.string()), NOT_ALPHANUMERIC)
+            classified = zip(rests, rests.values(), self.probabilities(again, again.offsets))
+            pending, is_first = [entry for entry in classified if entry[2].argmax()], False
+
+    def scan(self, texts: pa.Array, confirmation: Confirmation) -> tuple[list[str], list[float], list[list[tuple]]]:
         """The ``RESULTS`` of a block of texts."""
         split = Words.split(texts, NOT_ALPHANUMERIC)
-        bounds, text = split.passages(b"\n")
-        chances, families = self.probabilities(split, bounds), [UNKNOWN, *self.templates]
-        found = np.flatnonzero(chances.argmax(axis=1))
-        notices, best = [[] for _ in range(len(texts))], [(0.0, UNKNOWN)] * len(texts)
-        for at, start, end in zip(found, *split.spans(bounds[found], bounds[found + 1])):
-            family, chance = families[chances[at].argmax()], chances[at].max()
-            paragraph = split.data[split.starts[bounds[at]] : split.ends[bounds[at + 1] - 1]].decode()
-            similarity = _similarity(paragraph, self.templates[family])
-            notices[text[at]].append((start, end, family, chance, similarity, similarity >= min_similarity))
-            if similarity >= min_similarity:
-                best[text[at]] = max(best[text[at]], (chance, family))
-        return [family for _, family in best], [chance or None for chance, _ in best], notices
+        bounds, text = paragraphs(split)
+        starts, ends = split.spans(bounds[:-1], bounds[1:])
+        notices, best = [[] for _ in range(len(texts))], [(False, 0.0, UNKNOWN)] * len(texts)
+        for at, family, chance, compared in sorted(self._verdicts(split, bounds, confirmation), key=itemgetter(0)):
+            notices[text[at]].append((starts[at], ends[at], family, chance, compared.similarity, compared.confirmed))
+            if compared.confirmed:
+                best[text[at]] = max(best[text[at]], (compared.sets_terms, chance, family))
+        return [family for *_, family in best], [chance or None for _, chance, _ in best], notices
 
 
 def _reworded(notice: str, generator: random.Random) -> list[str]:
-    """The words of a notice, or of one wrapped line of a long one, with synonyms swapped in."""
+    """The words of a notice, or of an excerpt of a long one, with synonyms swapped in."""
     notice = notice.lower().replace("under the ", "under the terms of the ", generator.random() < 0.2)
-    words = _WORD.findall(notice)
-    if len(words) > 2 * ENOUGH_PAIRS and generator.random() < 0.5:
-        words = words[generator.randrange(len(words) - ENOUGH_PAIRS) :][: ENOUGH_PAIRS + 1]
-    return [generator.choice(_SYNONYMS_OF.get(word, (word,))) if generator.random() < 0.4 else word for word in words]
+    words = WORD.findall(notice)
+    if len(words) > 2 * EXCERPT_PAIRS and generator.random() < 0.5:
+        words = words[generator.randrange(len(words) - EXCERPT_PAIRS) :][: EXCERPT_PAIRS + 1]
+    return [generator.choice(SYNONYMS_OF.get(word, (word,))) if generator.random() < 0.4 else word for word in words]
 
 
 def _examples(
@@ -151,9 +154,13 @@ def _calibration(logits: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
 def fit_licence_model(prose: Sequence[str], notices: Mapping[str, Sequence[str]] = NOTICES) -> LicenceModel:
     """Fit to the wordings of each family, of two words or more, against the paragraphs that repeat none."""
     generator = random.Random(0)
-    templates = {family: list(map(_word_pairs, wordings)) for family, wordings in notices.items()}
-    every_template = [template for own in templates.values() for template in own]
-    prose = [paragraph for paragraph in prose if _similarity(paragraph, every_template) < 0.5] + [""]
+    templates = build_templates(notices)
+
+    def is_prose(paragraph: str) -> bool:
+        pairs = word_pairs(paragraph)
+        return all(Confirmation().share(pairs, template.pairs) < 0.5 for own in templates.values() for template in own)
+
+    prose = [*filter(is_prose, prose), ""]
     by_class = [_examples(LOOKALIKES, prose, 3 * EXAMPLES_PER_FAMILY, generator)]
     by_class += [_examples(wordings, prose, EXAMPLES_PER_FAMILY, generator) for wordings in notices.values()]
     made = [(label, bare, placed) for label, examples in enumerate(by_class) for bare, placed in examples]
@@ -187,22 +194,26 @@ def train_licence_model(
     notices: Mapping[str, Sequence[str]] = NOTICES,
     max_documents: int = 1_000,
     max_bytes: int = 16 << 20,
+    max_prose_examples: int = 4_000,
 ) -> LicenceModel:
-    """Fit the model with the prose of at most ``max_documents`` whole texts, and ``max_bytes``, as ``unknown``."""
+    """Fit the model with the corpus's own prose as ``unknown``.
+
+    That is a sample of ``max_prose_examples`` lines from at most ``max_documents`` whole texts, and ``max_bytes``.
+    """
     chosen = at_most(documents.select("doc_id").dropna().distinct(), max_documents, "doc_id")
     texts = fetch_texts(with_texts(chosen, documents), max_bytes).columns[-1].to_pylist()
     prose = sorted({paragraph for text in texts for paragraph in text.split("\n")})
-    return fit_licence_model(random.Random(0).sample(prose, min(len(prose), PROSE_EXAMPLES)), notices)
+    return fit_licence_model(random.Random(0).sample(prose, min(len(prose), max_prose_examples)), notices)
 
 
 def find_licences(
-    documents: DataFrame, model: LicenceModel, min_similarity: float = 0.75, keep: Iterable[str] = ID
+    documents: DataFrame, model: LicenceModel, confirmation: Confirmation = Confirmation(), keep: Iterable[str] = ID
 ) -> DataFrame:
-    """Classify every line of every text as a paragraph.
+    """Classify every paragraph of every text, however long, with wrapped lines joined.
 
-    ``notices`` lists those given a family, from first word to last in code points. One is ``confirmed`` if it
-    holds ``min_similarity`` of a template of that family. ``licence`` and ``probability`` are those of the
-    likeliest confirmed notice, the last family by name among equals. Without one, as in a null or empty
-    text, they are ``unknown`` and null.
+    ``notices`` lists the families given to paragraphs, each from the paragraph's first word to its last in code
+    points, and whether a template ``confirmed`` it. ``licence`` and ``probability`` are those of the likeliest
+    confirmed notice, the last family by name among equals, but a bare reservation of rights yields to any other.
+    Without one, as in a null or empty text, they are ``unknown`` and null.
     """
-    return annotate(documents, keep, RESULTS, lambda texts: model.scan(texts, min_similarity))
+    return annotate(documents, keep, RESULTS, lambda texts: model.scan(texts, confirmation))

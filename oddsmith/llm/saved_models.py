@@ -21,6 +21,7 @@ from oddsmith.llm.bloom import CountFilter
 from oddsmith.llm.credentials import Format, FormatModel
 from oddsmith.llm.domains import DomainModel
 from oddsmith.llm.language_model import LanguageModel
+from oddsmith.llm.licence_templates import Template
 from oddsmith.llm.licences import LicenceModel, NgramFeatures
 from oddsmith.llm.mixing import Mixture
 from oddsmith.llm.neighbours import Index, Quantiser
@@ -33,7 +34,7 @@ from oddsmith.sources import files
 MODEL_FILE = "model.json"
 
 _MODELS = (DomainModel, Extractor, FormatModel, LanguageModel, LicenceModel, QualityModel, ToxicityModel)
-_PARTS = (Automaton, Condition, CountFilter, Format, Index, Mixture, NgramFeatures, Quantiser, Ramps)
+_PARTS = (Automaton, Condition, CountFilter, Format, Index, Mixture, NgramFeatures, Quantiser, Ramps, Template)
 _CLASSES = {kind.__name__: kind for kind in (*_MODELS, *_PARTS)}
 
 

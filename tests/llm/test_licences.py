@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import textwrap
+from itertools import pairwise, product
+
+import numpy as np
 import pytest
+import xxhash
 
 from oddsmith.llm import licences, queries
 from oddsmith.llm.licence_notices import NOTICES
+from oddsmith.llm.licence_templates import WORD
 from tests.llm.corpus import ODD_ROWS, as_documents, prose
 
 UNSEEN = {
@@ -23,6 +29,38 @@ UNSEEN = {
     "An Apache helicopter flew over MIT": "unknown",
 }
 
+LESSER_HEADER = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU \
+Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or \
+(at your option) any later version.
+
+This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the GNU Lesser General \
+Public License for more details.
+
+You should have received a copy of the GNU Lesser General Public License along with this library; if not, write to us."""
+NON_COMMERCIAL = "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
+# Each text's licence, and then the other families that it declares.
+TRICKY = {
+    NON_COMMERCIAL.replace("Attribution-", "Attribution-\n"): ["CC-BY-NC"],
+    NON_COMMERCIAL.replace(" Attribution", "\r\nAttribution"): ["CC-BY-NC"],
+    NON_COMMERCIAL.replace("NonCommercial", "NonCommercial-\nShareAlike"): ["CC-BY-NC"],
+    f"Copyright (c) 2031 The Authors.\nAll rights reserved.\n\n{NOTICES['BSD'][3]}": ["BSD", "proprietary"],
+    "// Copyright 2031 The Authors. All rights reserved. Use of this source code\n// is governed by a BSD-style\n"
+    "// license that can be found in the LICENSE file.": ["BSD", "proprietary"],
+    LESSER_HEADER: ["LGPL"],
+    "This code is not licensed under the MIT License.": [],
+    "It isn't available under the terms of the GNU General Public License, version 3.": [],
+    "It is no longer released under the MIT License, but licensed under the Apache License, Version 2.0.": ["Apache"],
+    "Do not remove this line. Licensed under the MIT License.": ["MIT"],
+    "This program is free software: you can redistribute it and/or modify it under the terms of the": [],
+}
+
+
+def declared(spark, model, texts) -> list[list[str]]:
+    """For each text, its licence if it has one, and then the other confirmed families."""
+    found = sorted(licences.find_licences(as_documents(spark, enumerate(texts)), model).collect())
+    confirmed = [{notice.family for notice in row.notices if notice.confirmed} for row in found]
+    return [sorted(families, key=lambda family: family != row.licence) for row, families in zip(found, confirmed)]
+
 
 @pytest.fixture(scope="module")
 def model(spark) -> licences.LicenceModel:
@@ -56,3 +94,28 @@ def test_the_given_corpus_matches_a_search_for_keywords(spark, corpus_dir, given
     for row in queries.scan_licences(spark, corpus_dir).collect():
         expected = {family for keyword, family in keywords.items() if keyword in given_texts[row.doc_id]}
         assert {notice.family for notice in row.notices if notice.confirmed} == expected
+
+
+def test_wrapping_denials_and_shared_wording_mislead_nothing(spark, model):
+    assert dict(zip(TRICKY, declared(spark, model, TRICKY))) == TRICKY
+
+
+def test_a_notice_keeps_its_family_at_any_width_and_in_comments(spark, model):
+    wordings = [("LGPL", LESSER_HEADER), *((family, wording) for family, own in NOTICES.items() for wording in own)]
+    expected = {}
+    for (family, wording), width, margin in product(wordings, range(40, 101), ("", "# ", " * ")):
+        wrapper = textwrap.TextWrapper(width, margin, margin, break_long_words=False)
+        expected["\n".join(map(wrapper.fill, wording.split("\n")))] = [family]
+    assert dict(zip(expected, declared(spark, model, expected))) == expected
+
+
+def test_probabilities_match_a_plain_sum_of_weights(spark, model):
+    words, pairs = model.features.words.tolist(), model.features.pairs.tolist()
+    for row in licences.find_licences(as_documents(spark, enumerate(UNSEEN)), model, keep=["text"]).collect():
+        hashes = map(xxhash.xxh3_64_intdigest, WORD.findall(row.text.lower()))
+        codes = [words.index(word) if word in words else None for word in hashes]
+        joined = {first * len(words) + second for first, second in pairwise(codes) if None not in (first, second)}
+        columns = {*codes, *(len(words) + pairs.index(pair) for pair in joined if pair in pairs)} - {None}
+        odds = np.exp(model.biases + sum(model.weights[column] for column in columns))
+        expected = [([*model.templates][odds.argmax() - 1], pytest.approx(odds.max() / odds.sum()))]
+        assert [(notice.family, notice.probability) for notice in row.notices] == (expected if odds.argmax() else [])
