@@ -7,12 +7,13 @@ under those automata against one for ordinary long tokens, which finds credentia
 
 from __future__ import annotations
 
+import logging
 import random
 import re
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -27,6 +28,8 @@ from oddsmith.llm.batches import annotate
 from oddsmith.llm.frames import ID, draw
 from oddsmith.runtime import collect_bounded, materialize
 
+log = logging.getLogger(__name__)
+
 # Each fixed kind's pattern, whose last group is the secret, and the least length of that secret.
 PATTERNS = {
     "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -47,10 +50,12 @@ PUBLISHED_FORMATS = {
     "stripe_key": ("sk_live_", (BASE62, 24)),
 }
 
-TOKEN_SYMBOLS = BASE62 + "+/_-"
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
+TOKEN_SYMBOLS = BASE62 + "+/_-.="
+_PART_SYMBOL = "[A-Za-z0-9+/_-]"
+# A token is one part or several joined by dots, and may end in the padding of base 64.
+TOKEN = rf"{_PART_SYMBOL}++(?:\.{_PART_SYMBOL}++)*+={{0,2}}"
+MIN_TOKEN_LENGTH = 16
 ORDINARY = "ordinary"
-MAX_EXAMPLE_LENGTH = 256
 MAX_KINDS = 200
 SPANS = "spans array<struct<kind: string, start: long, end: long, secret_start: long, margin: double>>"
 
@@ -86,11 +91,15 @@ class Format:
 
 @dataclass(frozen=True)
 class FormatModel:
-    """The formats of credentials, the automaton of ordinary long tokens, and by how many bits a format must win."""
+    """The formats of credentials, the automaton of ordinary tokens, and by how many bits a format must win.
+
+    Tokens of ``min_length`` characters or more are candidates.
+    """
 
     formats: dict[str, Format]
     ordinary: Automaton
     min_margin: float
+    min_length: int = MIN_TOKEN_LENGTH
 
     @classmethod
     def infer(cls, examples: Mapping[str, Sequence[str]], min_margin: float = 20.0) -> FormatModel:
@@ -113,8 +122,20 @@ class FormatModel:
         return (margin, kind) if margin >= self.min_margin else None
 
 
-def _matches(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[re.Match[str]]]]:
-    """Each text with what the fixed patterns find in it, and the long tokens that those leave uncovered."""
+def _matches(texts: pa.Array, min_length: int) -> Iterator[tuple[str, list[Span], list[re.Match[str]]]]:
+    """Each text with what the fixed patterns find in it, and the long tokens that those leave uncovered.
+
+    A token of several parts is followed by its long parts.
+    """
+    whole = re.compile(rf"(?<!{_PART_SYMBOL})(?=[{re.escape(TOKEN_SYMBOLS)}]{{{min_length}}}){TOKEN}")
+    part = re.compile(rf"{_PART_SYMBOL}{{{min_length},}}")
+
+    def candidates(text: str) -> Iterator[re.Match[str]]:
+        for token in whole.finditer(text):
+            if len(token[0]) >= min_length:
+                yield token
+                yield from (piece for piece in part.finditer(text, *token.span()) if piece.span() != token.span())
+
     # Arrow's engine tells quickly whether a text matches at all; only then does Python's look for the places.
     present = [pc.match_substring_regex(texts, pattern).to_pylist() for pattern, _ in PATTERNS.values()]
     for text, *kinds_present in zip(texts.to_pylist(), *present):
@@ -127,14 +148,15 @@ def _matches(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[re.Match[s
         covered = bytearray(len(text))
         for span in spans:
             covered[span.secret_start : span.end] = b"\1" * (span.end - span.secret_start)
-        yield text, spans, [token for token in CANDIDATE.finditer(text) if covered.find(0, *token.span()) >= 0]
+        yield text, spans, [token for token in candidates(text) if covered.find(0, *token.span()) >= 0]
 
 
 def _findings(texts: pa.Array, model: FormatModel) -> Iterator[tuple[str, list[Span]]]:
-    for text, spans, tokens in _matches(texts):
+    for text, spans, tokens in _matches(texts, model.min_length):
+        recognised_until = 0
         for token in tokens:
-            if recognised := model.recognise(token[0]):
-                margin, kind = recognised
+            if token.start() >= recognised_until and (recognised := model.recognise(token[0])):
+                (margin, kind), recognised_until = recognised, token.end()
                 spans.append(Span(f"like_{kind}", *token.span(), token.start(), margin))
         yield text, sorted(spans, key=lambda span: span.start)
 
@@ -149,14 +171,14 @@ def published_examples(count: int = 400) -> dict[str, list[str]]:
     return {kind: ["".join(map(spell, parts)) for _ in range(count)] for kind, parts in PUBLISHED_FORMATS.items()}
 
 
-def label_tokens(documents: DataFrame) -> DataFrame:
+def label_tokens(documents: DataFrame, min_length: int = MIN_TOKEN_LENGTH) -> DataFrame:
     """``kind`` and ``value`` of the corpus's long tokens: the fixed pattern that found one, or ``ORDINARY``."""
 
     def label(texts: pa.Array) -> list[list[list[tuple[str, str]]]]:
         labelled = [
             [(span.kind, text[span.secret_start : span.end]) for span in spans]
             + [(ORDINARY, token[0]) for token in tokens]
-            for text, spans, tokens in _matches(texts)
+            for text, spans, tokens in _matches(texts, min_length)
         ]
         return [labelled]
 
@@ -164,30 +186,38 @@ def label_tokens(documents: DataFrame) -> DataFrame:
     return labelled.select(F.inline("tokens"))
 
 
-def learn_formats(examples: DataFrame, max_per_kind: int = 500) -> FormatModel:
+def learn_formats(
+    examples: DataFrame, max_per_kind: int = 500, min_length: int = MIN_TOKEN_LENGTH, max_length: int = 1024
+) -> FormatModel:
     """Infer the published formats and those of ``examples`` (``kind``, ``value``).
 
-    At most ``max_per_kind`` distinct values of each kind are used, of those that are one token of 16 to 256
-    characters. Rows with a null are ignored.
+    At most ``max_per_kind`` distinct values of each kind are used, of those that are one ``TOKEN`` of ``min_length``
+    to ``max_length`` characters; credentials of another shape are counted in a warning. Longer tokens are
+    recognised all the same. Rows with a null are ignored.
     """
-    shaped = F.col("value").rlike(rf"\A{CANDIDATE.pattern}\z") & (F.length("value") <= MAX_EXAMPLE_LENGTH)
-    distinct = materialize(examples.select("kind", "value").dropna().where(shaped).distinct())
-    sizes = distinct.groupBy("kind").count()
-    kinds = len(collect_bounded(sizes, MAX_KINDS, "kinds of credential"))
+    value = F.col("value")
+    usable = F.when(F.length(value).between(min_length, max_length) & value.rlike(rf"\A{TOKEN}\z"), value)
+    values = materialize(examples.select("kind", value).dropna().groupBy("kind", usable.alias("value")).count())
+    unusable = F.sum(F.when(value.isNull() & (F.col("kind") != ORDINARY), F.col("count"))).alias("unusable")
+    sizes = values.groupBy("kind").agg(F.count(value).alias("size"), unusable)
+    kinds = collect_bounded(sizes, MAX_KINDS, "kinds of credential")
+    if left_out := {kind.kind: kind.unusable for kind in kinds if kind.unusable}:
+        log.warning("Examples that are no token of %d to %d characters: %s", min_length, max_length, left_out)
     lot = draw("sample", "value")
-    likely = distinct.join(F.broadcast(sizes), "kind").where(lot * F.col("count") < 2 * max_per_kind)
-    drawn = collect_bounded(likely.select("kind", lot, "value"), kinds * (4 * max_per_kind + 50), "examples")
+    likely = values.dropna().join(F.broadcast(sizes), "kind").where(lot * F.col("size") < 2 * max_per_kind)
+    drawn = collect_bounded(likely.select("kind", lot, "value"), len(kinds) * (4 * max_per_kind + 50), "examples")
     by_kind = defaultdict(list, published_examples())
     for kind, rows in groupby(sorted(drawn), key=itemgetter("kind")):
         by_kind[kind] += [row.value for row in islice(rows, max_per_kind)]
-    return FormatModel.infer(by_kind)
+    return replace(FormatModel.infer(by_kind), min_length=min_length)
 
 
 def find_secrets(documents: DataFrame, model: FormatModel, keep: Iterable[str] = ID) -> DataFrame:
     """The ``spans`` of every text, by start and then in the order of ``PATTERNS``.
 
     Each fixed kind matches leftmost and without overlapping itself; kinds may overlap each other. What only
-    an automaton finds is of the kind ``like_<its kind>``. A null or empty text has no spans.
+    an automaton finds is of the kind ``like_<its kind>``. A long text is searched whole; a null or empty one has
+    no spans.
     """
     return annotate(documents, keep, SPANS, lambda texts: [[spans for _, spans in _findings(texts, model)]])
 

@@ -113,3 +113,18 @@ def test_only_a_changed_text_gets_a_new_length(spark, model):
     rows = [("token=hunter2222", 16), ("clean", None), ("miscounted", 3), (None, 0)]
     redacted = credentials.redact_secrets(local_frame(spark, rows, "text string, n_chars int"), model)
     assert redacted.collect() == [("token=[SECRET]", 14), *rows[1:]] and redacted.dtypes[1] == ("n_chars", "int")
+
+
+def test_long_dotted_padded_and_short_formats_are_learned(spark, caplog):
+    formats = {
+        "dotted": lambda: "v4.local." + ".".join(made_up(credentials.BASE62, length) for length in (300, 90)),
+        "padded": lambda: f"Acct{made_up(credentials.BASE62, 30)}==",
+        "short": lambda: f"PIN_{made_up(string.digits, 8)}",
+    }
+    examples = [(kind, make()) for kind, make in formats.items() for _ in range(200)] + [("short", "no token")]
+    model = credentials.learn_formats(local_frame(spark, examples, "kind string, value string"), min_length=12)
+    assert "{'short': 1}" in caplog.text
+    planted = [(f"like_{kind}", make()) for kind, make in formats.items()]
+    text = "Use {}. Or key={} with config.{}, not org.example.internationalisation".format(*dict(planted).values())
+    (row,) = credentials.find_secrets(as_documents(spark, [(1, text)]), model).collect()
+    assert [(span.kind, text[span.start : span.end]) for span in row.spans] == planted
