@@ -151,5 +151,8 @@ def train_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel, keep: Iterable[str] = ID) -> DataFrame:
-    """Every document's statistics and ``score``, from 0 to 1. A null or empty text is scored on its zeros."""
+    """Every document's statistics and ``score``, from 0 to 1.
+
+    A long text is measured whole, and a null or empty one is scored on its zeros.
+    """
     return text_statistics(documents, keep).withColumn("score", model.score())

@@ -159,6 +159,6 @@ def score_toxicity(
     """Every document's ``score`` from 0 to 1, and the ``offending`` sentences that reach ``threshold``.
 
     A sentence runs from its first word to the end of its last, in code points. A null or empty text has no
-    sentences and scores the leak alone.
+    sentences and scores the leak alone. A long text is read whole, and length alone does not make it toxic.
     """
     return annotate(documents, keep, RESULTS, lambda texts: model.judge(texts, threshold))

@@ -111,3 +111,13 @@ def test_the_classifier_is_right_on_held_out_documents(spark, corpus_dir, given_
 def test_rules_reject_the_given_junk_and_no_clean_document(spark, corpus_dir, given_labels):
     judged = [row for row in queries.judge_by_rules(spark, corpus_dir).collect() if row.doc_id in given_labels]
     assert all(row.kept == given_labels[row.doc_id]["quality"] for row in judged if not row.base_failed)
+
+
+def test_the_spark_expression_matches_a_plain_sum_of_ramps(spark):
+    documents = as_documents(spark, [(seed, prose(seed) if seed % 5 else spoiled(seed)) for seed in range(200)])
+    model = quality_classifier.train_quality_model(documents, documents.where("doc_id % 5 = 1"))
+    ramps = list(zip(model.ramps.statistic, model.ramps.low, model.ramps.high, model.weights))
+    for row in quality_classifier.score_quality(documents, model).collect():
+        values = [row[name] for name in RATIOS]
+        rises = (weight * np.interp(values[at], [low, high], [0, 1]) for at, low, high, weight in ramps)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.intercept - sum(rises))))

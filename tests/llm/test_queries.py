@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -31,6 +32,7 @@ BY_DOCUMENT = [
     queries.mix_domains,
     queries.scan_licences,
 ]
+HELD_OUT_FOLDS = {queries.rate_toxicity: (2, 4), queries.rate_quality: (0, 5), queries.rate_fluency: (1, 5)}
 AWKWARD = {
     "documents": [(key, text, ("en", "de", None)[place % 3]) for place, (key, text) in enumerate(ODD_ROWS)]
     + [(key, prose(key), "en") for key in range(60, 80)],
@@ -84,6 +86,20 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir,
     assert docs.where(F.crc32("ids") != F.col("ids_crc32")).isEmpty()
 
 
+@pytest.mark.parametrize("job", HELD_OUT_FOLDS)
+def test_nothing_is_learned_from_the_held_out_fold(spark, corpus_dir, given_texts, given_labels, tmp_path, job):
+    (fold, folds), aspects = HELD_OUT_FOLDS[job], ("quality", "toxic")
+    held_out = {key for key in given_texts if zlib.crc32(str(key).encode()) % folds == fold}
+    flipped = [(key, *(row[name] ^ (key in held_out) for name in aspects)) for key, row in given_labels.items()]
+    replaced = held_out if job is queries.rate_fluency else set()
+    texts = [(key, prose(key) if key in replaced else text) for key, text in given_texts.items()]
+    folders = corpus_dir, write_tables(tmp_path, documents=texts, labels=flipped)
+    before, after = concurrently(spark, *[lambda folder=folder: job(spark, folder).collect() for folder in folders])
+    assert {row.doc_id for row in before if row.held_out} == held_out
+    scores = [{row.doc_id: row.score for row in rows if row.doc_id not in replaced} for rows in (before, after)]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-12)
+
+
 def test_the_command_line_writes_a_result_but_overwrites_none(spark, tmp_path, output):
     arguments = ["nearest_neighbours", "--input", write_tables(tmp_path, **AWKWARD), "--output", output]
     main(arguments)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import re
 from statistics import fmean
 
 import pytest
+import xxhash
 
 from oddsmith.llm import queries, toxicity
 from tests.llm.corpus import ODD_ROWS, as_documents, as_labels, prose
@@ -47,3 +50,20 @@ def test_odd_texts_are_harmless_and_blank_ones_score_alike(spark, model):
 def test_held_out_accuracy_on_the_given_corpus(spark, corpus_dir, given_labels):
     scored = [row for row in queries.rate_toxicity(spark, corpus_dir).collect() if row.doc_id in given_labels]
     assert fmean(row.predicted == given_labels[row.doc_id]["toxic"] for row in scored if row.held_out) > 0.9
+    toxic = [row.predicted for row in scored if row.held_out and given_labels[row.doc_id]["toxic"]]
+    assert fmean(toxic) > 0.5
+
+
+def test_scores_match_a_plain_noisy_or(spark, model):
+    weights = dict(zip(model.features.tolist(), model.weights))
+
+    def weight(word: bytes) -> float:
+        stem = xxhash.xxh3_64_intdigest(word[: toxicity.STEM_BYTES], 1)
+        return weights.get(xxhash.xxh3_64_intdigest(word), weights.get(stem, 0))
+
+    documents = as_documents(spark, [*ODD_ROWS, *((seed, document(seed)) for seed in range(2000, 2050))])
+    for row in toxicity.score_toxicity(documents, model, keep=["text"]).collect():
+        sentences = re.split(rb"[.!?\n]", (row.text or "").encode().lower())
+        split = filter(None, (re.findall(rb"[a-z0-9\x80-\xff]+", sentence) for sentence in sentences))
+        logits = [model.leak, *(toxicity.SENTENCE_BIAS + sum(map(weight, words)) for words in split)]
+        assert row.score == pytest.approx(1 - math.prod(1 / (1 + math.exp(logit)) for logit in logits))
