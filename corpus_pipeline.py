@@ -1,6 +1,7 @@
 """From a crawl to packed training sequences: filter, deduplicate, redact, mix and pack.
 
-Every stage takes the documents that the one before kept. All but the last return the same columns.
+Every stage takes the documents that the one before kept. All but the last return the same columns, further
+ones too, whatever their names. Every stage reads texts whole, however long, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -24,29 +25,49 @@ def _boxed(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the fixed checks, or a rule learned from the quality labels."""
+    """Drop what fails the fixed checks, or a rule learned from the quality labels.
+
+    Null and empty texts fail, for want of words. Repeated rows, and rows without an id or a label, are each judged
+    by their text. Without usable labels only the fixed checks apply.
+    """
     rules = quality_rules.learn_rules(docs, read_labels(spark, sf_dir, "quality"))
     return quality_rules.apply_rules(_boxed(docs, "text"), rules, keep=["row"]).where("kept").select("row.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies.
+
+    That is the one with the smallest id, and of its rows the one with the greatest text. Null and empty texts are
+    copies of nothing, and rows without an id all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential with a placeholder, and bring ``n_chars`` up to date."""
+    """Replace every credential with a placeholder, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. Overlapping credentials share a placeholder, and a row without any, as with
+    a null or empty text, is left as it is.
+    """
     return credentials.redact_secrets(docs, credentials.learn_formats(credentials.label_tokens(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages until the mix is balanced. Nothing is repeated."""
+    """Thin out the large languages until the mix is balanced, but to no less than half of the words.
+
+    Nothing is repeated. Scarce languages, and a corpus of only one, are kept whole. Texts without words go. A row
+    without ``lang`` counts as what its text reads like, and repeated rows share their fate.
+    """
     rated = queries.language_rates(_boxed(docs, "doc_id", "text", "lang"), max_rate=1.0, keep=["doc_id", "row"])
     return mixing.repeat_copies(rated).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and give every piece of ids its place in a training sequence."""
+    """Tokenise, and give every piece of ids its place in a training sequence.
+
+    A long text is cut into pieces, and a null or empty one is just its end token. Repeated rows, and rows without
+    an id, are each packed.
+    """
     return packing.pack_pieces(queries.checksummed_pieces(docs), queries.WINDOW)
 
 
