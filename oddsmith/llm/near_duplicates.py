@@ -8,8 +8,10 @@ Candidates are never listed as pairs:
 1. Documents with equal shingle sets collapse into one representative.
 2. Every bucket joins the *canopy* of its smallest id, so two documents that collide share a canopy.
 3. Each canopy is cut into chunks of a bounded size, and a task links a chunk's documents on their full sets.
-4. Where a canopy of several chunks still holds several groups, the documents that have enough shingles in
-   common with another group are compared chunk against chunk. A mass of near copies is one group by then.
+   Of the *crowded* canopies, those of several chunks, a document visits only its closest. That is enough to
+   make a mass of near copies one group.
+4. Pages from one template crowd many canopies without being alike. So an exact filter on lengths and on each
+   set's rarest shingles (Xiao et al. 2008) decides which documents of crowded canopies have yet to meet.
 """
 
 from __future__ import annotations
@@ -30,8 +32,12 @@ from oddsmith.llm.batches import annotate, blocks, with_text_last
 from oddsmith.llm.components import connected_components
 from oddsmith.llm.frames import join_summary, shuffle_partitions
 from oddsmith.llm.shingles import half_keys, shingle_sets, spanning_links
+from oddsmith.operators.skew import filter_by_keys
 from oddsmith.runtime import broadcast_if_small, materialize
 
+# One in so many documents of a crowded canopy visits a second chunk, which ties the chunks together.
+ENVOY_EVERY = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,7 +78,7 @@ def _signatures(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _canopies(representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """``canopy`` and ``version`` of all documents that share a table key with another.
+    """``canopy`` and ``version`` of all documents that share table keys with another, and the ``count`` of those keys.
 
     A table key can collide only if both its halves do, so only shared half-keys are paired up. A document
     that shares very few, as through a common header, has no near duplicate.
@@ -93,7 +99,7 @@ def _canopies(representatives: DataFrame, similarity: Similarity) -> DataFrame:
     keys = keys.select("version", "doc_id", F.xxhash64("left", "right").alias("key"))
     buckets = keys.groupBy("key").agg(F.min_by("version", "doc_id").alias("canopy"), F.count("*").alias("size"))
     colliding = join_summary(keys, buckets.where(F.col("size") > 1).drop("size"), "key")
-    return colliding.select("canopy", "version").distinct()
+    return colliding.groupBy("canopy", "version").count()
 
 
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -127,34 +133,54 @@ def _chunk(chunks: Column) -> Column:
     return F.pmod("version", chunks)
 
 
+def _with_chunks(members: DataFrame) -> DataFrame:
+    """Add the number of ``chunks`` of each member's canopy."""
+    return join_summary(members, members.groupBy("canopy").agg(F.ceil(F.sum("weight")).alias("chunks")), "canopy")
+
+
+def _first_visits(members: DataFrame, crowd: DataFrame) -> DataFrame:
+    """The ``crowd`` in its closest canopies, and the small canopies that hold a document from outside it."""
+    small = members.where(F.col("chunks") == 1)
+    needed = small.join(crowd, "version", "left_anti").select("canopy")
+    return small.join(needed, "canopy", "left_semi").drop("count").unionByName(_with_chunks(crowd))
+
+
 def _within_chunks(members: DataFrame) -> DataFrame:
-    """A tile for each chunk of each canopy. The canopy's own document is in all, which ties them together."""
-    every = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
-    own = F.when(F.col("version") == F.col("canopy"), every).otherwise(F.array(_chunk(F.col("chunks"))))
-    placed = members.withColumn("chunk", F.explode(own))
+    """A tile for each chunk of each canopy."""
+    own, second = _chunk(F.col("chunks")), F.pmod(F.xxhash64("version"), F.col("chunks"))
+    visited = F.array_distinct(F.array(own, F.when(F.hash("version") % ENVOY_EVERY == 0, second).otherwise(own)))
+    placed = members.withColumn("chunk", F.explode(visited))
     return placed.select(F.xxhash64("canopy", "chunk").alias("tile"), "version", F.col("doc_id").alias("group"))
 
 
-def _could_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the members that provably have no link to another group.
+def _prefix_canopies(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """New canopies for documents that have a ``group``, such that any two with a link between groups share one.
 
-    An intersection holds only shingles that occur in two groups. A link needs ``t`` of a set to be such, and
-    ``t / (1 + t)`` of the two sets' sizes added up.
+    Such an intersection holds only shingles that occur in two groups. With those ordered by rarity, it is no
+    larger than the ``reach`` of its first: the number that either set has from that one on. A link needs ``t``
+    of a set, and ``t / (1 + t)`` of both sizes added up. So only a set's rarest few shingles can be the first.
     """
 
     def shingle(block: pa.Array) -> list[list[np.ndarray]]:
         return [[members.view(np.int64) for members in shingle_sets(block, similarity.shingle_words)]]
 
-    involved = texts.join(members.select("version", "group").distinct(), "version")
-    sets = materialize(annotate(involved, ("version", "group"), "shingles array<long>", shingle))
+    bridges = (F.min("group") < F.max("group")).alias("bridges")
+    sets = materialize(annotate(texts.join(crowd, "version"), ("version", "group"), "shingles array<long>", shingle))
     held = sets.select("version", "group", F.explode("shingles").alias("shingle"))
-    bridging = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("bridges")).where("bridges")
-    reach = join_summary(held, bridging, "shingle", "left_semi").groupBy("version").agg(F.count("*").alias("bridging"))
-    percent, size = similarity.percent, F.col("n_shingles")
-    hopeful = materialize(join_summary(members, reach, "version").where(100 * F.col("bridging") >= percent * size))
-    smallest = hopeful.groupBy("canopy").agg(F.min(size).alias("smallest"))
-    enough = (100 + percent) * F.col("bridging") >= percent * (size + F.col("smallest"))
-    return join_summary(hopeful, smallest, "canopy").where(enough)
+    bridging = held.groupBy("shingle").agg(F.count("*").alias("holders"), bridges).where("bridges").drop("bridges")
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("bridging")
+    ordered = join_summary(held, bridging, "shingle").groupBy("version").agg(by_rarity).join(crowd, "version")
+
+    percent, size, available = similarity.percent, F.col("n_shingles"), F.size("bridging")
+    spare = available - F.expr(f"({percent} * n_shingles + 99) DIV 100")
+    prefix = F.posexplode(F.slice("bridging", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))).alias("place", "shingle")
+    entries = ordered.select(*crowd.columns, available.alias("available"), prefix)
+    entries = materialize(entries.select(*crowd.columns, "shingle", F.expr("available - place AS reach")))
+    lengths = entries.groupBy("shingle").agg(F.min(size).alias("smallest"), bridges).where("bridges").drop("bridges")
+    enough = (100 + percent) * F.col("reach") >= percent * (size + F.col("smallest"))
+    hopeful = materialize(join_summary(entries, lengths, "shingle").where(enough))
+    buckets = hopeful.groupBy("shingle").agg(F.min("version").alias("canopy"), bridges).where("bridges")
+    return join_summary(hopeful, buckets, "shingle").select("canopy", "version", "group", "weight").distinct()
 
 
 def _across_chunks(members: DataFrame) -> DataFrame:
@@ -172,15 +198,15 @@ def _across_chunks(members: DataFrame) -> DataFrame:
     placed = join_summary(members, canopies.where(strays > 0), "canopy").withColumn("chunk", chunk)
     paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
     tile = F.xxhash64("canopy", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
-    return paired.select(tile.alias("tile"), "version", "group")
+    return paired.where("chunk != partner").select(tile.alias("tile"), "version", "group")
 
 
 def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept`` for each row.
 
-    Every link is confirmed on the full sets of shingle hashes. A text that is null or has no words is linked
-    with nothing. Rows that share an id are versions of one document, which has the links of them all. A row
-    without an id is linked with nothing, has no component and is kept. Other columns are ignored.
+    Every link is confirmed on the full sets of shingle hashes, however long the texts. One that is null or has
+    no words is linked with nothing. Rows that share an id are versions of one document, which has the links of
+    them all. A row without an id is linked with nothing, has no component and is kept. Other columns are ignored.
     """
     # Texts are looked up by version, so that even an id with very many different texts is spread out.
     documents = documents.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("version"), "text")
@@ -195,19 +221,21 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
     sizes = representatives.select("version", "doc_id", "n_shingles", similarity.weight().alias("weight"))
     members = materialize(_canopies(representatives, similarity).join(sizes, "version"))
     texts = materialize(_texts_of(members, documents).distinct())
-    members = join_summary(members, members.groupBy("canopy").agg(F.ceil(F.sum("weight")).alias("chunks")), "canopy")
-    links = materialize(_links(_within_chunks(members).join(texts, "version"), similarity))
+    members, closest = _with_chunks(members), F.max(F.struct("count", "canopy"))["canopy"].alias("canopy")
+    crowd = materialize(members.where(F.col("chunks") > 1).groupBy(*sizes.columns).agg(closest))
+    is_crowded = not crowd.isEmpty()
+    visits = _first_visits(members, crowd) if is_crowded else members
+    links = materialize(_links(_within_chunks(visits).join(texts, "version"), similarity))
     roots = connected_components(copies.union(links))
 
     def with_root(frame: DataFrame, name: str) -> DataFrame:
         found = frame.join(roots, F.col("doc_id") == F.col("node"), "left")
         return found.select(*frame.columns, F.coalesce("root", "doc_id").alias(name))
 
-    crowded = members.where(F.col("chunks") > 1)
-    if not crowded.isEmpty():
-        crowded = materialize(with_root(crowded, "group"))
-        texts = _texts_of(crowded, texts)
-        undecided = materialize(_could_link(crowded, texts, similarity))
+    if is_crowded:
+        crowd = materialize(with_root(crowd.drop("canopy"), "group").drop("doc_id"))
+        texts = _texts_of(crowd, texts)
+        undecided = materialize(_prefix_canopies(crowd, texts, similarity))
         further = materialize(_links(_across_chunks(undecided).join(texts, "version"), similarity))
         roots = roots if further.isEmpty() else connected_components(roots.union(further))
     grouped = with_root(signed.select("doc_id", "n_shingles"), "component_id")
@@ -215,9 +243,15 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, with all its columns: that of the smallest id, and the greatest text if it has several."""
-    kept = duplicate_groups(documents, similarity).where("kept").select("doc_id").distinct()
-    row = F.struct("*")
-    greatest = F.max_by(row, F.struct("text", F.to_json(row.dropFields("text"))))
-    rows = documents.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(greatest.alias("row"))
-    return rows.join(kept, "doc_id").select("row.*").union(documents.where(F.col("doc_id").isNull()))
+    """One row of each group, with all its columns: that of the smallest id, and the greatest text if it has several.
+
+    Only the rows of a repeated id are compared with each other. All others are kept or dropped by their id.
+    """
+    by_id = duplicate_groups(documents, similarity).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
+    special = materialize(by_id.where(~F.col("kept") | (F.col("count") > 1)))
+    rows, repeated = documents.select("doc_id", F.struct("*").alias("row")), special.where("kept").select("doc_id")
+    kept = filter_by_keys(rows, special.select("doc_id"), special.count(), "left_anti")
+    if count := repeated.count():
+        greatest = F.max_by("row", F.struct("row.text", F.to_json(F.col("row").dropFields("text"))))
+        kept = kept.union(filter_by_keys(rows, repeated, count, "left_semi").groupBy("doc_id").agg(greatest))
+    return kept.select("row.*")

@@ -90,3 +90,29 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     kept = near_duplicates.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 4, None])
+
+
+def templated_pages(count: int, pool: int, header_words: int = 100) -> list[tuple]:
+    """One shared header, and four paragraphs of 25 words from a pool."""
+    dice, header = random.Random(count), prose(0, header_words)
+    paragraphs = [prose(seed + 1, 25) for seed in range(pool)]
+    return [(key, " ".join([header, *dice.sample(paragraphs, 4)])) for key in range(count)]
+
+
+def test_templated_pages_around_the_threshold_match_brute_force(spark):
+    rows = templated_pages(400, pool=150, header_words=290)
+    found = near_duplicates.duplicate_groups(as_documents(spark, rows), Similarity(chunk_documents=20)).collect()
+    assert Counter(map(tuple, found)) == plain_groups(rows) and 20 < sum(row.kept for row in found) < 390
+
+
+def test_the_work_on_templated_pages_grows_in_proportion(spark, monkeypatch):
+    links, shipped = near_duplicates._links, Counter()
+
+    def counting(tiles, similarity):
+        shipped[count] += tiles.count()
+        return links(tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    for count in (3000, 6000):
+        near_duplicates.duplicate_groups(as_documents(spark, templated_pages(count, pool=count // 4)))
+    assert shipped[6000] < 2.5 * shipped[3000] and shipped[6000] < 12 * 6000
