@@ -29,8 +29,7 @@ from oddsmith.runtime import materialize
 
 COUNTED = {"key": np.uint64, "count": np.int64}
 ASKED = {"key": np.uint64}
-ANSWERED = {"key": np.uint64, "level": np.uint8}
-ANSWER_SCHEMA = "block long, key binary, level binary"
+ANSWER_SCHEMA = "block long, bucket long, levels binary"
 
 # The least count of each level from 1: every count up to 4, and then steps of about 1.4.
 LEVEL_STARTS = np.unique(np.ceil(1.4 ** np.arange(120)).astype(np.int64))
@@ -126,16 +125,14 @@ class CountFilter:
         """Probe where the segments lie, each of them in so many ``copies``.
 
         ``questions`` are bundles of ``ASKED`` keys whose bucket is their segment, with the ``block`` that asks.
-        Each gets a row of ``block`` and the ``ANSWERED`` keys that are present.
+        Each comes back with ``levels`` in the place of its keys: one byte for each, in their order.
         """
 
         def answer_all(asked: pa.Table, segment: pa.Table) -> pa.Table:
             keys = unbundle(asked, ASKED)["key"]
             bits = unpack(segment["bits"], np.uint64) if segment.num_rows else np.zeros(1, np.uint64)
-            levels = probe(bits[None], keys)
-            offsets = offsets_of(levels > 0)[offsets_of(pc.binary_length(asked["key"]).to_numpy() // keys.itemsize)]
-            present = {"key": keys[levels > 0], "level": levels[levels > 0]}
-            return pa.table({"block": asked["block"], **{name: pack(part, offsets) for name, part in present.items()}})
+            offsets = offsets_of(pc.binary_length(asked["key"]).to_numpy() // keys.itemsize)
+            return asked.select(["block", "bucket"]).append_column("levels", pack(probe(bits[None], keys), offsets))
 
         asked = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))).groupBy("bucket", "copy")
         held = self.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))

@@ -32,9 +32,14 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
 
 
+def bundling_order(buckets: np.ndarray) -> np.ndarray:
+    """The order in which :func:`bundle` lays out the records of these buckets."""
+    return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+
+
 def bundle(records: Records, buckets: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket that gets a record. Records keep their order within it."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    order = bundling_order(buckets)
     starts = run_starts(buckets[order])
     packed = {name: pack(values[order], np.append(starts, len(order))) for name, values in records.items()}
     return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from oddsmith.runtime import materialize, scratch_folder
 
 ID = ("doc_id",)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_settings = threading.Lock()
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
@@ -30,6 +34,23 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """Checkpoint the result of a large shuffle, and have Spark free the shuffle's disk at once.
+
+    It would otherwise wait for a garbage collection. A frame reads the setting when it is made, so the session
+    has it only for that moment.
+    """
+    settings = frame.sparkSession.conf
+    with _changing_settings:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, True)
+        try:
+            releasing = frame.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+    return materialize(releasing)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate by ``key``, which may be the same in very many of them.
 

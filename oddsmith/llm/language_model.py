@@ -13,19 +13,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from oddsmith.llm.batches import BLOCK_BYTES, blocks, owners, with_text_last
-from oddsmith.llm.bloom import ANSWERED, ASKED, COUNTED, LEVEL_COUNTS, CountFilter, probe
-from oddsmith.llm.bundles import bundle, bundle_schema, sum_by, unbundle
-from oddsmith.llm.frames import ID, carried
-from oddsmith.llm.ngrams import Tokens, count_ngrams, mass_keys, ngram_keys
-from oddsmith.llm.words import chain, positions_in
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from oddsmith.llm.batches import BLOCK_BYTES, blocks, owners, unpack, with_text_last
+from oddsmith.llm.bloom import ASKED, COUNTED, LEVEL_COUNTS, CountFilter, probe
+from oddsmith.llm.bundles import bundle, bundle_schema, bundling_order, sum_by, unbundle
+from oddsmith.llm.frames import ID, carried, materialize_and_release
+from oddsmith.llm.ngrams import ENCODED_TOKENS, Tokens, count_ngrams, mass_keys, ngram_keys
+from oddsmith.llm.words import chain, distinct_keys, positions_in
 from oddsmith.runtime import collect_bounded, materialize
 
 RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
@@ -34,7 +35,7 @@ PARTIAL = "n_tokens long, score double, known long, log_counts double, rare arra
 # Quantised, the mass of a context may seem to use up its count. This much is always left for shorter contexts.
 MIN_BACKOFF = 0.02
 
-BlockScorer = Callable[[pa.RecordBatch, Callable[[np.ndarray], np.ndarray]], pa.RecordBatch]
+BlockScorer = Callable[[pa.Array, Tokens, Callable[[np.ndarray], np.ndarray]], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -87,12 +88,6 @@ def train_language_model(
     return LanguageModel(order, discount, count_filter, vocabulary, *common_tokens, *totals)
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and the position of each key among them."""
-    encoded = pa.array(keys).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-
-
 def _needed_keys(tokens: Tokens, order: int) -> Iterator[np.ndarray]:
     """For every token: its own key, and then those of the n-gram and of the context's mass at each order."""
     for size, (context, last) in enumerate(tokens.ngrams(order), 1):
@@ -101,6 +96,13 @@ def _needed_keys(tokens: Tokens, order: int) -> Iterator[np.ndarray]:
             yield mass_keys(context)
 
 
+def _questions(tokens: Tokens, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The keys that a block asks the filter for, and where each of the :func:`_needed_keys` is among them."""
+    keys, positions = zip(*map(distinct_keys, _needed_keys(tokens, order)))
+    starts = accumulate(map(len, keys), initial=0)
+    return np.concatenate(keys), [position + start for position, start in zip(positions, starts)]
+
+
 def _probabilities(tokens: Tokens, levels: np.ndarray, discount: int, smoothed_tokens: float) -> np.ndarray:
     shorter, *longer = LEVEL_COUNTS[levels]
     probability = (shorter + 0.5) / smoothed_tokens
@@ -119,7 +121,7 @@ def _probabilities(tokens: Tokens, levels: np.ndarray, discount: int, smoothed_t
 def _exact_part(tokens: Tokens, common_keys: np.ndarray, common_counts: np.ndarray) -> list[np.ndarray | pa.Array]:
     """For each text: its common tokens, the sum of their log counts, and its other tokens with their repeats."""
     keys, texts = ngram_keys(*next(tokens.ngrams(1))), len(tokens.offsets) - 1
-    distinct, position = _distinct(keys)
+    distinct, position = distinct_keys(keys)
     counts = np.append(common_counts, 0)[positions_in(common_keys, distinct)]
     common, logs = (counts > 0)[position], np.where(counts > 0, np.log10(counts + 0.5), 0)[position]
     rare, text = keys[~common], owners(tokens.offsets)[~common]
@@ -140,12 +142,11 @@ def _block_scorer(texts: DataFrame, model: LanguageModel) -> tuple[BlockScorer,
     common = texts.sparkSession.sparkContext.broadcast((model.common_keys, model.common_counts))
     schema = StructType([texts.schema["row"], *StructType.fromDDL(PARTIAL)])
 
-    def score(block: pa.RecordBatch, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
-        tokens = Tokens.of(block.columns[-1])
-        levels = [levels_of(distinct)[position] for distinct, position in map(_distinct, _needed_keys(tokens, order))]
-        logs = np.log10(_probabilities(tokens, np.array(levels), discount, smoothed_tokens))
+    def score(rows: pa.Array, tokens: Tokens, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+        keys, positions = _questions(tokens, order)
+        logs = np.log10(_probabilities(tokens, levels_of(keys)[np.array(positions)], discount, smoothed_tokens))
         columns = [np.diff(tokens.offsets), np.add.reduceat(logs, tokens.offsets[:-1])]
-        return pa.record_batch([block["row"], *columns, *_exact_part(tokens, *common.value)], names=schema.names)
+        return pa.record_batch([rows, *columns, *_exact_part(tokens, *common.value)], names=schema.names)
 
     return score, schema
 
@@ -156,35 +157,47 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            yield score(block, lambda keys: probe(segments.value, keys))
+            yield score(block["row"], Tokens.of(block.columns[-1]), lambda keys: probe(segments.value, keys))
 
     return texts.mapInArrow(score_all, schema)
 
 
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each block of texts sends its distinct keys to their segments, and is scored when the answers meet it."""
-    (score, schema), order, segments = _block_scorer(texts, model), model.order, model.counts.segments
-    size = texts.agg(F.sum(F.octet_length(texts[-1]) + 1)).first()[0] or 0
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(size // BLOCK_BYTES + 1)).alias("block")
-    dealt = materialize(texts.select(block, "*")).groupBy("block")
+    """Each block sends its distinct keys to their segments, and is scored when their levels come back.
 
-    def as_batch(rows: pa.Table) -> pa.RecordBatch:
-        return pa.record_batch([column.combine_chunks() for column in rows.columns], names=rows.column_names)
+    The texts are read once and go nowhere. A block waits for its answers as one row of token numbers.
+    """
+    (score, schema), order, segments = _block_scorer(texts, model), model.order, np.uint64(model.counts.segments)
+    token_fields = StructType.fromDDL(ENCODED_TOKENS)
+    encoded_schema = StructType([StructField("rows", ArrayType(schema["row"].dataType)), *token_fields])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, BLOCK_BYTES):
+            rows, tokens = pa.ListArray.from_arrays([0, block.num_rows], block["row"]), Tokens.of(block.columns[-1])
+            yield pa.record_batch([rows, *([part] for part in tokens.encode())], names=encoded_schema.names)
+
+    def tokens_of(encoded: pa.RecordBatch | pa.Table, row: int) -> Tokens:
+        return Tokens.decode(*(encoded[name][row].as_py() for name in token_fields.names))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, number in enumerate(batch["block"]):
+                keys, _ = _questions(tokens_of(batch, row), order)
+                bundles = bundle({"key": keys}, keys % segments)
+                yield bundles.append_column("block", pa.repeat(number, bundles.num_rows))
 
-    def ask(number: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        keys, _ = _distinct(np.concatenate(list(_needed_keys(Tokens.of(as_batch(rows).columns[-1]), order))))
-        bundles = bundle({"key": keys}, keys % np.uint64(segments))
-        return pa.table(bundles).append_column("block", pa.repeat(number[0], bundles.num_rows))
+    def score_answered(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def levels_of(keys: np.ndarray) -> np.ndarray:
+            levels = np.empty(len(keys), np.uint8)
+            levels[bundling_order(keys % segments)] = unpack(answers.sort_by("bucket")["levels"], np.uint8)
+            return levels
 
-    def score_answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        found = unbundle(answers, ANSWERED)
-        by_key = np.argsort(found["key"])
-        present, levels = found["key"][by_key], np.append(found["level"][by_key], 0)
-        return pa.table(score(as_batch(rows), lambda keys: levels[positions_in(present, keys)]))
+        return pa.table(score(block["rows"][0].values, tokens_of(block, 0), levels_of))
 
-    questions = dealt.applyInArrow(ask, f"{bundle_schema(ASKED)}, block long")
-    answers = materialize(model.counts.answer(questions, copies=size // (segments * 4 * BLOCK_BYTES) + 1))
-    return dealt.cogroup(answers.groupBy("block")).applyInArrow(score_answered, schema)
+    waiting = materialize(texts.mapInArrow(encode, encoded_schema).withColumn("block", F.monotonically_increasing_id()))
+    questions = waiting.drop("rows").mapInArrow(ask, f"{bundle_schema(ASKED)}, block long")
+    answers = materialize_and_release(model.counts.answer(questions, copies=waiting.count() // (4 * int(segments)) + 1))
+    return waiting.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_answered, schema)
 
 
 def score_texts(
@@ -193,7 +206,7 @@ def score_texts(
     """Every text's ``score`` (log10 probability) and ``perplexity``, and its ``base_score`` by exact token counts.
 
     Also ``n_tokens``, ``n_known`` (those seen in training) and ``train_tokens``. A null or empty text is scored as
-    its end token. A model that has seen nothing gives every text the score 0.
+    its end token, and a long one whole. A model that has seen nothing gives every text the score 0.
 
     The filter is broadcast if it has at most ``max_broadcast_bytes``. A larger one stays where it is stored and
     is probed through a shuffle, with the same result. Exact counts of the common tokens are broadcast, and

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from oddsmith.llm.batches import blocks, with_text_last
 from oddsmith.llm.bloom import COUNTED
 from oddsmith.llm.bundles import bucket_count, bundle, bundle_schema, sum_by, unbundle
-from oddsmith.llm.frames import shuffle_partitions
-from oddsmith.llm.words import Words, chain
+from oddsmith.llm.frames import materialize_and_release, shuffle_partitions
+from oddsmith.llm.words import Words, chain, distinct_keys
 from oddsmith.runtime import materialize
 
 # An n-gram is the key of its first n - 1 tokens and a short, odd hash of its last; a single token has 0 there.
 NGRAMS = {"context": np.uint64, "last": np.uint32, "count": np.uint32}
+ENCODED_TOKENS = "vocabulary binary, codes binary, offsets binary"
 END_OF_TEXT = np.uint64(1)
 NGRAMS_PER_BUCKET = 1_000_000
 BYTES_PER_TOKEN = 4
@@ -37,6 +38,17 @@ class Tokens:
         words = Words.split(texts)
         return cls(np.insert(words.hashes(), words.offsets[1:], END_OF_TEXT), words.offsets + np.arange(len(texts) + 1))
 
+    def encode(self) -> tuple[bytes, bytes, bytes]:
+        """The ``ENCODED_TOKENS``: the distinct hashes, each token's number among those, and the offsets."""
+        vocabulary, codes = distinct_keys(self.hashes)
+        return vocabulary.tobytes(), codes.astype(np.min_scalar_type(len(vocabulary))).tobytes(), self.offsets.tobytes()
+
+    @classmethod
+    def decode(cls, vocabulary: bytes, codes: bytes, offsets: bytes) -> Tokens:
+        """The inverse of :meth:`encode`."""
+        hashes = np.frombuffer(vocabulary, np.uint64)
+        return cls(hashes[np.frombuffer(codes, np.min_scalar_type(len(hashes)))], np.frombuffer(offsets, np.int64))
+
     def previous(self, values: np.ndarray) -> np.ndarray:
         """For each token, the value at the token before. A text's own end token stands before its first."""
         shifted = np.roll(values, 1)
@@ -118,7 +130,8 @@ def count_ngrams(documents: DataFrame, order: int, discount: int) -> NgramCounts
         return pa.table(bundle({"key": keys, "count": totals}, bucket_of(keys)))
 
     dealt = with_text_last(documents, ()).mapInArrow(count_blocks, bundle_schema(NGRAMS))
-    counted = materialize(dealt.groupBy("bucket").applyInArrow(count_bucket, f"{bundle_schema(COUNTED)}, part string"))
+    counted = dealt.groupBy("bucket").applyInArrow(count_bucket, f"{bundle_schema(COUNTED)}, part string")
+    counted = materialize_and_release(counted)
     parts = {part: counted.where(F.col("part") == part).drop("part") for part in ("tokens", "longer", "masses")}
     parts["masses"] = materialize(parts["masses"].groupBy("bucket").applyInArrow(add_up, bundle_schema(COUNTED)))
     return NgramCounts(**parts)

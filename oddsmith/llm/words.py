@@ -27,6 +27,12 @@ def chain(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mix(earlier * np.uint64(0x9E3779B97F4A7C15) + later)
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in the order in which they first occur, and the position of each key among them."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
 def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where each value stands in the sorted array ``known``; -1 if it does not."""
     if not len(known):
