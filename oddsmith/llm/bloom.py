@@ -5,7 +5,8 @@ its own. Reading probes level after level until one is absent. A level never com
 comes back ``d`` too high with the false-positive rate to the power ``d``.
 
 The filter grows with its keys. It consists of segments of a bounded size that tasks build independently.
-They are broadcast together, or if they are too many, the keys travel to them.
+They are broadcast together, or if they are too many, the keys travel to them. Within its segment a key is
+known by a 32-bit fingerprint, which halves that traffic and confuses about one key in ten thousand with another.
 """
 
 from __future__ import annotations
@@ -23,12 +24,11 @@ from pyspark.sql import functions as F
 
 from oddsmith.llm.batches import offsets_of, pack, unpack
 from oddsmith.llm.bundles import bucket_count, bundle, bundle_schema, unbundle
-from oddsmith.llm.frames import shuffle_partitions
+from oddsmith.llm.frames import materialize_and_release, shuffle_partitions
 from oddsmith.llm.words import chain
-from oddsmith.runtime import materialize
 
 COUNTED = {"key": np.uint64, "count": np.int64}
-ASKED = {"key": np.uint64}
+ASKED = {"fingerprint": np.uint32}
 ANSWER_SCHEMA = "block long, bucket long, levels binary"
 
 # The least count of each level from 1: every count up to 4, and then steps of about 1.4.
@@ -49,11 +49,17 @@ def quantise(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(LEVEL_STARTS, counts, side="right")
 
 
+def fingerprints(keys: np.ndarray) -> np.ndarray:
+    """What a segment knows of each key."""
+    return (keys >> np.uint64(32)).astype(np.uint32)
+
+
 def _places(keys: np.ndarray, level: int, segment_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each key's 64-bit word within its segment at a level, and its bits there. So a probe is one memory access."""
-    hashed, bits = chain(keys, np.uint64(level)), np.zeros(len(keys), np.uint64)
-    for shift in range(0, 6 * HASHES, 6):
-        bits |= np.uint64(1) << (hashed >> np.uint64(shift) & np.uint64(63))
+    hashed, bits = chain(fingerprints(keys), np.uint64(level)), np.zeros(len(keys), np.uint64)
+    # Each hash has its own stretch of the word. Hashes that fell on one bit would make a key easy to mistake.
+    for lane in range(HASHES):
+        bits |= np.uint64(1) << (64 * lane + (hashed >> np.uint64(6 * lane) & np.uint64(63))) // HASHES
     return (hashed >> np.uint64(32)).view(np.int64) * segment_words >> 32, bits
 
 
@@ -77,7 +83,7 @@ class CountFilter:
 
     table: DataFrame
     segments: int
-    segment_bytes: int
+    segment_words: int
 
     @classmethod
     def build(cls, counted: DataFrame) -> CountFilter:
@@ -90,7 +96,7 @@ class CountFilter:
         insertions = counted.mapInArrow(tally, "insertions long").agg(F.sum("insertions")).first()[0] or 0
         size = insertions * BITS_PER_INSERTION / 8
         segments = bucket_count(size, MAX_SEGMENT_BYTES, shuffle_partitions(counted))
-        segment_bytes = max(8 * math.ceil(size / segments / 8), 1024)
+        segment_words = max(math.ceil(size / segments / 8), 128)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -98,7 +104,7 @@ class CountFilter:
                 yield bundle(entries, entries["key"] % np.uint64(segments))
 
         def fill(segment: tuple[pa.Scalar], bundles: pa.Table) -> pa.Table:
-            entries, words = unbundle(bundles, COUNTED), np.zeros(segment_bytes // 8, np.uint64)
+            entries, words = unbundle(bundles, COUNTED), np.zeros(segment_words, np.uint64)
             keys, levels = entries["key"], quantise(entries["count"])
             for level in range(1, levels.max() + 1):
                 keys, levels = keys[levels >= level], levels[levels >= level]
@@ -106,17 +112,18 @@ class CountFilter:
             return pa.table({"segment": segment, "bits": [words.tobytes()]})
 
         dealt = counted.mapInArrow(deal, bundle_schema(COUNTED)).groupBy("bucket")
-        return cls(materialize(dealt.applyInArrow(fill, "segment long, bits binary")), segments, segment_bytes)
+        table = materialize_and_release(dealt.applyInArrow(fill, "segment long, bits binary"))
+        return cls(table, segments, segment_words)
 
     @property
     def size(self) -> int:
         """The bytes that :meth:`fetch` returns."""
-        return self.segments * self.segment_bytes
+        return self.segments * self.segment_words * 8
 
     def fetch(self) -> np.ndarray:
         """All segments, one in each row, ready to be broadcast. They come a few at a time, to spare memory."""
-        segments = np.zeros((self.segments, self.segment_bytes // 8), np.uint64)
-        for some in batched(range(self.segments), FETCH_BYTES // self.segment_bytes):
+        segments = np.zeros((self.segments, self.segment_words), np.uint64)
+        for some in batched(range(self.segments), FETCH_BYTES // (8 * self.segment_words)):
             for segment, bits in self.table.where(F.col("segment").between(some[0], some[-1])).collect():
                 segments[segment] = np.frombuffer(bits, np.uint64)
         return segments
@@ -124,15 +131,16 @@ class CountFilter:
     def answer(self, questions: DataFrame, copies: int) -> DataFrame:
         """Probe where the segments lie, each of them in so many ``copies``.
 
-        ``questions`` are bundles of ``ASKED`` keys whose bucket is their segment, with the ``block`` that asks.
-        Each comes back with ``levels`` in the place of its keys: one byte for each, in their order.
+        ``questions`` are bundles of ``ASKED`` fingerprints whose bucket is their segment, with the ``block`` that asks.
+        Each comes back with ``levels`` in the place of those: one byte for each, in their order.
         """
 
         def answer_all(asked: pa.Table, segment: pa.Table) -> pa.Table:
-            keys = unbundle(asked, ASKED)["key"]
+            prints = unbundle(asked, ASKED)["fingerprint"]
             bits = unpack(segment["bits"], np.uint64) if segment.num_rows else np.zeros(1, np.uint64)
-            offsets = offsets_of(pc.binary_length(asked["key"]).to_numpy() // keys.itemsize)
-            return asked.select(["block", "bucket"]).append_column("levels", pack(probe(bits[None], keys), offsets))
+            offsets = offsets_of(pc.binary_length(asked["fingerprint"]).to_numpy() // prints.itemsize)
+            levels = probe(bits[None], prints.astype(np.uint64) << np.uint64(32))
+            return asked.select(["block", "bucket"]).append_column("levels", pack(levels, offsets))
 
         asked = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))).groupBy("bucket", "copy")
         held = self.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from oddsmith.llm.batches import BLOCK_BYTES, blocks, owners, unpack, with_text_last
-from oddsmith.llm.bloom import ASKED, COUNTED, LEVEL_COUNTS, CountFilter, probe
+from oddsmith.llm.bloom import ASKED, COUNTED, LEVEL_COUNTS, CountFilter, fingerprints, probe
 from oddsmith.llm.bundles import bundle, bundle_schema, bundling_order, sum_by, unbundle
 from oddsmith.llm.frames import ID, carried, materialize_and_release
 from oddsmith.llm.ngrams import ENCODED_TOKENS, Tokens, count_ngrams, mass_keys, ngram_keys
@@ -183,7 +183,7 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for row, number in enumerate(batch["block"]):
                 keys, _ = _questions(tokens_of(batch, row), order)
-                bundles = bundle({"key": keys}, keys % segments)
+                bundles = bundle({"fingerprint": fingerprints(keys)}, keys % segments)
                 yield bundles.append_column("block", pa.repeat(number, bundles.num_rows))
 
     def score_answered(block: pa.Table, answers: pa.Table) -> pa.Table:

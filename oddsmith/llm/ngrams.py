@@ -41,13 +41,16 @@ class Tokens:
     def encode(self) -> tuple[bytes, bytes, bytes]:
         """The ``ENCODED_TOKENS``: the distinct hashes, each token's number among those, and the offsets."""
         vocabulary, codes = distinct_keys(self.hashes)
-        return vocabulary.tobytes(), codes.astype(np.min_scalar_type(len(vocabulary))).tobytes(), self.offsets.tobytes()
+        # The bytes of the same significance compress far better side by side.
+        planes = codes.view(np.uint8).reshape(-1, 4).T.tobytes()
+        return vocabulary.tobytes(), pa.compress(planes, "zstd", asbytes=True), self.offsets.tobytes()
 
     @classmethod
     def decode(cls, vocabulary: bytes, codes: bytes, offsets: bytes) -> Tokens:
         """The inverse of :meth:`encode`."""
-        hashes = np.frombuffer(vocabulary, np.uint64)
-        return cls(hashes[np.frombuffer(codes, np.min_scalar_type(len(hashes)))], np.frombuffer(offsets, np.int64))
+        bounds = np.frombuffer(offsets, np.int64)
+        planes = np.frombuffer(pa.decompress(codes, 4 * int(bounds[-1]), "zstd"), np.uint8).reshape(4, -1)
+        return cls(np.frombuffer(vocabulary, np.uint64)[np.frombuffer(planes.T.tobytes(), np.int32)], bounds)
 
     def previous(self, values: np.ndarray) -> np.ndarray:
         """For each token, the value at the token before. A text's own end token stands before its first."""
