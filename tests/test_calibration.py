@@ -40,7 +40,9 @@ def test_calibrating_the_champion(spark, data_dir, scored, output):
     store, champion = Warehouse(spark, output), load_catalogue(spark, data_dir).cards["champion"]
     saved = load_card(store)
     assert (saved.calibration.a, saved.calibration.b) == pytest.approx((a, b))
-    assert replace(saved, calibration=champion.calibration) == champion
+    assert replace(saved, calibration=champion.calibration, baseline=None) == champion
+    bands = sql_result(data_dir, "score_deciles").sort_by("band").to_pydict()
+    assert (saved.baseline.cuts, saved.baseline.band_loans) == (bands["upper_cut"][:-1], bands["train_loans"])
     fitted = store.read("calibration_summary").where("sample_role = 'oot' AND pd_type = 'pit'").first()
     assert fitted.ratio_actual_to_predicted == pytest.approx(1)
 
