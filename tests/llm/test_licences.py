@@ -36,7 +36,7 @@ Lesser General Public License as published by the Free Software Foundation; eith
 This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the GNU Lesser General \
 Public License for more details.
 
-You should have received a copy of the GNU Lesser General Public License along with this library; if not, write to us."""
+You should have received a copy of the GNU Lesser General Public License along with this library; if not, ask us."""
 NON_COMMERCIAL = "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
 # Each text's licence, and then the other families that it declares.
 TRICKY = {
