@@ -3,7 +3,10 @@ WITH endings AS (
   SELECT
     loan_id,
     loan_age,
-    CASE WHEN late AND NOT excused OR is_reo OR credit_exit THEN 1 WHEN zero_balance_code IS NOT NULL THEN 2 END AS cause
+    CASE
+      WHEN late AND NOT excused OR is_reo OR credit_exit THEN 1
+      WHEN zero_balance_code IS NOT NULL THEN 2
+    END AS cause
   FROM month_flags
   WHERE loan_age >= 0
   QUALIFY row_number() OVER (
