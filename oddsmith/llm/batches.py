@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -17,6 +17,16 @@ from pyspark.sql.types import DataType, StructType
 from oddsmith.llm.frames import carried
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """From now on hand Python about two blocks at a time, unless the session has a limit of its own.
+
+    Spark otherwise sends 10,000 texts at once, and both the JVM and the worker hold several copies of them.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
 
 
 def with_text_last(documents: DataFrame, keep: Iterable[str], results: Iterable[str] = ()) -> DataFrame:

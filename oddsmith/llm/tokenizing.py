@@ -20,6 +20,8 @@ from oddsmith.sources import files
 
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
+# Encoding a block takes some thirty times its size in memory.
+ENCODED_AT_ONCE = 1 << 20
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 32
 WORDS_PER_CALL = 64
@@ -92,7 +94,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, window: int,
         # A worker keeps its copy of a broadcast from task to task, and with it the encoder and all it remembers.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"], by_word)
-        for block in blocks(batches, 4 << 20):
+        for block in blocks(batches, ENCODED_AT_ONCE):
             doc_ids, texts = block.columns
             ids, offsets = shared.value["encoder"].encode(texts)
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
