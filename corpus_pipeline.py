@@ -2,6 +2,7 @@
 
 Every stage takes the documents that the one before kept. All but the last return the same columns, further
 ones too, whatever their names. Every stage reads texts whole, however long, and gives no rows for none.
+The stages share executors, whose memory adds up, so those that use Python limit the session's Arrow batches.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.llm import credentials, mixing, near_duplicates, packing, quality_rules, queries
+from oddsmith.llm.batches import limit_batch_bytes
 from oddsmith.llm.frames import stored
 from oddsmith.llm.tables import read_labels, read_table
 from oddsmith.sources.inputs import input_fingerprint
@@ -40,6 +42,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     That is the one with the smallest id, and of its rows the one with the greatest text. Null and empty texts are
     copies of nothing, and rows without an id all stay.
     """
+    limit_batch_bytes(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -49,6 +52,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays, repeated ones too. Overlapping credentials share a placeholder, and a row without any, as with
     a null or empty text, is left as it is.
     """
+    limit_batch_bytes(spark)
     return credentials.redact_secrets(docs, credentials.learn_formats(credentials.label_tokens(docs)))
 
 
@@ -68,6 +72,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A long text is cut into pieces, and a null or empty one is just its end token. Repeated rows, and rows without
     an id, are each packed.
     """
+    limit_batch_bytes(spark)
     return packing.pack_pieces(queries.checksummed_pieces(docs), queries.WINDOW)
 
 
