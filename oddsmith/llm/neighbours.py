@@ -1,15 +1,20 @@
-"""Nearest neighbours by cosine from randomly rotated one-bit codes (RaBitQ; Gao and Long 2024).
+"""Nearest neighbours by cosine, from one-bit codes whose error bounds choose the vectors to compare exactly.
 
-A unit vector less the centroid is rotated at random and reduced to its signs. Three scalars beside
-the packed bits give an unbiased estimate of any inner product and a bound on its error. Only vectors
-whose upper bound reaches a query's k-th best exact score are compared with it exactly.
+The index is cut into *pages*, whose codes and vectors are stored apart. A search scans the codes twice:
+
+1. The best estimates give each query a few seeds. Its k-th best exact score among them is its *bar*.
+2. Every vector whose upper bound reaches the bar is shortlisted.
+
+Only codes are copied for each block of queries. After a scan, the queries take their shortlists to the pages of
+vectors, so an indexed vector moves twice however many queries there are, and no candidate becomes a row.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,81 +22,52 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmith.llm.batches import pack, unpack
+from oddsmith.llm.bit_codes import NUMBERS_AT_ONCE, Quantiser
 from oddsmith.llm.frames import shuffle_partitions
 from oddsmith.runtime import collect_bounded, materialize
 
-CODE_SCHEMA = "vec_id long, dimensions int, vector binary, bits binary, scale double, shift double, error double"
 MAX_CENTROID_COMPONENTS = 1_000_000
-NUMBERS_AT_ONCE = 1 << 21
+# Estimates have single precision, so one that falls this little short of a bar may still reach it.
+ROUNDING = 1e-5
 
+_ID, _PLACE = np.dtype("<i8"), np.dtype("<u2")
+_PAGES = "page long, dimensions long, ids binary, copies binary, codes binary, vectors binary"
+_SHORTLISTS = "query_id long, page long, shortlist binary, size long, promise float"
+_SCORES = "query_id long, vec_id long, score double"
 
-@dataclass(frozen=True)
-class Quantiser:
-    """The centroid for each number of dimensions, and what fixes the rotation."""
-
-    centroids: dict[int, np.ndarray]
-    min_bits: int
-    seed: int
-
-    def rotation(self, dimensions: int) -> np.ndarray:
-        """Orthonormal rows: pad with zeros to a whole number of 64-bit words, then rotate at random."""
-        bits = -(-max(dimensions, self.min_bits) // 64) * 64
-        basis, triangle = np.linalg.qr(np.random.default_rng(self.seed).standard_normal((bits, dimensions)))
-        return (basis * np.sign(np.diag(triangle))).T
-
-    def encode(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
-        """The packed ``bits`` of each row, with ``scale``, ``shift`` and the standard ``error`` of an estimate."""
-        centroid = self.centroids[vectors.shape[1]]
-        residuals = _unit(vectors) - centroid
-        rotated = residuals @ self.rotation(vectors.shape[1])
-        bits, squared = rotated.shape[1], (residuals**2).sum(axis=1)
-        scale = squared / np.maximum(np.abs(rotated).sum(axis=1), np.finfo(float).tiny)
-        error = np.sqrt(np.maximum(bits * scale**2 - squared, 0) / (bits - 1))
-        return {"bits": np.packbits(rotated > 0, axis=1), "scale": scale, "shift": residuals @ centroid, "error": error}
-
-    def estimates(self, queries: np.ndarray, codes: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-        """For a few queries at a time: their rows, the estimated cosine with each code, and its standard error."""
-        centroid, rotation = self.centroids[queries.shape[1]], self.rotation(queries.shape[1])
-        signs = np.unpackbits(codes["bits"], axis=1).astype(np.float32) * 2 - 1
-        scale, shift, error = (codes[name].astype(np.float32) for name in ("scale", "shift", "error"))
-        step = max(NUMBERS_AT_ONCE // len(signs), 1)
-        for first in range(0, len(queries), step):
-            units = _unit(queries[first : first + step])
-            rotated = ((units - centroid) @ rotation).astype(np.float32)
-            estimate = rotated @ signs.T * scale + shift + (units @ centroid).astype(np.float32)[:, None]
-            yield np.arange(first, first + len(units)), estimate, np.outer(np.linalg.norm(rotated, axis=1), error)
+Visit = Callable[[dict, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
 class Index:
-    """The stored codes of all ``size`` usable vectors."""
+    """The ``codes`` and the ``vectors`` of all ``size`` usable rows, each stored with one row for each ``page``.
+
+    A page is named by the first of its ``ids``, which ascend. ``copies`` counts the equal vectors before each.
+    """
 
     codes: DataFrame
+    vectors: DataFrame
     size: int
     quantiser: Quantiser
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
 def _norm(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, component: total + component * component))
+    return F.sqrt(F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, part: total + part * part))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = _norm(F.col("embedding")).between(float(np.finfo(float).tiny), float(np.finfo(float).max))
-    return typed.where(F.col("vec_id").isNotNull() & finite).withColumn("dimensions", F.size("embedding"))
+    return vectors.select(F.col("vec_id").cast("long"), embedding).where(F.col("vec_id").isNotNull() & finite)
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     chosen = _usable(vectors).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    return materialize(chosen.withColumn("dimensions", F.size("embedding")))
+    return materialize(chosen.withColumn("dimensions", F.size("embedding").cast("long")))
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["embedding"]).to_numpy().reshape(rows.num_rows, -1)
 
 
@@ -105,57 +81,135 @@ def _centroids(vectors: DataFrame) -> dict[int, np.ndarray]:
     return {dimensions: np.array(means) for dimensions, means in centroids.items()}
 
 
-def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> Index:
+def _page(rows: pa.RecordBatch, quantiser: Quantiser) -> pa.RecordBatch:
+    ids, vectors, seen = rows["vec_id"].to_numpy(), _matrix(rows), defaultdict(count)
+    copies = np.array([next(seen[vector.tobytes()]) for vector in vectors], _PLACE)
+    arrays = {"ids": ids, "copies": copies, "codes": quantiser.encode(vectors), "vectors": vectors}
+    packed = {name: [values.tobytes()] for name, values in arrays.items()}
+    return pa.record_batch({"page": ids[:1], "dimensions": [vectors.shape[1]], **packed})
+
+
+def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0, page_bytes: int = 4 << 20) -> Index:
     """Encode every row of ``vec_id`` and ``embedding`` with one bit a dimension, or ``min_bits`` if that is more.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component, take no
-    part. A repeated id counts once, with its greatest vector. Other columns are ignored.
+    part. A repeated id counts once, with its greatest vector. Other columns are ignored. Rows are dealt by id into
+    pages of at most ``page_bytes`` of vectors, so equal vectors do not crowd a task.
     """
     usable = _one_per_id(vectors)
     quantiser = Quantiser(_centroids(usable), min_bits, seed)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def paginate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dimensions in pc.unique(batch["dimensions"]):
-                rows = batch.filter(pc.equal(batch["dimensions"], dimensions))
-                columns = {"vector": _matrix(rows), **quantiser.encode(_matrix(rows))}
-                for name in ("vector", "bits"):
-                    columns[name] = pack(columns[name], np.arange(rows.num_rows + 1) * columns[name].shape[1])
-                yield pa.record_batch({"vec_id": rows["vec_id"], "dimensions": rows["dimensions"], **columns})
+                rows = batch.filter(pc.equal(batch["dimensions"], dimensions)).sort_by("vec_id")
+                step = min(max(page_bytes // _matrix(rows)[0].nbytes, 1), np.iinfo(_PLACE).max)
+                yield from (_page(rows.slice(first, step), quantiser) for first in range(0, rows.num_rows, step))
+
+    pages = materialize(usable.mapInArrow(paginate, _PAGES))
+    return Index(materialize(pages.drop("vectors")), pages.select("page", "ids", "vectors"), usable.count(), quantiser)
+
 
-    return Index(materialize(usable.mapInArrow(encode, CODE_SCHEMA)), usable.count(), quantiser)
+def _pack_shortlist(chosen: np.ndarray) -> bytes:
+    """The places of a page's chosen vectors, or a bit for each of its vectors if that takes no more room."""
+    return min(np.packbits(chosen).tobytes(), np.flatnonzero(chosen).astype(_PLACE).tobytes(), key=len)
+
+
+def _shortlisted(shortlist: bytes, page_size: int) -> np.ndarray:
+    if 8 * len(shortlist) >= page_size:
+        return np.flatnonzero(np.unpackbits(np.frombuffer(shortlist, np.uint8)))
+    return np.frombuffer(shortlist, _PLACE)
+
+
+def _visits(pages: DataFrame, visitors: DataFrame, visit: Visit, schema: str) -> DataFrame:
+    """Let all visitors of each ``cell`` meet each of its pages. A task holds the pages, and visitors stream by."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held = None, []
+        for batch in batches:
+            cells, is_page = batch["cell"].to_numpy(), batch["held"].is_valid().to_numpy(zero_copy_only=False)
+            changes = np.flatnonzero((cells[1:] != cells[:-1]) | (is_page[1:] != is_page[:-1])) + 1
+            for first, last in pairwise([0, *changes, batch.num_rows]):
+                rows = batch.slice(first, last - first)
+                if cells[first] != cell:
+                    cell, held = cells[first], []
+                if is_page[first]:
+                    held += rows["held"].to_pylist()
+                else:
+                    for page in held:
+                        yield from visit(page, rows)
+
+    both = pages.select("cell", F.struct("*").alias("held")).unionByName(visitors, allowMissingColumns=True)
+    dealt = both.repartition(shuffle_partitions(both), "cell").sortWithinPartitions("cell", F.isnull("held"))
+    return dealt.mapInArrow(run, schema)
+
+
+def _scan(index: Index, asked: DataFrame, k: int, confidence: float, shards: int, blocks: int) -> DataFrame:
+    """Each query's ``shortlist`` of ``size`` vectors in each page, with their highest upper bound as ``promise``.
+
+    It holds those whose bound reaches the query's ``bar``; without that column, the page's ``k`` best.
+    """
+    quantiser, has_bars = index.quantiser, "bar" in asked.columns
+
+    def shortlist(page: dict, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        query_ids, ids = queries["query_id"].to_numpy(), np.frombuffer(page["ids"], _ID)
+        codes, kth = np.frombuffer(page["codes"], quantiser.layout(page["dimensions"])), -min(k, len(ids))
+        # Equal vectors tie, so none can place that has k before it besides the query's own.
+        can_place = np.frombuffer(page["copies"], _PLACE) <= k
+        for rows, estimate, error in quantiser.estimates(_matrix(queries), codes):
+            eligible = can_place & (query_ids[rows, None] != ids)
+            bound = np.where(eligible, estimate + confidence * error, -np.inf)
+            bars = queries["bar"].to_numpy()[rows] if has_bars else np.partition(bound, kth, axis=1)[:, kth]
+            chosen = eligible & (bound >= bars[:, None])
+            sizes, lists = np.count_nonzero(chosen, axis=1), list(map(_pack_shortlist, chosen))
+            columns = [query_ids[rows], np.full(len(rows), page["page"]), lists, sizes, bound.max(axis=1)]
+            yield pa.record_batch(columns, names=["query_id", "page", "shortlist", "size", "promise"]).filter(sizes > 0)
+
+    def dealt(frame: DataFrame, key: str, own: str, parts: int, other: str, copies: int) -> DataFrame:
+        placed = frame.withColumn(own, F.pmod(F.xxhash64(key), F.lit(parts)))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        return copied.selectExpr(*frame.columns, f"(dimensions * {blocks} + block) * {shards} + shard AS cell")
+
+    codes = dealt(index.codes, "page", "shard", shards, "block", blocks)
+    return _visits(codes, dealt(asked, "query_id", "block", blocks, "shard", shards), shortlist, _SHORTLISTS)
 
 
 def _cosines(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
     """The exact cosine of each listed pair. Equal vectors get equal scores, wherever they are compared."""
     scores, step = np.empty(len(query)), max(NUMBERS_AT_ONCE // queries.shape[1], 1)
     for first in range(0, len(query), step):
-        left, right = queries[query[first : first + step]], vectors[vector[first : first + step]]
+        pairs = slice(first, first + step)
+        left, right = np.asarray(queries[query[pairs]], float), np.asarray(vectors[vector[pairs]], float)
         norms = np.sqrt((left * left).sum(axis=1)) * np.sqrt((right * right).sum(axis=1))
-        scores[first : first + step] = (left * right).sum(axis=1) / norms
+        scores[pairs] = (left * right).sum(axis=1) / norms
     return scores
 
 
-def _search_cell(asked: pa.Table, shard: pa.Table, quantiser: Quantiser, k: int, confidence: float) -> pa.Table:
-    """The ``k`` nearest vectors of one shard for each query of one block."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if asked.num_rows and shard.num_rows:
-        query_ids, queries = asked["vec_id"].to_numpy(), _matrix(asked)
-        ids, vectors = shard["vec_id"].to_numpy(), unpack(shard["vector"], float).reshape(shard.num_rows, -1)
-        codes = {name: shard[name].to_numpy() for name in ("scale", "shift", "error")}
-        codes["bits"] = unpack(shard["bits"], np.uint8).reshape(shard.num_rows, -1)
-        # One more than k, since a query may meet itself.
-        seeds = min(k + 1, len(ids))
-        for rows, estimate, error in quantiser.estimates(queries, codes):
-            likely = np.argpartition(estimate, -seeds, axis=1)[:, -seeds:]
-            bar = _cosines(queries, np.repeat(rows, seeds), vectors, likely.ravel()).reshape(-1, seeds).min(axis=1)
-            worthwhile = estimate + confidence * error >= bar[:, None] - 1e-5
-            np.put_along_axis(worthwhile, likely, True, axis=1)
-            query, vector = np.nonzero(worthwhile & (query_ids[rows, None] != ids))
-            scores = _cosines(queries, rows[query], vectors, vector)
+def _best(rows: DataFrame, limit: int, measure: str, tie: str) -> DataFrame:
+    """Each query's rows with the greatest ``measure``, and their ``rank``. Spark applies the limit in every task."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(measure), tie))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+
+def _rerank(index: Index, asked: DataFrame, shortlists: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of each query's shortlisted vectors, by their exact ``score``."""
+
+    def compare(page: dict, requests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        query_ids, queries, ids = requests["query_id"].to_numpy(), _matrix(requests), np.frombuffer(page["ids"], _ID)
+        precision = f"<f{len(page['vectors']) // (len(ids) * queries.shape[1])}"
+        vectors, step = np.frombuffer(page["vectors"], precision).reshape(len(ids), -1), NUMBERS_AT_ONCE // len(ids)
+        for first in range(0, requests.num_rows, step):
+            places = [_shortlisted(listed, len(ids)) for listed in requests["shortlist"].slice(first, step).to_pylist()]
+            query, vector = first + np.repeat(np.arange(len(places)), list(map(len, places))), np.concatenate(places)
+            scores = _cosines(queries, query, vectors, vector)
             best = np.lexsort((ids[vector], -scores, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
-            found.append((query_ids[rows[query[best]]], ids[vector[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+            columns = [query_ids[query[best]], ids[vector[best]], scores[best]]
+            yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+
+    cell = F.col("page").alias("cell")
+    requests = shortlists.join(asked, "query_id").select(cell, "query_id", "embedding", "shortlist")
+    scores = _visits(index.vectors.select(cell, "ids", "vectors"), requests, compare, _SCORES)
+    return _best(scores, k, "score", "vec_id")
 
 
 def search(
@@ -167,23 +221,19 @@ def search(
     number of dimensions but the one with its id. Ties go to the smaller id. A true neighbour is missed only
     if its estimate is over ``confidence`` standard errors too low. An empty side gives no rows.
 
-    Both sides are dealt by id into blocks of about ``block_bytes`` at most, and each task searches one block of
-    the index for one block of queries. So nothing is broadcast, and equal vectors do not crowd a task.
+    Queries and codes are dealt into blocks of about ``block_bytes``, and every block of the one meets every block
+    of the other. So nothing is broadcast.
     """
-    asked, quantiser = _one_per_id(queries), index.quantiser
-    block_rows = max(block_bytes // (8 * max(quantiser.centroids, default=1)), 1)
-    shards, blocks = index.size // block_rows + 1, asked.count() // block_rows + 1
-    shards = max(shards, min(shuffle_partitions(asked) // blocks, index.size // (32 * k)))
-
-    def dealt(frame: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        placed = frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-
-    cell = ("dimensions", "block", "shard")
-    cells = dealt(asked, "block", blocks, "shard", shards).groupBy(*cell)
-    found = cells.cogroup(dealt(index.codes, "shard", shards, "block", blocks).groupBy(*cell)).applyInArrow(
-        lambda left, right: _search_cell(left, right, quantiser, k, confidence),
-        "query_id long, vec_id long, score double",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    asked = _one_per_id(queries).withColumnRenamed("vec_id", "query_id")
+    (components,) = asked.agg(F.zeroifnull(F.sum("dimensions"))).first()
+    pages, code_bytes = index.codes.agg(F.count("*"), F.zeroifnull(F.sum(F.length("codes")))).first()
+    blocks = 8 * components // block_bytes + 1
+    shards = max(code_bytes // block_bytes + 1, min(shuffle_partitions(asked) // blocks, pages, index.size // (32 * k)))
+
+    promising = _best(_scan(index, asked, k, 0.0, shards, blocks), 2 * k, "promise", "page")
+    seeds = materialize(_rerank(index, asked, promising, k))
+    last = asked.join(seeds.where(F.col("rank") == k), "query_id", "left")
+    barred = last.select(*asked.columns, F.nvl(F.col("score") - ROUNDING, F.lit(-np.inf)).cast("float").alias("bar"))
+    found = _rerank(index, asked, _scan(index, barred, k, confidence, shards, blocks), k).union(seeds)
+    scores = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return _best(scores, k, "score", "vec_id").select("query_id", "rank", "vec_id", "score")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from oddsmith.llm.automata import Automaton
+from oddsmith.llm.bit_codes import Quantiser
 from oddsmith.llm.bloom import CountFilter
 from oddsmith.llm.credentials import Format, FormatModel
 from oddsmith.llm.domains import DomainModel
@@ -24,7 +25,7 @@ from oddsmith.llm.language_model import LanguageModel
 from oddsmith.llm.licence_templates import Template
 from oddsmith.llm.licences import LicenceModel, NgramFeatures
 from oddsmith.llm.mixing import Mixture
-from oddsmith.llm.neighbours import Index, Quantiser
+from oddsmith.llm.neighbours import Index
 from oddsmith.llm.personal_data import Extractor
 from oddsmith.llm.quality_classifier import QualityModel, Ramps
 from oddsmith.llm.quality_rules import Condition

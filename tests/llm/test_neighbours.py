@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from oddsmith.llm import neighbours, queries
+from oddsmith.llm import bit_codes, neighbours, queries
 from oddsmith.runtime import local_frame
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -28,7 +29,7 @@ def recall(found, vectors: np.ndarray, every: int) -> float:
 
 def test_estimates_are_unbiased_and_their_errors_are_as_stated():
     vectors = np.random.default_rng(0).normal(0.5, 1, (600, 48))
-    quantiser = neighbours.Quantiser({48: np.full(48, 0.06)}, min_bits=128, seed=1)
+    quantiser = bit_codes.Quantiser({48: np.full(48, 0.06)}, min_bits=128, seed=1)
     codes = quantiser.encode(vectors[100:])
     ((_, estimate, error),) = quantiser.estimates(vectors[:100], codes)
     standardised = (estimate - cosines(vectors)[:100, 100:]) / error
@@ -36,6 +37,55 @@ def test_estimates_are_unbiased_and_their_errors_are_as_stated():
     assert abs(standardised.mean()) < 0.05 and 0.8 < standardised.std() < 1.1
 
 
+@pytest.mark.parametrize("bits", [64, 1024])
+def test_sums_from_packed_bits_equal_those_from_signs(bits):
+    weights = np.vstack([np.random.default_rng(0).normal(size=(20, bits)), np.zeros(bits), np.ones(bits)])
+    # A row's own signs and their opposites give the largest sums that it can have.
+    positive = np.vstack([weights > 0, weights <= 0])
+    found = bit_codes.signed_sums(weights, np.packbits(positive, axis=1))
+    assert found == pytest.approx(weights @ np.where(positive, 1, -1).T, abs=bits / 1000)
+
+
+@pytest.fixture
+def shortlists(monkeypatch) -> list:
+    """The shortlists that a search reranks: first its seeds, then all that reach the bars."""
+    seen, rerank = [], neighbours._rerank
+
+    def watched(index, asked, listed, k):
+        seen.append(listed)
+        return rerank(index, asked, listed, k)
+
+    monkeypatch.setattr(neighbours, "_rerank", watched)
+    return seen
+
+
+def test_few_vectors_are_reranked_and_more_blocks_change_nothing(spark, shortlists):
+    vectors = np.random.default_rng(1).normal(size=(8000, 64)).astype(np.float32).astype(float)
+    frame = local_frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    index, asked = neighbours.build_index(frame, page_bytes=100_000), frame.where("vec_id % 50 = 0")
+    found = sorted(neighbours.search(index, asked, 5).collect())
+    assert recall(found, vectors, 50) > 0.99
+    assert sum(scan.agg(F.sum("size")).first()[0] for scan in shortlists) < 0.04 * 160 * 8000
+    assert sorted(neighbours.search(index, asked, 5, block_bytes=20_000).collect()) == found
+    copied_for_each_block = sum(len(part) for page in index.codes.collect() for part in page[2:])
+    assert copied_for_each_block < 8000 * 64 * 4 / 4
+
+
+@pytest.mark.parametrize("noise", [0, 1e-3], ids=["equal", "nearly equal"])
+def test_a_third_of_the_vectors_alike_gives_exact_results_and_short_lists(spark, shortlists, noise):
+    dice = np.random.default_rng(2)
+    vectors = dice.normal(size=(3000, 16))
+    vectors[::3] = vectors[0] + noise * dice.normal(size=(1000, 16))
+    frame = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    index = neighbours.build_index(frame, page_bytes=64_000)
+    found = neighbours.search(index, frame.where("vec_id % 30 = 0"), 5).orderBy("query_id", "rank").collect()
+    exact = cosines(vectors).round(13)
+    np.fill_diagonal(exact, -2)
+    assert [row.vec_id for row in found] == np.argsort(-exact[::30], kind="stable")[:, :5].ravel().tolist()
+    longest, most_bytes = shortlists[-1].agg(F.max("size"), F.max(F.length("shortlist"))).first()
+    assert most_bytes <= 63 and (noise or longest <= 6)
+
+
 def test_recall_over_many_blocks_of_clustered_vectors(spark):
     dice = np.random.default_rng(0)
     vectors = (dice.normal(size=(30, 40))[dice.integers(30, size=3000)] + dice.normal(2, 0.5, (3000, 40))) * 7
