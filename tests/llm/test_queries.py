@@ -7,12 +7,13 @@ from collections import Counter
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from oddsmith.llm import queries
+from oddsmith.llm import batches, queries
 from oddsmith.llm.__main__ import main
 from oddsmith.llm.frames import stored
 from oddsmith.llm.tables import read_table
@@ -108,6 +109,17 @@ def test_the_command_line_writes_a_result_but_overwrites_none(spark, tmp_path, o
         main(arguments)
 
 
+def test_batches_are_limited_by_bytes_unless_the_session_has_its_own_limit(spark):
+    spark.conf.set(batches.BATCH_BYTES_SETTING, "32m")
+    batches.limit_batch_bytes(spark)
+    assert spark.conf.get(batches.BATCH_BYTES_SETTING) == "32m"
+    spark.conf.unset(batches.BATCH_BYTES_SETTING)
+    batches.limit_batch_bytes(spark)
+    texts = spark.range(400, numPartitions=1).selectExpr("rpad(id, 100000, 'x') AS text")
+    sizes = texts.mapInArrow(lambda parts: (pa.record_batch({"size": [part.nbytes]}) for part in parts), "size long")
+    assert sizes.agg(F.max("size")).first()[0] < 3 * batches.BLOCK_BYTES
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
 
