@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.config import TARGET
 from oddsmith.functions.risk import SIGNIFICANT_SHIFT
-from oddsmith.operators import backtests, bands, discrimination, drift, features, scoring
+from oddsmith.operators import backtests, bands, discrimination, drift, features, scoring, shifts
 from oddsmith.plans.books import ModelBook, RawBook, ScoredBook, champion_book
 from oddsmith.runtime import collect_bounded, concurrently, local_frame
 from oddsmith.sources.cards import CHAMPION, holds_card, load_catalogue
@@ -130,6 +130,20 @@ def score_shift_attribution(spark: SparkSession, data_dir: str, model: str | Non
     return ModelBook(spark, data_dir).scored(model).shift_attribution()
 
 
+def drift_by_bin(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Split each vintage's score and feature drift into the bands and bins that gained or lost loans."""
+    book, by = ModelBook(spark, data_dir).scored(model), ["orig_year"]
+    baseline = book.baseline()
+    return shifts.bin_shifts(shifts.count_watched(book.scores, book.card, baseline, by), baseline, by)
+
+
+def drift_significance(
+    spark: SparkSession, data_dir: str, model: str | None = None, false_alarm_rate: float = shifts.FALSE_ALARM_RATE
+) -> DataFrame:
+    """Test each vintage's score and feature drift against chance, so that small vintages raise no false alarms."""
+    return shifts.shift_tests(drift_by_bin(spark, data_dir, model), ["orig_year"], false_alarm_rate)
+
+
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored cards and both bureau scores on the same loans in each sample."""
     book = ModelBook(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,11 +31,13 @@ def append_to(store: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", store.path(name))
 
 
-def keep_current(store: Warehouse, name: str, aggregate: DataFrame) -> DataStreamWriter:
-    """Publish the whole of a small streaming aggregate after every batch. The table is never missing."""
+def keep_current(
+    store: Warehouse, name: str, aggregate: DataFrame, report: Callable[[DataFrame], DataFrame] | None = None
+) -> DataStreamWriter:
+    """Publish a small streaming aggregate, or a ``report`` on it, after every batch. The table is never missing."""
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        store.publish([store.live_draft(name, batch)])
+        store.publish([store.live_draft(name, report(batch) if report else batch)])
 
     return aggregate.writeStream.outputMode("complete").foreachBatch(publish)
 

@@ -7,16 +7,20 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.model.baseline import Baseline
 from oddsmith.model.scorecard import Scorecard
-from oddsmith.operators import scoring
+from oddsmith.operators import scoring, shifts
 from oddsmith.operators.bands import ScoreBands
 from oddsmith.operators.features import recode_channel
+from oddsmith.plans.books import ModelBook
+from oddsmith.runtime import local_frame
 from oddsmith.sources.cards import holds_card, monitored_card, save_card, scoring_card
 from oddsmith.sources.inputs import read_input, stream_input
 from oddsmith.sources.warehouse import Warehouse
 from oddsmith.streaming.runner import CATCH_UP, Pace, append_to, keep_current, run_streams, stream_result
 
 BASELINE_DOCUMENT = "drift_baseline.json"
+FEATURE_BASELINE_DOCUMENT = "feature_baseline.json"
 BASELINE_CARD = "drift_card.json"
 SCORING_CARD = "scoring_card.json"
 
@@ -78,3 +82,27 @@ def stream_score_psi(
     )
     run_streams(store, {"quarterly_drift": keep_current(store, "quarterly_drift", drift)}, pace)
     return stream_result(store, "quarterly_drift", drift.schema)
+
+
+def stream_feature_drift(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP, model: str | None = None
+) -> DataFrame:
+    """Keep ``quarterly_feature_drift`` current: each quarter's score and features, tested against the baseline.
+
+    The baseline is that of the card in ``model``, or else the champion's training loans at the first start.
+    The stream's state is one count for each quarter and bin. A restart with another card is refused.
+    """
+    store, card = Warehouse(spark, output), monitored_card(spark, data_dir, model)
+    _pin_card(store, card, BASELINE_CARD)
+    if not store.exists(FEATURE_BASELINE_DOCUMENT):
+        first = card.baseline or ModelBook(spark, data_dir).scored().baseline()
+        store.write_document(FEATURE_BASELINE_DOCUMENT, asdict(first))
+    baseline, by = Baseline(**store.read_document(FEATURE_BASELINE_DOCUMENT)), ["orig_year", "orig_quarter"]
+
+    def report(counted: DataFrame) -> DataFrame:
+        return shifts.shift_tests(shifts.bin_shifts(counted, baseline, by), by)
+
+    name = "quarterly_feature_drift"
+    counts = shifts.count_watched(_scored_stream(spark, data_dir, card, pace), card, baseline, by)
+    run_streams(store, {name: keep_current(store, name, counts, report)}, pace)
+    return stream_result(store, name, report(local_frame(spark, [], counts.schema)).schema)

@@ -18,7 +18,7 @@ from oddsmith.sources.layers import LayeredTable
 from oddsmith.sources.warehouse import Warehouse
 from oddsmith.streaming.performance import stream_performance_load, stream_window_events
 from oddsmith.streaming.runner import Pace
-from oddsmith.streaming.scoring import stream_score_loans, stream_score_psi
+from oddsmith.streaming.scoring import stream_feature_drift, stream_score_loans, stream_score_psi
 from oddsmith.streaming.updates import message_table, stream_update_upsert
 from tests import odd_rows
 from tests.builders import add_file, as_table, monthly, read_given, update, write_inputs
@@ -157,7 +157,7 @@ def test_folders_of_compacted_layers_are_reused_only_after_a_full_cycle(spark, o
     assert len(list(Path(output).glob("numbers/layer-*"))) == two_banks_one_bank_and_one_layer
 
 
-@pytest.mark.parametrize("stream", [stream_score_loans, stream_score_psi])
+@pytest.mark.parametrize("stream", [stream_score_loans, stream_score_psi, stream_feature_drift])
 def test_a_restart_with_another_card_is_refused(spark, tiny_dir, tmp_path, output, stream):
     folder = write_inputs(tmp_path / "inputs", cards_from=tiny_dir, model_loans=odd_rows.MODEL_LOANS)
     stream(spark, folder, output)
