@@ -37,19 +37,29 @@ def state_tests(policy: LabelPolicy = DEFAULT_POLICY) -> dict[str, Column]:
     }
 
 
+def state_histories(performance: DataFrame, policy: LabelPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each loan's ``gravest`` state in each of its months, in order of time.
+
+    A month times the number of states, plus the state's place among them, make one number. So a history is a
+    small sorted array, and the panel is shuffled once.
+    """
+    tests = state_tests(policy)
+    states, state = len(tests), F.coalesce(*[F.when(test, place) for place, test in enumerate(tests.values())])
+    histories = _dated(performance).groupBy("loan_id").agg(F.collect_set(F.col("month") * states + state).alias("seen"))
+    return histories.selectExpr("sort_array(seen) AS seen").selectExpr(
+        f"filter(seen, (code, i) -> i = 0 OR get(seen, i - 1) < code - code % {states}) AS gravest"
+    )
+
+
 def roll_rates(performance: DataFrame, policy: LabelPolicy = DEFAULT_POLICY) -> DataFrame:
     """The ``moves`` from each state to each other in consecutive months, and their share of all from that state.
 
     Where a loan's rows for a month conflict, the gravest state holds. No move spans a missing month.
-    A month and a state make one number, so a history is a small sorted array and the panel is shuffled once.
     """
     tests = state_tests(policy)
     states, names = len(tests), F.lit(list(tests))
-    state = F.coalesce(*[F.when(test, place) for place, test in enumerate(tests.values())])
-    histories = _dated(performance).groupBy("loan_id").agg(F.collect_set(F.col("month") * states + state).alias("seen"))
     steps = (
-        histories.selectExpr("sort_array(seen) AS seen")
-        .selectExpr(f"filter(seen, (code, i) -> i = 0 OR get(seen, i - 1) < code - code % {states}) AS gravest")
+        state_histories(performance, policy)
         .selectExpr("inline(arrays_zip(gravest, slice(gravest, 2, size(gravest)))) AS (earlier, later)")
         .where(f"later DIV {states} = earlier DIV {states} + 1")
     )

@@ -1,11 +1,12 @@
-"""Evidence for the default definition, from the monthly panel alone."""
+"""Evidence for the default definition, and forecasts of default, from the monthly panel alone."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.config import DEFAULT_POLICY, LabelPolicy
-from oddsmith.operators import histories
+from oddsmith.operators import chains, histories
+from oddsmith.operators.chains import DEFAULT_OUTLOOK, Outlook
 from oddsmith.plans.books import RawBook
 
 
@@ -17,3 +18,19 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str, policy: LabelPoli
 def payment_pause_episodes(spark: SparkSession, data_dir: str, policy: LabelPolicy = DEFAULT_POLICY) -> DataFrame:
     """List every forbearance or disaster pause and what became of the loan, to test that pauses are no defaults."""
     return histories.pause_episodes(RawBook(spark, data_dir).performance, policy)
+
+
+def markov_default_forecast(
+    spark: SparkSession, data_dir: str, outlook: Outlook = DEFAULT_OUTLOOK, policy: LabelPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Project the coming year's defaults from each delinquency state, to provision for loans already in arrears."""
+    book = RawBook(spark, data_dir)
+    return chains.current_forecast(chains.monthly_forecasts(book.performance, outlook, policy), book.as_of)
+
+
+def markov_backtest(
+    spark: SparkSession, data_dir: str, outlook: Outlook = DEFAULT_OUTLOOK, policy: LabelPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Repeat the roll-rate forecast in every past month, and compare it with the defaults that followed."""
+    book = RawBook(spark, data_dir)
+    return chains.backtest(chains.monthly_forecasts(book.performance, outlook, policy), book.as_of, outlook)

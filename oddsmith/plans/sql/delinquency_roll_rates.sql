@@ -1,26 +1,10 @@
--- uses: month_flags
-WITH states AS (
-  SELECT
-    loan_id,
-    period_month,
-    CASE
-      WHEN bool_or(credit_exit) THEN 'credit_exit'
-      WHEN bool_or(is_reo) THEN 'reo'
-      WHEN count(zero_balance_code) > 0 THEN 'other_exit'
-      WHEN max(dq_months) FILTER (NOT excused) >= 6 THEN '6+'
-      WHEN max(dq_months) FILTER (NOT excused) > 0 THEN (max(dq_months) FILTER (NOT excused))::VARCHAR
-      WHEN max(dq_months) > 0 THEN 'excused'
-      WHEN max(dq_months) = 0 THEN 'current'
-      ELSE 'unknown'
-    END AS state
-  FROM month_flags
-  GROUP BY loan_id, period_month
-)
+-- uses: month_states
 SELECT
   earlier.state AS from_state,
   later.state AS to_state,
   count(*) AS moves,
   moves / sum(moves) OVER (PARTITION BY from_state) AS roll_rate
-FROM states AS earlier
-JOIN states AS later ON later.loan_id = earlier.loan_id AND later.period_month = earlier.period_month + INTERVAL 1 MONTH
+FROM month_states AS earlier
+JOIN month_states AS later
+  ON later.loan_id = earlier.loan_id AND later.period_month = earlier.period_month + INTERVAL 1 MONTH
 GROUP BY from_state, to_state
