@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +49,12 @@ def backtest_z(probability: Column, loans: Column, bads: Column) -> Column:
     return F.try_divide(F.sum(bads) - F.sum(expected), F.sqrt(F.sum(expected * (1 - probability))))
 
 
+def rate_bound(bads: Column, loans: Column, level: float) -> Column:
+    """The default rate that the true one stays under with the probability ``level`` (Wilson 1927); null of no loans."""
+    z = NormalDist().inv_cdf(level)
+    return (bads + z**2 / 2 + z * F.sqrt(bads * (1 - F.try_divide(bads, loans)) + z**2 / 4)) / (loans + z**2)
+
+
 def stability_index(expected_counts: str, actual_counts: str) -> Column:
     """The sum of ``(a - e) * ln(a / e)`` over two SQL arrays of counts that are aligned by bin.
 

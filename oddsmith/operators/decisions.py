@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.functions.literals import sql_list
 from oddsmith.functions.measures import outcome_counts, total, totals
+from oddsmith.functions.risk import rate_bound
 from oddsmith.model.scorecard import Scorecard
-from oddsmith.operators.bands import MAX_DISTINCT_SCORES, score_quantiles, training_scores
+from oddsmith.operators.bands import MAX_DISTINCT_SCORES, ScoreBands, score_quantiles, training_scores
 from oddsmith.operators.scoring import apply_card
 from oddsmith.runtime import collect_bounded, materialize
 
@@ -58,6 +59,30 @@ def with_reason_codes(loans: DataFrame, card: Scorecard, places: int = 4) -> Dat
     return apply_card(loans, card).withColumn("reason_ranks", ranked).withColumns(codes).drop("reason_ranks")
 
 
+def reason_summary(
+    loans: DataFrame, card: Scorecard, bands: ScoreBands, declined_bands: int = 2, places: int = 4
+) -> DataFrame:
+    """How often each vintage's refusals would name each feature: ``first``, or ``cited`` in any place.
+
+    Loans in the ``declined_bands`` riskiest bands are ``declined``, those without any reason too. A feature
+    that no refusal of a vintage names has no row.
+    """
+    declined = bands.assign(with_reason_codes(loans, card, places)).where(F.col("band_no") < declined_bands)
+    codes = ", ".join(f"{place}, reason_{place}, shortfall_{place}" for place in range(1, places + 1))
+    return (
+        declined.selectExpr("orig_year", f"stack({places}, {codes}) AS (place, feature, shortfall)")
+        .groupBy("orig_year", "feature")
+        .agg(
+            F.count_if(F.col("place") == 1).alias("first"),
+            F.count("*").alias("cited"),
+            F.avg("shortfall").alias("mean_shortfall"),
+        )
+        .withColumn("declined", F.sum("first").over(Window.partitionBy("orig_year")))
+        .withColumns({f"{count}_share": F.col(count) / F.col("declined") for count in ("first", "cited")})
+        .dropna(subset="feature")
+    )
+
+
 def cutoff_strategy(histogram: DataFrame, card: Scorecard) -> DataFrame:
     """What each role would look like if loans were approved from each score of the book upwards.
 
@@ -96,6 +121,42 @@ def cutoff_strategy(histogram: DataFrame, card: Scorecard) -> DataFrame:
     )
 
 
+def cutoffs_within(strategy: DataFrame, appetites: Sequence[float], confidence: float) -> dict[float, int | None]:
+    """For each tolerated default rate, the lowest cut-off of one role's :func:`cutoff_strategy` that keeps to it.
+
+    The approved loans must do so with the given ``confidence``, so a few lucky ones justify nothing. An appetite
+    that no cut-off meets gets None.
+    """
+    worst_rate = rate_bound(F.col("approved_bads"), F.col("approved_labeled"), confidence)
+    lowest = strategy.agg(*[F.min(F.when(worst_rate <= appetite, F.col("cutoff"))) for appetite in appetites])
+    return dict(zip(appetites, lowest.first(), strict=True))
+
+
+def appetite_backtest(histogram: DataFrame, cutoffs: Mapping[float, int | None], confidence: float) -> DataFrame:
+    """What each vintage would have approved at each appetite's cut-off; without a cut-off, nothing.
+
+    An appetite is ``breached`` if the default rate exceeds it with the given ``confidence``. That is null as long
+    as no approved loan has a label.
+    """
+    policies = [
+        F.struct(F.lit(appetite).alias("appetite"), F.lit(cutoff).cast("bigint").alias("cutoff"))
+        for appetite, cutoff in cutoffs.items()
+    ]
+    loans, labeled, bads = (total(F.when(F.col("score") >= F.col("cutoff"), F.col(count))) for count in COUNTS)
+    return (
+        histogram.select("*", F.inline(F.array(*policies)))
+        .groupBy("appetite", "cutoff", "orig_year")
+        .agg(
+            loans.alias("approved"),
+            (loans / F.sum("loans")).alias("approval_rate"),
+            labeled.alias("approved_labeled"),
+            bads.alias("approved_bads"),
+            F.try_divide(bads, labeled).alias("bad_rate"),
+            (rate_bound(bads, labeled, 1 - confidence) > F.col("appetite")).alias("breached"),
+        )
+    )
+
+
 def joint_histogram(loans: DataFrame, champion: Scorecard, challenger: Scorecard) -> DataFrame:
     """Stored counts by role and by the scores of two cards, ``champion`` and ``challenger``, from one scan."""
     scored = loans

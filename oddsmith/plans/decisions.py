@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from oddsmith.config import OUT_OF_TIME
 from oddsmith.operators import decisions, scoring
 from oddsmith.plans.books import ModelBook
 from oddsmith.runtime import materialize
 from oddsmith.sources.cards import CHALLENGER, CHAMPION, scoring_card
 
+# Default rates over the outcome window that a lender might tolerate among approved loans.
+APPETITES = (0.01, 0.02, 0.03, 0.05)
+
 
 def score_reason_codes(spark: SparkSession, data_dir: str, model: str | None = None, places: int = 4) -> DataFrame:
     """Explain every loan's score by the four features that cost it the most points, as a refusal must."""
@@ -17,6 +24,18 @@ def score_reason_codes(spark: SparkSession, data_dir: str, model: str | None = N
     return decisions.with_reason_codes(loans, card, places).select("loan_id", "score", *codes)
 
 
+def reason_code_summary(
+    spark: SparkSession, data_dir: str, model: str | None = None, declined_bands: int = 2
+) -> DataFrame:
+    """Count the reasons that each vintage's refusals would give, to check that refusal notices stay stable.
+
+    The loans refused are those of the two riskiest score bands.
+    """
+    book = ModelBook(spark, data_dir)
+    scored = book.scored(model)
+    return decisions.reason_summary(book.loans, scored.card, scored.bands, declined_bands)
+
+
 def cutoff_strategy(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Show for every cut-off how many loans would pass, their default rates, and the defaults avoided."""
     card = scoring_card(spark, data_dir, model)
@@ -25,6 +44,21 @@ def cutoff_strategy(spark: SparkSession, data_dir: str, model: str | None = None
     return decisions.cutoff_strategy(histogram, card)
 
 
+def risk_appetite_cutoffs(
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    appetites: Sequence[float] = APPETITES,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Choose a cut-off for each tolerated default rate on the out-of-time sample, and test it in every vintage."""
+    card = scoring_card(spark, data_dir, model)
+    scores = scoring.apply_card(ModelBook(spark, data_dir).loans, card)
+    histogram = materialize(scoring.risk_histogram(scores, card, ["sample_role", "orig_year"], card.target))
+    strategy = decisions.cutoff_strategy(histogram.where(F.col("sample_role") == OUT_OF_TIME), card)
+    return decisions.appetite_backtest(histogram, decisions.cutoffs_within(strategy, appetites, confidence), confidence)
+
+
 def card_swap_sets(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Count the loans that the challenger would decide otherwise than the champion, and show how they performed.
 

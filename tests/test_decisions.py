@@ -12,6 +12,7 @@ from oddsmith.config import TARGET
 from oddsmith.model.bins import CategoricalBins
 from oddsmith.model.scorecard import Calibration, Characteristic, Scorecard
 from oddsmith.operators import decisions, scoring
+from oddsmith.operators.bands import ScoreBands
 from oddsmith.plans import decisions as reports
 from oddsmith.plans.books import ScoredBook
 from oddsmith.runtime import local_frame
@@ -115,3 +116,34 @@ def test_the_shifts_of_the_features_add_up_to_that_of_the_score(spark):
     untrained = ScoredBook(scoring.apply_card(loans.where("sample_role = 'monitor'"), card), card, card.bins)
     without_baseline = [(2011, "x", 1, 600.0, None, None, None), (2011, "y", 1, 2.0, None, None, None)]
     assert_same_rows(untrained.shift_attribution(), without_baseline)
+
+
+def test_refusals_are_summed_up_by_the_features_that_they_name(spark):
+    card = Scorecard((graded("x", A=30, B=20, C=0), graded("y", A=20, B=5, C=0)))
+    rows = [(2010, *grades) for grades in ("CB", "CB", "BC", "AC", "BA")] + [(2011, "A", "A")]
+    loans, bands = local_frame(spark, rows, "orig_year bigint, x string, y string"), ScoreBands([20.0, 30.0], [1] * 3)
+    expected = [(2010, "x", 2, 3, 70 / 3, 4, 0.5, 0.75), (2010, "y", 2, 4, 17.5, 4, 0.5, 1.0)]
+    assert_same_rows(decisions.reason_summary(loans, card, bands), expected)
+    everyone = decisions.reason_summary(loans.withColumn("orig_year", F.lit(1)), card, bands, 3, places=1)
+    assert_same_rows(everyone.select("feature", "cited", "declined"), [("x", 3, 6), ("y", 2, 6)])
+
+
+def test_a_cutoff_needs_evidence_and_so_does_a_breach(spark):
+    counts = [
+        ("oot", 2016, 620, 5, 5, 0),
+        ("oot", 2016, 600, 995, 995, 10),
+        ("oot", 2016, 580, 1000, 1000, 100),
+        ("later", 2020, 600, 100, 100, 3),
+        ("later", 2021, 600, 10_000, 10_000, 300),
+        ("later", 2022, 600, 7, 0, 0),
+    ]
+    schema = "sample_role string, orig_year long, score long, loans long, labeled long, bads long"
+    histogram = local_frame(spark, counts, schema).withColumn("pd", scoring.rounded_pd(CARD))
+    strategy = decisions.cutoff_strategy(histogram.where("sample_role = 'oot'"), CARD)
+    cutoffs = decisions.cutoffs_within(strategy, [0.011, 0.02, 0.06, 0.07], confidence=0.95)
+    assert cutoffs == {0.011: None, 0.02: 600, 0.06: 600, 0.07: 580}
+    tested = decisions.appetite_backtest(histogram, cutoffs, confidence=0.95)
+    expected = [(2016, 0.5, 0.01, False), (2020, 1.0, 0.03, False), (2021, 1.0, 0.03, True), (2022, 1.0, None, None)]
+    modest = tested.where("appetite = 0.02").select("orig_year", "approval_rate", "bad_rate", "breached")
+    assert_same_rows(modest, expected)
+    assert tested.where("cutoff IS NULL").select("approved", "breached").collect() == [(0, None)] * 4
