@@ -26,6 +26,7 @@ from oddsmith.llm.frames import stored
 from oddsmith.llm.ordering import EMPTY_SHA256, ordered_sha256, with_positions, with_rank
 from oddsmith.llm.sparse_table import SparseTable
 from oddsmith.llm.turns import SEGMENT_TURNS, content_digest, in_order, plain_turns
+from oddsmith.operators.skew import filter_by_keys
 from oddsmith.runtime import materialize
 
 SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
@@ -200,6 +201,17 @@ def with_last_turns(trie: Trie, conversations: DataFrame) -> DataFrame:
     return found.select(*trie.nodes.columns, "role", "text")
 
 
+def leaf_conversations(trie: Trie, conversations: DataFrame) -> DataFrame:
+    """The rows, with all their columns, of the fewest conversations that still reach every node of the trie.
+
+    A log that saves a chat after every turn holds its opening many times. Here a conversation goes if another
+    continues it, and of exact copies the smallest ``conv_id`` stays. Rows without a ``conv_id`` go too.
+    """
+    leaves = materialize(trie.nodes.where("n_children = 0").select("conv_id"))
+    rows = conversations.select(F.col("conv_id").cast("long"), F.struct("*").alias("row"))
+    return filter_by_keys(rows, leaves, leaves.count(), "left_semi").select("row.*")
+
+
 def trie_report(trie: Trie) -> DataFrame:
     """The nodes with ``ends_sha256``, a digest of the ids that end at each, ascending and joined by commas."""
     ids = F.array_join(F.col("ends").cast("array<string>"), ",")

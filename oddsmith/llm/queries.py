@@ -174,6 +174,12 @@ def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, FIXED_KINDS)
 
 
+def redact_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with a placeholder for each piece of personal data."""
+    documents = read_table(spark, data_dir, "documents")
+    return personal_data.redact_personal_data(documents, personal_data.learn_extractor(documents))
+
+
 def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations with a legal order of speakers, and without blank or repeated turns."""
     repairs = conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations"))
@@ -186,6 +192,12 @@ def share_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversation_trie.with_last_turns(conversation_trie.build_trie(conversations), conversations)
 
 
+def keep_leaf_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that end at a leaf of the trie, one for each: no copies, and none that another continues."""
+    conversations = read_table(spark, data_dir, "conversations")
+    return conversation_trie.leaf_conversations(conversation_trie.build_trie(conversations), conversations)
+
+
 JOBS = (
     judge_by_rules,
     rate_quality,
@@ -194,10 +206,12 @@ JOBS = (
     group_near_duplicates,
     scan_secrets,
     scan_personal_data,
+    redact_personal_data,
     scan_licences,
     nearest_neighbours,
     mix_domains,
     pack_documents,
     repair_conversations,
     share_prefixes,
+    keep_leaf_conversations,
 )

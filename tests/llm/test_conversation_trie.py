@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from oddsmith import runtime
 from oddsmith.llm import conversation_trie
 from oddsmith.llm.sparse_table import SparseTable
 from oddsmith.runtime import local_frame
@@ -107,6 +108,23 @@ def test_every_conversation_can_be_read_back_from_the_trie(spark):
     assert given_size - sum(len(node.text or "") for node in found) == max(node.saved_tokens for node in found)
 
 
+def test_the_leaves_are_the_conversations_that_no_other_repeats_or_continues(spark, monkeypatch):
+    rows = awkward_conversations()
+    conversations, turns = as_conversations(spark, rows).selectExpr("*", "2 AS ballast"), sequences(rows)
+    covered = {
+        key
+        for key, own in turns.items()
+        for other, longer in turns.items()
+        if longer[: len(own)] == own and (longer != own or other < key)
+    }
+    expected = [row for row in conversations.collect() if row.conv_id in turns.keys() - covered]
+    assert {3001, 4001, 5001} <= covered and not {3000, 4000, 5000} & covered
+    trie = conversation_trie.build_trie(conversations)
+    assert_same_rows(conversation_trie.leaf_conversations(trie, conversations), expected)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(conversation_trie.leaf_conversations(trie, conversations), expected)
+
+
 @pytest.mark.parametrize("turnless", [(), TURNLESS])
 def test_without_turns_there_is_at_most_a_root(spark, turnless):
     ids = local_frame(spark, [(key,) for key in turnless], "conv_id long")

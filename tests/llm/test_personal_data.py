@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import time
 from collections import defaultdict
@@ -172,3 +173,26 @@ def test_the_given_corpus_matches_plain_patterns(spark, corpus_dir, given_texts)
         expected.append((key, *(sum(span[0] == kind for span in spans) for kind in RULES), sha256(listed), listed))
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.scan_personal_data(spark, corpus_dir), expected)
+
+
+def test_identifiers_planted_in_held_out_documents_of_the_given_corpus_are_discovered(spark, given_texts):
+    dice, rows, planted = random.Random(0), [], set()
+    for key, text in sorted(given_texts.items()):
+        number = dice.randrange(10**6, 10**7)
+        kind, cues, regular, irregular = dice.choice(
+            [
+                ("like_phone", ("call me at", "tel", "reach us on"), f"+1 415 {number}", f"(415) {number}"),
+                ("like_email", ("write to", "mail"), f"u{number}@example.org", f"u{number} [at] example [dot] org"),
+                (None, ("order number", "sold at", "grew to"), f"415-{number}", f"(415) {number}"),
+            ]
+        )
+        value, cut = dice.choices([regular, irregular], [4, 1])[0], text.find(". ", dice.randrange(len(text) + 1)) + 1
+        before = f"{text[:cut]} {dice.choice(cues)} "
+        rows.append((key, f"{before}{value}, {text[cut:]}"))
+        if kind and value == irregular and key % 4 == 0:
+            planted.add((key, kind, len(before), len(before) + len(value)))
+    documents = as_documents(spark, rows)
+    learned = personal_data.learn_extractor(documents.where("doc_id % 4 != 0"))
+    spans = personal_data.find_personal_data(documents.where("doc_id % 4 = 0"), learned).collect()
+    found = {(row.doc_id, *span[:3]) for row in spans for span in row.spans if span.kind not in RULES}
+    assert len(planted) > 20 and len(found & planted) >= 0.95 * max(len(planted), len(found))
