@@ -25,6 +25,9 @@ OPTIONS = {
     "model": ("--model", {"metavar": "FOLDER", "help": "use the card that was saved in this folder"}),
     "steps": ("--steps", {"nargs": "+", "choices": CARD_STEPS, "help": "run only these steps"}),
     "display_names": ("--display-names", {"type": json.loads, "metavar": "JSON", "help": "names by feature"}),
+    "appetites": ("--appetites", {"nargs": "+", "type": float, "metavar": "RATE", "help": "tolerated default rates"}),
+    "declined_bands": ("--declined-bands", {"type": int, "metavar": "N", "help": "refuse the N riskiest score bands"}),
+    "false_alarm_rate": ("--false-alarm-rate", {"type": float, "metavar": "RATE", "help": "level of the drift test"}),
     "strict": ("--strict", {"action": "store_true", "help": "stop if any row is rejected"}),
     "pace": ("--every", {"type": Pace, "metavar": "INTERVAL", "help": "keep running, as in --every '5 minutes'"}),
 }
