@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from oddsmith.config import DEFAULT_POLICY, TARGET, LabelPolicy
 from oddsmith.functions.measures import total
 from oddsmith.operators.labels import EVENT_COLUMNS, apply_labels, window_events
 from oddsmith.operators.skew import HotKeys, filter_by_keys
+from oddsmith.runtime import fits_broadcast
 
 MONTH_KEY = ["loan_id", "period_month"]
 ORDINARY_ID_BYTES = 32
@@ -46,15 +48,40 @@ def new_winners(performance: DataFrame, updates: DataFrame) -> DataFrame:
     return winners.where(~F.col("update_id").eqNullSafe(F.col("applied_id"))).drop("applied_id")
 
 
+def _weighted_rows() -> Column:
+    return total(1 + F.floor(F.octet_length("loan_id") / ORDINARY_ID_BYTES))
+
+
 def weighted_count(winners: DataFrame) -> int:
     """The number of rows, where one with an overlong id counts as several. So it bounds their keys' bytes too."""
-    return winners.agg(total(1 + F.floor(F.octet_length("loan_id") / ORDINARY_ID_BYTES))).first()[0]
+    return winners.agg(_weighted_rows()).first()[0]
+
+
+def monthly_counts(winners: DataFrame) -> DataFrame:
+    """The :func:`weighted_count` of each month."""
+    return winners.groupBy("period_month").agg(_weighted_rows().alias("winner_count"))
+
+
+def month_groups(counts: Iterable[tuple[date, int]]) -> list[dict[date, int]]:
+    """Monthly counts in groups whose keys can be broadcast together. A month with too many stands alone."""
+    groups, filled = [], 0
+    for month, count in sorted(counts):
+        if not groups or not fits_broadcast(filled + count):
+            groups.append({})
+            filled = 0
+        groups[-1][month] = count
+        filled += count
+    return groups
+
+
+def unchanged_rows(performance: DataFrame, winners: DataFrame, winner_count: int) -> DataFrame:
+    """The rows of the panel whose loan and month have no winner."""
+    return filter_by_keys(performance, winners.select(MONTH_KEY), winner_count, "left_anti")
 
 
 def overlay(performance: DataFrame, winners: DataFrame, winner_count: int) -> DataFrame:
     """The panel with each winner in place of all rows of its loan and month."""
-    unchanged = filter_by_keys(performance, winners.select(MONTH_KEY), winner_count, "left_anti")
-    return unchanged.unionByName(winners, allowMissingColumns=True)
+    return unchanged_rows(performance, winners, winner_count).unionByName(winners, allowMissingColumns=True)
 
 
 def updated_histories(performance: DataFrame, winners: DataFrame, winner_count: int) -> DataFrame:

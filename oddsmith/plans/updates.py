@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +11,31 @@ from oddsmith.operators.cleaning import clean_performance, clean_updates
 from oddsmith.operators.labels import latest_month
 from oddsmith.plans.books import RawBook
 from oddsmith.plans.ingest import store_typed
-from oddsmith.runtime import concurrently, materialize
+from oddsmith.runtime import collect_bounded, concurrently, materialize
 from oddsmith.sources.inputs import input_fingerprint, read_input
 from oddsmith.sources.progress import Stage, run_stages
-from oddsmith.sources.warehouse import REWRITE, Change, Warehouse
+from oddsmith.sources.warehouse import MAX_PARTITIONS, REWRITE, Change, Warehouse, in_partitions
 
 
 def upsert(store: Warehouse, typed_updates: DataFrame) -> None:
-    """Put the winning updates into the stored ``performance`` table. Each month that changes is written once."""
-    winners = materialize(updates.new_winners(store.read_touched("performance", typed_updates), typed_updates))
-    if winner_count := updates.weighted_count(winners):
-        store.merge("performance", winners, partial(updates.overlay, winner_count=winner_count))
+    """Put the winning updates into the stored ``performance`` table. Each month that changes is written once.
+
+    Months are rewritten in groups whose keys fit a broadcast, so base rows go from file to file without a shuffle.
+    Only a month with too many keys of its own is joined by shuffle. A month's updates, earlier ones included, are
+    gathered beside its base rows, so its files do not multiply. After a stop, finished groups have no new winners.
+    """
+    name, schema = "performance", typed_updates.schema
+    winners = materialize(updates.new_winners(store.read_touched(name, typed_updates), typed_updates))
+    groups = updates.month_groups(collect_bounded(updates.monthly_counts(winners), MAX_PARTITIONS, "months"))
+    if len(groups) > 1:
+        # Stored by month, the winners need not be scanned whole for every group.
+        winners = store.read(store.draft("winning_updates", winners), schema)
+    panel, is_base = store.read_for_rewrite(name, schema), F.col("update_id").isNull()
+    for group in groups:
+        stored, incoming = (in_partitions(rows, name, list(group)) for rows in (panel, winners))
+        count = sum(group.values())
+        kept = updates.unchanged_rows(stored.where(is_base), incoming, count)
+        store.rewrite(name, updates.overlay(stored.where(~is_base), incoming, count), kept)
 
 
 def _distinct_union(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -29,28 +29,35 @@ class Layout:
         """The partition column, if there is one."""
         return (self.partition_by,) if self.partition_by else ()
 
-    def arrange(self, rows: DataFrame, *outer_partitions: str) -> DataFrame:
-        """Bring rows that belong in one file into one task, in order, without counting them first.
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Bring rows that belong in one file into one task, without counting them first.
 
         A rebalance lets Spark merge small keys and split large ones, so files come out evenly sized.
         It goes by compressed bytes, though, and would leave a mass of identical rows to one task. So
         clusters are salted, and rows of partitions carry eight bytes of ballast that do not compress.
         """
-        absent = {name: F.lit(None).cast(kind) for name, kind in self.reserved.items() if name not in rows.columns}
-        rows, order = rows.withColumns(absent), (*outer_partitions, *self.partition_columns, *self.cluster_by)
         if self.partition_by:
             weighted = rows.withColumn("ballast", F.xxhash64(F.monotonically_increasing_id()))
-            return weighted.hint("rebalance", self.partition_by).sortWithinPartitions(*order, "ballast").drop("ballast")
+            return weighted.hint("rebalance", self.partition_by)
         if self.cluster_by:
             salted = rows.withColumn("salt", F.spark_partition_id() % CLUSTER_SALTS)
-            return salted.hint("rebalance", *self.cluster_by, "salt").drop("salt").sortWithinPartitions(*order)
+            return salted.hint("rebalance", *self.cluster_by, "salt").drop("salt")
         return rows
 
+    def arrange(self, spread: DataFrame, *outer_partitions: str) -> DataFrame:
+        """Give the rows of :meth:`spread` the columns and the order of the files. None changes its task."""
+        absent = {name: F.lit(None).cast(kind) for name, kind in self.reserved.items() if name not in spread.columns}
+        rows, order = spread.withColumns(absent), (*outer_partitions, *self.partition_columns, *self.cluster_by)
+        if self.partition_by:
+            return rows.sortWithinPartitions(*order, "ballast").drop("ballast")
+        return rows.sortWithinPartitions(*order) if self.cluster_by else rows
+
 
 _BY_SAMPLE = Layout(cluster_by=("sample_role", "orig_year"))
 _LAYOUTS = {
     "loans": Layout(cluster_by=("orig_year", "property_state")),
     "performance": Layout("period_month", ("loan_id",), reserved={"update_id": "bigint", "received_at": "timestamp"}),
+    "winning_updates": Layout("period_month"),
     "loan_outcomes": _BY_SAMPLE,
     "model_base": _BY_SAMPLE,
 }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from oddsmith.functions.literals import sql_list, sql_name
-from oddsmith.runtime import collect_bounded, concurrently, scratch_folder
+from oddsmith.runtime import collect_bounded, concurrently, scratch_folder, session_with
 from oddsmith.sources import files
 from oddsmith.sources.layouts import Layout, layout_of
 
@@ -26,6 +26,8 @@ LIVE_FILE = "current.parquet"
 REPLACE, REWRITE, APPEND, EXCHANGE = "replace", "rewrite", "append", "exchange"
 # Tables are partitioned by month or by year, and four-digit years have this many months.
 MAX_PARTITIONS = 120_000
+# Parquet unpacks to some twenty times its size, and a task should sort its rows without spilling.
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 # RFC 4180 quoting, with white space kept on both sides of the round trip.
 _CSV_DIALECT = {
@@ -48,6 +50,11 @@ class Change(NamedTuple):
     how: str
 
 
+def in_partitions(rows: DataFrame, table: str, values: Sequence[Any]) -> DataFrame:
+    """The rows that belong in these partitions of a table, none of which may be null."""
+    return rows.where(f"{sql_name(layout_of(table).partition_by)} IN ({sql_list(values)})" if values else "false")
+
+
 class Warehouse:
     """The outputs of a run. Every write is repeatable: doing it again leaves the same content."""
 
@@ -85,10 +92,13 @@ class Warehouse:
         self._write(name, rows, layout_of(name))
         return self.read(name, rows.schema)
 
-    def draft(self, table: str, rows: DataFrame, *outer_partitions: str) -> str:
-        """Write rows in the layout of a table, but beside it, and return the name of that table's draft."""
+    def draft(self, table: str, rows: DataFrame, *outer_partitions: str, shuffle: bool = True) -> str:
+        """Write rows in the layout of a table, but beside it, and return the name of that table's draft.
+
+        Rows that come from the layout's ``spread`` need no further ``shuffle``.
+        """
         self.finish_publishing()
-        self._write(f"{DRAFTS}/{table}", rows, layout_of(table), *outer_partitions)
+        self._write(f"{DRAFTS}/{table}", rows, layout_of(table), *outer_partitions, shuffle=shuffle)
         return f"{DRAFTS}/{table}"
 
     def live_draft(self, table: str, rows: DataFrame) -> Change:
@@ -134,12 +144,21 @@ class Warehouse:
         if job or self.builder(name):
             self.write_document(f"_builders/{name}.json", {"job": job})
 
-    def rewrite(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, which may derive from the table itself.
+    def rewrite(self, name: str, rows: DataFrame, kept: DataFrame | None = None) -> None:
+        """Replace the partitions that occur in ``rows`` or ``kept``, which may derive from the table itself.
 
         An unpartitioned table counts as one partition. Each is written once, and a stop loses nothing.
+        ``kept`` are rows of :meth:`read_for_rewrite`. They lie together already, so they are not shuffled.
         """
-        self.publish([Change(self.draft(name, rows), name, REWRITE)])
+        spread = layout_of(name).spread(rows)
+        if kept is not None:
+            spread = spread.unionByName(kept, allowMissingColumns=True)
+        self.publish([Change(self.draft(name, spread, shuffle=False), name, REWRITE)])
+
+    def read_for_rewrite(self, name: str, schema: StructType) -> DataFrame:
+        """As :meth:`read_for_update`, in tasks that are small enough to sort their rows and write them back."""
+        self.finish_publishing()
+        return Warehouse(session_with(self.spark, _SORTABLE_SPLITS), self.root).read(name, schema)
 
     def read_for_update(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table, after finishing any publication that was stopped."""
@@ -152,7 +171,7 @@ class Warehouse:
         if column is None:
             return stored
         touched = collect_bounded(changes.select(column).distinct(), MAX_PARTITIONS, f"values of {column}")
-        return stored.where(f"{sql_name(column)} IN ({sql_list(row[0] for row in touched)})" if touched else "false")
+        return in_partitions(stored, name, [row[0] for row in touched])
 
     def merge(self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touches as ``combine(stored rows, changes)``.
@@ -208,8 +227,9 @@ class Warehouse:
         """A stored JSON document."""
         return json.loads(files.read_text(self.spark, self.path(name)))
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout, *outer_partitions: str) -> None:
-        writer = layout.arrange(rows, *outer_partitions).write.option("partitionOverwriteMode", "static")
+    def _write(self, name: str, rows: DataFrame, layout: Layout, *outer_partitions: str, shuffle: bool = True) -> None:
+        spread = layout.spread(rows) if shuffle else rows
+        writer = layout.arrange(spread, *outer_partitions).write.option("partitionOverwriteMode", "static")
         writer.partitionBy(*outer_partitions, *layout.partition_columns).parquet(self.path(name), mode="overwrite")
 
     def _move_in(self, change: Change, attic: str) -> None:

@@ -20,7 +20,7 @@ from oddsmith.sources.warehouse import Warehouse
 from tests.builders import as_frame, as_line, delivered_file, monthly, origination, update, write_inputs
 from tests.compare import assert_matches_statement, assert_same_rows, sql_result
 from tests.faults import stopped_at
-from tests.workload import workload
+from tests.workload import shuffled_rows, workload
 
 LOANS = [
     origination("L10Q1 cured"),
@@ -81,6 +81,37 @@ def test_updates_too_many_to_broadcast_give_the_same_table(spark, folder, monkey
     assert_matches_statement(updates.merge_performance_updates(session, folder), folder, "merged_performance")
 
 
+@pytest.mark.parametrize("broadcast_rows", [10, 1000], ids=["three groups", "one group"])
+def test_base_rows_are_rewritten_without_a_shuffle(spark, tmp_path, output, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    panel = [monthly(f"L10Q1-{loan}", f"20110{month}") for month in range(1, 7) for loan in range(500)]
+    restated = [update(number, 1, record) for number, record in enumerate(panel[::100])]
+    folder = write_inputs(tmp_path / "inputs", perf_raw=panel, perf_updates=restated)
+    typed_performance(session, folder, output)
+    assert shuffled_rows(session, lambda: updates.merge_performance_updates(session, folder, output)) < len(panel) / 10
+    assert_matches_statement(updates.merge_performance_updates(session, folder, output), folder, "merged_performance")
+
+
+def test_files_stay_few_and_sorted_batch_after_batch(spark, tmp_path, output):
+    panel = [monthly(f"L10Q1-{loan}", "201101") for loan in range(50)]
+    typed_performance(spark, write_inputs(tmp_path / "inputs", perf_raw=panel), output)
+    for number in (30, 20, 10):
+        batch = as_frame(spark, "perf_updates", [update(number, 1, panel[number])])
+        updates.upsert(Warehouse(spark, output), clean_updates(batch).typed)
+    ids = [pq.read_table(file)["loan_id"].to_pylist() for file in Path(output).glob("performance/*/*.parquet")]
+    assert sorted(map(len, ids)) == [3, 47] and all(of_file == sorted(of_file) for of_file in ids)
+
+
+def test_a_stop_between_groups_of_months_loses_no_row(spark, folder, output, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 3)
+    typed_performance(spark, folder, output)
+    with stopped_at(Warehouse, "rewrite", after=1):
+        updates.upsert(Warehouse(spark, output), clean_updates(read_input(spark, folder, "perf_updates")).typed)
+    assert_matches_statement(updates.merge_performance_updates(spark, folder, output), folder, "merged_performance")
+
+
 @pytest.mark.parametrize("moves", [0, 1, 2])
 def test_a_stop_in_the_middle_of_a_rewrite_loses_no_row(spark, folder, output, moves):
     typed_performance(spark, folder, output)

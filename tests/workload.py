@@ -15,8 +15,7 @@ class Workload(NamedTuple):
     written: int
 
 
-def workload(spark: SparkSession, action: Callable[[], object]) -> Workload:
-    """What all the stages that ``action`` starts add up to."""
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     empty, no_quantiles = spark._jvm.java.util.ArrayList(), spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
 
@@ -28,4 +27,15 @@ def workload(spark: SparkSession, action: Callable[[], object]) -> Workload:
 
     latest = next((stage.stageId() for stage in stages(-1)), -1)
     action()
-    return Workload(*map(sum, zip(*[(stage.inputRecords(), stage.outputRecords()) for stage in stages(latest)])))
+    return list(stages(latest))
+
+
+def workload(spark: SparkSession, action: Callable[[], object]) -> Workload:
+    """What all the stages that ``action`` starts add up to."""
+    counts = [(stage.inputRecords(), stage.outputRecords()) for stage in _stages(spark, action)]
+    return Workload(*map(sum, zip(*counts)))
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that go into all the shuffles that ``action`` starts."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
