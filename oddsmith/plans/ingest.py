@@ -19,9 +19,12 @@ class RejectedRowsError(RuntimeError):
     """A strict load met rows that cannot be typed."""
 
 
-def draft_typed(store: Warehouse, name: str, cleaned: Cleaned) -> dict[str, str]:
-    """Drafts of a typed table and of ``<name>_rejected``, by table, from one pass over the raw rows."""
-    routed = store.draft(name, cleaned.routed, "is_rejected")
+def draft_typed(store: Warehouse, name: str, cleaned: Cleaned, spread: DataFrame | None = None) -> dict[str, str]:
+    """Drafts of a typed table and of ``<name>_rejected``, by table, from one pass over the raw rows.
+
+    A caller that has already ``spread`` the routed rows by the table's layout passes them in.
+    """
+    routed = store.draft(name, cleaned.routed if spread is None else spread, "is_rejected", shuffle=spread is None)
     typed, set_aside = f"{routed}/is_rejected=false", f"{routed}/is_rejected=true"
     rejected = cleaned.rejected.limit(0)
     if store.exists(set_aside):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from oddsmith.plans.ingest import draft_typed
 from oddsmith.runtime import local_frame
 from oddsmith.sources.inputs import stream_input
 from oddsmith.sources.layers import LayeredTable
+from oddsmith.sources.layouts import layout_of
 from oddsmith.sources.schemas import INPUT_SCHEMAS
 from oddsmith.sources.warehouse import APPEND, Change, Warehouse
 from oddsmith.streaming.runner import CATCH_UP, Pace, run_streams, stream_result
@@ -25,19 +27,27 @@ MAX_TRACKED_AGE = 63
 
 
 def _load_batch(store: Warehouse, raw: DataFrame, batch_id: int) -> None:
-    """Append a batch and add its counts to the running ones: all or nothing, and not again after a restart."""
+    """Append a batch and add its counts to the running ones: all or nothing, and not again after a restart.
+
+    The batch is typed once, and kept for both uses after it has been spread for writing. So the size of its
+    pieces follows Spark's advisory partition size, not what a split of the source unpacks to.
+    """
     store.finish_publishing()
     if store.exists(LOADED_DOCUMENT) and store.read_document(LOADED_DOCUMENT)["batch"] == batch_id:
         return
-    cleaned = clean_performance(raw.persist())
+    # Spark does not otherwise even out the partitions of a cache. This session is the stream's own.
+    raw.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+    cleaned = clean_performance(raw)
+    spread = layout_of("performance").spread(cleaned.routed).persist(StorageLevel.DISK_ONLY)
     try:
-        changes = [Change(draft, name, APPEND) for name, draft in draft_typed(store, "performance", cleaned).items()]
-        counts = _quality_counts(cleaned.typed)
+        drafts = draft_typed(store, "performance", cleaned, spread)
+        changes = [Change(draft, name, APPEND) for name, draft in drafts.items()]
+        counts = _quality_counts(spread.where(~F.col("is_rejected")))
         sums = [F.sum(name).alias(name) for name in counts.columns[1:]]
         totals = counts.union(stream_result(store, "monthly_quality", counts.schema)).groupBy("period_month").agg(*sums)
         store.publish([*changes, store.live_draft("monthly_quality", totals)], {LOADED_DOCUMENT: {"batch": batch_id}})
     finally:
-        raw.unpersist()
+        spread.unpersist()
 
 
 def _quality_counts(typed: DataFrame) -> DataFrame:

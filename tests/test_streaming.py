@@ -24,7 +24,7 @@ from tests import odd_rows
 from tests.builders import add_file, as_table, monthly, read_given, update, write_inputs
 from tests.compare import assert_matches_statement, sql_result
 from tests.faults import stopped_at
-from tests.workload import workload
+from tests.workload import bytes_read_by_task, workload
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -91,6 +91,20 @@ def test_a_feed_of_one_month_is_written_by_many_tasks(spark, tmp_path, output):
     assert len(list(Path(output).glob("performance/period_month=2026-03-01/*.parquet"))) > 2
 
 
+def test_no_task_reads_back_a_whole_split_of_the_feed(spark, tmp_path, output):
+    records = [monthly(f"L10Q1-{loan}", f"{year}01") for loan in range(500) for year in range(1980, 2020)]
+    folder = write_inputs(tmp_path / "inputs", perf_raw=records)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    settings = session.conf.getAll
+    sizes = bytes_read_by_task(session, lambda: stream_performance_load(session, folder, output))
+    assert max(sizes) < sum(sizes) / 10
+    assert session.conf.getAll == settings
+    assert_matches_statement(stream_performance_load(session, folder, output), folder, "monthly_quality")
+
+
 def test_an_upsert_stopped_before_it_is_visible_resumes(spark, tmp_path, output):
     folder = write_inputs(tmp_path / "inputs", perf_updates=odd_rows.UPDATES[::2])
     add_file(folder, "perf_updates", odd_rows.UPDATES[1::2])

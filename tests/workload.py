@@ -39,3 +39,12 @@ def workload(spark: SparkSession, action: Callable[[], object]) -> Workload:
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that go into all the shuffles that ``action`` starts."""
     return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def bytes_read_by_task(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """What each task that ``action`` starts reads from files and caches."""
+    statuses, sizes = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in _stages(spark, action):
+        tasks = statuses.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        sizes += [tasks.apply(place).taskMetrics().get().inputMetrics().bytesRead() for place in range(tasks.size())]
+    return sizes
