@@ -13,6 +13,8 @@ from oddsmith.config import DEFAULT_POLICY, LabelPolicy
 from oddsmith.operators.labels import MonthTests
 
 DEEPEST_ARREARS = 6
+# So many months fit in the bits of one bigint.
+_BLOCK_MONTHS = 64
 
 
 def _dated(performance: DataFrame) -> DataFrame:
@@ -78,21 +80,35 @@ def pause_episodes(performance: DataFrame, policy: LabelPolicy = DEFAULT_POLICY)
     A loan is followed from an episode's start until one outcome window after its end, through later episodes
     too. The ``outcome`` is ``defaulted`` or else ``exited`` if that happens by then, ``survived`` if the history
     reaches so far, and otherwise ``open``. Conflicting rows all count, and a missing month ends an episode.
+
+    Most rows show no arrears, pause, default or exit. Before any shuffle, these shrink to one row for each loan
+    and block of 64 months, with a bit for each month in which the loan was current.
     """
-    record, month = MonthTests(policy), F.col("month")
+    record, month, behind = MonthTests(policy), F.col("month"), F.col("dq_months")
+    eventful = record.paused | record.default | record.exited | (behind != 0)
     months = (
         _dated(performance)
-        .groupBy("loan_id", "period_month")
+        .groupBy(
+            "loan_id",
+            F.floor(month / _BLOCK_MONTHS).alias("block"),
+            F.when(eventful, F.col("period_month")).alias("eventful_month"),
+        )
         .agg(
+            F.max("period_month").alias("period_month"),
             F.max(month).alias("month"),
-            F.max("dq_months").alias("dq_months"),
+            F.max(behind).alias("dq_months"),
+            F.bit_or(F.when(behind == 0, F.expr(f"shiftleft(1L, month % {_BLOCK_MONTHS})"))).alias("current_bits"),
             F.bool_or(record.paused).alias("paused"),
             F.bool_or(record.default).alias("defaulted"),
             F.bool_or(record.exited).alias("exited"),
         )
     )
+    by_loan = Window.partitionBy("loan_id")
     # Read backwards, running aggregates tell each month what lies ahead of it.
-    ahead = Window.partitionBy("loan_id").orderBy(month.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    ahead = by_loan.orderBy(F.desc("block"), month.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # A paused month may also have an uneventful row, whose zero arrears count too.
+    same_block = by_loan.orderBy(F.desc("block")).rangeBetween(0, 0)
+    also_current = F.getbit(F.bit_or("current_bits").over(same_block), month % _BLOCK_MONTHS) == 1
     with_future = months.withColumns(
         {
             "run": month + F.count_if("paused").over(ahead),
@@ -100,7 +116,7 @@ def pause_episodes(performance: DataFrame, policy: LabelPolicy = DEFAULT_POLICY)
             "next_exit": F.min(F.when(F.col("exited"), F.col("period_month"))).over(ahead),
             "last_reported": F.max("period_month").over(ahead),
         }
-    )
+    ).withColumn("dq_months", F.greatest(behind, F.when(also_current, 0)))
     followed_until = F.add_months(F.max("period_month"), policy.horizon_months)
     defaulted = F.min("next_default") <= followed_until
     outcome = (

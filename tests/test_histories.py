@@ -12,6 +12,7 @@ from oddsmith.operators.cleaning import clean_performance
 from oddsmith.plans.histories import delinquency_roll_rates
 from tests.builders import as_frame, monthly
 from tests.compare import assert_same_rows
+from tests.workload import shuffled_rows
 
 FORBORNE, DISASTER = {"borrower_assistance_status_code": "F"}, {"delinquency_due_to_disaster": "Y"}
 
@@ -89,3 +90,38 @@ def test_each_pause_is_followed_for_two_years_after_its_end(spark):
         ("D", may, may, 1, 0, None, "open"),
     ]
     assert_same_rows(histories.pause_episodes(panel(spark, rows * 2)), expected)
+
+
+def test_uneventful_months_are_not_shuffled_one_by_one(spark):
+    periods = [f"{year}{month:02d}" for year in range(2005, 2025) for month in range(1, 13)]
+    rows = [monthly(loan, period) for loan in "ABCDEFGH" for period in periods] + [monthly("A", "202005", **FORBORNE)]
+    episodes, may = histories.pause_episodes(panel(spark, rows)), date(2020, 5, 1)
+    assert shuffled_rows(spark, episodes.collect) < len(rows) / 10
+    assert_same_rows(episodes, [("A", may, may, 1, 0, None, "survived")])
+
+
+def test_uneventful_rows_count_for_the_arrears_of_their_own_month_only(spark):
+    # 2010-12, 2016-04 and 2021-08 lie 64 months apart, so they have the same bit in their blocks.
+    rows = [
+        *[monthly(loan, "201604", status="XX", **FORBORNE) for loan in "ABCD"],
+        monthly("A", "201604", status="0"),
+        *[monthly("B", period, status="0") for period in ("201012", "201603", "201605", "202108")],
+        monthly("C", "201604", status="2"),
+        monthly("D", "201604", status="XX"),
+        monthly("D", "201804", status="XX"),
+        monthly("E", "201604", status="-1", **FORBORNE),
+        monthly("E", "201604", status="0"),
+        # This episode lies in two blocks.
+        *[monthly("F", period, status="-2", **DISASTER) for period in ("201512", "201601")],
+        monthly("F", "201512", status="0"),
+    ]
+    april = date(2016, 4, 1)
+    expected = [
+        ("A", april, april, 1, 0, None, "open"),
+        ("B", april, april, 1, None, None, "survived"),
+        ("C", april, april, 1, 2, None, "open"),
+        ("D", april, april, 1, None, None, "survived"),
+        ("E", april, april, 1, 0, None, "open"),
+        ("F", date(2015, 12, 1), date(2016, 1, 1), 2, 0, None, "open"),
+    ]
+    assert_same_rows(histories.pause_episodes(panel(spark, rows)), expected)
